@@ -6,7 +6,7 @@ has to fit on one machine, and none can be misaligned with its input: terms matc
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, fields
 from typing import Any, ClassVar
 
@@ -57,16 +57,39 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Classifier(ABC):
-    """A fitted model: its ``classes`` in code point order, and its ``vocabulary`` with per-term parameters."""
+    """A fitted model: its classes' sizes in code point order, and its ``vocabulary`` with per-term parameters."""
 
     algorithm: ClassVar[str]
 
-    classes: Sequence[str]
+    class_sizes: Mapping[str, int]
     vocabulary: SizedTable
 
-    @abstractmethod
+    @property
+    def classes(self) -> list[str]:
+        return list(self.class_sizes)
+
+    @property
+    def n_examples(self) -> int:
+        return sum(self.class_sizes.values())
+
     def predict(self, documents: DataFrame) -> DataFrame:
-        """Replace ``terms`` by ``n_known``, the most probable class (``predicted``) and its ``probability``."""
+        """Replace ``terms`` by ``n_known``, the most probable class (``predicted``) and its ``probability``.
+
+        A document without any known term gets the commonest class and its share. Small batches
+        leave many such lines, whereas training has too few for a model to learn what they mean.
+        """
+        predictions = self._predict(documents)
+        if not self.class_sizes:
+            return predictions
+        commonest = max(self.class_sizes, key=self.class_sizes.get)
+        guesses = {"predicted": commonest, "probability": self.class_sizes[commonest] / self.n_examples}
+        return predictions.withColumns(
+            {name: F.when(F.col("n_known") == 0, guess).otherwise(F.col(name)) for name, guess in guesses.items()}
+        )
+
+    @abstractmethod
+    def _predict(self, documents: DataFrame) -> DataFrame:
+        """The columns of :meth:`predict`, from the model's own parameters."""
 
     def save(self, draft: Draft) -> dict[str, Any]:
         """Write the model's tables into a draft, and return its other parameters as JSON values."""

@@ -64,9 +64,9 @@ class BoostedTrees(Classifier):
                     trees = _Trees(base, np.vstack([trees.questions, [newest]]), np.vstack([trees.leaves, [values]]))
                 newest = _best_questions(by_question, by_leaf.sum(axis=2, keepdims=True), newest, depth)
         vocabulary = examples.vocabulary.select("*", feature_of("term_id", blocks.n_features), added_bytes=8)
-        return cls(examples.classes, vocabulary, *(array.tolist() for array in trees))
+        return cls(examples.class_sizes, vocabulary, *(array.tolist() for array in trees))
 
-    def predict(self, documents: DataFrame) -> DataFrame:
+    def _predict(self, documents: DataFrame) -> DataFrame:
         trees = _Trees(np.array(self.base), np.array(self.questions), np.array(self.leaves))
 
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -62,9 +62,9 @@ class RandomForest(Classifier):
             rawPredictionCol="",
         )
         labelled = materialize(vectors.select(examples.class_index().alias("label", metadata=nominal), "_features"))
-        return cls(examples.classes, vocabulary, estimator.fit(labelled))
+        return cls(examples.class_sizes, vocabulary, estimator.fit(labelled))
 
-    def predict(self, documents: DataFrame) -> DataFrame:
+    def _predict(self, documents: DataFrame) -> DataFrame:
         voted = self.forest.transform(_vectorize(documents, self.vocabulary, self.forest.numFeatures))
         shares = voted.withColumn("_probabilities", vector_to_array("_probabilities"))
         best = F.array_max("_probabilities")

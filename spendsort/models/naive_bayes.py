@@ -45,7 +45,6 @@ class NaiveBayes(Classifier):
 
     algorithm = "NB"
 
-    class_examples: Sequence[int]
     class_totals: Sequence[int]
     smoothing: float
 
@@ -82,24 +81,14 @@ class NaiveBayes(Classifier):
             n_bytes=sum(row.n_bytes for row in summary),
         )
         classes = sorted(row for row in summary if row.label is not None)
-        return cls(
-            classes=[row.label for row in classes],
-            vocabulary=vocabulary,
-            class_examples=[row.n_examples for row in classes],
-            class_totals=[row.total for row in classes],
-            smoothing=smoothing,
-        )
-
-    @property
-    def n_examples(self) -> int:
-        return sum(self.class_examples)
+        return cls({row.label: row.n_examples for row in classes}, vocabulary, [row.total for row in classes], smoothing)
 
     @property
     def log_priors(self) -> list[float]:
         n_examples = self.n_examples
-        return [math.log(count / n_examples) for count in self.class_examples]
+        return [math.log(count / n_examples) for count in self.class_sizes.values()]
 
-    def predict(self, documents: DataFrame) -> DataFrame:
+    def _predict(self, documents: DataFrame) -> DataFrame:
         likelihoods = F.transform(string_array(self.classes), self._log_likelihood).alias("weights")
         weights = self.vocabulary.select("term", likelihoods, added_bytes=8 * len(self.classes))
         return predict_linear(documents, self.classes, weights, self.log_priors)
@@ -111,7 +100,7 @@ class NaiveBayes(Classifier):
         return pairs.select(
             "label",
             "term",
-            number_array(self.class_examples, "long")[index].alias("n_examples"),
+            number_array(self.class_sizes.values(), "long")[index].alias("n_examples"),
             _count_in(label).alias("term_count"),
             number_array(self.log_priors)[index].alias("log_prior"),
             self._log_likelihood(label, index).alias("log_likelihood"),

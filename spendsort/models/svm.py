@@ -69,9 +69,9 @@ class LinearSvm(Classifier):
             solutions = np.concatenate([_solve(blocks, examples, group, cost, tolerance) for group in groups])
             machines, rough_machines = solutions[: len(labels)], solutions[len(labels) :]
             sharpness = _calibrate(blocks, rough_machines) if calibrate else 1.0
-        return cls(examples.classes, _weight_table(examples, machines[:, :-1]), machines[:, -1].tolist(), sharpness)
+        return cls(examples.class_sizes, _weight_table(examples, machines[:, :-1]), machines[:, -1].tolist(), sharpness)
 
-    def predict(self, documents: DataFrame) -> DataFrame:
+    def _predict(self, documents: DataFrame) -> DataFrame:
         sharpened = F.transform("weights", lambda weight: weight * self.sharpness).alias("weights")
         intercepts = [intercept * self.sharpness for intercept in self.intercepts]
         return predict_linear(documents, self.classes, self.vocabulary.select("term", sharpened), intercepts)

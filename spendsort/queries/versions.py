@@ -27,7 +27,7 @@ def dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.scratch(spark)
     datasets = run.workspace.datasets
     items = _with_quarter(read_table(spark, data_dir, "labelled_items"))
-    quarters = _quarters(items)
+    quarters = _quarters(spark, data_dir)
     for quarter in quarters:
         added = items.where(F.col("quarter") == quarter).drop("quarter")
         datasets.draft(DATASET).append("rows", added).publish({**run.tags, "quarter": quarter.isoformat()})
@@ -63,7 +63,7 @@ def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     def fit(quarter: date) -> NaiveBayes:
         return NaiveBayes.from_tallies(merge_tallies(tallies.where(F.col("quarter") <= quarter)))
 
-    quarters = _quarters(tallies)
+    quarters = _quarters(spark, data_dir)
     for quarter, classifier in zip(quarters, map_concurrently(spark, fit, quarters), strict=True):
         tags = {**run.tags, "quarter": quarter.isoformat()}
         TextModel(profile, classifier).publish(run.workspace.models.draft(MODEL), tags)
@@ -85,8 +85,9 @@ def _with_quarter(items: DataFrame) -> DataFrame:
     return items.withColumn("quarter", utc_period_start("added_at", "quarter"))
 
 
-def _quarters(rows: DataFrame) -> list[date]:
-    return sorted(quarter for (quarter,) in rows.select("quarter").distinct().collect())
+def _quarters(spark: SparkSession, data_dir: str) -> list[date]:
+    quarters = _with_quarter(read_table(spark, data_dir, "labelled_items")).select("quarter").distinct()
+    return sorted(quarter for (quarter,) in quarters.collect())
 
 
 def _union(spark: SparkSession, tables: list[DataFrame], schema: str) -> DataFrame:
