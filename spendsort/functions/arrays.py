@@ -30,31 +30,14 @@ def array_to_columns(array: str, width: int, prefix: str = "feat_") -> list[Colu
     return [F.get(array, index).alias(f"{prefix}{index}") for index in range(width)]
 
 
-def run_lengths(ordered: Column, entry: Callable[[Column, Column], Column]) -> Column:
-    """One ``entry(value, count)`` for each run of equal elements in a sorted array without nulls."""
-
-    def encode(values: Column) -> Column:
-        places = F.transform(values, lambda _, index: index + 1)
-        run_ends = F.filter(places, lambda end: ~F.get(values, end).eqNullSafe(values[end - 1]))
-        return bind(
-            run_ends,
-            lambda ends: F.transform(
-                ends,
-                lambda end, run: entry(values[end - 1], end - F.coalesce(F.get(ends, run - 1), F.lit(0))),
-            ),
-        )
-
-    return bind(ordered, encode)
-
-
 def term_bag(terms: Column | str) -> Column:
-    """The distinct terms with their counts, as ``array<struct<term, tf>>`` in alphabetical order."""
-    return run_lengths(F.sort_array(terms), _bag_entry)
+    """The distinct terms with their counts, as ``array<struct<term, tf>>`` in any order."""
 
+    def count(own: Column) -> Column:
+        once_each = F.arrays_zip(own, F.array_repeat(F.lit(1), F.size(own))).cast("array<struct<term: string, tf: long>>")
+        return F.when(F.size(F.array_distinct(own)) == F.size(own), once_each).otherwise(_run_lengths(F.sort_array(own)))
 
-def bag_terms(bag: Column | str) -> Column:
-    """The reverse of :func:`term_bag`: each entry's ``term``, repeated ``tf`` times."""
-    return F.flatten(F.transform(bag, lambda entry: F.array_repeat(entry["term"], entry["tf"].cast("int"))))
+    return bind(F.col(terms) if isinstance(terms, str) else terms, count)
 
 
 def without_terms(terms: Column, unwanted: Column) -> Column:
@@ -70,9 +53,23 @@ def without_terms(terms: Column, unwanted: Column) -> Column:
     return (
         F.when(unwanted.isNull(), terms)
         .when(F.size(unwanted) <= _SHORT_LIST, F.filter(terms, lambda term: ~F.array_contains(unwanted, term)))
-        .otherwise(bag_terms(unmarked))
+        .otherwise(F.flatten(F.transform(unmarked, lambda entry: F.array_repeat(entry["term"], entry["tf"].cast("int")))))
     )
 
 
+def _run_lengths(ordered: Column) -> Column:
+    def encode(terms: Column) -> Column:
+        places = F.transform(terms, lambda _, index: index + 1)
+        run_ends = F.filter(places, lambda end: ~F.get(terms, end).eqNullSafe(terms[end - 1]))
+        return bind(
+            run_ends,
+            lambda ends: F.transform(
+                ends, lambda end, run: _bag_entry(terms[end - 1], end - F.coalesce(F.get(ends, run - 1), F.lit(0)))
+            ),
+        )
+
+    return bind(ordered, encode)
+
+
 def _bag_entry(term: Column, count: Column) -> Column:
     return F.struct(term.alias("term"), count.cast("long").alias("tf"))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 # Treebank-style conventions, applied in this order. Whatever matches becomes a token of its own.
 _PUNCTUATION = r"""[;@#$%&?!*"“”‘’()\[\]{}<>]|--|\.{2,}|[,:](?![0-9])"""
-_FINAL_PERIOD = r"(?<=[^ .])\.(?![^ ])"
+_FINAL_PERIOD = r"\.(?<=[^ .]\.)(?![^ ])"
 _FINAL_CLITIC = r"(?<=[^ ])(?:n't|'s|'m|'d|'ll|'re|'ve|')(?![^ ])"
 
 
 def whitespace_tokens(text: Column | str) -> Column:
     """Lower-case the text and split it at ASCII white space. Null text has no tokens."""
-    return _pieces(F.lower(text))
+    return _pieces(F.regexp_replace(F.lower(text), r"[\t-\r]", " "))
 
 
 def word_tokens(text: Column | str) -> Column:
@@ -27,9 +27,9 @@ def word_tokens(text: Column | str) -> Column:
     return _pieces(spaced)
 
 
-def letters_only(token: Column | str) -> Column:
-    """Delete digits, symbols and all else outside a-z: ``10mm`` gives ``mm``, ``ink-jet`` gives ``inkjet``."""
-    return F.regexp_replace(token, "[^a-z]+", "")
+def letters_only(text: Column | str) -> Column:
+    """Delete digits, symbols and all else but a-z and spaces: ``10mm ink-jet`` gives ``mm inkjet``."""
+    return F.regexp_replace(text, "[^a-z ]+", "")
 
 
 def clean_tokens(tokens: Column | str, stop_words: Sequence[str]) -> Column:
@@ -37,9 +37,9 @@ def clean_tokens(tokens: Column | str, stop_words: Sequence[str]) -> Column:
 
     Stop words are matched before cleaning, so ``the`` goes but ``the,`` stays as ``the``.
     """
-    cleaned = F.transform(tokens, lambda token: F.when(token.isin(*stop_words), "").otherwise(letters_only(token)))
-    return F.array_remove(cleaned, "")
+    kept = F.filter(tokens, lambda token: ~token.isin(*stop_words))
+    return _pieces(letters_only(F.concat_ws(" ", kept)))
 
 
 def _pieces(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+"), 0)
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), " "), "")

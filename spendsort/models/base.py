@@ -1,34 +1,31 @@
 """What all classifiers share.
 
 A classifier keeps everything that grows with the vocabulary in one table, with a row per term.
-Scoring joins term occurrences to that table and aggregates per document. No classifier therefore
-has to fit on one machine, and none can be misaligned with its input: terms match by name.
+Scoring joins each row's terms to that table and aggregates per row, so no classifier has to fit on
+one machine. It takes documents, matched by term, or a matrix in its own layout, matched by id.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from spendsort.functions.arrays import bind, number_array, string_array
+from spendsort.functions.arrays import string_array
 from spendsort.operators.documents import carried_columns, occurrences
 from spendsort.operators.lookup import SizedTable, lookup
+from spendsort.operators.matrix import cells
 from spendsort.sources.catalog import Draft, Version
 
 # Class names and one score per class travel in plans and rows, so their number is checked.
 MAX_CLASSES = 10_000
-# Beyond this many classes, a sum column for each would outgrow Spark's generated code.
-_MAX_SUM_COLUMNS = 64
-# Scores that differ only by floating-point noise are tied.
-_TIE = 1e-14
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled matrix rows (``key`` columns, ``label``, ``cells``), their vocabulary and each class's size."""
+    """Labelled matrix rows with their ``key`` columns and ``label``, their vocabulary and each class's size."""
 
     rows: DataFrame
     key: Sequence[str]
@@ -72,13 +69,13 @@ class Classifier(ABC):
     def n_examples(self) -> int:
         return sum(self.class_sizes.values())
 
-    def predict(self, documents: DataFrame) -> DataFrame:
-        """Replace ``terms`` by ``n_known``, the most probable class (``predicted``) and its ``probability``.
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Replace the terms by ``n_known``, the most probable class (``predicted``) and its ``probability``.
 
         A document without any known term gets the commonest class and its share. Small batches
         leave many such lines, whereas training has too few for a model to learn what they mean.
         """
-        predictions = self._predict(documents)
+        predictions = self._predict(rows)
         if not self.class_sizes:
             return predictions
         commonest = max(self.class_sizes, key=self.class_sizes.get)
@@ -88,7 +85,7 @@ class Classifier(ABC):
         )
 
     @abstractmethod
-    def _predict(self, documents: DataFrame) -> DataFrame:
+    def _predict(self, rows: DataFrame) -> DataFrame:
         """The columns of :meth:`predict`, from the model's own parameters."""
 
     def save(self, draft: Draft) -> dict[str, Any]:
@@ -109,44 +106,16 @@ def collect_classes(per_class: DataFrame) -> list[Row]:
     return rows
 
 
-def aggregate_terms(
-    documents: DataFrame, table: SizedTable, aggregate: Column, keys: Sequence[str] = ("term",)
-) -> DataFrame:
-    """Look up every occurrence in ``table``; per document, give ``aggregate`` and the ``n_known`` found."""
-    # Sorted terms make sums independent of word order, down to the last bit.
-    uses = occurrences(documents.withColumn("terms", F.sort_array("terms")))
-    found = lookup(uses, table.select("*", F.lit(True).alias("_known")), keys)
-    return found.groupBy(*carried_columns(documents)).agg(F.count("_known").alias("n_known"), aggregate)
+def aggregate_terms(rows: DataFrame, table: SizedTable, *aggregates: Column, also_on: Sequence[str] = ()) -> DataFrame:
+    """Join the terms of documents or matrix rows, with their count ``tf``, to ``table``, and aggregate per row.
 
-
-def summed_weights(n_classes: int) -> Column:
-    """The aggregate that adds up ``weights`` arrays element by element."""
-    if n_classes <= _MAX_SUM_COLUMNS:
-        sums = ", ".join(f"coalesce(sum(weights[{index}]), 0D)" for index in range(n_classes))
-        return F.expr(f"array({sums})").cast("array<double>")
-    zeros = F.array_repeat(F.lit(0.0), n_classes)
-    return F.aggregate(F.collect_list("weights"), zeros, add_arrays)
-
-
-def add_arrays(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a + b)
-
-
-def predict_linear(
-    documents: DataFrame, classes: Sequence[str], weights: SizedTable, intercepts: Iterable[float]
-) -> DataFrame:
-    """Predict by scores that are an intercept plus the ``weights`` of every term occurrence."""
-    scores = add_arrays(summed_weights(len(classes)), number_array(intercepts))
-    return decide(aggregate_terms(documents, weights, scores.alias("scores")), classes)
-
-
-def decide(scored: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Turn ``scores`` (log probabilities up to a constant) into ``predicted`` and ``probability``.
-
-    The first class wins a tie. The best score is subtracted first, so long texts can't underflow.
+    ``n_known`` counts the occurrences that were found.
     """
-    scores, best = F.col("scores"), F.array_max("scores")
-    ties = bind(best - F.abs(best) * _TIE, lambda least: F.transform(scores, lambda score: score >= least))
-    total = bind(best, lambda top: F.aggregate(scores, F.lit(0.0), lambda odds, score: odds + F.exp(score - top)))
-    predicted = F.get(string_array(classes), F.array_position(ties, True).cast("int") - 1)
-    return scored.withColumns({"predicted": predicted, "probability": F.try_divide(F.lit(1.0), total)}).drop("scores")
+    if "terms" in rows.columns:
+        # Sorted terms make sums independent of word order, down to the last bit.
+        key, uses = "term", occurrences(rows.withColumn("terms", F.sort_array("terms"))).withColumn("tf", F.lit(1))
+    else:
+        key, uses = "term_id", cells(rows)
+    found = lookup(uses, table.select("*", F.lit(1).alias("_known")), [*also_on, key])
+    n_known = F.expr("coalesce(sum(tf * _known), 0) AS n_known")
+    return found.groupBy(*carried_columns(rows)).agg(n_known, *aggregates)

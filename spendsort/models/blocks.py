@@ -6,7 +6,7 @@ packed again from the stored matrix.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -71,8 +71,7 @@ class Blocks:
                 remaining = math.ceil(remaining / _FAN_IN)
                 sums = sums.repartition(remaining).mapInArrow(partial(_sum_partials, shapes=shapes), "sums binary")
             flat, totals = _zeros(shapes)
-            for (payload,) in sums.collect():
-                flat += _decode(payload, flat.nbytes)
+            _add_encoded(flat, sums.toArrow()["sums"])
             return totals
         finally:
             shared.destroy()
@@ -90,8 +89,8 @@ def packed_blocks(examples: TrainingSet, reserved: Column | None = None) -> Iter
         *examples.key,
         examples.class_index().alias("_label"),
         (F.lit(False) if reserved is None else reserved).cast("int").alias("_reserved"),
-        F.col("cells.term_id").alias("_term_ids"),
-        F.col("cells.tf").alias("_counts"),
+        "term_ids",
+        "term_counts",
     )
     dealt = rows.repartition(n_partitions, *examples.key).drop(*examples.key)
     schema = ", ".join(f"{name} binary" for name in Block._fields)
@@ -99,20 +98,18 @@ def packed_blocks(examples: TrainingSet, reserved: Column | None = None) -> Iter
         yield Blocks(packed, n_partitions, n_features)
 
 
+def feature_cells(term_ids: pa.Array, term_counts: pa.Array, n_features: int) -> tuple[np.ndarray, ...]:
+    """The row, feature and count of each filled cell, in which terms that share a feature are added up."""
+    rows = np.repeat(np.arange(len(term_ids)), term_ids.value_lengths().to_numpy())
+    places, merged = np.unique(rows * n_features + term_ids.flatten().to_numpy() % n_features, return_inverse=True)
+    return *np.divmod(places, n_features), np.bincount(merged, term_counts.flatten().to_numpy(), len(places))
+
+
 def _pack(batches: Iterator[pa.RecordBatch], n_features: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        term_ids = batch["_term_ids"]
-        places = term_ids.value_parent_indices().to_numpy() * n_features + term_ids.flatten().to_numpy() % n_features
-        places, merged = np.unique(places, return_inverse=True)
-        features, columns = np.unique(places % n_features, return_inverse=True)
-        block = Block(
-            labels=batch["_label"].to_numpy(),
-            reserved=batch["_reserved"].to_numpy(),
-            features=features,
-            rows=places // n_features,
-            columns=columns,
-            counts=np.bincount(merged, batch["_counts"].flatten().to_numpy(), len(places)),
-        )
+        rows, features, counts = feature_cells(batch["term_ids"], batch["term_counts"], n_features)
+        distinct, columns = np.unique(features, return_inverse=True)
+        block = Block(batch["_label"].to_numpy(), batch["_reserved"].to_numpy(), distinct, rows, columns, counts)
         yield pa.record_batch([[array.astype(np.int32).tobytes()] for array in block], names=Block._fields)
 
 
@@ -131,8 +128,7 @@ def _sum_blocks(
 def _sum_partials(batches: Iterator[pa.RecordBatch], shapes: Sequence[tuple[int, ...]]) -> Iterator[pa.RecordBatch]:
     flat, _ = _zeros(shapes)
     for batch in batches:
-        for payload in batch["sums"]:
-            flat += _decode(payload.as_buffer(), flat.nbytes)
+        _add_encoded(flat, batch["sums"])
     yield _encode(flat)
 
 
@@ -144,8 +140,10 @@ def _zeros(shapes: Sequence[tuple[int, ...]]) -> tuple[np.ndarray, list[np.ndarr
 
 
 def _encode(flat: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"sums": [pa.compress(flat, "lz4", asbytes=True)]})
+    """Sums are formed in double precision and travel in single, which is ample to steer a search."""
+    return pa.record_batch({"sums": [pa.compress(flat.astype(np.float32), "lz4", asbytes=True)]})
 
 
-def _decode(payload: bytes, n_bytes: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(payload, n_bytes, "lz4"))
+def _add_encoded(flat: np.ndarray, payloads: Iterable[pa.BinaryScalar]) -> None:
+    for payload in payloads:
+        flat += np.frombuffer(pa.decompress(payload.as_buffer(), 4 * len(flat), "lz4"), np.float32)

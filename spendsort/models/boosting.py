@@ -7,7 +7,7 @@ occur at least so often?" (Lou and Obukhov, "Gradient boosted decision tables",
 sparse text, and lets a whole stage be grown in a single pass over the examples.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,8 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendsort.models.base import Classifier, TrainingSet, aggregate_terms, decide
-from spendsort.models.blocks import Block, feature_of, packed_blocks
+from spendsort.models.base import Classifier, TrainingSet
+from spendsort.models.blocks import Block, feature_cells, packed_blocks
+from spendsort.models.scores import decide
+from spendsort.operators.documents import carried_columns
+from spendsort.operators.matrix import count_matrix
 
 # Question number ``feature * len(THRESHOLDS) + i`` asks whether the count reaches ``THRESHOLDS[i]``.
 THRESHOLDS = (1, 2, 4)
@@ -34,10 +37,11 @@ class _Trees(NamedTuple):
 
 @dataclass(frozen=True)
 class BoostedTrees(Classifier):
-    """The vocabulary table gives each term its ``feature``; the trees' size doesn't depend on the data."""
+    """The trees refer to terms by id, and their size doesn't depend on the amount of data."""
 
     algorithm = "XGB"
 
+    n_features: int
     base: Sequence[float]
     questions: Sequence
     leaves: Sequence
@@ -63,18 +67,21 @@ class BoostedTrees(Classifier):
                     values = -rate * by_leaf[0] / (by_leaf[1] + _LEAF_PENALTY)
                     trees = _Trees(base, np.vstack([trees.questions, [newest]]), np.vstack([trees.leaves, [values]]))
                 newest = _best_questions(by_question, by_leaf.sum(axis=2, keepdims=True), newest, depth)
-        vocabulary = examples.vocabulary.select("*", feature_of("term_id", blocks.n_features), added_bytes=8)
-        return cls(examples.class_sizes, vocabulary, *(array.tolist() for array in trees))
+        return cls(examples.class_sizes, examples.vocabulary, blocks.n_features, *(array.tolist() for array in trees))
 
-    def _predict(self, documents: DataFrame) -> DataFrame:
-        trees = _Trees(np.array(self.base), np.array(self.questions), np.array(self.leaves))
+    def _predict(self, rows: DataFrame) -> DataFrame:
+        trees, n_features = _Trees(np.array(self.base), np.array(self.questions), np.array(self.leaves)), self.n_features
 
-        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (_score_occurrences(features, trees) for features in batches)
+        def score(term_ids: pa.Array, term_counts: pa.Array) -> pa.Array:
+            scores = _Answers(len(term_ids), *feature_cells(term_ids, term_counts, n_features)).scores(trees)
+            return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(scores), np.int32), scores.T.ravel())
 
-        features = F.collect_list("feature").alias("features")
-        gathered = aggregate_terms(documents, self.vocabulary.select("term", "feature"), features)
-        scored = gathered.withColumn("scores", F.arrow_udf(score, "array<double>")("features")).drop("features")
+        matrix = count_matrix(rows, self.vocabulary) if "terms" in rows.columns else rows
+        scored = matrix.select(
+            *carried_columns(matrix),
+            F.expr("aggregate(term_counts, 0L, (total, count) -> total + count) AS n_known"),
+            F.arrow_udf(score, "array<double>")("term_ids", "term_counts").alias("scores"),
+        )
         return decide(scored, self.classes)
 
 
@@ -130,12 +137,3 @@ def _best_questions(yes: np.ndarray, total: np.ndarray, just_asked: np.ndarray,
     gain = sum(gradient**2 / (curvature + _LEAF_PENALTY) for gradient, curvature in (yes, total - yes))
     np.put_along_axis(gain, just_asked, -np.inf, axis=1)
     return np.sort(np.argpartition(-gain, depth - 1, axis=1)[:, :depth], axis=1)
-
-
-def _score_occurrences(features: pa.Array, trees: _Trees) -> pa.Array:
-    """Class scores for lists that name a feature once per occurrence."""
-    rows = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
-    cells, counts = np.unique(rows << 32 | features.flatten().to_numpy(), return_counts=True)
-    scores = _Answers(len(features), *np.divmod(cells, 1 << 32), counts).scores(trees)
-    offsets = np.arange(len(features) + 1, dtype=np.int32) * len(trees.base)
-    return pa.ListArray.from_arrays(offsets, scores.T.ravel())

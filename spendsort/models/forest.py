@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from spendsort.functions.arrays import number_array, string_array
 from spendsort.models.base import Classifier, TrainingSet, aggregate_terms
 from spendsort.operators.lookup import SizedTable
-from spendsort.operators.matrix import as_documents
+from spendsort.operators.matrix import count_vectors
 from spendsort.session import materialize
 from spendsort.sources.catalog import Draft, Version
 
@@ -46,8 +45,7 @@ class RandomForest(Classifier):
         vocabulary = _assign_columns(examples, own_columns)
         n_classes = len(examples.classes)
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-        documents = as_documents(examples.rows.select(*examples.key, "label", "cells"))
-        vectors = _vectorize(documents, vocabulary, n_classes * _POOLS_PER_CLASS + own_columns)
+        vectors = _vectorize(examples.rows, vocabulary, n_classes * _POOLS_PER_CLASS + own_columns)
         estimator = RandomForestClassifier(
             numTrees=trees,
             maxDepth=depth,
@@ -64,8 +62,8 @@ class RandomForest(Classifier):
         labelled = materialize(vectors.select(examples.class_index().alias("label", metadata=nominal), "_features"))
         return cls(examples.class_sizes, vocabulary, estimator.fit(labelled))
 
-    def _predict(self, documents: DataFrame) -> DataFrame:
-        voted = self.forest.transform(_vectorize(documents, self.vocabulary, self.forest.numFeatures))
+    def _predict(self, rows: DataFrame) -> DataFrame:
+        voted = self.forest.transform(_vectorize(rows, self.vocabulary, self.forest.numFeatures))
         shares = voted.withColumn("_probabilities", vector_to_array("_probabilities"))
         best = F.array_max("_probabilities")
         predicted = F.element_at(string_array(self.classes), F.array_position("_probabilities", best).cast("int"))
@@ -88,22 +86,22 @@ def _assign_columns(examples: TrainingSet, own_columns: int) -> SizedTable:
     rank = F.array_position(number_array((term_id for (term_id,) in commonest), "int"), F.col("term_id"))
     own_column = F.when(rank > 0, len(examples.classes) * _POOLS_PER_CLASS + rank - 1)
 
-    uses = examples.rows.select(examples.class_index().alias("class"), F.explode("cells.term_id").alias("term_id"))
+    uses = examples.rows.select(examples.class_index().alias("class"), F.explode("term_ids").alias("term_id"))
     top = F.max(F.struct("count", "class"))
     clarity = top["count"] / (F.sum("count") + _CLARITY_DAMPING)
     pool = top["class"] * _POOLS_PER_CLASS + _number_reached(clarity, _CLARITY_BOUNDS)
     pools = uses.groupBy("term_id", "class").count().groupBy("term_id").agg(pool.alias("pool"))
 
-    columns = F.array_compact(F.array(F.col("pool"), own_column)).cast("array<string>").alias("columns")
+    columns = F.concat_ws(" ", "pool", own_column).alias("columns")
     terms = vocabulary.rows.join(pools, "term_id", "left").select(*vocabulary.rows.columns, columns)
-    return SizedTable(materialize(terms), vocabulary.n_rows, vocabulary.n_bytes + 56 * vocabulary.n_rows)
+    return SizedTable(materialize(terms), vocabulary.n_rows, vocabulary.n_bytes + 24 * vocabulary.n_rows)
 
 
 def _number_reached(value: Column, bounds: tuple[float, ...]) -> Column:
     return sum((value >= bound).cast("int") for bound in bounds)
 
 
-def _vectorize(documents: DataFrame, vocabulary: SizedTable, width: int) -> DataFrame:
-    hits = F.flatten(F.collect_list("columns")).alias("_hits")
-    counter = CountVectorizerModel.from_vocabulary([str(column) for column in range(width)], "_hits", "_features")
-    return counter.transform(aggregate_terms(documents, vocabulary.select("term", "columns"), hits)).drop("_hits")
+def _vectorize(rows: DataFrame, vocabulary: SizedTable, width: int) -> DataFrame:
+    hits = F.repeat(F.concat("columns", F.lit(" ")), F.col("tf").cast("int"))
+    gathered = aggregate_terms(rows, vocabulary, F.split(F.concat_ws("", F.collect_list(hits)), " ").alias("_hits"))
+    return count_vectors(gathered, [str(column) for column in range(width)], "_hits", "_features").drop("_hits")

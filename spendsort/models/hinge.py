@@ -17,6 +17,8 @@ _FIRST_TEMPERATURE, _COOLING = 0.1, 0.65
 _HISTORY = 10
 _SUFFICIENT_DECREASE = 1e-4
 _ABSOLUTE_TOLERANCE = 0.005
+# Relative changes of the loss that are smaller than this are lost in the precision of its sum.
+_NOISE = 1e-6
 
 
 class Pass(NamedTuple):
@@ -81,7 +83,7 @@ class HingeSearch:
             if step @ change > 1e-12:
                 self._history.append((step, change))
             promised = -(base.gradient @ step)
-            if promised > 1e-9 * base.value and point.value > base.value - _SUFFICIENT_DECREASE * promised:
+            if promised > _NOISE * base.value and point.value > base.value - _SUFFICIENT_DECREASE * promised:
                 lowest = promised / (2 * (point.value - base.value + promised))
                 self.trial = base.weights + np.clip(lowest, 0.1, 0.5) * step
                 return

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsort.functions.arrays import number_array, string_array
-from spendsort.models.base import Classifier, TrainingSet, collect_classes, predict_linear
+from spendsort.models.base import Classifier, TrainingSet, collect_classes
+from spendsort.models.scores import predict_linear
 from spendsort.operators.documents import occurrences
 from spendsort.operators.lookup import SizedTable
-from spendsort.operators.matrix import as_documents
+from spendsort.operators.matrix import cells
 from spendsort.operators.vocabulary import MIN_COUNT
 from spendsort.session import materialize
 
@@ -24,13 +25,11 @@ from spendsort.session import materialize
 SMOOTHING = 1e-10
 
 
-def tally(documents: DataFrame, by: Sequence[str] = (), keep_empty: bool = False) -> DataFrame:
-    """Tally documents by their ``label``. One without terms is an example only if ``keep_empty``."""
-    uses = occurrences(documents.select(*by, "label", "terms"))
-    if not keep_empty:
-        uses = uses.where(F.col("term").isNotNull())
+def tally(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Tally documents by their ``label``. One without any term is no example."""
+    uses = occurrences(documents.select(*by, "label", "terms")).where(F.col("term").isNotNull())
     return uses.groupBy(*by, "label", "term").agg(
-        F.count("term").alias("count"), F.count_if("opens_document").alias("n_examples")
+        F.count("*").alias("count"), F.count_if("opens_document").alias("n_examples")
     )
 
 
@@ -51,16 +50,21 @@ class NaiveBayes(Classifier):
     @classmethod
     def fit(cls, examples: TrainingSet, smoothing: float = SMOOTHING) -> "NaiveBayes":
         """Fit on a prepared matrix, over the whole of its vocabulary."""
-        tallies = tally(as_documents(examples.rows), keep_empty=True)
-        all_terms = examples.vocabulary.rows.select("term", F.lit(0).alias("count"))
-        return cls.from_tallies(tallies.unionByName(all_terms, allowMissingColumns=True), 0, smoothing)
+        tallies = (
+            cells(examples.rows)
+            .groupBy("label", "term_id")
+            .agg(F.sum("tf").alias("count"), F.count_if("opens_document").alias("n_examples"))
+            .join(examples.vocabulary.rows.select("term", "term_id"), "term_id", "full")
+        )
+        return cls.from_tallies(tallies.fillna({"count": 0}), 0, smoothing)
 
     @classmethod
     def from_tallies(cls, tallies: DataFrame, min_count: int = MIN_COUNT, smoothing: float = SMOOTHING) -> "NaiveBayes":
         """Fit on merged tallies. The vocabulary is the terms with ``min_count`` occurrences in all."""
         entry = F.when(F.col("label").isNotNull(), F.struct("label", "count", "n_examples"))
         is_kept = F.col("term").isNotNull() & (F.sum("count") >= min_count)
-        terms = materialize(tallies.groupBy("term").agg(is_kept.alias("kept"), F.collect_list(entry).alias("entries")))
+        term = [name for name in ("term", "term_id") if name in tallies.columns]
+        terms = materialize(tallies.groupBy(*term).agg(is_kept.alias("kept"), F.collect_list(entry).alias("entries")))
 
         # One pass sums up the classes and measures the vocabulary, counting each term at its first entry.
         kept, is_first = F.col("kept"), F.coalesce("place", F.lit(0)) == 0
@@ -76,7 +80,7 @@ class NaiveBayes(Classifier):
             )
         )
         vocabulary = SizedTable(
-            terms.where(kept).select("term", F.map_from_arrays("entries.label", "entries.count").alias("counts")),
+            terms.where(kept).select(*term, F.map_from_arrays("entries.label", "entries.count").alias("counts")),
             n_rows=sum(row.n_terms for row in summary),
             n_bytes=sum(row.n_bytes for row in summary),
         )
@@ -88,10 +92,10 @@ class NaiveBayes(Classifier):
         n_examples = self.n_examples
         return [math.log(count / n_examples) for count in self.class_sizes.values()]
 
-    def _predict(self, documents: DataFrame) -> DataFrame:
+    def _predict(self, rows: DataFrame) -> DataFrame:
         likelihoods = F.transform(string_array(self.classes), self._log_likelihood).alias("weights")
-        weights = self.vocabulary.select("term", likelihoods, added_bytes=8 * len(self.classes))
-        return predict_linear(documents, self.classes, weights, self.log_priors)
+        weights = self.vocabulary.select("*", likelihoods, added_bytes=8 * len(self.classes))
+        return predict_linear(rows, self.classes, weights, self.log_priors)
 
     def parameters(self) -> DataFrame:
         """One row per class (``label``) and vocabulary term, with counts, prior and likelihood."""

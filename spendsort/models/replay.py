@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsort.functions.arrays import string_array
-from spendsort.models.base import add_arrays, aggregate_terms, collect_classes, decide, summed_weights
+from spendsort.models.base import aggregate_terms, collect_classes
 from spendsort.models.naive_bayes import SMOOTHING, tally
+from spendsort.models.scores import add_to_scores, decide, summed_weights
 from spendsort.operators.lookup import SizedTable, lookup, measure, small_table
 from spendsort.operators.vocabulary import MIN_COUNT
 from spendsort.session import materialize
@@ -39,11 +40,9 @@ def replay_retraining(documents: DataFrame, min_count: int = MIN_COUNT, smoothin
     )
 
     labelled = documents.where(F.col("label").isNotNull())
-    sums = F.struct(summed_weights(len(classes)).alias("weights"), F.count("term").alias("n_terms")).alias("sums")
-    examples = aggregate_terms(labelled, weights, sums, ["period", "term"]).where(F.col("sums.n_terms") > 0)
-    scored = lookup(examples, periods, ["period"], "inner").withColumn(
-        "scores", add_arrays(F.col("sums.weights"), F.col("log_priors"))
-    )
+    summed = aggregate_terms(labelled, weights, summed_weights(len(classes)), F.count("term").alias("n_terms"), also_on=["period"])
+    examples = lookup(summed.where(F.col("n_terms") > 0), periods, ["period"], "inner")
+    scored = add_to_scores(examples, F.col("log_priors"), len(classes))
     return (
         decide(scored, classes)
         .groupBy("period", "n_features", "n_train")

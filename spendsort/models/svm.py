@@ -6,7 +6,7 @@ probabilities. Here all classes share every pass over the examples, and some doz
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsort.functions.arrays import string_array
-from spendsort.models.base import Classifier, TrainingSet, predict_linear
+from spendsort.models.base import Classifier, TrainingSet
 from spendsort.models.blocks import Block, Blocks, feature_of, packed_blocks
 from spendsort.models.hinge import HingeSearch, Pass
+from spendsort.models.scores import predict_linear
 from spendsort.operators.lookup import SizedTable, small_table
 from spendsort.operators.splits import stable_holdout
 from spendsort.session import materialize
@@ -71,10 +72,10 @@ class LinearSvm(Classifier):
             sharpness = _calibrate(blocks, rough_machines) if calibrate else 1.0
         return cls(examples.class_sizes, _weight_table(examples, machines[:, :-1]), machines[:, -1].tolist(), sharpness)
 
-    def _predict(self, documents: DataFrame) -> DataFrame:
-        sharpened = F.transform("weights", lambda weight: weight * self.sharpness).alias("weights")
-        intercepts = [intercept * self.sharpness for intercept in self.intercepts]
-        return predict_linear(documents, self.classes, self.vocabulary.select("term", sharpened), intercepts)
+    def _predict(self, rows: DataFrame) -> DataFrame:
+        sharpened = F.transform("weights", lambda weight: weight * self.sharpness)
+        weights = replace(self.vocabulary, rows=self.vocabulary.rows.withColumn("weights", sharpened))
+        return predict_linear(rows, self.classes, weights, (value * self.sharpness for value in self.intercepts))
 
     def parameters(self) -> DataFrame:
         """One ``weight`` per class (``label``) and term; the term ``''`` stands for the intercept."""

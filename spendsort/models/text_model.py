@@ -1,7 +1,7 @@
 """A classifier together with the text preparation that it was trained on, as one stored version."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from spendsort.models.forest import RandomForest
 from spendsort.models.naive_bayes import NaiveBayes
 from spendsort.models.svm import LinearSvm
 from spendsort.operators.documents import TextProfile
+from spendsort.operators.vocabulary import number_terms
 from spendsort.sources.catalog import Draft, Version
 
 ALGORITHMS = {kind.algorithm: kind for kind in (RandomForest, LinearSvm, NaiveBayes, BoostedTrees)}
@@ -28,6 +29,13 @@ class TextModel:
         """Replace the ``text`` column by ``n_known``, ``predicted`` and ``probability``, row by row."""
         return self.classifier.predict(self.profile.documents(rows, text))
 
+    def numbered(self) -> "TextModel":
+        """The model with term ids in its vocabulary, which one fitted without a matrix has yet to get."""
+        terms = self.classifier.vocabulary.rows
+        if "term_id" in terms.columns:
+            return self
+        return replace(self, classifier=replace(self.classifier, vocabulary=number_terms(terms)))
+
     def publish(self, draft: Draft, tags: Mapping[str, str], **details: Any) -> Version:
         """Store the model, its vocabulary, its profile and any further details as the draft's version."""
         details |= {

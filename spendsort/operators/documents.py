@@ -62,8 +62,8 @@ class TextProfile:
 
 
 def carried_columns(documents: DataFrame) -> list[str]:
-    """All columns but ``terms``."""
-    return [name for name in documents.columns if name != "terms"]
+    """All columns but those that hold the terms, of documents or of a matrix."""
+    return [name for name in documents.columns if name not in ("terms", "term_ids", "term_counts")]
 
 
 def occurrences(documents: DataFrame) -> DataFrame:

@@ -26,6 +26,11 @@ class SizedTable:
     n_rows: int
     n_bytes: int
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is within the session's limit for sending a copy to every executor."""
+        return self.n_bytes <= int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
     def select(self, *columns: Column | str, added_bytes: int = 0) -> "SizedTable":
         """Project the table; ``added_bytes`` bounds what new columns add to each row."""
         return replace(self, rows=self.rows.select(*columns), n_bytes=self.n_bytes + added_bytes * self.n_rows)
@@ -62,8 +67,7 @@ def lookup(facts: DataFrame, table: SizedTable, keys: Sequence[str], how: str =
     would overfill a partition is salted: its facts are dealt out over several partitions, each of
     which gets a copy of the key's row. A sample finds those keys; all facts are joined.
     """
-    limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if table.n_bytes <= limit:
+    if table.fits_broadcast:
         return facts.join(F.broadcast(table.rows), list(keys), how)
 
     hot_keys = F.broadcast(_hot_keys(facts, keys))

@@ -1,57 +1,86 @@
 """Document-term matrices.
 
-A *matrix* is sparse: one row per document, whose ``cells`` column lists ``(term_id, term, tf)``
-by ascending id. The other layouts are views of it.
+A *matrix* is sparse: one row per document, with its ``term_ids`` in ascending order and their
+``term_counts``. The other layouts are views of it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsort.functions.arrays import bag_terms, run_lengths
-from spendsort.operators.documents import carried_columns, occurrences
+from spendsort.functions.arrays import term_bag
+from spendsort.operators.documents import carried_columns
 from spendsort.operators.lookup import SizedTable, lookup
 
 
 def count_matrix(documents: DataFrame, vocabulary: SizedTable, keep_empty: bool = True) -> DataFrame:
-    """Align documents to a vocabulary, dropping the terms that it lacks.
+    """Align documents to a numbered vocabulary, dropping the terms that it lacks.
 
-    A document with only unknown terms stays, without cells. One with no terms at all stays only
-    if ``keep_empty``.
+    A document with only unknown terms stays, with empty arrays. One with no terms at all stays only
+    if ``keep_empty``. Nothing is shuffled unless the vocabulary is too large to broadcast.
     """
-    uses = occurrences(documents)
+    carried = carried_columns(documents)
     if not keep_empty:
-        uses = uses.where(F.col("term").isNotNull())
-    known = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "term"))
-    gathered = (
-        lookup(uses, vocabulary.select("term", "term_id"), ["term"])
-        .groupBy(*carried_columns(documents))
-        .agg(F.collect_list(known).alias("cells"))
-    )
-    return gathered.withColumn(
-        "cells", run_lengths(F.sort_array("cells"), lambda use, count: use.withField("tf", count.cast("long")))
-    )
+        # A plain filter would be pushed below the cleaning of the text, and repeat it.
+        kept = F.array_repeat("terms", F.least(F.size("terms"), F.lit(1)))
+        documents = documents.select(*carried, F.explode(kept).alias("terms"))
+
+    if vocabulary.n_rows and vocabulary.fits_broadcast:
+        vectors = count_vectors(documents, ordered_terms(vocabulary), "terms", "_vector")
+        rows = vectors.select(*carried, F.unwrap_udt("_vector").alias("_vector"))
+        ids, counts = F.col("_vector.indices"), F.col("_vector.values").cast("array<long>")
+    else:
+        cells = documents.select(*carried, F.inline_outer(term_bag("terms")))
+        known = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "tf"))
+        aligned = lookup(cells, vocabulary.select("term", "term_id"), ["term"])
+        rows = aligned.groupBy(*carried).agg(F.sort_array(F.collect_list(known)).alias("_cells"))
+        ids, counts = F.col("_cells.term_id"), F.col("_cells.tf")
+    return rows.select(*carried, ids.alias("term_ids"), counts.alias("term_counts"))
+
+
+def ordered_terms(vocabulary: SizedTable) -> list[str]:
+    """Fetch the terms, by id, of a vocabulary whose size the caller has checked."""
+    return vocabulary.rows.select("term_id", "term").toArrow().sort_by("term_id")["term"].to_pylist()
+
 
+def count_vectors(rows: DataFrame, names: Sequence[str], array: str, vector: str) -> DataFrame:
+    """Add a sparse Spark ML ``vector`` that counts each of ``names``, which hold no spaces, in an ``array``."""
+    # CountVectorizerModel.from_vocabulary does the same, but with a call into the JVM for every name.
+    jvm = rows.sparkSession._jvm
+    java_names = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(names))
+    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_names))
+    return counter.setInputCol(array).setOutputCol(vector).transform(rows)
 
-def as_documents(matrix: DataFrame) -> DataFrame:
-    """The matrix with ``terms`` in place of ``cells``, as classifiers take it."""
-    return matrix.withColumn("terms", bag_terms("cells")).drop("cells")
 
+def cells(matrix: DataFrame) -> DataFrame:
+    """One row per ``term_id`` and its count ``tf``, and one with nulls for a document that has none.
+
+    ``opens_document`` is true on one row of each document.
+    """
+    exploded = matrix.select("*", F.posexplode_outer(F.arrays_zip("term_ids", "term_counts")).alias("_place", "_cell"))
+    return exploded.select(
+        *carried_columns(matrix),
+        F.col("_cell.term_ids").alias("term_id"),
+        F.col("_cell.term_counts").alias("tf"),
+        (F.coalesce("_place", F.lit(0)) == 0).alias("opens_document"),
+    )
 
-def as_long(matrix: DataFrame) -> DataFrame:
-    """One row per cell. A document without cells keeps one row, with term ``''`` and ``tf`` 0."""
-    return matrix.select("*", F.inline_outer("cells")).drop("cells").fillna({"term": "", "tf": 0})
+
+def as_long(matrix: DataFrame, vocabulary: SizedTable) -> DataFrame:
+    """One row per cell, with its ``term``. A document without cells keeps one row, with ``''`` and ``tf`` 0."""
+    named = lookup(cells(matrix).drop("opens_document"), vocabulary.select("term_id", "term"), ["term_id"])
+    return named.fillna({"term": "", "tf": 0})
 
 
 def as_wide(matrix: DataFrame, terms: Sequence[str], first: Sequence[str] = (), last: Sequence[str] = ()) -> DataFrame:
-    """One zero-filled column for each of a short list of terms, between the ``first`` and ``last`` columns."""
+    """One zero-filled column for each term of a short vocabulary, between the ``first`` and ``last`` columns."""
     if clashes := set(terms) & {name.lower() for name in (*first, *last)}:
         raise ValueError(f"Rename the columns {sorted(clashes)}: they are also terms. No term holds an underscore.")
-    counted = matrix.withColumn("_counts", F.map_from_arrays("cells.term", "cells.tf"))
-    counts = [F.coalesce(F.try_element_at("_counts", F.lit(term)), F.lit(0)).alias(term) for term in terms]
-    return counted.select(*first, *counts, *last)
+    counted = matrix.withColumn("_counts", F.map_from_arrays("term_ids", "term_counts"))
+    counts = (f"coalesce(_counts[{term_id}], 0) AS `{term}`" for term_id, term in enumerate(terms))
+    return counted.selectExpr(*(f"`{name}`" for name in first), *counts, *(f"`{name}`" for name in last))
 
 
 def dense_cells(width: int) -> Column:
@@ -59,16 +88,15 @@ def dense_cells(width: int) -> Column:
 
     Runs of zeros are written in one step, so the plan is the same for ten columns and a million.
     """
-    cells = F.col("cells")
 
-    def zeros(after: Column, before: Column | int) -> Column:
-        return F.repeat(F.lit("0,"), before - F.coalesce(after["term_id"], F.lit(-1)) - 1)
+    def zeros(previous_id: Column, next_id: Column | int) -> Column:
+        return F.repeat(F.lit("0,"), next_id - F.coalesce(previous_id, F.lit(-1)) - 1)
 
-    filled = F.transform(
-        cells,
-        lambda cell, at: F.concat(zeros(F.get(cells, at - 1), cell["term_id"]), cell["tf"].cast("string"), F.lit(",")),
-    )
-    return F.concat_ws("", filled, zeros(F.try_element_at(cells, F.lit(-1)), width))
+    def through(term_id: Column, place: Column) -> Column:
+        count = F.get("term_counts", place).cast("string")
+        return F.concat(zeros(F.get("term_ids", place - 1), term_id), count, F.lit(","))
+
+    return F.concat_ws("", F.transform("term_ids", through), zeros(F.array_max("term_ids"), width))
 
 
 def assemble(wide: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendsort.operators.documents import carried_columns, occurrences, term_counts
+from spendsort.operators.documents import carried_columns, occurrences
 from spendsort.operators.lookup import SizedTable, lookup, measure, small_table
 from spendsort.operators.ordering import number_rows, running_total
 from spendsort.session import materialize
@@ -18,10 +18,14 @@ MIN_COUNT = 2
 FREQUENCIES = ("cf", "df")
 
 
-def term_frequencies(documents: DataFrame) -> DataFrame:
-    """``term``, ``cf`` and ``df`` for every term, however rare."""
-    counts = term_counts(documents.select("terms"))
-    return counts.groupBy("term").agg(F.sum("tf").alias("cf"), F.count("*").alias("df"))
+def term_frequencies(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``term``, ``cf`` and ``df`` for every term, however rare; with ``by``, within each such group."""
+    # Each document lists its occurrences, which count for cf, and then its distinct terms, which count for df.
+    sized = documents.select(*by, "terms", F.size("terms").alias("n_terms"))
+    listed = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("place", "term")
+    is_occurrence = F.col("place") < F.col("n_terms")
+    grouped = sized.select(*by, "n_terms", listed).groupBy("term", *by)
+    return grouped.agg(F.count_if(is_occurrence).alias("cf"), F.count_if(~is_occurrence).alias("df"))
 
 
 def number_terms(terms: DataFrame) -> SizedTable:
@@ -71,11 +75,7 @@ def single_use_terms(documents: DataFrame, key: str) -> DataFrame:
 
 def term_histories(documents: DataFrame, time: str) -> DataFrame:
     """Every term with ``cf``, ``df`` and ``first_uses``: the times of as many occurrences as it takes to qualify."""
-    counts = materialize(
-        term_counts(documents.select(time, "terms"))
-        .groupBy("term", time)
-        .agg(F.sum("tf").alias("cf"), F.count("*").alias("df"))
-    )
+    counts = materialize(term_frequencies(documents, by=[time]))
     # Tasks cut each term down to its earliest rows before the shuffle, so a common term is no hot key.
     earliest = counts.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy(time)))
     uses = F.array_repeat(time, F.least("cf", F.lit(MIN_COUNT)).cast("int")).alias("first_uses")

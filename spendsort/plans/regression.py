@@ -61,5 +61,5 @@ def train_regression(
 def fit_on_all(features: DataFrame, targets: DataFrame, key: str = "row_id") -> tuple[LinearModel, DataFrame]:
     """Scale and fit without a holdout and without storing anything. Also returns the scaled examples."""
     bounds = fit_bounds(features, features.drop(key).columns)
-    examples = regression_examples(scale(features, bounds), targets, bounds, key)
+    examples = materialize(regression_examples(scale(features, bounds), targets, bounds, key))
     return LinearModel.fit(examples, bounds), examples

@@ -9,17 +9,18 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendsort.models.text_model import TextModel
 from spendsort.operators import steps
 from spendsort.operators.documents import TextProfile
 from spendsort.operators.lookup import small_table
-from spendsort.operators.matrix import as_documents
 from spendsort.operators.metrics import CLASSIFIERS
-from spendsort.operators.vocabulary import MIN_COUNT, number_terms
+from spendsort.operators.vocabulary import MIN_COUNT
 from spendsort.plans.preparation import (
     SCORING_MATRIX,
     TRAINING_MATRIX,
@@ -88,15 +89,19 @@ def run_steps(
         contest = Contest.load(train_best(run, matrix, algorithms, name=model_name))
         return contest.n_train + contest.n_test
 
+    @cache
+    def model() -> TextModel:
+        """Loaded once, so that the matrix is scored by the version that it was aligned to."""
+        return load_model(workspace, model_name).numbered()
+
     def prepare_lines() -> int:
-        model = load_model(workspace, model_name)
-        features = Features(model.profile, number_terms(model.classifier.vocabulary.rows.select("term")))
+        features = Features(model().profile, model().classifier.vocabulary)
         prepared = prepare_scoring(run, read_input(), features, batch_min_count=batch_min_count, name=matrix_name)
         return prepared.read("matrix").count()
 
     def predict() -> int:
-        documents = as_documents(_own_dataset(run, matrix_name).read("matrix"))
-        predictions = load_model(workspace, model_name).classifier.predict(documents)
+        matrix = _own_dataset(run, matrix_name).read("matrix")
+        predictions = model().classifier.predict(matrix)
         stamped = predictions.withColumns({"category_l4": F.col("predicted"), "run_date": F.lit(run.started.date())})
         return PredictionLog(workspace).write(stamped, run.tags).count()
 

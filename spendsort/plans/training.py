@@ -12,7 +12,6 @@ from spendsort.models.naive_bayes import NaiveBayes, tally
 from spendsort.models.text_model import ALGORITHMS, TextModel
 from spendsort.operators.documents import TextProfile
 from spendsort.operators.evaluation import Accuracy, accuracy
-from spendsort.operators.matrix import as_documents
 from spendsort.operators.metrics import ACCURACY, CLASSIFIERS, N_FEATURES, accuracy_metric
 from spendsort.operators.splits import Holdout, exact_holdout
 from spendsort.plans.preparation import TrainingMatrix
@@ -78,7 +77,7 @@ def train_best(
         raise TooFewExamplesError(f"{holdout.n_train + holdout.n_test} examples are too few to train and test on.")
     vocabulary = matrix.features.vocabulary
     training = TrainingSet.of(examples.where(~holdout.is_test), matrix.key, vocabulary)
-    test = as_documents(examples.where(holdout.is_test))
+    test = examples.where(holdout.is_test)
 
     def compete(algorithm: str) -> tuple[Classifier, int]:
         classifier = ALGORITHMS[algorithm].fit(training, **(settings or {}).get(algorithm, {}))

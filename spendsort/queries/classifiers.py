@@ -10,7 +10,6 @@ from spendsort.models.svm import LinearSvm
 from spendsort.models.text_model import TextModel
 from spendsort.operators.evaluation import accuracy, confusion
 from spendsort.operators.lookup import small_table
-from spendsort.operators.matrix import as_documents
 from spendsort.operators.splits import exact_holdout, stable_holdout
 from spendsort.plans import training
 from spendsort.plans.training import SEED, TEST_SHARE, Contest
@@ -129,6 +128,6 @@ def _train_and_predict(spark: SparkSession, data_dir: str, algorithm: str, profi
     matrix = stored_training_matrix(run, data_dir, profile)
     holdout = training.split_examples(matrix)
     stored = training.train_best(run, matrix, [algorithm], holdout=holdout)
-    predictions = TextModel.load(stored).classifier.predict(as_documents(training.labelled_rows(matrix)))
+    predictions = TextModel.load(stored).classifier.predict(training.labelled_rows(matrix))
     share = Contest.load(stored).accuracy(algorithm).share
     return predictions.withColumns({"category_l4": F.col("label"), "is_test": holdout.is_test, "accuracy": F.lit(share)})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendsort.operators.matrix import as_long, count_matrix
+from spendsort.operators.matrix import as_long, cells, count_matrix
 from spendsort.operators.ordering import number_rows, running_total
 from spendsort.operators.vocabulary import fit_vocabulary
 from spendsort.plans.exports import export_scoring_matrix, export_training_matrix
@@ -30,14 +30,14 @@ def prepare_training_matrix_stemmed(spark: SparkSession, data_dir: str) -> DataF
 
 def prepare_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transaction lines' matrix in the training layout, each run a batch, and list its cells."""
-    matrix, _ = _scoring_matrix(Run.scratch(spark), data_dir, "whitespace")
-    return as_long(matrix).select("line_id", "term", "term_id", "tf", "run_id", "transaction_id")
+    matrix, features = _scoring_matrix(Run.scratch(spark), data_dir, "whitespace")
+    return as_long(matrix, features.vocabulary).select("line_id", "term", "term_id", "tf", "run_id", "transaction_id")
 
 
 def prepare_scoring_matrix_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like :func:`prepare_scoring_matrix`, for the stems that at least two lines of the run hold."""
-    matrix, _ = _scoring_matrix(Run.scratch(spark), data_dir, "stemmed")
-    return as_long(matrix).select("line_id", "term", "term_id", "tf", "run_id")
+    matrix, features = _scoring_matrix(Run.scratch(spark), data_dir, "stemmed")
+    return as_long(matrix, features.vocabulary).select("line_id", "term", "term_id", "tf", "run_id")
 
 
 def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id",
         "transaction_id",
         F.lit(vocabulary.n_rows).cast("long").alias("n_features"),
-        F.col("cells.term_id").alias("term_ids"),
-        F.col("cells.tf").alias("term_counts"),
+        "term_ids",
+        "term_counts",
     )
 
 
@@ -93,17 +93,15 @@ def _scoring_matrix(run: Run, data_dir: str, profile: str) -> tuple[DataFrame, F
 
 
 def _training_cells(matrix: TrainingMatrix) -> DataFrame:
-    n_features = F.lit(matrix.features.vocabulary.n_rows).cast("long").alias("n_features")
-    return as_long(matrix.rows).select("item_id", "term", "term_id", "tf", "category_l4", n_features)
+    vocabulary = matrix.features.vocabulary
+    n_features = F.lit(vocabulary.n_rows).cast("long").alias("n_features")
+    return as_long(matrix.rows, vocabulary).select("item_id", "term", "term_id", "tf", "category_l4", n_features)
 
 
 def _describe_export(export: Version, matrix: DataFrame) -> DataFrame:
     """One row per column of the stored header, with the number of records and, for a term, its total."""
-    totals = (
-        matrix.select(F.inline("cells"))
-        .groupBy(F.col("term").alias("column_name"))
-        .agg(F.count("*").alias("n_nonzero"), F.sum("tf").alias("total"))
-    )
-    columns = header_columns(matrix.sparkSession, *export.paths()).join(totals, "column_name", "left")
-    n_rows = F.lit(matrix.count()).cast("long").alias("n_rows")
-    return columns.select("column_no", "column_name", n_rows, "n_nonzero", "total")
+    totals = cells(matrix).groupBy(F.col("term_id").alias("column_no")).agg(F.sum("tf").alias("total"))
+    columns = header_columns(matrix.sparkSession, *export.paths()).join(totals, "column_no", "left")
+    total = F.when(F.col("column_no") < F.col("n_columns") - 1, F.coalesce("total", F.lit(0)))
+    n_rows = F.lit(matrix.count()).cast("long")
+    return columns.select("column_no", "column_name", n_rows.alias("n_rows"), total.alias("total"))

@@ -23,7 +23,6 @@ DEFAULT_ENCODING = "iso88591"
 _EXACT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -35,12 +34,13 @@ _UNUSED_NULL_MARKER = "\uffffnull"
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files with headers, such that :func:`read_csv` returns the same values."""
-    rows.write.options(**_EXACT).partitionBy(*partition_by).csv(path)
+    rows.write.options(**_EXACT, lineSep="\n").partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str, **options: str) -> DataFrame:
     """Read files that :func:`write_csv` wrote. Values may hold line breaks, so each file is one task."""
-    return spark.read.schema(schema).options(**_EXACT, multiLine=True, nullValue=_UNUSED_NULL_MARKER, **options).csv(paths)
+    reader = spark.read.options(**_EXACT, multiLine=True, nullValue=_UNUSED_NULL_MARKER, **options)
+    return reader.schema(schema).csv(paths)
 
 
 def read_delimited(
@@ -50,7 +50,7 @@ def read_delimited(
     schema: StructType | str | None = None,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Read delivered CSV files that share one header and one of the :data:`ENCODINGS`.
+    """Read delivered CSV files in one of the :data:`ENCODINGS`. A file with another header is an error.
 
     Without a ``schema`` all columns are text, so ids keep their leading zeros. Turn ``multi_line``
     off if no value holds a line break: Spark can then split a large file among tasks.
@@ -62,6 +62,7 @@ def read_delimited(
         path,
         schema=schema,
         header=True,
+        enforceSchema=False,
         escape='"',
         encoding=ENCODINGS["latin1" if is_windows else encoding],
         multiLine=multi_line or encoding in ("utf16", "utf32"),

@@ -7,6 +7,7 @@ within a scan. Tasks therefore decode their files with Python's standard codecs
 import csv
 import io
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 from functools import partial
 from itertools import islice
 
@@ -40,12 +41,15 @@ _LONE_RETURN = "\ud800"
 
 
 def read_files(spark: SparkSession, folder: str, encoding: str | None = None) -> DataFrame:
-    """The files below a folder, unparsed, with paths relative to it. Content is read only where it is used."""
+    """The files below a folder, unparsed, with relative paths. Content is read only where it is used.
+
+    As everywhere in Spark, names that start with a period or an underscore are passed over.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    root = FileSystem(spark, folder).qualify(folder).rstrip("/") + "/"
+    below = F.substr("path", F.lit(len(FileSystem(spark, folder).qualify(folder).rstrip("/")) + 2))
     return files.select(
         F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-        F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
+        F.when(below == "", F.substring_index("path", "/", -1)).otherwise(below).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.lit(encoding).cast("string").alias("file_encoding"),
         F.col("content").alias("file_bytes"),
@@ -53,6 +57,17 @@ def read_files(spark: SparkSession, folder: str, encoding: str | None = None) ->
     )
 
 
+def poll_folder(spark: SparkSession, folder: str, polled_at: datetime) -> DataFrame:
+    """What a folder holds now, in the layout of the ``folder_listings`` table. No content is read."""
+    return read_files(spark, folder).select(
+        F.lit(folder).alias("folder"),
+        F.lit(polled_at).alias("polled_at"),
+        F.col("file_path").alias("file_name"),
+        "modified_at",
+        "size_bytes",
+    )
+
+
 def in_folder(files: DataFrame, folder: str, extension: str = "") -> DataFrame:
     """The files whose path starts with ``folder`` and ends with ``extension``."""
     return files.where(F.col("file_path").startswith(folder) & F.col("file_path").endswith(extension))

@@ -28,6 +28,8 @@ SCHEMAS = {
 
 # A stop list becomes a constant in every plan that cleans text, so its length is checked.
 MAX_STOP_WORDS = 50_000
+# A backlog is worked off in batches of this size, so that a failure loses only one of them.
+MAX_BATCH_BYTES = 1 << 40
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,17 +56,20 @@ def stop_list(words: DataFrame) -> list[str]:
     return [word for (word,) in rows if word]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A standard table as a stream that picks up Parquet files as they arrive."""
-    path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # The source would skip files dated more than a week before the newest; late files must count.
-    reader = reader.option("maxFileAge", "36500d")
-    # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-    is_file = FileSystem(spark, path).is_file(path)
-    return reader.parquet(table_path(data_dir, f"{{{name}}}") if is_file else path)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A standard table as a stream."""
+    return stream_files(spark, table_path(data_dir, name), name)
+
+
+def stream_files(spark: SparkSession, path: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The Parquet files at ``path``, as they arrive, with the declared schema of the standard table ``name``."""
+    if FileSystem(spark, path).is_file(path):
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        folder, slash, file = path.rpartition("/")
+        path = f"{folder}{slash}{{{file}}}"
+    # By default the source skips files dated more than a week before the newest; late files must count.
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes)
+    return reader.schema(SCHEMAS[name]).parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:
