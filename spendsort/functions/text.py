@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Treebank-style conventions, applied in this order. Whatever matches becomes a token of its own.
+# Treebank-style conventions: the punctuation, and then the word endings, that become tokens of their own.
 _PUNCTUATION = r"""[;@#$%&?!*"“”‘’()\[\]{}<>]|--|\.{2,}|[,:](?![0-9])"""
-_FINAL_PERIOD = r"\.(?<=[^ .]\.)(?![^ ])"
-_FINAL_CLITIC = r"(?<=[^ ])(?:n't|'s|'m|'d|'ll|'re|'ve|')(?![^ ])"
+_FINAL_PERIOD = r"(?<=[^ .])\.(?![^ ])"
+_FINAL_CLITIC = r"(?<=[^ ])(?:n't|'s|'m|'d|'ll|'re|'ve|')(?=\.?(?![^ ]))"
 
 
 def whitespace_tokens(text: Column | str) -> Column:
@@ -21,10 +21,9 @@ def word_tokens(text: Column | str) -> Column:
 
     ``don't`` gives ``do`` and ``n't``; single hyphens, inner periods and ``1,000`` stay whole.
     """
-    spaced = F.regexp_replace(F.lower(text), r"[\p{IsWhite_Space}&&[^ ]]", " ")
-    for pattern in (_PUNCTUATION, _FINAL_PERIOD, _FINAL_CLITIC):
-        spaced = F.regexp_replace(spaced, pattern, " $0 ")
-    return _pieces(spaced)
+    # The leading lookaheads change no match; they let the search pass quickly over plain letters.
+    spaced = F.regexp_replace(F.lower(text), rf"(?![a-z ])(?:\p{{IsWhite_Space}}|({_PUNCTUATION}))", " $1 ")
+    return _pieces(F.regexp_replace(spaced, rf"(?=[n'.])(?:{_FINAL_CLITIC}|{_FINAL_PERIOD})", " $0 "))
 
 
 def letters_only(text: Column | str) -> Column:

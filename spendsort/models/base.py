@@ -5,6 +5,7 @@ Scoring joins each row's terms to that table and aggregates per row, so no class
 one machine. It takes documents, matched by term, or a matrix in its own layout, matched by id.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
@@ -21,6 +22,8 @@ from spendsort.sources.catalog import Draft, Version
 
 # Class names and one score per class travel in plans and rows, so their number is checked.
 MAX_CLASSES = 10_000
+# Fewer examples than the first aren't worth a task in every pass; more than the second crowd its memory.
+MIN_TASK_EXAMPLES, MAX_TASK_EXAMPLES = 12_000, 500_000
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,17 @@ class TrainingSet:
     def n_examples(self) -> int:
         return sum(self.class_sizes.values())
 
+    @property
+    def n_partitions(self) -> int:
+        """Into how many partitions to deal the examples for a fit that makes many passes over them."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(cores, math.ceil(self.n_examples / MIN_TASK_EXAMPLES))
+        return max(worthwhile, math.ceil(self.n_examples / MAX_TASK_EXAMPLES))
+
+    def dealt(self) -> DataFrame:
+        """The rows, dealt out evenly by key."""
+        return self.rows.repartition(self.n_partitions, *self.key)
+
     def class_index(self) -> Column:
         """The place of a row's label among the classes."""
         return (F.array_position(string_array(self.classes), F.col("label")) - 1).cast("int")
@@ -100,13 +114,13 @@ class Classifier(ABC):
 
 def collect_classes(per_class: DataFrame) -> list[Row]:
     """Fetch a table that has one row per class."""
-    rows = per_class.coalesce(1).take(MAX_CLASSES + 1)
+    rows = per_class.take(MAX_CLASSES + 1)
     if len(rows) > MAX_CLASSES:
         raise ValueError(f"There are more than {MAX_CLASSES} distinct labels. Is the label column the right one?")
     return rows
 
 
-def aggregate_terms(rows: DataFrame, table: SizedTable, *aggregates: Column, also_on: Sequence[str] = ()) -> DataFrame:
+def aggregate_terms(rows: DataFrame, table: SizedTable, aggregate: Column, also_on: Sequence[str] = ()) -> DataFrame:
     """Join the terms of documents or matrix rows, with their count ``tf``, to ``table``, and aggregate per row.
 
     ``n_known`` counts the occurrences that were found.
@@ -118,4 +132,4 @@ def aggregate_terms(rows: DataFrame, table: SizedTable, *aggregates: Column, als
         key, uses = "term_id", cells(rows)
     found = lookup(uses, table.select("*", F.lit(1).alias("_known")), [*also_on, key])
     n_known = F.expr("coalesce(sum(tf * _known), 0) AS n_known")
-    return found.groupBy(*carried_columns(rows)).agg(n_known, *aggregates)
+    return found.groupBy(*carried_columns(rows)).agg(n_known, aggregate)

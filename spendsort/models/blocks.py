@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 from spendsort.models.base import TrainingSet
 from spendsort.session import cached
 
-# What a pass may broadcast or return is bounded by this many numbers per statistic.
-MAX_PARAMETERS = 1 << 23
-
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 12_000, 1_000_000
-_FAN_IN = 16
+# A task's result holds at most this many sums, and at most four such results are fetched at once.
+MAX_SUMS = 1 << 24
+FAN_IN = 16
 
 
 class Block(NamedTuple):
@@ -39,15 +37,6 @@ class Block(NamedTuple):
     counts: np.ndarray
 
 
-def feature_count(examples: TrainingSet) -> int:
-    """One feature per term, unless that would take more than :data:`MAX_PARAMETERS` for all classes.
-
-    Beyond that, terms share features (Weinberger et al., "Feature hashing for large scale multitask
-    learning", 2009). Every occurrence still counts, and the parameters stop growing.
-    """
-    return max(1, min(examples.vocabulary.n_rows, MAX_PARAMETERS // len(examples.classes)))
-
-
 def feature_of(term_id: str, n_features: int) -> Column:
     """The feature that stands for a term."""
     return (F.col(term_id) % n_features).alias("feature")
@@ -66,11 +55,11 @@ class Blocks:
         shared = self.packed.sparkSession.sparkContext.broadcast(cloudpickle.dumps(parameters))
         try:
             sums = self.packed.mapInArrow(partial(_sum_blocks, add=add, shared=shared, shapes=shapes), "sums binary")
+            flat, totals = _zeros(shapes)
             remaining = self.n_partitions
-            while remaining > _FAN_IN:
-                remaining = math.ceil(remaining / _FAN_IN)
+            while remaining > min(FAN_IN, math.ceil(4 * MAX_SUMS / len(flat))):
+                remaining = math.ceil(remaining / FAN_IN)
                 sums = sums.repartition(remaining).mapInArrow(partial(_sum_partials, shapes=shapes), "sums binary")
-            flat, totals = _zeros(shapes)
             _add_encoded(flat, sums.toArrow()["sums"])
             return totals
         finally:
@@ -78,24 +67,23 @@ class Blocks:
 
 
 @contextmanager
-def packed_blocks(examples: TrainingSet, reserved: Column | None = None) -> Iterator[Blocks]:
-    """Pack and cache the examples for the length of a block. ``reserved`` flags some for special use."""
-    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(
-        min(cores, math.ceil(examples.n_examples / _MIN_TASK_ROWS)), math.ceil(examples.n_examples / _MAX_TASK_ROWS)
-    )
-    n_features = feature_count(examples)
-    rows = examples.rows.select(
-        *examples.key,
+def packed_blocks(examples: TrainingSet, sums_per_feature: int, reserved: Column | None = None) -> Iterator[Blocks]:
+    """Pack the examples and keep them cached while in use. ``reserved`` flags some for special treatment.
+
+    Each term is a feature, unless a pass would then need more than :data:`MAX_SUMS`. Beyond that,
+    terms share features (Weinberger et al., "Feature hashing for large scale multitask learning",
+    2009): every occurrence still counts, and the parameters stop growing.
+    """
+    n_features = max(1, min(examples.vocabulary.n_rows, MAX_SUMS // sums_per_feature))
+    rows = examples.dealt().select(
         examples.class_index().alias("_label"),
         (F.lit(False) if reserved is None else reserved).cast("int").alias("_reserved"),
         "term_ids",
         "term_counts",
     )
-    dealt = rows.repartition(n_partitions, *examples.key).drop(*examples.key)
     schema = ", ".join(f"{name} binary" for name in Block._fields)
-    with cached(dealt.mapInArrow(partial(_pack, n_features=n_features), schema)) as packed:
-        yield Blocks(packed, n_partitions, n_features)
+    with cached(rows.mapInArrow(partial(_pack, n_features=n_features), schema)) as packed:
+        yield Blocks(packed, examples.n_partitions, n_features)
 
 
 def feature_cells(term_ids: pa.Array, term_counts: pa.Array, n_features: int) -> tuple[np.ndarray, ...]:

@@ -55,7 +55,7 @@ class BoostedTrees(Classifier):
         """
         n_classes = len(examples.classes)
         base = np.log(np.array(list(examples.class_sizes.values())) / examples.n_examples)
-        with packed_blocks(examples) as blocks:
+        with packed_blocks(examples, sums_per_feature=2 * n_classes * len(THRESHOLDS)) as blocks:
             n_questions = blocks.n_features * len(THRESHOLDS)
             depth = min(depth, n_questions)
             trees = _Trees(base, np.zeros((0, n_classes, depth), int), np.zeros((0, n_classes, 2**depth)))

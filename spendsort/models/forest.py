@@ -45,7 +45,7 @@ class RandomForest(Classifier):
         vocabulary = _assign_columns(examples, own_columns)
         n_classes = len(examples.classes)
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-        vectors = _vectorize(examples.rows, vocabulary, n_classes * _POOLS_PER_CLASS + own_columns)
+        vectors = _vectorize(examples.dealt(), vocabulary, n_classes * _POOLS_PER_CLASS + own_columns)
         estimator = RandomForestClassifier(
             numTrees=trees,
             maxDepth=depth,

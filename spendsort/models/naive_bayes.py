@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendsort.functions.arrays import number_array, string_array
 from spendsort.models.base import Classifier, TrainingSet, collect_classes
-from spendsort.models.scores import predict_linear
+from spendsort.models.scores import decide, linear_scores
 from spendsort.operators.documents import occurrences
 from spendsort.operators.lookup import SizedTable
 from spendsort.operators.matrix import cells
@@ -95,7 +95,7 @@ class NaiveBayes(Classifier):
     def _predict(self, rows: DataFrame) -> DataFrame:
         likelihoods = F.transform(string_array(self.classes), self._log_likelihood).alias("weights")
         weights = self.vocabulary.select("*", likelihoods, added_bytes=8 * len(self.classes))
-        return predict_linear(rows, self.classes, weights, self.log_priors)
+        return decide(linear_scores(rows, weights, self.log_priors), self.classes)
 
     def parameters(self) -> DataFrame:
         """One row per class (``label``) and vocabulary term, with counts, prior and likelihood."""

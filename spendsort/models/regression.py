@@ -1,10 +1,9 @@
-"""Ordinary least squares on min-max scaled features, fitted by Spark ML."""
+"""Ordinary least squares on min-max scaled features."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +11,9 @@ from spendsort.functions.numbers import finite
 from spendsort.operators.scaling import Bounds
 from spendsort.sources.catalog import Draft, Version
 
+# A combination of features counts as constant if its variance is this small beside the largest.
+_COLLINEAR = 1e-13
+
 
 def regression_examples(scaled: DataFrame, targets: DataFrame, bounds: Mapping[str, Bounds], key: str) -> DataFrame:
     """The rows that have a finite ``label`` and a value for every scaled feature that varies."""
@@ -27,18 +29,26 @@ class LinearModel:
     intercept: float
     coefficients: Mapping[str, float]
     bounds: Mapping[str, Bounds]
+    n_examples: int
 
     @classmethod
     def fit(cls, examples: DataFrame, bounds: Mapping[str, Bounds]) -> "LinearModel":
-        """Solve the normal equations, which Spark sums up in one pass, for the features that vary."""
+        """Fit the features that vary. Collinear ones get the solution with the smallest coefficients.
+
+        One aggregation yields the means and covariances, whose number doesn't depend on the rows.
+        """
         features = _varying(bounds)
-        if not features:
-            return cls(examples.agg(F.avg("label")).first()[0], {}, {})
-        vectors = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
-        # The iteration limits matter only for collinear features, where Spark falls back on L-BFGS.
-        fitted = LinearRegression(solver="normal", regParam=0.0, maxIter=10_000, tol=1e-15).fit(vectors)
-        coefficients = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
-        return cls(fitted.intercept, coefficients, {name: bounds[name] for name in features})
+        n_examples, means, covariances = _moments(examples, [*features, "label"])
+        spread = np.sqrt(covariances.diagonal()[:-1])
+        spread[spread == 0] = 1
+        correlations = covariances[:-1, :-1] / np.outer(spread, spread)
+        slopes = np.linalg.lstsq(correlations, covariances[:-1, -1] / spread, rcond=_COLLINEAR)[0] / spread
+        return cls(
+            intercept=float(means[-1] - slopes @ means[:-1]),
+            coefficients=dict(zip(features, slopes.tolist(), strict=True)),
+            bounds={name: bounds[name] for name in features},
+            n_examples=n_examples,
+        )
 
     def predict_scaled(self) -> Column:
         """The prediction from columns that are scaled already."""
@@ -62,9 +72,19 @@ class LinearModel:
 
     @classmethod
     def load(cls, version: Version) -> "LinearModel":
-        details = version.details
-        bounds = {name: Bounds(*pair) for name, pair in details["bounds"].items()}
-        return cls(details["intercept"], details["coefficients"], bounds)
+        bounds = {name: Bounds(*pair) for name, pair in version.details["bounds"].items()}
+        return cls(**{**version.details, "bounds": bounds})
+
+
+def _moments(rows: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The row count, means and covariance matrix. Each matrix row is a group, which keeps the plan narrow."""
+    listed = rows.select(F.array(*columns).alias("values")).select("values", F.posexplode_outer("values").alias("place", "own"))
+    covariances = ", ".join(f"covar_pop(own, `values`[{place}])" for place in range(len(columns)))
+    moments = listed.groupBy("place").agg(F.count("*"), F.avg("own"), F.expr(f"array({covariances})")).collect()
+    if not moments:
+        raise ValueError("There are no complete examples to fit a regression on.")
+    _, counts, means, matrix = zip(*sorted(moments), strict=True)
+    return counts[0], np.array(means), np.array(matrix)
 
 
 def _varying(bounds: Mapping[str, Bounds]) -> list[str]:

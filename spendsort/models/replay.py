@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsort.functions.arrays import string_array
-from spendsort.models.base import aggregate_terms, collect_classes
+from spendsort.models.base import collect_classes
 from spendsort.models.naive_bayes import SMOOTHING, tally
-from spendsort.models.scores import add_to_scores, decide, summed_weights
+from spendsort.models.scores import decide, linear_scores
+from spendsort.operators.documents import non_empty
 from spendsort.operators.lookup import SizedTable, lookup, measure, small_table
 from spendsort.operators.vocabulary import MIN_COUNT
 from spendsort.session import materialize
@@ -39,10 +40,10 @@ def replay_retraining(documents: DataFrame, min_count: int = MIN_COUNT, smoothin
         pairs.n_bytes + 8 * len(classes) * pairs.n_rows,
     )
 
-    labelled = documents.where(F.col("label").isNotNull())
-    summed = aggregate_terms(labelled, weights, summed_weights(len(classes)), F.count("term").alias("n_terms"), also_on=["period"])
-    examples = lookup(summed.where(F.col("n_terms") > 0), periods, ["period"], "inner")
-    scored = add_to_scores(examples, F.col("log_priors"), len(classes))
+    labelled = non_empty(documents.where(F.col("label").isNotNull()))
+    summed = linear_scores(labelled, weights, [0.0] * len(classes), also_on=["period"])
+    examples = lookup(summed, periods, ["period"], "inner")
+    scored = examples.withColumn("scores", F.zip_with("scores", "log_priors", lambda score, prior: score + prior))
     return (
         decide(scored, classes)
         .groupBy("period", "n_features", "n_train")

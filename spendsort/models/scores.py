@@ -1,47 +1,37 @@
-"""From term weights to one score per class, and from scores to a decision.
-
-For a modest number of classes the arithmetic is spelled out class by class, which Spark compiles.
-For more it runs as array functions, which are slower but keep the plan small.
-"""
+"""From term weights to one score per class, and from scores to a decision."""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsort.functions.arrays import bind, number_array, string_array
+from spendsort.functions.arrays import number_array, string_array
 from spendsort.models.base import aggregate_terms
+from spendsort.operators.documents import carried_columns
 from spendsort.operators.lookup import SizedTable
 
-MAX_UNROLLED_CLASSES = 40
+# Each class gets a running sum of its own in Spark's generated code. The JVM won't compile that code
+# for many more classes than this, so more are summed in groups of this size.
+CLASSES_AT_ONCE = 48
 # Scores that differ only by floating-point noise are tied.
 _TIE = 1e-14
 
 
-def predict_linear(rows: DataFrame, classes: Sequence[str], weights: SizedTable, intercepts: Iterable[float]) -> DataFrame:
-    """Predict by scores that are an intercept plus the ``weights`` of every term occurrence."""
-    summed = aggregate_terms(rows, weights, summed_weights(len(classes)))
-    return decide(add_to_scores(summed, number_array(intercepts), len(classes)), classes)
-
-
-def summed_weights(n_classes: int) -> Column:
-    """The aggregate ``scores``: the ``weights`` arrays times ``tf``, added up element by element."""
-    if _is_unrolled(n_classes):
-        return F.expr(f"array({_spell_out('coalesce(sum(tf * weights[#]), 0D)', n_classes)}) AS scores")
-
-    def add(total: Column, use: Column) -> Column:
-        return F.zip_with(total, use["weights"], lambda score, weight: score + use["tf"] * weight)
-
-    uses = F.collect_list(F.when(F.col("weights").isNotNull(), F.struct("tf", "weights")))
-    return F.aggregate(F.sort_array(uses), F.array_repeat(F.lit(0.0), n_classes), add).alias("scores")
+def linear_scores(
+    rows: DataFrame, weights: SizedTable, intercepts: Sequence[float], also_on: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the terms by ``n_known`` and ``scores``: per class, its intercept plus its ``weights`` of all occurrences."""
+    n_classes = len(intercepts)
+    if n_classes <= CLASSES_AT_ONCE:
+        sums = _sums(f"{_weighted(index)} + {intercept!r}D" for index, intercept in enumerate(intercepts))
+        return aggregate_terms(rows, weights, sums, also_on)
 
-
-def add_to_scores(scored: DataFrame, offsets: Column, n_classes: int) -> DataFrame:
-    """Add an array to ``scores``, element by element."""
-    if _is_unrolled(n_classes):
-        added = F.expr(f"array({_spell_out('scores[#] + _offsets[#]', n_classes)})")
-        return scored.withColumn("_offsets", offsets).withColumn("scores", added).drop("_offsets")
-    return scored.withColumn("scores", F.zip_with("scores", offsets, lambda score, offset: score + offset))
+    grouped = rows.withColumn("_first", F.explode(number_array(range(0, n_classes, CLASSES_AT_ONCE), "int")))
+    sums = _sums(_weighted(f"_first + {index}") for index in range(CLASSES_AT_ONCE))
+    joined = F.slice(F.flatten(F.sort_array(F.collect_list(F.struct("_first", "scores")))["scores"]), 1, n_classes)
+    scores = F.zip_with(joined, number_array(intercepts), lambda total, intercept: total + intercept)
+    summed = aggregate_terms(grouped, weights, sums, also_on)
+    return summed.groupBy(*carried_columns(rows), "n_known").agg(scores.alias("scores"))
 
 
 def decide(scored: DataFrame, classes: Sequence[str]) -> DataFrame:
@@ -49,22 +39,23 @@ def decide(scored: DataFrame, classes: Sequence[str]) -> DataFrame:
 
     The first class wins a tie. The best score is subtracted first, so long texts can't underflow.
     """
-    best = F.array_max("scores")
-    ranked = scored.withColumns({"_best": best, "_tied": best - F.abs(best) * _TIE})
-    if _is_unrolled(len(classes)):
-        winner = F.expr(f"CASE {_spell_out('WHEN scores[#] >= _tied THEN #', len(classes), ' ')} END")
-        odds = F.expr(_spell_out("exp(scores[#] - _best)", len(classes), " + "))
-    else:
-        ties = bind(F.col("_tied"), lambda tied: F.transform("scores", lambda score: score >= tied))
-        winner = F.array_position(ties, True).cast("int") - 1
-        odds = bind(F.col("_best"), lambda top: F.aggregate("scores", F.lit(0.0), lambda sum_, x: sum_ + F.exp(x - top)))
-    decision = {"predicted": F.get(string_array(classes), winner), "probability": F.try_divide(F.lit(1.0), odds)}
-    return ranked.withColumns(decision).drop("scores", "_best", "_tied")
-
-
-def _is_unrolled(n_classes: int) -> bool:
-    return 0 < n_classes <= MAX_UNROLLED_CLASSES
-
-
-def _spell_out(template: str, n_classes: int, separator: str = ", ") -> str:
-    return separator.join(template.replace("#", str(index)) for index in range(n_classes))
+    best, odds = F.col("_best"), F.col("_odds")
+    ranked = scored.withColumn("_best", F.array_max("scores")).withColumn(
+        "_odds", F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+    )
+    # A class that holds well over half of the probability has no rival to be tied with.
+    ties = F.transform("scores", lambda score: score >= best - F.abs(best) * _TIE)
+    winner = F.when(odds < 1.9, F.array_position("scores", best)).otherwise(F.array_position(ties, True))
+    decision = {
+        "predicted": F.get(string_array(classes), winner.cast("int") - 1),
+        "probability": F.try_divide(F.lit(1.0), odds),
+    }
+    return ranked.withColumns(decision).drop("scores", "_best", "_odds")
+
+
+def _weighted(index: int | str) -> str:
+    return f"coalesce(sum(tf * get(weights, {index})), 0D)"
+
+
+def _sums(expressions: Iterable[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(expressions)}) AS array<double>) AS scores")

@@ -18,7 +18,7 @@ from spendsort.functions.arrays import string_array
 from spendsort.models.base import Classifier, TrainingSet
 from spendsort.models.blocks import Block, Blocks, feature_of, packed_blocks
 from spendsort.models.hinge import HingeSearch, Pass
-from spendsort.models.scores import predict_linear
+from spendsort.models.scores import decide, linear_scores
 from spendsort.operators.lookup import SizedTable, small_table
 from spendsort.operators.splits import stable_holdout
 from spendsort.session import materialize
@@ -64,7 +64,8 @@ class LinearSvm(Classifier):
         """
         labels = range(len(examples.classes))
         problems = [(label, skips) for skips in ((False, True) if calibrate else (False,)) for label in labels]
-        with packed_blocks(examples, stable_holdout(examples.key, _CALIBRATION_SHARE, _CALIBRATION_SEED)) as blocks:
+        reserved = stable_holdout(examples.key, _CALIBRATION_SHARE, _CALIBRATION_SEED)
+        with packed_blocks(examples, sums_per_feature=2 * len(labels), reserved=reserved) as blocks:
             at_once = max(1, MAX_WEIGHTS_PER_PASS // blocks.n_features)
             groups = [problems[start : start + at_once] for start in range(0, len(problems), at_once)]
             solutions = np.concatenate([_solve(blocks, examples, group, cost, tolerance) for group in groups])
@@ -75,7 +76,8 @@ class LinearSvm(Classifier):
     def _predict(self, rows: DataFrame) -> DataFrame:
         sharpened = F.transform("weights", lambda weight: weight * self.sharpness)
         weights = replace(self.vocabulary, rows=self.vocabulary.rows.withColumn("weights", sharpened))
-        return predict_linear(rows, self.classes, weights, (value * self.sharpness for value in self.intercepts))
+        intercepts = [intercept * self.sharpness for intercept in self.intercepts]
+        return decide(linear_scores(rows, weights, intercepts), self.classes)
 
     def parameters(self) -> DataFrame:
         """One ``weight`` per class (``label``) and term; the term ``''`` stands for the intercept."""

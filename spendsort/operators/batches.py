@@ -51,13 +51,13 @@ class BatchTerms:
             uses = occurrences(self.documents.select(self.batch, self.key, F.array_distinct("terms").alias("terms")))
             pairs = measure(materialize(rare.select(self.batch, "term")))
             rare = lookup(uses, pairs, [self.batch, "term"], "semi")
-        return rare.groupBy(self.batch, self.key).agg(F.collect_list("term").alias("rare_terms"))
+        return rare.groupBy(self.key, self.batch).agg(F.collect_list("term").alias("rare_terms"))
 
     def pruned(self) -> DataFrame:
         """All documents, without the terms that stay under the threshold in their batch."""
         if self.min_count <= 1:
             return self.documents
-        marked = self.documents.join(self.rare_terms(), [self.batch, self.key], "left")
+        marked = self.documents.join(self.rare_terms(), [self.key, self.batch], "left")
         return marked.withColumn("terms", without_terms(F.col("terms"), F.col("rare_terms"))).drop("rare_terms")
 
     def drift(self, vocabulary: SizedTable) -> DataFrame:

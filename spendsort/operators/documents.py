@@ -66,6 +66,13 @@ def carried_columns(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name not in ("terms", "term_ids", "term_counts")]
 
 
+def non_empty(documents: DataFrame) -> DataFrame:
+    """The documents that have a term."""
+    # Spark would push a plain filter below the cleaning of the text, and so clean it twice.
+    once_or_never = F.array_repeat("terms", F.least(F.size("terms"), F.lit(1)))
+    return documents.select(*carried_columns(documents), F.explode(once_or_never).alias("terms"))
+
+
 def occurrences(documents: DataFrame) -> DataFrame:
     """One row per occurrence of a ``term``, and one with a null term for a document that has none.
 

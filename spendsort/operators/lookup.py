@@ -77,7 +77,9 @@ def lookup(facts: DataFrame, table: SizedTable, keys: Sequence[str], how: str =
         marked = rows.join(hot_keys, F.xxhash64(*keys) == F.col("_key_hash"), "left")
         return marked.select(*rows.columns, salt.alias("_salt"))
 
-    dealt = salted(facts, F.pmod(F.hash(*facts.columns), ways))
+    # A retried task must deal its rows as before, so the salt ignores values that may round differently.
+    exact = [name for name, kind in facts.dtypes if not any(word in kind for word in ("double", "float", "map"))]
+    dealt = salted(facts, F.pmod(F.hash(*exact), ways))
     copied = salted(table.rows, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 

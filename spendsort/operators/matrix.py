@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsort.functions.arrays import term_bag
-from spendsort.operators.documents import carried_columns
+from spendsort.operators.documents import carried_columns, non_empty
 from spendsort.operators.lookup import SizedTable, lookup
 
 
@@ -22,11 +22,7 @@ def count_matrix(documents: DataFrame, vocabulary: SizedTable, keep_empty: bool
     if ``keep_empty``. Nothing is shuffled unless the vocabulary is too large to broadcast.
     """
     carried = carried_columns(documents)
-    if not keep_empty:
-        # A plain filter would be pushed below the cleaning of the text, and repeat it.
-        kept = F.array_repeat("terms", F.least(F.size("terms"), F.lit(1)))
-        documents = documents.select(*carried, F.explode(kept).alias("terms"))
-
+    documents = documents if keep_empty else non_empty(documents)
     if vocabulary.n_rows and vocabulary.fits_broadcast:
         vectors = count_vectors(documents, ordered_terms(vocabulary), "terms", "_vector")
         rows = vectors.select(*carried, F.unwrap_udt("_vector").alias("_vector"))

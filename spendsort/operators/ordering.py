@@ -1,6 +1,7 @@
 """Row numbers, running totals and pairing by position, without a one-task sort of a table or a group."""
 
 import logging
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -13,8 +14,6 @@ from spendsort.session import map_concurrently, materialize
 
 logger = logging.getLogger(__name__)
 
-SLICE_ROWS = 1 << 18
-
 # monotonically_increasing_id() holds the place in the partition in this many low bits.
 _PLACE_BITS = 33
 
@@ -38,7 +37,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str = "
 
 
 def running_total(
-    numbered: DataFrame,
+    numbered: SizedTable,
     group_by: Sequence[str],
     amount: Column,
     name: str,
@@ -48,11 +47,13 @@ def running_total(
 ) -> DataFrame:
     """Add the sum of ``amount`` over each group's rows so far and, if ``total`` names it, over all of them.
 
-    ``position`` comes from :func:`number_rows`. It cuts every group into slices of bounded length;
-    each slice is summed on its own and then raised by the totals of the slices before it.
+    ``position`` comes from :func:`number_rows`. It cuts every group into slices; each slice is summed
+    on its own and then raised by the totals of the slices before it. Both the length and the number
+    of a group's slices stay near the square root of the table's size.
     """
     keys = ["_group", "_slice"]
-    sliced = numbered.withColumns({"_group": F.struct(*group_by), "_slice": F.floor(F.col(position) / SLICE_ROWS)})
+    slice_no = F.floor(F.col(position) / (8 * math.isqrt(numbered.n_rows) + 1))
+    sliced = numbered.rows.withColumns({"_group": F.struct(*group_by), "_slice": slice_no})
     group = Window.partitionBy("_group")
     offsets = (
         sliced.groupBy(*keys)
@@ -72,7 +73,7 @@ def number_in_groups(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], name: str, total: str | None = None
 ) -> DataFrame:
     """Number each group's rows from 1 along ``order_by``, which must identify a row in its group."""
-    numbered = number_rows(rows, [*group_by, *order_by], "_position").rows
+    numbered = number_rows(rows, [*group_by, *order_by], "_position")
     return running_total(numbered, group_by, F.lit(1), name, position="_position", total=total).drop("_position")
 
 

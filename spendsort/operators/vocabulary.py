@@ -47,7 +47,7 @@ def fit_vocabulary(
 def with_document_rule_ids(vocabulary: SizedTable, min_count: int = MIN_COUNT) -> DataFrame:
     """Add ``df_term_id``: the id that a term gets, if any, when the threshold counts documents."""
     kept = F.col("df") >= min_count
-    counted = running_total(vocabulary.rows, [], kept.cast("int"), "_kept", position="term_id")
+    counted = running_total(vocabulary, [], kept.cast("int"), "_kept", position="term_id")
     return counted.withColumn("df_term_id", F.when(kept, F.col("_kept") - 1).cast("int")).drop("_kept")
 
 

@@ -36,7 +36,7 @@ def register_dataset(run: Run, name: str, files: DataFrame, kind: str, folder: s
     if kind == "File":
         draft.write("rows", current_files(in_folder(files, folder)))
     else:
-        parsed = materialize(parse_csv_files(current_files(in_folder(files, folder, ".csv")), REQUIRED_COLUMNS[folder]))
+        parsed = materialize(parse_csv_files(current_files(files), folder))
         draft.write("rows", accepted_records(parsed).drop("file_id")).write("rejects", rejects(parsed))
     return draft.publish({**run.tags, "kind": kind})
 

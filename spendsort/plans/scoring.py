@@ -80,7 +80,7 @@ def threshold_effect(model: TextModel, lines: DataFrame, min_count: int = MIN_CO
     documents = model.profile.documents(lines.select("line_id", "run_id", "item_description"), reused=True)
     batches = BatchTerms.count(documents, "run_id", "line_id", model.profile.counted_by, min_count)
     variants = F.array(F.col("terms"), without_terms(F.col("terms"), F.col("rare_terms")))
-    affected = documents.join(batches.rare_terms(), ["run_id", "line_id"])
+    affected = documents.join(batches.rare_terms(), ["line_id", "run_id"])
     scored = model.classifier.predict(affected.select("run_id", "line_id", F.posexplode(variants).alias("no", "terms")))
 
     category = F.array_position(string_array(model.classifier.classes), F.col("predicted"))

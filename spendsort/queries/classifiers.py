@@ -15,7 +15,7 @@ from spendsort.plans import training
 from spendsort.plans.training import SEED, TEST_SHARE, Contest
 from spendsort.queries.inputs import stored_training_matrix
 from spendsort.session import materialize
-from spendsort.sources.landed import REQUIRED_COLUMNS, accepted_records, current_files, in_folder, parse_csv_files
+from spendsort.sources.landed import accepted_records, current_files, parse_csv_files
 from spendsort.sources.tables import read_profile, read_spread, read_table
 from spendsort.sources.workspace import Run
 
@@ -117,8 +117,8 @@ def accuracy_by_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test naive Bayes on the separately delivered training files, and count which categories it confuses."""
     model = training.fit_naive_bayes(read_spread(spark, data_dir, "labelled_items"), read_profile(spark, data_dir))
-    files = current_files(in_folder(read_spread(spark, data_dir, "landed_files"), "training/", ".csv"))
-    records = accepted_records(parse_csv_files(files, REQUIRED_COLUMNS["training/"]))
+    files = current_files(read_spread(spark, data_dir, "landed_files"))
+    records = accepted_records(parse_csv_files(files, "training/"))
     labelled = records.select("file_id", "record_no", "item_description", F.col("category_l4").alias("label"))
     return confusion(model.predict(labelled.dropna(subset="label"))).withColumnRenamed("label", "category_l4")
 

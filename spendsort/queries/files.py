@@ -20,6 +20,13 @@ def ingest_scoring_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _register(spark, data_dir, "scoring", "Tabular", "scoring/")
 
 
+def rejected_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ingestion sets aside among the current CSV files, and why: whole files (``record_no`` 0) and records."""
+    files = landed.current_files(read_spread(spark, data_dir, "landed_files"))
+    training, scoring = (landed.rejects(landed.parse_csv_files(files, folder)) for folder in landed.REQUIRED_COLUMNS)
+    return training.union(scoring)
+
+
 def register_file_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register all current files, unparsed, and list the size and digest of what was stored."""
     return _register(spark, data_dir, "files", "File").select(
@@ -35,10 +42,7 @@ def register_file_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the encoding, header and records of every CSV file ever delivered, old versions included."""
     files = read_spread(spark, data_dir, "landed_files")
-    training, scoring = (
-        landed.audit(landed.parse_csv_files(landed.in_folder(files, folder, ".csv"), required))
-        for folder, required in landed.REQUIRED_COLUMNS.items()
-    )
+    training, scoring = (landed.audit(landed.parse_csv_files(files, folder)) for folder in landed.REQUIRED_COLUMNS)
     return training.union(scoring)
 
 

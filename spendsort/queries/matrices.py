@@ -57,7 +57,7 @@ def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction line's position among all lines and within its run."""
     lines = read_table(spark, data_dir, "scoring_items").select("line_id", "run_id", "transaction_id")
-    return running_total(number_rows(lines, ["line_id"]).rows, ["run_id"], F.lit(1), "run_row_no")
+    return running_total(number_rows(lines, ["line_id"]), ["run_id"], F.lit(1), "run_row_no")
 
 
 def wide_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

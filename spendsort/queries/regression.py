@@ -50,14 +50,13 @@ def train_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def least_squares_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a regression on all scaled examples, with each feature's bounds."""
-    model, examples = _fit(spark, data_dir)
-    rows = [(name, weight, *model.bounds[name]) for name, weight in model.coefficients.items()]
-    table = small_table(
+    model, _ = _fit(spark, data_dir)
+    rows = [(name, weight, *model.bounds[name], model.n_examples) for name, weight in model.coefficients.items()]
+    return small_table(
         spark,
-        [*rows, ("intercept", model.intercept, None, None)],
-        "feature string, coefficient double, min_value double, max_value double",
+        [*rows, ("intercept", model.intercept, None, None, model.n_examples)],
+        "feature string, coefficient double, min_value double, max_value double, n_examples long",
     )
-    return table.withColumn("n_examples", F.lit(examples.count()).cast("long"))
 
 
 def zip_vectors_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +97,8 @@ def median_error_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, data_dir: str) -> tuple[LinearModel, DataFrame]:
-    return regression.fit_on_all(read_table(spark, data_dir, "feature_rows"), read_table(spark, data_dir, "target_rows"))
+    features = read_spread(spark, data_dir, "feature_rows")
+    return regression.fit_on_all(features, read_table(spark, data_dir, "target_rows"))
 
 
 def _named_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,10 @@ batch_scores AS {predictions("cases", "kept_line_terms", "line_id")}"""
 NAIVE_BAYES_SCORES = f"""{WITH_SCORES}
 SELECT line_id, transaction_id, probability, predicted AS category_l4 FROM scoring_items JOIN batch_scores USING (line_id)"""
 
+NAIVE_BAYES_LINE_SCORES = f"""{WITH_SCORES}
+SELECT line_id, run_id, transaction_id, probability, predicted AS category_l4
+FROM scoring_items JOIN line_scores USING (line_id)"""
+
 CONFIDENCE_BY_CATEGORY = f"""{WITH_SCORES}
 SELECT run_id, predicted AS category_l4, count(*) AS n_lines, count(*) FILTER (n_known = 0) AS n_blind,
     avg(probability) AS mean_probability, min(probability) AS min_probability

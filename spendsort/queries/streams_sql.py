@@ -2,12 +2,10 @@
 
 from spendsort.queries.classifiers_sql import NAIVE_BAYES_MODEL
 from spendsort.queries.runs_sql import STEP_REPORT
-from spendsort.queries.scoring_sql import WITH_SCORES
+from spendsort.queries.scoring_sql import NAIVE_BAYES_LINE_SCORES, WITH_SCORES
 from spendsort.queries.text_sql import WITH_VOCABULARY
 
-SCORE_STREAM = f"""{WITH_SCORES}
-SELECT line_id, run_id, transaction_id, probability, predicted AS category_l4
-FROM scoring_items JOIN line_scores USING (line_id)"""
+SCORE_STREAM = NAIVE_BAYES_LINE_SCORES
 
 UPSERT_LATEST_PREDICTIONS = f"""{WITH_SCORES}
 SELECT transaction_id, line_id, run_id, probability, predicted AS category_l4

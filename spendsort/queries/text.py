@@ -60,9 +60,12 @@ def top_terms_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scoring run, how many training terms it shares and lacks, and how many it adds."""
-    profile = read_profile(spark, data_dir)
-    trained = vocabulary.fit_vocabulary(_item_documents(spark, data_dir, profile))
-    return BatchTerms.count(_line_documents(spark, data_dir, profile), "run_id", "line_id").drift(trained)
+    return _drift(spark, data_dir, read_profile(spark, data_dir))
+
+
+def vocabulary_drift_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`vocabulary_drift`, for the stems that at least two items, or two lines of the run, hold."""
+    return _drift(spark, data_dir, read_profile(spark, data_dir, "stemmed"))
 
 
 def vocabulary_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +109,12 @@ def frequent_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_terms(_line_documents(spark, data_dir, read_profile(spark, data_dir)))
 
 
+def _drift(spark: SparkSession, data_dir: str, profile: TextProfile) -> DataFrame:
+    trained = vocabulary.fit_vocabulary(_item_documents(spark, data_dir, profile), profile.counted_by)
+    lines = _line_documents(spark, data_dir, profile)
+    return BatchTerms.count(lines, "run_id", "line_id", profile.counted_by).drift(trained)
+
+
 def _item_documents(spark: SparkSession, data_dir: str, profile: TextProfile) -> DataFrame:
     return profile.documents(read_spread(spark, data_dir, "labelled_items").select("item_id", "item_description"))
 

@@ -83,16 +83,17 @@ def latest_writes(files: DataFrame) -> DataFrame:
 
 def current_files(files: DataFrame) -> DataFrame:
     """The current version of each path. Contents are joined by id, so a much-rewritten path is no hot key."""
-    return files.join(latest_writes(files).select("file_id", "n_versions"), "file_id")
+    return files.join(latest_writes(files).drop("modified_at"), ["file_id", "file_path"])
 
 
-def parse_csv_files(files: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Check and split CSV files: one row per file (``record_no`` 0) and one per record (from 1).
+def parse_csv_files(files: DataFrame, folder: str) -> DataFrame:
+    """Check and split the CSV files in a folder: one row per file (``record_no`` 0) and one per record (from 1).
 
-    The ``required`` columns are found by name, space and underscore alike, and come back in lower
+    The folder's required columns are found by name, space and underscore alike, and come back in lower
     case; empty fields are null. ``problem`` tells why a file or record is unusable, and ``fields``
     keeps such a record. An unusable file gives no records, and empty lines don't count.
     """
+    required = REQUIRED_COLUMNS[folder]
     schema = pa.schema(
         {
             "file_id": pa.int64(),
@@ -103,7 +104,7 @@ def parse_csv_files(files: DataFrame, required: Sequence[str]) -> DataFrame:
             **{name.lower(): pa.string() for name in required},
         }
     )
-    contents = files.select("file_id", "file_path", "file_encoding", "file_bytes")
+    contents = in_folder(files, folder, ".csv").select("file_id", "file_path", "file_encoding", "file_bytes")
     return contents.mapInArrow(partial(_parse_batches, required=required, schema=schema), from_arrow_schema(schema))
 
 

@@ -13,7 +13,7 @@ from spendsort.plans.training import MODEL
 from spendsort.session import materialize, spread
 from spendsort.sources.catalog import Draft, Version
 from spendsort.sources.incremental import MergedTable
-from spendsort.sources.landed import REQUIRED_COLUMNS, accepted_records, in_folder, latest_writes, parse_csv_files
+from spendsort.sources.landed import accepted_records, in_folder, latest_writes, parse_csv_files
 from spendsort.sources.workspace import Workspace, now
 from spendsort.streaming.batches import publish_each_batch
 
@@ -91,7 +91,7 @@ def score_files(
         staged = _FILES.add(draft, candidates).preview()
         winners = _FILES.read(staged, only=candidates.select("file_path"))
         fresh = spread(arrived, "file_id").join(winners, "file_id", "semi")
-        records = accepted_records(parse_csv_files(fresh, REQUIRED_COLUMNS["scoring/"]))
+        records = accepted_records(parse_csv_files(fresh, "scoring/"))
         _records_table(staged).add(draft, predict_lines(load_model(workspace, model_name), records))
 
     return publish_each_batch(files, workspace, FILE_PREDICTIONS, fill, interval)

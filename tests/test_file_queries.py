@@ -32,6 +32,17 @@ def test_audit_input_files(spark, data_dir):
     assert_same_rows(files.audit_input_files(spark, data_dir), expected)
 
 
+def test_rejected_input(spark, data_dir):
+    expected = []
+    for file in brute_force.current_files(data_dir):
+        for kind in ("training", "scoring"):
+            if brute_force.is_input_csv(file, kind):
+                verdict, rows = brute_force.read_csv_file(file, kind)
+                problems = [verdict, *("ok" if row else "wrong_field_count" for row in rows)]
+                expected += [(file["file_id"], *entry) for entry in enumerate(problems) if entry[1] != "ok"]
+    assert_same_rows(files.rejected_input(spark, data_dir).select("file_id", "record_no", "problem"), expected)
+
+
 def instant(text):
     try:
         return datetime.fromisoformat(text)

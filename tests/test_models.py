@@ -72,10 +72,10 @@ def test_text_and_matrix_give_the_same_answers(model, items, examples):
     assert_same_rows(model.classifier.predict(examples.rows), model.predict(items))
 
 
-def test_answers_do_not_depend_on_broadcasts_or_unrolling(model, items, request, monkeypatch):
+def test_answers_do_not_depend_on_broadcasts_or_class_groups(model, items, request, monkeypatch):
     expected = model.predict(items).toArrow()
     request.getfixturevalue("without_broadcasts")
-    monkeypatch.setattr(scores, "MAX_UNROLLED_CLASSES", 2)
+    monkeypatch.setattr(scores, "CLASSES_AT_ONCE", 2)
     assert_same_rows(model.predict(items), expected)
 
 
@@ -101,12 +101,19 @@ def test_degenerate_training_sets(spark, algorithm, pairs):
 @pytest.mark.parametrize("algorithm", ["SVM", "XGB"])
 def test_passes_give_the_same_model_when_split_among_many_tasks(algorithm, examples, monkeypatch):
     expected = fit(algorithm, examples).predict(examples.rows).toArrow()
-    monkeypatch.setattr(blocks, "_MAX_TASK_ROWS", 80)
-    monkeypatch.setattr(blocks, "_FAN_IN", 2)
+    monkeypatch.setattr(base, "MAX_TASK_EXAMPLES", 80)
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
     monkeypatch.setattr(svm, "MAX_WEIGHTS_PER_PASS", 40)
     assert_same_rows(fit(algorithm, examples).predict(examples.rows), expected, tolerance=0.01)
 
 
+@pytest.mark.parametrize(("algorithm", "max_sums"), [("SVM", 2 * 2 * 4), ("XGB", 6 * 2 * 4)])
+def test_terms_share_features_once_the_vocabulary_outgrows_a_pass(spark, monkeypatch, algorithm, max_sums):
+    monkeypatch.setattr(blocks, "MAX_SUMS", max_sums)
+    letters = labelled(spark, [(letter, f"class {ord(letter) % 2}") for letter in "abcdefghijkl" * 5])
+    assert accuracy(TextModel(PROFILE, fit(algorithm, training_set(letters))).predict(letters)).share == 1
+
+
 def test_boosted_trees_tell_counts_apart_and_combine_terms(spark):
     texts = {"bolt": "few", "bolt " * 4: "many", "nut pen": "few", "nut": "many", "pen": "many"}
     counted = labelled(spark, list(texts.items()) * 20)

@@ -51,8 +51,7 @@ def test_lookup_deals_hot_keys_out_over_the_partitions(spark, skewed):
     assert max(size for _, size in sizes) < 30_000 / 7
 
 
-def test_rows_are_numbered_overall_and_in_groups_across_ranges_and_slices(spark, skewed, monkeypatch):
-    monkeypatch.setattr(ordering, "SLICE_ROWS", 700)
+def test_rows_are_numbered_overall_and_in_groups_across_ranges_and_slices(spark, skewed):
     rows = skewed.withColumn("id", F.col("id") * F.col("id") * F.col("id") - 10**9)
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "13"}):
         numbered = ordering.number_rows(rows, ["id"])

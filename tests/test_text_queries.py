@@ -67,6 +67,18 @@ def test_stemmed_scoring_matrix(spark, data_dir):
     assert_same_rows(matrices.prepare_scoring_matrix_stemmed(spark, data_dir), expected)
 
 
+def test_stem_drift(spark, data_dir):
+    cleaner, runs = Cleaner(data_dir), defaultdict(list)
+    trained = frequent(map(cleaner.stems, descriptions(load(data_dir, "labelled_items"))), by_document=True).keys()
+    for line in load(data_dir, "scoring_items"):
+        runs[line["run_id"]].append(cleaner.stems(line["item_description"]))
+    expected = []
+    for run_id, lines in runs.items():
+        own = frequent(lines, by_document=True).keys()
+        expected.append((run_id, len(lines), len(own & trained), len(trained - own), len(own - trained)))
+    assert_same_rows(text.vocabulary_drift_stemmed(spark, data_dir), expected)
+
+
 def test_compare_text_profiles(spark, data_dir):
     cleaner, expected = Cleaner(data_dir), []
     for name, clean in (("whitespace", cleaner.terms), ("stemmed", cleaner.stems)):
