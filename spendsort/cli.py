@@ -15,6 +15,7 @@ from spendsort.operators.vocabulary import MIN_COUNT
 from spendsort.plans.ingestion import DATASET_KINDS, register_dataset
 from spendsort.plans.regression import scale_features, train_regression
 from spendsort.plans.reports import detect_changes
+from spendsort.plans.scoring import PredictionLog
 from spendsort.plans.steps import run_steps
 from spendsort.plans.training import MODEL
 from spendsort.queries import classifiers, files, matrices, regression, runs, scoring, streams, text, versions
@@ -60,7 +61,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     for step in outcomes:
         result = f"{step.n_rows} rows" if step.status == FINISHED else step.error_text
         print(f"Run {run.id}, {step.step_name}: {step.status} ({result})")
-    return int(any(step.status != FINISHED for step in outcomes))
+    if any(step.status != FINISHED for step in outcomes):
+        return 1
+    if args.process == INFERENCE:
+        print(f"Predictions: {PredictionLog(run.workspace).latest_folder()}")
+    return 0
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BAG = "array<struct<term: string, tf: long>>"
 # Up to this many unwanted terms, searching the list for each term beats sorting both together.
 _SHORT_LIST = 16
 
@@ -34,8 +35,9 @@ def term_bag(terms: Column | str) -> Column:
     """The distinct terms with their counts, as ``array<struct<term, tf>>`` in any order."""
 
     def count(own: Column) -> Column:
-        once_each = F.arrays_zip(own, F.array_repeat(F.lit(1), F.size(own))).cast("array<struct<term: string, tf: long>>")
-        return F.when(F.size(F.array_distinct(own)) == F.size(own), once_each).otherwise(_run_lengths(F.sort_array(own)))
+        once_each = F.arrays_zip(own, F.array_repeat(F.lit(1), F.size(own))).cast(_BAG)
+        has_repeats = F.size(F.array_distinct(own)) < F.size(own)
+        return F.when(has_repeats, _run_lengths(F.sort_array(own))).otherwise(once_each)
 
     return bind(F.col(terms) if isinstance(terms, str) else terms, count)
 
@@ -53,7 +55,7 @@ def without_terms(terms: Column, unwanted: Column) -> Column:
     return (
         F.when(unwanted.isNull(), terms)
         .when(F.size(unwanted) <= _SHORT_LIST, F.filter(terms, lambda term: ~F.array_contains(unwanted, term)))
-        .otherwise(F.flatten(F.transform(unmarked, lambda entry: F.array_repeat(entry["term"], entry["tf"].cast("int")))))
+        .otherwise(F.flatten(F.transform(unmarked, _repeated_term)))
     )
 
 
@@ -71,5 +73,9 @@ def _run_lengths(ordered: Column) -> Column:
     return bind(ordered, encode)
 
 
+def _repeated_term(entry: Column) -> Column:
+    return F.array_repeat(entry["term"], entry["tf"].cast("int"))
+
+
 def _bag_entry(term: Column, count: Column) -> Column:
     return F.struct(term.alias("term"), count.cast("long").alias("tf"))

@@ -5,6 +5,7 @@ sums the tasks' results in a tree. Examples never leave the executors, and a los
 packed again from the stored matrix.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from spendsort.models.base import TrainingSet
 from spendsort.session import cached
 
+logger = logging.getLogger(__name__)
+
 # A task's result holds at most this many sums, and at most four such results are fetched at once.
 MAX_SUMS = 1 << 24
 FAN_IN = 16
@@ -75,6 +78,8 @@ def packed_blocks(examples: TrainingSet, sums_per_feature: int, reserved: Column
     2009): every occurrence still counts, and the parameters stop growing.
     """
     n_features = max(1, min(examples.vocabulary.n_rows, MAX_SUMS // sums_per_feature))
+    if n_features < examples.vocabulary.n_rows:
+        logger.warning("%d terms share %d features in this model.", examples.vocabulary.n_rows, n_features)
     rows = examples.dealt().select(
         examples.class_index().alias("_label"),
         (F.lit(False) if reserved is None else reserved).cast("int").alias("_reserved"),

@@ -70,7 +70,8 @@ class BoostedTrees(Classifier):
         return cls(examples.class_sizes, examples.vocabulary, blocks.n_features, *(array.tolist() for array in trees))
 
     def _predict(self, rows: DataFrame) -> DataFrame:
-        trees, n_features = _Trees(np.array(self.base), np.array(self.questions), np.array(self.leaves)), self.n_features
+        trees = _Trees(np.array(self.base), np.array(self.questions), np.array(self.leaves))
+        n_features = self.n_features
 
         def score(term_ids: pa.Array, term_counts: pa.Array) -> pa.Array:
             scores = _Answers(len(term_ids), *feature_cells(term_ids, term_counts, n_features)).scores(trees)

@@ -77,7 +77,8 @@ class HingeSearch:
 
         # Terms that many examples pull on are the stiffest, so they take the shortest steps.
         scale = (1 + sums.positive_pull + sums.negative_pull) ** -0.7
-        point = _Point(self.trial, penalty + sums.smooth_loss, penalized - sums.positive_pull + sums.negative_pull, scale)
+        gradient = penalized - sums.positive_pull + sums.negative_pull
+        point = _Point(self.trial, penalty + sums.smooth_loss, gradient, scale)
         if (base := self._base) is not None:
             step, change = point.weights - base.weights, point.gradient - base.gradient
             if step @ change > 1e-12:

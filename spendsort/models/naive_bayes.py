@@ -85,7 +85,8 @@ class NaiveBayes(Classifier):
             n_bytes=sum(row.n_bytes for row in summary),
         )
         classes = sorted(row for row in summary if row.label is not None)
-        return cls({row.label: row.n_examples for row in classes}, vocabulary, [row.total for row in classes], smoothing)
+        sizes = {row.label: row.n_examples for row in classes}
+        return cls(sizes, vocabulary, [row.total for row in classes], smoothing)
 
     @property
     def log_priors(self) -> list[float]:

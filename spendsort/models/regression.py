@@ -78,7 +78,8 @@ class LinearModel:
 
 def _moments(rows: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
     """The row count, means and covariance matrix. Each matrix row is a group, which keeps the plan narrow."""
-    listed = rows.select(F.array(*columns).alias("values")).select("values", F.posexplode_outer("values").alias("place", "own"))
+    arrays = rows.select(F.array(*columns).alias("values"))
+    listed = arrays.select("values", F.posexplode_outer("values").alias("place", "own"))
     covariances = ", ".join(f"covar_pop(own, `values`[{place}])" for place in range(len(columns)))
     moments = listed.groupBy("place").agg(F.count("*"), F.avg("own"), F.expr(f"array({covariances})")).collect()
     if not moments:

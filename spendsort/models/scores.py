@@ -20,7 +20,7 @@ _TIE = 1e-14
 def linear_scores(
     rows: DataFrame, weights: SizedTable, intercepts: Sequence[float], also_on: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace the terms by ``n_known`` and ``scores``: per class, its intercept plus its ``weights`` of all occurrences."""
+    """Replace the terms by ``n_known`` and ``scores``: each class's intercept plus the terms' ``weights``."""
     n_classes = len(intercepts)
     if n_classes <= CLASSES_AT_ONCE:
         sums = _sums(f"{_weighted(index)} + {intercept!r}D" for index, intercept in enumerate(intercepts))

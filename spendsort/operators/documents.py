@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ class TextProfile:
         Say that the result is ``reused`` if it will be read twice: stems are then stored in
         between, whereas plain terms cost less to compute again than to store.
         """
-        documents = rows.withColumn("terms", _terms(self, text)).drop(text)
+        documents = rows.withColumn("terms", _terms(rows.sparkSession.sparkContext, self, text)).drop(text)
         return materialize(documents) if reused and self.is_stemmed else documents
 
 
@@ -115,7 +116,8 @@ def stem_dictionary(rows: DataFrame, profile: TextProfile, text: str = "item_des
 
 
 @lru_cache(maxsize=8)
-def _terms(profile: TextProfile, text: str) -> Column:
+def _terms(context: SparkContext, profile: TextProfile, text: str) -> Column:
+    """Kept for the life of the context, because each stop word costs a call into the JVM."""
     if profile.is_stemmed:
         return stems(clean_tokens(word_tokens(text), profile.stop_words))
     return clean_tokens(whitespace_tokens(text), profile.stop_words)

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from spendsort.session import shuffle_partitions
-
 BROADCAST_SETTING = "spark.spendsort.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 SAMPLE_SETTING = "spark.spendsort.hotKeySample"
@@ -87,7 +85,7 @@ def lookup(facts: DataFrame, table: SizedTable, keys: Sequence[str], how: str =
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that fill more than one shuffle partition, of which there are fewer than partitions."""
     spark = facts.sparkSession
-    partitions = shuffle_partitions(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sample = facts.sample(float(spark.conf.get(SAMPLE_SETTING, str(DEFAULT_SAMPLE))), seed=0)
     counts = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(partitions + 1).collect())

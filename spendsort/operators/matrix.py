@@ -6,11 +6,11 @@ A *matrix* is sparse: one row per document, with its ``term_ids`` in ascending o
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsort.functions.arrays import term_bag
+from spendsort.functions.arrays import string_array, term_bag
 from spendsort.operators.documents import carried_columns, non_empty
 from spendsort.operators.lookup import SizedTable, lookup
 
@@ -42,10 +42,10 @@ def ordered_terms(vocabulary: SizedTable) -> list[str]:
 
 
 def count_vectors(rows: DataFrame, names: Sequence[str], array: str, vector: str) -> DataFrame:
-    """Add a sparse Spark ML ``vector`` that counts each of ``names``, which hold no spaces, in an ``array``."""
+    """Add a sparse Spark ML ``vector`` that counts each of ``names`` in an ``array``."""
     # CountVectorizerModel.from_vocabulary does the same, but with a call into the JVM for every name.
     jvm = rows.sparkSession._jvm
-    java_names = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(names))
+    java_names = jvm.java.util.regex.Pattern.compile("\0").split("\0".join(names))
     counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_names))
     return counter.setInputCol(array).setOutputCol(vector).transform(rows)
 
@@ -95,11 +95,15 @@ def dense_cells(width: int) -> Column:
     return F.concat_ws("", F.transform("term_ids", through), zeros(F.array_max("term_ids"), width))
 
 
-def assemble(wide: DataFrame) -> DataFrame:
-    """Split a wide matrix into a ``features`` vector for Spark ML and its last column, the ``label``."""
-    renamed = wide.toDF(*(f"_{place}" for place in range(len(wide.columns) - 1)), "label")
-    assembler = VectorAssembler(inputCols=renamed.columns[:-1], outputCol="features")
-    return assembler.transform(renamed).select("features", "label")
+def wide_as_documents(wide: DataFrame, last: str = "label") -> DataFrame:
+    """Part a wide matrix into its ``terms`` and its last column, a label or id, which is renamed ``last``.
+
+    As documents, its rows can be aligned to any vocabulary by name, whatever columns it had.
+    """
+    *names, last_name = wide.columns
+    counts = F.array(*(F.col(f"`{name}`") for name in names)).cast("array<int>")
+    repeated = F.zip_with(string_array(names), counts, lambda name, count: F.array_repeat(name, F.nvl(count, F.lit(0))))
+    return wide.select(F.col(f"`{last_name}`").alias(last), F.flatten(repeated).alias("terms"))
 
 
 def totals_by_label(wide: DataFrame) -> DataFrame:

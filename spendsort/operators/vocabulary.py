@@ -87,7 +87,8 @@ def term_histories(documents: DataFrame, time: str) -> DataFrame:
 def merge_term_histories(histories: DataFrame) -> DataFrame:
     """Combine the :func:`term_histories` of a few pieces of a corpus."""
     first_uses = F.slice(F.sort_array(F.flatten(F.collect_list("first_uses"))), 1, MIN_COUNT)
-    return histories.groupBy("term").agg(F.sum("cf").alias("cf"), F.sum("df").alias("df"), first_uses.alias("first_uses"))
+    totals = (F.sum(name).alias(name) for name in FREQUENCIES)
+    return histories.groupBy("term").agg(*totals, first_uses.alias("first_uses"))
 
 
 def vocabulary_differences(training: DataFrame, scoring: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:

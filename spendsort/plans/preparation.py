@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from spendsort.operators.batches import BatchTerms
 from spendsort.operators.documents import TextProfile
 from spendsort.operators.lookup import SizedTable
-from spendsort.operators.matrix import count_matrix
+from spendsort.operators.matrix import count_matrix, wide_as_documents
 from spendsort.operators.metrics import N_FEATURES
 from spendsort.operators.vocabulary import MIN_COUNT, fit_vocabulary
 from spendsort.sources.catalog import Version
+from spendsort.sources.items import with_key
+from spendsort.sources.matrix_files import read_matrix
 from spendsort.sources.workspace import Run
 
 VOCABULARY, TRAINING_MATRIX, SCORING_MATRIX = "vocabulary", "training_matrix", "scoring_matrix"
@@ -42,6 +44,13 @@ class TrainingMatrix:
     def load(cls, version: Version) -> "TrainingMatrix":
         return cls(version.read("matrix"), version.details["key"], Features.load(version))
 
+    def publish(self, run: Run, name: str) -> Version:
+        """Store matrix, vocabulary and profile as one version, and log the number of features."""
+        vocabulary = self.features.vocabulary
+        draft = run.workspace.datasets.draft(name).write("vocabulary", vocabulary).write("matrix", self.rows)
+        run.log({N_FEATURES: vocabulary.n_rows})
+        return draft.publish(run.tags, {"profile": asdict(self.features.profile), "key": list(self.key)})
+
 
 def store_vocabulary(run: Run, items: DataFrame, profile: TextProfile, name: str = VOCABULARY) -> Version:
     """Fit the vocabulary of ``item_description`` and store it, without a matrix, for later scoring."""
@@ -64,10 +73,17 @@ def prepare_training(
     """Store the vocabulary of ``item_description`` and the items' matrix, with their ``category_l4``."""
     documents = profile.documents(items.select(*key, "category_l4", "item_description"), reused=True)
     vocabulary = fit_vocabulary(documents, profile.counted_by, min_count, max_terms)
-    draft = run.workspace.datasets.draft(name).write("vocabulary", vocabulary)
-    draft.write("matrix", count_matrix(documents, vocabulary, profile.keeps_empty))
-    run.log({N_FEATURES: vocabulary.n_rows})
-    return draft.publish(run.tags, {"profile": asdict(profile), "key": list(key)})
+    rows = count_matrix(documents, vocabulary, profile.keeps_empty)
+    return TrainingMatrix(rows, key, Features(profile, vocabulary)).publish(run, name)
+
+
+def import_training_matrix(run: Run, path: str, profile: TextProfile, name: str = TRAINING_MATRIX) -> Version:
+    """Store wide matrix files that were prepared elsewhere, with ``profile`` and the category last, for training."""
+    wide = read_matrix(run.workspace.spark, path)
+    documents = with_key(wide_as_documents(wide, last="category_l4"), "item_id")
+    vocabulary = fit_vocabulary(documents, min_count=1)
+    matrix = TrainingMatrix(count_matrix(documents, vocabulary), ["item_id"], Features(profile, vocabulary))
+    return matrix.publish(run, name)
 
 
 def prepare_scoring(

@@ -46,8 +46,13 @@ class PredictionLog:
         return rows
 
     def latest(self) -> DataFrame:
+        """The predictions of the last write."""
         return self._catalog.version(self._name).read("latest")
 
+    def latest_folder(self) -> str:
+        """Where other tools find the CSV files of the last write."""
+        return self._catalog.version(self._name).paths("latest")[0]
+
     def history(self, run_id: str | None = None, run_date: date | None = None) -> DataFrame:
         """The predictions of all runs, of one run, or of the runs that started on one day."""
         return self._history.read(run_id, run_date)

@@ -123,7 +123,8 @@ def _attempt(step_id: int, name: str, step: Callable[[], int]) -> StepOutcome:
         error_text, status = steps.NO_ERROR, steps.FINISHED
     except Exception as error:
         error_text, status = f"{type(error).__name__}: {error}", steps.FAILED
-        logger.error("Step %d (%s) failed. %s", step_id, name, error_text, exc_info=not isinstance(error, NotStoredError))
+        is_unexpected = not isinstance(error, NotStoredError)
+        logger.warning("Step %d (%s) failed. %s", step_id, name, error_text, exc_info=is_unexpected)
     return StepOutcome(str(uuid.uuid4()), step_id, name, started, max(started, now()), error_text, status, n_rows)
 
 

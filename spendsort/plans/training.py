@@ -86,7 +86,8 @@ def train_best(
     classifiers, n_correct = zip(*map_concurrently(run.workspace.spark, compete, algorithms), strict=True)
     contest = Contest(vocabulary.n_rows, holdout.n_train, holdout.n_test, dict(zip(algorithms, n_correct, strict=True)))
     best = contest.accuracy(contest.winner).label
-    run.log({accuracy_metric(algorithm): contest.accuracy(algorithm).label for algorithm in algorithms} | {ACCURACY: best})
+    labels = {accuracy_metric(algorithm): contest.accuracy(algorithm).label for algorithm in algorithms}
+    run.log({**labels, ACCURACY: best})
 
     model = TextModel(matrix.features.profile, classifiers[algorithms.index(contest.winner)])
     tags = {**run.tags, "Best Model": contest.winner, "Accuracy": best}

@@ -44,7 +44,10 @@ def train_best_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = {name: contest.accuracy(name) for name in contest.n_correct}
     return small_table(
         spark,
-        [(name, *sizes, score.n_correct, score.share, score.label, name == contest.winner) for name, score in scores.items()],
+        [
+            (name, *sizes, score.n_correct, score.share, score.label, name == contest.winner)
+            for name, score in scores.items()
+        ],
         "model string, n_features long, n_train long, n_test long, "
         "n_correct long, accuracy double, accuracy_label string, is_best boolean",
     )
@@ -86,7 +89,8 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_bayes_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit naive Bayes on nine tenths of the examples and predict all, with the held-out accuracy."""
     items = read_spread(spark, data_dir, "labelled_items").drop("added_at").withColumnRenamed("category_l4", "label")
-    predictions = materialize(training.naive_bayes_on_holdout(read_profile(spark, data_dir).documents(items), "item_id"))
+    documents = read_profile(spark, data_dir).documents(items)
+    predictions = materialize(training.naive_bayes_on_holdout(documents, "item_id"))
     score = accuracy(predictions.where("is_test"))
     return predictions.withColumnRenamed("label", "category_l4").select(
         *_HOLDOUT_COLUMNS,
@@ -130,4 +134,5 @@ def _train_and_predict(spark: SparkSession, data_dir: str, algorithm: str, profi
     stored = training.train_best(run, matrix, [algorithm], holdout=holdout)
     predictions = TextModel.load(stored).classifier.predict(training.labelled_rows(matrix))
     share = Contest.load(stored).accuracy(algorithm).share
-    return predictions.withColumns({"category_l4": F.col("label"), "is_test": holdout.is_test, "accuracy": F.lit(share)})
+    marked = predictions.withColumns({"is_test": holdout.is_test, "accuracy": F.lit(share)})
+    return marked.withColumnRenamed("label", "category_l4")

@@ -31,7 +31,8 @@ def predictions(cases: str, terms: str, key: str) -> str:
             1 / sum(exp(score - best)) AS probability, max(n_known) AS n_known
         FROM (
             SELECT model, {key}, category_l4, count(log_likelihood) AS n_known,
-                log_prior + coalesce(sum(log_likelihood), 0) AS score, max(score) OVER (PARTITION BY model, {key}) AS best
+                log_prior + coalesce(sum(log_likelihood), 0) AS score,
+                max(score) OVER (PARTITION BY model, {key}) AS best
             FROM (SELECT model, {key} FROM {cases}) JOIN priors USING (model)
             LEFT JOIN (SELECT {key}, term FROM {terms}) USING ({key})
             LEFT JOIN likelihoods USING (model, category_l4, term)

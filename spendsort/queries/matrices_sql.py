@@ -15,7 +15,8 @@ FROM scoring_items LEFT JOIN cells USING (line_id)"""
 
 COUNT_VECTORS = f"""{WITH_VOCABULARY},
 cells AS (SELECT line_id, term_id, count(*) AS tf FROM line_terms JOIN vocabulary USING (term) GROUP BY ALL),
-vectors AS (SELECT line_id, list(term_id ORDER BY term_id) AS ids, list(tf ORDER BY term_id) AS tfs FROM cells GROUP BY 1)
+vectors AS (
+    SELECT line_id, list(term_id ORDER BY term_id) AS ids, list(tf ORDER BY term_id) AS tfs FROM cells GROUP BY line_id)
 SELECT line_id, transaction_id, (SELECT count(*) FROM vocabulary) AS n_features,
     coalesce(ids, []) AS term_ids, coalesce(tfs, []) AS term_counts
 FROM scoring_items LEFT JOIN vectors USING (line_id)"""

@@ -9,7 +9,8 @@ line_scores AS {predictions("cases", "line_terms", "line_id")},
 batch_scores AS {predictions("cases", "kept_line_terms", "line_id")}"""
 
 NAIVE_BAYES_SCORES = f"""{WITH_SCORES}
-SELECT line_id, transaction_id, probability, predicted AS category_l4 FROM scoring_items JOIN batch_scores USING (line_id)"""
+SELECT line_id, transaction_id, probability, predicted AS category_l4
+FROM scoring_items JOIN batch_scores USING (line_id)"""
 
 NAIVE_BAYES_LINE_SCORES = f"""{WITH_SCORES}
 SELECT line_id, run_id, transaction_id, probability, predicted AS category_l4

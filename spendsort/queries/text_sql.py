@@ -6,7 +6,8 @@ def terms_of(table: str) -> str:
     return rf"""(
         SELECT * EXCLUDE (token), regexp_replace(token, '[^a-z]+', '', 'g') AS term
         FROM (
-            SELECT * EXCLUDE (tokens, item_description), unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place
+            SELECT * EXCLUDE (tokens, item_description),
+                unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place
             FROM (SELECT *, regexp_split_to_array(lower(item_description), '[ \t\n\x0B\f\r]') AS tokens FROM {table}))
         WHERE token NOT IN (SELECT word FROM stop_words) AND regexp_matches(token, '[a-z]'))"""
 

@@ -12,7 +12,7 @@ from spendsort.models.text_model import TextModel
 from spendsort.operators.lookup import small_table
 from spendsort.plans.scoring import load_model
 from spendsort.plans.training import MODEL, tally_items
-from spendsort.session import map_concurrently, materialize, shuffle_partitions
+from spendsort.session import map_concurrently, materialize
 from spendsort.sources.tables import read_profile, read_spread, read_table
 from spendsort.sources.workspace import Run
 
@@ -70,7 +70,7 @@ def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lines = read_spread(spark, data_dir, "scoring_items").select("line_id", "item_description")
     # All versions read this one shuffle, and need none of their own to sum up a line.
-    documents = profile.documents(lines).repartition(shuffle_partitions(spark), "line_id")
+    documents = profile.documents(lines).repartition("line_id")
 
     def classify(number: int) -> DataFrame:
         classifier = load_model(run.workspace, MODEL, number).classifier

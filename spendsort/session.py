@@ -8,15 +8,18 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_SETTINGS = {
-    # Jobs build many small plans that share much of their generated code.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark drops its own checkpoints once nothing refers to them, which matters to long-lived streams.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs build many small plans, which share much of their generated code.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 MAX_CONCURRENT_JOBS = 4
 
@@ -62,15 +65,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions a shuffle has in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits to occupy them; large scans stay as they are."""
+    """Deal a scan out to all cores if its splits can't occupy them; large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *key)
+    n_splits = scan.rdd.getNumPartitions()
+    is_idle = n_splits < cores
+    if cores <= n_splits <= 4 * cores and len(scan.inputFiles()) < cores:
+        # A few files are cut into splits by size, but all their rows may lie in one or two row groups.
+        sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+        is_idle = max(sizes, default=0) * cores > 2 * sum(sizes)
+    return scan.repartition(cores, *key) if is_idle else scan
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:

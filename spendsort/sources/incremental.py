@@ -74,7 +74,8 @@ class GroupedLog:
         if version.number > 1:
             is_last = F.col(PART) == F.max(PART).over(Window.partitionBy(self.key))
             superseded = version.read("groups", with_part=True).withColumn("is_last", is_last).where(~F.col("is_last"))
-            rows = lookup(rows, measure(superseded.select(self.key, PART)), [self.key, PART], "anti").select(rows.columns)
+            keys = [self.key, PART]
+            rows = lookup(rows, measure(superseded.select(keys)), keys, "anti").select(rows.columns)
         return rows.drop(PART)
 
     def read_group(self, key: str) -> DataFrame:

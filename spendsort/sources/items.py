@@ -10,7 +10,7 @@ from spendsort.sources.filesystem import FileSystem
 
 def read_items(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Rows with ``Item Description`` and ``Category L4``, given an ``item_id`` if they have none."""
-    return _with_key(_read(spark, path, encoding), "item_id")
+    return with_key(_read(spark, path, encoding), "item_id")
 
 
 def read_lines(spark: SparkSession, path: str, run_id: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
@@ -18,19 +18,20 @@ def read_lines(spark: SparkSession, path: str, run_id: str, encoding: str = DEFA
 
     Unless they name their own runs, they form one batch under ``run_id``.
     """
-    lines = _with_key(_read(spark, path, encoding), "line_id")
+    lines = with_key(_read(spark, path, encoding), "line_id")
     return lines if "run_id" in lines.columns else lines.withColumn("run_id", F.lit(run_id))
 
 
+def with_key(scan: DataFrame, key: str) -> DataFrame:
+    """The rows with a unique ``key`` column, which is generated if they have none."""
+    if key not in scan.columns:
+        # Generated ids are stored at once, so that a retried task can't hand out different ones.
+        scan = materialize(scan.withColumn(key, F.monotonically_increasing_id()))
+    return spread(scan, key)
+
+
 def _read(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     """Column names come back in lower case, with underscores for spaces."""
     is_parquet = any(name.endswith(".parquet") for name in (path, *FileSystem(spark, path).names(path)))
     rows = spark.read.parquet(path) if is_parquet else read_delimited(spark, path, encoding)
     return rows.toDF(*(name.lower().replace(" ", "_") for name in rows.columns))
-
-
-def _with_key(rows: DataFrame, key: str) -> DataFrame:
-    if key not in rows.columns:
-        # Generated ids are stored at once, so that a retried task can't hand out different ones.
-        rows = materialize(rows.withColumn(key, F.monotonically_increasing_id()))
-    return spread(rows, key)

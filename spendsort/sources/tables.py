@@ -9,7 +9,9 @@ from spendsort.sources.filesystem import FileSystem
 FEATURES = tuple(f"feat_{index}" for index in range(13))
 SCHEMAS = {
     "labelled_items": "item_id long, item_description string, category_l4 string, added_at timestamp",
-    "scoring_items": "line_id long, run_id string, transaction_id string, item_description string, entered_at timestamp",
+    "scoring_items": (
+        "line_id long, run_id string, transaction_id string, item_description string, entered_at timestamp"
+    ),
     "documents": "doc_id long, text string, lang string",
     "stop_words": "word string",
     "landed_files": "file_id long, file_path string, modified_at timestamp, file_encoding string, file_bytes binary",

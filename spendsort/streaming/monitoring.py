@@ -57,7 +57,8 @@ def track_coverage(
 
     def fill(draft: Draft, batch: DataFrame) -> None:
         features = Features.load(workspace.datasets.version(vocabulary_name))
-        dated = spread(batch, "line_id").select("line_id", utc_date("entered_at").alias("entry_date"), "item_description")
+        entry_date = utc_date("entered_at").alias("entry_date")
+        dated = spread(batch, "line_id").select("line_id", entry_date, "item_description")
         documents = features.profile.documents(dated.where(F.col("entry_date").isNotNull()))
         _DAYS.add(draft, coverage(documents, features.vocabulary, ["entry_date"]))
 

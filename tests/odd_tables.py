@@ -60,7 +60,8 @@ def _table(names, rows):
 
 
 def _description(draw, category):
-    return " ".join([*draw.choices(_WORDS[category].split(), k=draw.randint(1, 4)), *draw.sample(["of", "Box", "x2"], 1)])
+    words = draw.choices(_WORDS[category].split(), k=draw.randint(1, 4))
+    return " ".join(words + draw.sample(["of", "Box", "x2"], 1))
 
 
 def _unique_words(count):
@@ -81,7 +82,8 @@ def _labelled_items(draw):
         (None, None, at("2024-12-31T23:00:00")),
     ]
     ids = [-(2**62), *range(len(rows) - 2), 2**62]
-    return _table("item_id item_description category_l4 added_at", [(i, *row) for i, row in zip(ids, rows, strict=True)])
+    keyed = [(item_id, *row) for item_id, row in zip(ids, rows, strict=True)]
+    return _table("item_id item_description category_l4 added_at", keyed)
 
 
 def _scoring_items(draw):
@@ -113,8 +115,13 @@ def _landed_files():
         ("training/a/bom.csv", early, "utf8bom", labelled.encode("utf-8-sig")),
         ("training/a/big endian.csv", early, "utf16", codecs.BOM_UTF16_BE + labelled.encode("utf-16-be")),
         ("training/a/wide.csv", early, "utf32", labelled.encode("utf-32")),
-        ("training/a/euro.csv", early, "windows1252", "Category L4,Item Description\nOffice,5€ paper\n".encode("cp1252")),
-        ("training/a/return.csv", early, "ascii", b'\nItem_Description,Category_L4\nnut\rbolt,"a\rb"\n""\n \n6" nut,\n'),
+        ("training/a/euro.csv", early, "windows1252", b"Category L4,Item Description\nOffice,5\x80 paper\n"),
+        (
+            "training/a/return.csv",
+            early,
+            "ascii",
+            b'\nItem_Description,Category_L4\nnut\rbolt,"a\rb"\n""\n \n6" nut,\n',
+        ),
         ("training/a/not_utf8.csv", early, "utf8", labelled.encode("latin-1")),
         ("training/a/not_ascii.csv", early, "ascii", labelled.encode("latin-1")),
         ("training/a/unlisted.csv", early, "oem850", labelled.encode("latin-1")),
@@ -147,9 +154,9 @@ def _landed_files():
 
 
 def _folder_listings(draw):
-    start = at("2025-01-01T00:00:00")
+    start, hour = at("2025-01-01T00:00:00"), timedelta(hours=1)
     rows = [
-        (folder, start + timedelta(hours=poll), name, start - timedelta(days=draw.random() < 0.2), draw.choice([1, 1, None]))
+        (folder, start + poll * hour, name, start - hour * (draw.random() < 0.2), draw.choice([1, 1, None]))
         for folder, n_polls in (("drop", 12), ("Drop", 3), ("once", 1))
         for poll in range(n_polls)
         for name in ("a.csv", "A.csv", "b.csv", "")
@@ -247,5 +254,5 @@ def _regression_tables(draw):
         ),
         "target_rows": _table("row_id label", [*((n, row[1]) for n, row in enumerate(rows[:-2])), (999, 1.0)]),
         "feature_vectors": _table("vector_id feats", [(n**2, values) for n, values in enumerate(vectors)]),
-        "vector_labels": _table("entry_id label", [(7 * n - 50, label) for n, (_, label) in enumerate(later + later[:4])]),
+        "vector_labels": _table("entry_id label", [(7 * n - 50, row[1]) for n, row in enumerate(later + later[:4])]),
     }

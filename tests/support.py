@@ -86,5 +86,6 @@ def _sort_key(row):
 
 def _close(left, right, tolerance):
     if isinstance(left, float) and isinstance(right, float | int):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right

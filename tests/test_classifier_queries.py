@@ -38,6 +38,16 @@ def naive_bayes_on(rows, key, text, label, test_keys, cleaner):
     ]
 
 
+def test_splits_keep_every_item(spark, data_dir):
+    items = [(item["item_id"], item["category_l4"]) for item in load(data_dir, "labelled_items")]
+    exact, stable = classifiers.holdout_split(spark, data_dir), classifiers.holdout_split_approx(spark, data_dir)
+    for split in (exact, stable):
+        assert_same_rows(split.where("is_test IS NOT NULL").select("item_id", "category_l4"), items)
+    n_test = math.ceil(len(items) / 10)
+    assert exact.where("is_test").groupBy("n_test").count().collect() == [(n_test, n_test)]
+    assert abs(stable.where("is_test").count() - len(items) / 10) < math.sqrt(len(items))
+
+
 def test_naive_bayes_holdout(spark, data_dir):
     result = classifiers.naive_bayes_holdout(spark, data_dir).toArrow()
     held_out = set(result.filter(result["is_test"])["item_id"].to_pylist())
@@ -110,7 +120,8 @@ def test_every_line_is_scored_and_mostly_as_naive_bayes_would(spark, data_dir, q
     carried = [name for name in ("line_id", "run_id", "transaction_id") if name in result.column_names]
     assert_same_rows(result.select(carried), run_sql(data_dir, f"SELECT {', '.join(carried)} FROM scoring_items"))
 
-    plain = {row["line_id"]: row["category_l4"] for row in run_sql(data_dir, scoring_sql.NAIVE_BAYES_SCORES).to_pylist()}
+    scores = run_sql(data_dir, scoring_sql.NAIVE_BAYES_SCORES).to_pylist()
+    plain = {row["line_id"]: row["category_l4"] for row in scores}
     rows = result.to_pylist()
     assert {row["category_l4"] for row in rows} <= {category for category, _ in examples(data_dir, True).values()}
     assert sum(row["category_l4"] == plain[row["line_id"]] for row in rows) > 0.6 * len(rows)

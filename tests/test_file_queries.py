@@ -74,7 +74,8 @@ def test_ingest_step_details(spark, data_dir):
 
 def test_files_to_predictions(spark, data_dir):
     cleaner, lines = Cleaner(data_dir), ingested(data_dir, "scoring")
-    model = brute_force.NaiveBayes([(cleaner.terms(text), label) for *_, (text, label) in ingested(data_dir, "training")])
+    labelled = [(cleaner.terms(text), label) for *_, (text, label) in ingested(data_dir, "training")]
+    model = brute_force.NaiveBayes(labelled)
     terms = [cleaner.terms(text) for *_, (_, text) in lines]
     kept = brute_force.prune_batches([file["file_path"] for file, *_ in lines], terms)
     expected = [
@@ -94,5 +95,5 @@ def test_category_confusion(spark, data_dir):
     pairs = Counter((label, model.predict(cleaner.terms(text))[1]) for text, label in labelled)
     sizes = Counter(label for _, label in labelled)
     accuracy = sum(pairs[label, label] for label in sizes) / len(labelled)
-    expected = [(label, predicted, count, count / sizes[label], accuracy) for (label, predicted), count in pairs.items()]
+    expected = [(*pair, count, count / sizes[pair[0]], accuracy) for pair, count in pairs.items()]
     assert_same_rows(classifiers.category_confusion(spark, data_dir), expected)

@@ -106,11 +106,12 @@ def test_without_terms_keeps_repeats_for_short_and_long_lists(spark):
     terms = [f"t{number % 60}" for number in range(150)]
     lists = [None, [], ["t1", "absent"], [f"t{number}" for number in range(20, 90)]]
     kept = evaluate(spark, lambda unwanted: without_terms(F.lit(terms), unwanted), lists, "array<string>")
-    assert [sorted(own) for own in kept] == [sorted(t for t in terms if t not in (unwanted or [])) for unwanted in lists]
+    for own, unwanted in zip(kept, lists, strict=True):
+        assert sorted(own) == sorted(term for term in terms if term not in (unwanted or []))
 
 
 def test_instants_ignore_the_session_zone(spark):
-    readable = ["2025-01-01T23:30:00Z", "2025-01-01T23:30:00.000+00:00", "2025-01-02T00:30:00+01:00", "2025-01-01T23:30:00"]
+    readable = [f"2025-01-{rest}" for rest in ("01T23:30:00Z", "01T23:30:00.0+00:00", "02T00:30:00+01", "01T23:30:00")]
     unreadable = [None, "", "2025", "now", "2025-02-30T00:00:00Z", "2025-01-01T23:30:00Z\n"]
     assert evaluate(spark, parse_instant, readable + unreadable) == [at("2025-01-01T23:30:00")] * 4 + [None] * 6
     assert set(evaluate(spark, lambda text: utc_date(parse_instant(text)), readable)) == {date(2025, 1, 1)}
@@ -118,7 +119,8 @@ def test_instants_ignore_the_session_zone(spark):
 
 @pytest.mark.parametrize(
     ("part", "whole", "label"),
-    [(9, 10, "90.0%"), (1753, 2000, "87.65%"), (1, 32, "3.12%"), (3, 32, "9.38%"), (107, 4000, "2.68%"), (1, 1, "100.0%")],
+    [(9, 10, "90.0%"), (1753, 2000, "87.65%"), (1, 32, "3.12%"), (3, 32, "9.38%"), (107, 4000, "2.68%")]
+    + [(0, 1, "0.0%"), (1, 1, "100.0%")],
 )
 def test_percent_label(part, whole, label):
     assert percent_label(part, whole) == label

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendsort.plans import reports
+from spendsort.plans.exports import export_training_matrix
 from spendsort.plans.ingestion import register_dataset
-from spendsort.plans.preparation import prepare_scoring
+from spendsort.plans.preparation import import_training_matrix, prepare_scoring
 from spendsort.plans.scoring import PREDICTIONS, PredictionLog, score_runs
 from spendsort.plans.steps import run_steps
 from spendsort.plans.training import MODEL, Contest, train_best, train_naive_bayes
@@ -18,7 +19,7 @@ from spendsort.queries.inputs import stored_training_matrix
 from spendsort.sources.catalog import NotStoredError
 from spendsort.sources.tables import read_profile, read_table
 from tests.brute_force import Cleaner
-from tests.support import assert_matches_sql, assert_same_rows, at, load, records
+from tests.support import assert_matches_sql, assert_same_rows, at, load, records, run_sql
 
 
 @pytest.fixture
@@ -33,7 +34,8 @@ def header(folder):
 
 def test_three_runs_are_logged_step_by_step(spark, data_dir):
     cleaner, n_lines = Cleaner(data_dir), len(load(data_dir, "scoring_items"))
-    labels = [item["category_l4"] for item in load(data_dir, "labelled_items") if cleaner.terms(item["item_description"])]
+    items = load(data_dir, "labelled_items")
+    labels = [item["category_l4"] for item in items if cleaner.terms(item["item_description"])]
     log = runs.run_steps_with_log(spark, data_dir).orderBy("run_no", "step_id").toArrow()
     assert_same_rows(
         log.select(["run_no", "step_id", "process", "step_name", "status", "n_rows"]),
@@ -89,6 +91,13 @@ def test_scoring_preparation_reports_each_batchs_drift(run, table, odd_dir):
     assert_matches_sql(prepared.read("drift"), odd_dir, text_sql.VOCABULARY_DRIFT)
 
 
+def test_an_exported_matrix_can_be_imported_for_training(run, odd_dir):
+    matrix = stored_training_matrix(run, odd_dir)
+    imported = import_training_matrix(run, *export_training_matrix(run, matrix).paths(), matrix.features.profile)
+    assert_same_rows(imported.read("vocabulary"), matrix.features.vocabulary.rows)
+    assert_same_rows(imported.read("matrix").drop("item_id"), matrix.rows.drop("item_id").replace("", None))
+
+
 def test_scoring_needs_a_stored_model(run, table):
     with pytest.raises(NotStoredError, match=MODEL):
         score_runs(run, table("scoring_items"), table("job_runs"))
@@ -126,6 +135,20 @@ def test_other_dataset_kinds_are_refused(run, table):
     assert run.workspace.datasets.newest("files") is None
 
 
+def test_duration_estimates_are_close_in_rank(spark, data_dir):
+    finished = f"""{runs_sql.WITH_STEPS}
+        SELECT date_trunc('month', start_time AT TIME ZONE 'UTC')::DATE, step_name,
+            list_sort(list((epoch_us(end_time) - epoch_us(start_time)) / 1e6))
+        FROM reported WHERE status = 'Finished' AND end_time >= start_time GROUP BY ALL ORDER BY ALL"""
+    estimates = sorted(runs.step_durations_approx(spark, data_dir).collect())
+    for row, exact in zip(estimates, run_sql(data_dir, finished).to_pylist(), strict=True):
+        month, step_name, seconds = exact.values()
+        assert row[:3] == (month, step_name, len(seconds))
+        for share, estimate in ((0.5, row.median_seconds), (0.95, row.p95_seconds)):
+            low, high = (seconds[int((share + error) * len(seconds))] for error in (-0.01, 0.01))
+            assert low <= estimate <= high
+
+
 def test_reporting_a_run_again_replaces_its_rows_only(run, table):
     first = reports.write_step_report(run, table("step_runs"), table("job_runs"))
     again = reports.write_step_report(run, table("step_runs").where("step_run_id = 'r1-c'"), table("job_runs"))

@@ -29,7 +29,8 @@ QUICK = {"XGB": {"stages": 8}}
 
 
 def labelled(spark, pairs):
-    return small_table(spark, [(n, *pair) for n, pair in enumerate(pairs)], "id long, item_description string, label string")
+    rows = [(number, *pair) for number, pair in enumerate(pairs)]
+    return small_table(spark, rows, "id long, item_description string, label string")
 
 
 def training_set(items):
@@ -65,7 +66,8 @@ def test_separable_classes_are_learned(model, items):
 
 def test_a_stored_model_answers_as_the_fresh_one(model, items, workspace):
     model.publish(workspace.models.draft("model"), {})
-    assert_same_rows(TextModel.load(workspace.models.version("model")).predict(items), model.predict(items), tolerance=0)
+    stored = TextModel.load(workspace.models.version("model"))
+    assert_same_rows(stored.predict(items), model.predict(items), tolerance=0)
 
 
 def test_text_and_matrix_give_the_same_answers(model, items, examples):
@@ -164,7 +166,8 @@ def svm_lower_bound(counts, signs):
 
 def test_svm_weights_come_within_five_percent_of_the_minimum(spark, data_dir):
     cleaner = Cleaner(data_dir)
-    pairs = [(cleaner.terms(item["item_description"]), item["category_l4"]) for item in load(data_dir, "labelled_items")]
+    items = load(data_dir, "labelled_items")
+    pairs = [(cleaner.terms(item["item_description"]), item["category_l4"]) for item in items]
     vocabulary = frequent(terms for terms, _ in pairs)
     pairs = [(terms, label) for terms, label in pairs if terms and label is not None]
     counts = np.array([[terms.count(term) for term in vocabulary] for terms, _ in pairs], float)

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from spendsort.operators import ordering, quantiles, splits
 from spendsort.operators.batches import BatchTerms
 from spendsort.operators.lookup import lookup, measure, small_table
-from spendsort.operators.matrix import as_long, as_wide, assemble, count_matrix, ordered_terms
+from spendsort.operators.matrix import as_long, as_wide, count_matrix, ordered_terms, wide_as_documents
 from spendsort.operators.sketches import frequent_terms
 from spendsort.operators.vocabulary import fit_vocabulary
 from tests.support import assert_same_rows, physical_plan, settings
 
-TRAINING = ["steel bolt mm", "steel bolt nut", "paper paper a", "the caf inkjet", "the inkjet", "", "gasket", "index index"]
+TRAINING = "steel bolt mm|steel bolt nut|paper paper a|the caf inkjet|the inkjet||gasket|index index".split("|")
 
 
 def documents(spark, texts):
-    return small_table(spark, [(number, text.split()) for number, text in enumerate(texts)], "id long, terms array<string>")
+    return small_table(spark, enumerate(map(str.split, texts)), "id long, terms array<string>")
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
@@ -80,7 +80,8 @@ def test_zipping_unequal_tables_is_reported_or_refused(spark, caplog):
 
 
 @pytest.mark.parametrize(
-    ("n_rows", "share", "n_test"), [(0, 0.1, 0), (9, 0.1, 1), (30, 0.1, 3), (506, 0.25, 127), (5, 1, 5), (20_000, 0.1, 2_000)]
+    ("n_rows", "share", "n_test"),
+    [(0, 0.1, 0), (9, 0.1, 1), (30, 0.1, 3), (506, 0.25, 127), (5, 1, 5), (20_000, 0.1, 2_000)],
 )
 def test_exact_holdout_has_its_size_whatever_the_partitioning(spark, monkeypatch, n_rows, share, n_test):
     monkeypatch.setattr(splits, "MAX_SORTED_ROWS", 3)
@@ -148,8 +149,8 @@ def test_matrix_layouts(spark):
 
     wide = as_wide(matrix, ordered_terms(vocabulary), last=["id"])
     assert wide.columns == "bolt index inkjet paper steel the id".split()
-    vectors = {row.label: list(row.features.toArray()) for row in assemble(wide).collect()}
-    assert vectors == {0: [1, 0, 0, 0, 2, 0], 1: [0] * 6, 2: [0] * 6}
+    assert_same_rows(wide, [(1, 0, 0, 0, 2, 0, 0), (*[0] * 6, 1), (*[0] * 6, 2)])
+    assert_same_rows(count_matrix(wide_as_documents(wide, last="id"), vocabulary), matrix)
 
 
 def test_matrix_over_an_empty_vocabulary(spark):

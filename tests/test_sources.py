@@ -85,7 +85,7 @@ def test_a_write_that_stops_halfway_is_invisible_and_blocks_nothing(spark, works
     datasets.draft("numbers").append("rows", spark.range(1)).publish()
     datasets.draft("numbers").append("rows", spark.range(100))
     with pytest.raises(Exception, match="gave up"):
-        datasets.draft("numbers").append("rows", spark.range(1).select(F.raise_error("gave up").cast("long").alias("id")))
+        datasets.draft("numbers").append("rows", spark.range(1).where(F.raise_error("gave up").isNull()))
     assert datasets.version("numbers").number == 1
 
     second = datasets.draft("numbers").append("rows", spark.range(2)).publish()
@@ -134,7 +134,8 @@ def test_a_rerun_replaces_only_its_own_history_even_under_another_date(spark, wo
 
 def test_a_matrix_folder_is_read_whole_and_other_files_are_skipped(spark, tmp_path):
     folder = tmp_path / "matrix"
-    small_table(spark, [(5, 6, "b"), (0, 1, "a")], "index long, label long, Category_L4 string").write.parquet(str(folder))
+    rows = small_table(spark, [(5, 6, "b"), (0, 1, "a")], "index long, label long, Category_L4 string")
+    rows.write.parquet(str(folder))
     (folder / "one.csv").write_text("index,label,Category_L4\n1,2,a\n1,2,a\n")
     (folder / "two.csv").write_bytes(b'index,label,Category_L4\r\n3,4,"b, c"\r\n1,1,b\r\n')
     (folder / "notes.txt").write_text("index,label,Category_L4\n9,9,a\n")
@@ -152,7 +153,7 @@ def test_an_export_in_a_single_file_gives_back_matrix_and_vocabulary(spark, run,
     matrix = TrainingMatrix.load(prepare_training(run, items, TextProfile.of("whitespace", [])))
     (folder,) = export_training_matrix(run, matrix, single_file=True, compress=compress).paths()
     assert len(list(Path(folder).glob("part-*"))) == 1
-    assert list(map(tuple, read_matrix(spark, folder).collect())) == [(2, 1, 0, None), (0, 1, 2, 'a,"b"'), (0, 0, 0, "c")]
+    assert read_matrix(spark, folder).collect() == [(2, 1, 0, None), (0, 1, 2, 'a,"b"'), (0, 0, 0, "c")]
     assert_same_rows(vocabulary_from_header(spark, folder), [("nan", 0), ("null", 1), ("true", 2)])
 
 

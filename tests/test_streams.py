@@ -97,7 +97,7 @@ def test_naive_bayes_gets_one_version_per_batch(deliver, workspace, odd_dir, pro
     assert_result(parameters, odd_dir, streams_sql.RETRAIN_STREAM)
 
 
-def test_a_stop_between_counting_and_storing_the_model_counts_nothing_twice(spark, workspace, odd_dir, profile, monkeypatch):
+def test_a_stop_before_the_model_is_stored_counts_nothing_twice(spark, workspace, odd_dir, profile, monkeypatch):
     def start():
         items = stream_files(spark, f"{odd_dir}/labelled_items.parquet", "labelled_items")
         training.retrain_naive_bayes(items, workspace, profile).awaitTermination()
