@@ -1,17 +1,16 @@
 """Training examples packed into sparse NumPy blocks on the executors, for models fitted in many passes.
 
-A pass broadcasts the current parameters, lets every task add up statistics over its blocks, and
-sums the tasks' results in a tree. Examples never leave the executors, and a lost block is simply
-packed again from the stored matrix.
+In a pass, every task adds up statistics over its blocks, and Spark adds up the tasks' results.
+Examples never leave the executors, and a lost block is simply packed again from the stored matrix.
+Sums travel in single precision, which is ample to steer a search.
 """
 
-import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +21,12 @@ from pyspark.sql import functions as F
 from spendsort.models.base import TrainingSet
 from spendsort.session import cached
 
-logger = logging.getLogger(__name__)
-
-# A task's result holds at most this many sums, and at most four such results are fetched at once.
-MAX_SUMS = 1 << 24
+# A pass fetches the tasks' results as they are only if they hold at most this many sums in all.
+MAX_FETCHED_SUMS = 1 << 24
 FAN_IN = 16
 
+T = TypeVar("T")
+
 
 class Block(NamedTuple):
     """Some thousand examples. Cell ``i`` puts ``counts[i]`` at ``rows[i]`` and ``features[columns[i]]``."""
@@ -40,9 +39,11 @@ class Block(NamedTuple):
     counts: np.ndarray
 
 
-def feature_of(term_id: str, n_features: int) -> Column:
-    """The feature that stands for a term."""
-    return (F.col(term_id) % n_features).alias("feature")
+class KeyedSums(NamedTuple):
+    """One row of ``sums`` for each of the ``keys``."""
+
+    keys: np.ndarray
+    sums: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -54,13 +55,16 @@ class Blocks:
     n_features: int
 
     def sum(self, add: Callable[..., None], parameters: Any, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
-        """Call ``add(block, parameters, *totals)`` for every block, on zeroed arrays of the given shapes."""
+        """Call ``add(block, parameters, *totals)`` for every block, on zeroed arrays of the given shapes.
+
+        The caller bounds the shapes and the parameters, which are broadcast.
+        """
         shared = self.packed.sparkSession.sparkContext.broadcast(cloudpickle.dumps(parameters))
         try:
             sums = self.packed.mapInArrow(partial(_sum_blocks, add=add, shared=shared, shapes=shapes), "sums binary")
             flat, totals = _zeros(shapes)
             remaining = self.n_partitions
-            while remaining > min(FAN_IN, math.ceil(4 * MAX_SUMS / len(flat))):
+            while remaining > min(FAN_IN, math.ceil(MAX_FETCHED_SUMS / len(flat))):
                 remaining = math.ceil(remaining / FAN_IN)
                 sums = sums.repartition(remaining).mapInArrow(partial(_sum_partials, shapes=shapes), "sums binary")
             _add_encoded(flat, sums.toArrow()["sums"])
@@ -68,53 +72,84 @@ class Blocks:
         finally:
             shared.destroy()
 
+    def sum_by_key(
+        self, emit: Callable[[Block], KeyedSums], condense: Callable[[KeyedSums], T], n_keys: int, width: int
+    ) -> list[T]:
+        """Add up what the blocks ``emit`` by key, and ``condense`` each share of the keys to something small.
+
+        There may be any number of keys: unless their sums are few, they are shuffled and never fetched.
+        """
+
+        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys, sums = _add_keyed(map(emit, _unpack(batches)), width)
+            yield pa.record_batch({"key": keys, "sums": as_lists(sums.astype(np.float32))})
+
+        def condense_share(batches: Iterable[pa.RecordBatch]) -> T:
+            pieces = (KeyedSums(batch["key"].to_numpy(), batch["sums"].flatten().to_numpy()) for batch in batches)
+            return condense(_add_keyed(pieces, width))
+
+        def condense_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"result": [cloudpickle.dumps(condense_share(batches))]})
+
+        partial_sums = self.packed.mapInArrow(sum_partition, "key long, sums array<float>")
+        n_shares = math.ceil(self.n_partitions * n_keys * width / MAX_FETCHED_SUMS)
+        if n_shares == 1:
+            return [condense_share(partial_sums.toArrow().to_batches())]
+        shares = partial_sums.repartition(min(n_shares, self.n_partitions), "key")
+        results = shares.mapInArrow(condense_partition, "result binary")
+        return [cloudpickle.loads(result) for (result,) in results.collect()]
+
 
 @contextmanager
-def packed_blocks(examples: TrainingSet, sums_per_feature: int, reserved: Column | None = None) -> Iterator[Blocks]:
+def packed_blocks(examples: TrainingSet, n_features: int, reserved: Column | None = None) -> Iterator[Blocks]:
     """Pack the examples and keep them cached while in use. ``reserved`` flags some for special treatment.
 
-    Each term is a feature, unless a pass would then need more than :data:`MAX_SUMS`. Beyond that,
-    terms share features (Weinberger et al., "Feature hashing for large scale multitask learning",
-    2009): every occurrence still counts, and the parameters stop growing.
+    A term's feature is its id modulo ``n_features``.
     """
-    n_features = max(1, min(examples.vocabulary.n_rows, MAX_SUMS // sums_per_feature))
-    if n_features < examples.vocabulary.n_rows:
-        logger.warning("%d terms share %d features in this model.", examples.vocabulary.n_rows, n_features)
     rows = examples.dealt().select(
         examples.class_index().alias("_label"),
         (F.lit(False) if reserved is None else reserved).cast("int").alias("_reserved"),
         "term_ids",
         "term_counts",
     )
+    n_features = max(n_features, 1)
     schema = ", ".join(f"{name} binary" for name in Block._fields)
     with cached(rows.mapInArrow(partial(_pack, n_features=n_features), schema)) as packed:
         yield Blocks(packed, examples.n_partitions, n_features)
 
 
-def feature_cells(term_ids: pa.Array, term_counts: pa.Array, n_features: int) -> tuple[np.ndarray, ...]:
-    """The row, feature and count of each filled cell, in which terms that share a feature are added up."""
+def matrix_cells(term_ids: pa.Array, term_counts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, term id and count of each cell in a batch of matrix rows."""
     rows = np.repeat(np.arange(len(term_ids)), term_ids.value_lengths().to_numpy())
-    places, merged = np.unique(rows * n_features + term_ids.flatten().to_numpy() % n_features, return_inverse=True)
-    return *np.divmod(places, n_features), np.bincount(merged, term_counts.flatten().to_numpy(), len(places))
+    return rows, term_ids.flatten().to_numpy().astype(np.intp), term_counts.flatten().to_numpy()
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a two-dimensional array, as Spark takes an array column."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
 def _pack(batches: Iterator[pa.RecordBatch], n_features: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, features, counts = feature_cells(batch["term_ids"], batch["term_counts"], n_features)
-        distinct, columns = np.unique(features, return_inverse=True)
-        block = Block(batch["_label"].to_numpy(), batch["_reserved"].to_numpy(), distinct, rows, columns, counts)
+        rows, term_ids, counts = matrix_cells(batch["term_ids"], batch["term_counts"])
+        features, columns = np.unique(term_ids % n_features, return_inverse=True)
+        block = Block(batch["_label"].to_numpy(), batch["_reserved"].to_numpy(), features, rows, columns, counts)
         yield pa.record_batch([[array.astype(np.int32).tobytes()] for array in block], names=Block._fields)
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for packed in zip(*batch.columns, strict=True):
+            yield Block(*(np.frombuffer(field.as_buffer(), np.int32).astype(np.intp) for field in packed))
+
+
 def _sum_blocks(
     batches: Iterator[pa.RecordBatch], add: Callable[..., None], shared: Broadcast, shapes: Sequence[tuple[int, ...]]
 ) -> Iterator[pa.RecordBatch]:
     parameters = cloudpickle.loads(shared.value)
     flat, totals = _zeros(shapes)
-    for batch in batches:
-        for packed in zip(*batch.columns, strict=True):
-            block = Block(*(np.frombuffer(field.as_buffer(), np.int32).astype(np.intp) for field in packed))
-            add(block, parameters, *totals)
+    for block in _unpack(batches):
+        add(block, parameters, *totals)
     yield _encode(flat)
 
 
@@ -133,10 +168,26 @@ def _zeros(shapes: Sequence[tuple[int, ...]]) -> tuple[np.ndarray, list[np.ndarr
 
 
 def _encode(flat: np.ndarray) -> pa.RecordBatch:
-    """Sums are formed in double precision and travel in single, which is ample to steer a search."""
     return pa.record_batch({"sums": [pa.compress(flat.astype(np.float32), "lz4", asbytes=True)]})
 
 
 def _add_encoded(flat: np.ndarray, payloads: Iterable[pa.BinaryScalar]) -> None:
     for payload in payloads:
         flat += np.frombuffer(pa.decompress(payload.as_buffer(), 4 * len(flat), "lz4"), np.float32)
+
+
+def _add_keyed(pieces: Iterable[KeyedSums], width: int) -> KeyedSums:
+    """Pieces are merged whenever they outweigh the total so far, so memory follows the distinct keys."""
+    total, pending = KeyedSums(np.zeros(0, np.int64), np.zeros((0, width))), []
+    for piece in pieces:
+        pending.append(piece)
+        if sum(len(keys) for keys, _ in pending) > max(len(total.keys), MAX_FETCHED_SUMS // width):
+            total, pending = _merge([total, *pending], width), []
+    return _merge([total, *pending], width)
+
+
+def _merge(pieces: Sequence[KeyedSums], width: int) -> KeyedSums:
+    keys, places = np.unique(np.concatenate([piece.keys for piece in pieces]), return_inverse=True)
+    cells = (places[:, None] * width + np.arange(width)).ravel()
+    sums = np.bincount(cells, np.concatenate([piece.sums.ravel() for piece in pieces]), len(keys) * width)
+    return KeyedSums(keys, sums.reshape(len(keys), width))

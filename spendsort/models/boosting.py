@@ -9,6 +9,7 @@ sparse text, and lets a whole stage be grown in a single pass over the examples.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsort.models.base import Classifier, TrainingSet
-from spendsort.models.blocks import Block, feature_cells, packed_blocks
+from spendsort.models.blocks import Block, KeyedSums, as_lists, matrix_cells, packed_blocks
 from spendsort.models.scores import decide
 from spendsort.operators.documents import carried_columns
 from spendsort.operators.matrix import count_matrix
 
-# Question number ``feature * len(THRESHOLDS) + i`` asks whether the count reaches ``THRESHOLDS[i]``.
+# Question number ``term_id * len(THRESHOLDS) + i`` asks whether the count reaches ``THRESHOLDS[i]``.
 THRESHOLDS = (1, 2, 4)
+# No row answers yes to this one. It fills the levels for which no useful question is left.
+_NO_QUESTION = -1
 _LEAF_PENALTY = 1.0
 
 
@@ -35,13 +38,20 @@ class _Trees(NamedTuple):
     leaves: np.ndarray
 
 
+class _Findings(NamedTuple):
+    """By class: the full steps for the newest trees' leaves, and the best next questions with their gains."""
+
+    steps: np.ndarray
+    questions: np.ndarray
+    gains: np.ndarray
+
+
 @dataclass(frozen=True)
 class BoostedTrees(Classifier):
     """The trees refer to terms by id, and their size doesn't depend on the amount of data."""
 
     algorithm = "XGB"
 
-    n_features: int
     base: Sequence[float]
     questions: Sequence
     leaves: Sequence
@@ -50,32 +60,33 @@ class BoostedTrees(Classifier):
     def fit(cls, examples: TrainingSet, stages: int = 30, depth: int = 6, rate: float = 0.3) -> "BoostedTrees":
         """Grow ``stages`` trees per class, with every vocabulary term as a candidate for every level.
 
-        A pass sums gradients by leaf, which settles the newest trees' values, and by question,
-        which picks the questions of the next ones.
+        A pass sums the loss's derivatives by leaf, which settles the newest trees' values, and by
+        question, which picks the questions of the next ones.
         """
-        n_classes = len(examples.classes)
+        n_classes, n_terms = len(examples.classes), examples.vocabulary.n_rows
         base = np.log(np.array(list(examples.class_sizes.values())) / examples.n_examples)
-        with packed_blocks(examples, sums_per_feature=2 * n_classes * len(THRESHOLDS)) as blocks:
-            n_questions = blocks.n_features * len(THRESHOLDS)
-            depth = min(depth, n_questions)
-            trees = _Trees(base, np.zeros((0, n_classes, depth), int), np.zeros((0, n_classes, 2**depth)))
-            newest = np.zeros((n_classes, 0), int)
+        trees = _Trees(base, np.zeros((0, n_classes, depth), int), np.zeros((0, n_classes, 2**depth)))
+        newest = np.full((n_classes, depth), _NO_QUESTION)
+        with packed_blocks(examples, n_terms) as blocks:
             for stage in range(stages + 1):
-                shapes = [(2, n_classes, 2**depth), (2, n_classes, n_questions)]
-                by_leaf, by_question = blocks.sum(_add_gradients, (trees, newest), shapes)
+                findings = blocks.sum_by_key(
+                    partial(_derivative_sums, trees=trees, newest=newest),
+                    partial(_condense, newest=newest),
+                    n_keys=n_terms * len(THRESHOLDS) + 2**depth,
+                    width=2 * n_classes,
+                )
+                steps, questions, gains = zip(*findings, strict=True)
                 if stage:
-                    values = -rate * by_leaf[0] / (by_leaf[1] + _LEAF_PENALTY)
-                    trees = _Trees(base, np.vstack([trees.questions, [newest]]), np.vstack([trees.leaves, [values]]))
-                newest = _best_questions(by_question, by_leaf.sum(axis=2, keepdims=True), newest, depth)
-        return cls(examples.class_sizes, examples.vocabulary, blocks.n_features, *(array.tolist() for array in trees))
+                    leaves = np.vstack([trees.leaves, [rate * sum(steps)]])
+                    trees = _Trees(base, np.vstack([trees.questions, [newest]]), leaves)
+                newest, _ = _best(np.hstack(questions), np.hstack(gains), depth)
+        return cls(examples.class_sizes, examples.vocabulary, *(array.tolist() for array in trees))
 
     def _predict(self, rows: DataFrame) -> DataFrame:
         trees = _Trees(np.array(self.base), np.array(self.questions), np.array(self.leaves))
-        n_features = self.n_features
 
         def score(term_ids: pa.Array, term_counts: pa.Array) -> pa.Array:
-            scores = _Answers(len(term_ids), *feature_cells(term_ids, term_counts, n_features)).scores(trees)
-            return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(scores), np.int32), scores.T.ravel())
+            return as_lists(_Answers(len(term_ids), *matrix_cells(term_ids, term_counts)).scores(trees).T)
 
         matrix = count_matrix(rows, self.vocabulary) if "terms" in rows.columns else rows
         scored = matrix.select(
@@ -89,9 +100,9 @@ class BoostedTrees(Classifier):
 class _Answers:
     """Which rows of a block answer yes to which questions, sorted by question."""
 
-    def __init__(self, n_rows: int, rows: np.ndarray, features: np.ndarray, counts: np.ndarray):
+    def __init__(self, n_rows: int, rows: np.ndarray, term_ids: np.ndarray, counts: np.ndarray):
         cells, levels = np.nonzero(counts[:, None] >= np.array(THRESHOLDS))
-        pairs = np.sort((features[cells] * len(THRESHOLDS) + levels) * n_rows + rows[cells])
+        pairs = np.sort((term_ids[cells] * len(THRESHOLDS) + levels) * n_rows + rows[cells])
         self.n_rows = n_rows
         self.questions, self.rows = np.divmod(pairs, n_rows)
 
@@ -113,28 +124,46 @@ class _Answers:
         return scores
 
 
-def _add_gradients(
-    block: Block, parameters: tuple[_Trees, np.ndarray], by_leaf: np.ndarray, by_question: np.ndarray
-) -> None:
-    trees, newest = parameters
+def _derivative_sums(block: Block, trees: _Trees, newest: np.ndarray) -> KeyedSums:
+    """Each class's gradients, then each class's curvatures, summed by leaf and by question answered yes.
+
+    Leaves take the negative keys, counted from the end as in Python.
+    """
     answers = _Answers(len(block.labels), block.rows, block.features[block.columns], block.counts)
     scores = answers.scores(trees)
     probabilities = np.exp(scores - scores.max(axis=0))
     probabilities /= probabilities.sum(axis=0)
 
+    n_leaves = 2 ** newest.shape[1]
     asked, starts = np.unique(answers.questions, return_index=True)
+    sums = np.zeros((2, len(newest), n_leaves + len(asked)))
     for label, (probability, leaves) in enumerate(zip(probabilities, answers.leaves(newest), strict=True)):
         gradient, curvature = probability - (block.labels == label), 2 * probability * (1 - probability)
         for order, derivative in enumerate((gradient, curvature)):
-            by_leaf[order, label] += np.bincount(leaves, derivative, by_leaf.shape[2])
-            by_question[order, label][asked] += np.add.reduceat(derivative[answers.rows], starts)
+            sums[order, label, :n_leaves] = np.bincount(leaves, derivative, n_leaves)
+            sums[order, label, n_leaves:] = np.add.reduceat(derivative[answers.rows], starts)
+    return KeyedSums(np.concatenate([np.arange(-n_leaves, 0), asked]), np.vstack(sums).T)
 
 
-def _best_questions(yes: np.ndarray, total: np.ndarray, just_asked: np.ndarray, depth: int) -> np.ndarray:
-    """Per class, the questions whose split lowers the loss most.
+def _condense(totals: KeyedSums, newest: np.ndarray) -> _Findings:
+    """A question gains what a full step for the rows that answer yes would take off the loss.
 
     The sums predate the newest trees, so the questions that those have just used up sit this one out.
     """
-    gain = sum(gradient**2 / (curvature + _LEAF_PENALTY) for gradient, curvature in (yes, total - yes))
-    np.put_along_axis(gain, just_asked, -np.inf, axis=1)
-    return np.sort(np.argpartition(-gain, depth - 1, axis=1)[:, :depth], axis=1)
+    n_classes, depth = newest.shape
+    gradients, curvatures = np.split(totals.sums.T, 2)
+    steps = -gradients / (curvatures + _LEAF_PENALTY)
+    is_leaf = totals.keys < 0
+    leaf_steps = np.zeros((n_classes, 2**depth))
+    leaf_steps[:, totals.keys[is_leaf]] = steps[:, is_leaf]
+
+    is_open = np.array([~is_leaf & ~np.isin(totals.keys, used) for used in newest])
+    padding = ((0, 0), (0, depth))
+    questions = np.pad(np.where(is_open, totals.keys, _NO_QUESTION), padding, constant_values=_NO_QUESTION)
+    return _Findings(leaf_steps, *_best(questions, np.pad(-gradients * steps * is_open, padding), depth))
+
+
+def _best(questions: np.ndarray, gains: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """In each row, the questions with the highest gains, and those gains."""
+    places = np.argpartition(gains, -count, axis=1)[:, -count:]
+    return np.take_along_axis(questions, places, axis=1), np.take_along_axis(gains, places, axis=1)

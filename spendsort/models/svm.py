@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spendsort.functions.arrays import string_array
 from spendsort.models.base import Classifier, TrainingSet
-from spendsort.models.blocks import Block, Blocks, feature_of, packed_blocks
+from spendsort.models.blocks import Block, Blocks, as_lists, packed_blocks
 from spendsort.models.hinge import HingeSearch, Pass
 from spendsort.models.scores import decide, linear_scores
 from spendsort.operators.lookup import SizedTable, small_table
@@ -26,8 +26,8 @@ from spendsort.session import materialize
 logger = logging.getLogger(__name__)
 
 MAX_PASSES = 1_000
-# Searches share passes as long as their weights, which each pass broadcasts, stay within this many.
-MAX_WEIGHTS_PER_PASS = 1 << 21
+# How many weights the machines may have together, and how many of them one pass may broadcast.
+MAX_WEIGHTS, MAX_WEIGHTS_PER_PASS = 1 << 23, 1 << 21
 
 _CALIBRATION_SHARE, _CALIBRATION_SEED, _CALIBRATION_TOLERANCE = 0.2, 7, 0.5
 _SHARPNESS_GRID = np.geomspace(0.1, 20, 48)
@@ -65,7 +65,7 @@ class LinearSvm(Classifier):
         labels = range(len(examples.classes))
         problems = [(label, skips) for skips in ((False, True) if calibrate else (False,)) for label in labels]
         reserved = stable_holdout(examples.key, _CALIBRATION_SHARE, _CALIBRATION_SEED)
-        with packed_blocks(examples, sums_per_feature=2 * len(labels), reserved=reserved) as blocks:
+        with packed_blocks(examples, _feature_count(examples), reserved) as blocks:
             at_once = max(1, MAX_WEIGHTS_PER_PASS // blocks.n_features)
             groups = [problems[start : start + at_once] for start in range(0, len(problems), at_once)]
             solutions = np.concatenate([_solve(blocks, examples, group, cost, tolerance) for group in groups])
@@ -87,6 +87,18 @@ class LinearSvm(Classifier):
         return pairs.select(string_array(self.classes)[F.col("index")].alias("label"), "term", "weight")
 
 
+def _feature_count(examples: TrainingSet) -> int:
+    """One feature per term, unless that would take more than :data:`MAX_WEIGHTS`.
+
+    Beyond that, terms share features (Weinberger et al., "Feature hashing for large scale multitask
+    learning", 2009): every occurrence still counts, and the weights stop growing.
+    """
+    n_terms, affordable = examples.vocabulary.n_rows, MAX_WEIGHTS // len(examples.classes)
+    if n_terms > affordable:
+        logger.warning("%d terms share %d weights in each support vector machine.", n_terms, affordable)
+    return min(n_terms, affordable)
+
+
 def _solve(
     blocks: Blocks, examples: TrainingSet, problems: Sequence[tuple[int, bool]], cost: float, tolerance: float
 ) -> np.ndarray:
@@ -161,8 +173,8 @@ def _weight_table(examples: TrainingSet, weights: np.ndarray) -> SizedTable:
     """The vocabulary with the column of ``weights`` (classes by features) that belongs to each term."""
     n_classes, n_features = weights.shape
     vocabulary = examples.vocabulary
-    features = np.arange(n_features + 1, dtype=np.int32)
-    columns = pa.ListArray.from_arrays(features * n_classes, weights.T.ravel())
-    by_feature = vocabulary.rows.sparkSession.createDataFrame(pa.table({"feature": features[:-1], "weights": columns}))
-    terms = vocabulary.rows.select("*", feature_of("term_id", n_features)).join(by_feature, "feature").drop("feature")
+    columns = pa.table({"feature": np.arange(n_features), "weights": as_lists(weights.T)})
+    by_feature = vocabulary.rows.sparkSession.createDataFrame(columns)
+    featured = vocabulary.rows.withColumn("feature", F.col("term_id") % n_features)
+    terms = featured.join(by_feature, "feature").drop("feature")
     return SizedTable(materialize(terms), vocabulary.n_rows, vocabulary.n_bytes + 8 * n_classes * vocabulary.n_rows)

@@ -18,13 +18,13 @@ MIN_COUNT = 2
 FREQUENCIES = ("cf", "df")
 
 
-def term_frequencies(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``term``, ``cf`` and ``df`` for every term, however rare; with ``by``, within each such group."""
+def term_frequencies(documents: DataFrame) -> DataFrame:
+    """``term``, ``cf`` and ``df`` for every term, however rare."""
     # Each document lists its occurrences, which count for cf, and then its distinct terms, which count for df.
-    sized = documents.select(*by, "terms", F.size("terms").alias("n_terms"))
+    sized = documents.select("terms", F.size("terms").alias("n_terms"))
     listed = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("place", "term")
     is_occurrence = F.col("place") < F.col("n_terms")
-    grouped = sized.select(*by, "n_terms", listed).groupBy("term", *by)
+    grouped = sized.select("n_terms", listed).groupBy("term")
     return grouped.agg(F.count_if(is_occurrence).alias("cf"), F.count_if(~is_occurrence).alias("df"))
 
 
@@ -75,13 +75,11 @@ def single_use_terms(documents: DataFrame, key: str) -> DataFrame:
 
 def term_histories(documents: DataFrame, time: str) -> DataFrame:
     """Every term with ``cf``, ``df`` and ``first_uses``: the times of as many occurrences as it takes to qualify."""
-    counts = materialize(term_frequencies(documents, by=[time]))
-    # Tasks cut each term down to its earliest rows before the shuffle, so a common term is no hot key.
-    earliest = counts.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy(time)))
-    uses = F.array_repeat(time, F.least("cf", F.lit(MIN_COUNT)).cast("int")).alias("first_uses")
-    first_uses = earliest.where(F.col("rank") <= MIN_COUNT).select("term", uses)
-    totals = counts.groupBy("term").agg(F.sum("cf").alias("cf"), F.sum("df").alias("df"))
-    return merge_term_histories(totals.unionByName(first_uses, allowMissingColumns=True))
+    uses = occurrences(documents.select(time, "terms")).where(F.col("term").isNotNull())
+    # Tasks cut each term down to its earliest uses before the shuffle, so a common term is no hot key.
+    ranked = uses.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy(time)))
+    first_uses = ranked.where(F.col("rank") <= MIN_COUNT).select("term", F.array(time).alias("first_uses"))
+    return merge_term_histories(term_frequencies(documents).unionByName(first_uses, allowMissingColumns=True))
 
 
 def merge_term_histories(histories: DataFrame) -> DataFrame:

@@ -105,15 +105,16 @@ def test_passes_give_the_same_model_when_split_among_many_tasks(algorithm, examp
     expected = fit(algorithm, examples).predict(examples.rows).toArrow()
     monkeypatch.setattr(base, "MAX_TASK_EXAMPLES", 80)
     monkeypatch.setattr(blocks, "FAN_IN", 2)
+    monkeypatch.setattr(blocks, "MAX_FETCHED_SUMS", 300)
     monkeypatch.setattr(svm, "MAX_WEIGHTS_PER_PASS", 40)
     assert_same_rows(fit(algorithm, examples).predict(examples.rows), expected, tolerance=0.01)
 
 
-@pytest.mark.parametrize(("algorithm", "max_sums"), [("SVM", 2 * 2 * 4), ("XGB", 6 * 2 * 4)])
-def test_terms_share_features_once_the_vocabulary_outgrows_a_pass(spark, monkeypatch, algorithm, max_sums):
-    monkeypatch.setattr(blocks, "MAX_SUMS", max_sums)
+def test_terms_share_svm_weights_once_there_would_be_too_many(spark, monkeypatch, caplog):
+    monkeypatch.setattr(svm, "MAX_WEIGHTS", 8)
     letters = labelled(spark, [(letter, f"class {ord(letter) % 2}") for letter in "abcdefghijkl" * 5])
-    assert accuracy(TextModel(PROFILE, fit(algorithm, training_set(letters))).predict(letters)).share == 1
+    assert accuracy(TextModel(PROFILE, fit("SVM", training_set(letters))).predict(letters)).share == 1
+    assert "12 terms share 4 weights" in caplog.text
 
 
 def test_boosted_trees_tell_counts_apart_and_combine_terms(spark):
