@@ -10,11 +10,6 @@ _BAG = "array<struct<term: string, tf: long>>"
 _SHORT_LIST = 16
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, even where ``body`` uses it in a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def number_array(values: Iterable[float], element_type: str = "double") -> Column:
     """A constant array of numbers, built in one call however long it is."""
     text = F.lit(" ".join(str(value) for value in values))
@@ -37,45 +32,37 @@ def term_bag(terms: Column | str) -> Column:
     def count(own: Column) -> Column:
         once_each = F.arrays_zip(own, F.array_repeat(F.lit(1), F.size(own))).cast(_BAG)
         has_repeats = F.size(F.array_distinct(own)) < F.size(own)
-        return F.when(has_repeats, _run_lengths(F.sort_array(own))).otherwise(once_each)
+        return F.when(has_repeats, _bind(F.sort_array(own), _run_lengths)).otherwise(once_each)
 
-    return bind(F.col(terms) if isinstance(terms, str) else terms, count)
+    return _bind(F.col(terms) if isinstance(terms, str) else terms, count)
 
 
 def without_terms(terms: Column, unwanted: Column) -> Column:
-    """``terms`` less every occurrence of the ``unwanted`` ones (null for none), in any order.
-
-    Long lists are merged by sorting, so that a very long text doesn't cost its length squared.
-    """
-    markers = F.transform(unwanted, lambda term: _bag_entry(term, F.lit(0)))
-    unmarked = bind(
-        F.sort_array(F.concat(markers, term_bag(terms))),
-        lambda merged: F.filter(merged, lambda entry, at: ~entry["term"].eqNullSafe(F.get(merged, at - 1)["term"])),
-    )
+    """``terms`` less every occurrence of the ``unwanted`` ones (null for none), in any order."""
+    # Searching a long list for each term would cost a long text its length squared. Sorted together,
+    # descending, a mark "bolt!" lands just before the occurrences of "bolt", and one scan removes them.
+    marks = F.transform(unwanted, lambda term: F.concat(term, F.lit("!")))
+    merged = F.concat_ws(" ", F.sort_array(F.concat(terms, marks), asc=False))
+    unmarked = F.regexp_replace(merged, r"(?<![^ ])([^ !]++)!(?: \1(?![^ ]))*+", "")
     return (
         F.when(unwanted.isNull(), terms)
         .when(F.size(unwanted) <= _SHORT_LIST, F.filter(terms, lambda term: ~F.array_contains(unwanted, term)))
-        .otherwise(F.flatten(F.transform(unmarked, _repeated_term)))
+        .otherwise(F.array_remove(F.split(unmarked, " "), ""))
     )
 
 
-def _run_lengths(ordered: Column) -> Column:
-    def encode(terms: Column) -> Column:
-        places = F.transform(terms, lambda _, index: index + 1)
-        run_ends = F.filter(places, lambda end: ~F.get(terms, end).eqNullSafe(terms[end - 1]))
-        return bind(
-            run_ends,
-            lambda ends: F.transform(
-                ends, lambda end, run: _bag_entry(terms[end - 1], end - F.coalesce(F.get(ends, run - 1), F.lit(0)))
-            ),
-        )
-
-    return bind(ordered, encode)
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, even where ``body`` uses it in a lambda."""
+    return F.transform(F.array(value), body)[0]
 
 
-def _repeated_term(entry: Column) -> Column:
-    return F.array_repeat(entry["term"], entry["tf"].cast("int"))
+def _run_lengths(ordered: Column) -> Column:
+    """The bag of a sorted array: each run of equal terms is as long as the distance between two run ends."""
 
+    def entries(ends: Column) -> Column:
+        return F.transform(
+            ends, lambda end, run: F.struct(ordered[end - 1], end - F.coalesce(F.get(ends, run - 1), F.lit(0)))
+        )
 
-def _bag_entry(term: Column, count: Column) -> Column:
-    return F.struct(term.alias("term"), count.cast("long").alias("tf"))
+    places = F.transform(ordered, lambda _, index: index + 1)
+    return _bind(F.filter(places, lambda end: ~F.get(ordered, end).eqNullSafe(ordered[end - 1])), entries).cast(_BAG)

@@ -28,6 +28,10 @@ _CLARITY_BOUNDS = (0.45, 0.7)
 _CLARITY_DAMPING = 2
 _POOLS_PER_CLASS = len(_CLARITY_BOUNDS) + 1
 
+_MIN_DEPTH, _MAX_DEPTH = 16, 30
+# A split must gain this share of what parting off an average class would, which keeps noise out of the trees.
+_MIN_GAIN = 0.03
+
 
 @dataclass(frozen=True)
 class RandomForest(Classifier):
@@ -39,20 +43,23 @@ class RandomForest(Classifier):
 
     @classmethod
     def fit(
-        cls, examples: TrainingSet, trees: int = 20, depth: int = 16, own_columns: int = 128, seed: int = 42
+        cls, examples: TrainingSet, trees: int = 20, depth: int | None = None, own_columns: int = 128, seed: int = 42
     ) -> "RandomForest":
-        """Grow bootstrapped Gini trees that try a square root of the columns at every node."""
+        """Grow bootstrapped Gini trees that try a square root of the columns at every node.
+
+        A level tends to part one class from the rest, so by default the depth follows their number.
+        """
         vocabulary = _assign_columns(examples, own_columns)
         n_classes = len(examples.classes)
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
         vectors = _vectorize(examples.dealt(), vocabulary, n_classes * _POOLS_PER_CLASS + own_columns)
         estimator = RandomForestClassifier(
             numTrees=trees,
-            maxDepth=depth,
+            maxDepth=depth or min(max(n_classes, _MIN_DEPTH), _MAX_DEPTH),
             impurity="gini",
             featureSubsetStrategy="sqrt",
             maxBins=8,
-            minInfoGain=0.002,
+            minInfoGain=_MIN_GAIN / n_classes,
             seed=seed,
             featuresCol="_features",
             probabilityCol="_probabilities",

@@ -30,6 +30,7 @@ MAX_PASSES = 1_000
 MAX_WEIGHTS, MAX_WEIGHTS_PER_PASS = 1 << 23, 1 << 21
 
 _CALIBRATION_SHARE, _CALIBRATION_SEED, _CALIBRATION_TOLERANCE = 0.2, 7, 0.5
+_USUAL_LENGTH = 30
 _SHARPNESS_GRID = np.geomspace(0.1, 20, 48)
 
 
@@ -134,15 +135,18 @@ def _margins(block: Block, weights: np.ndarray) -> np.ndarray:
 
 def _add_pulls(block: Block, trials: Sequence[_Trial], losses: np.ndarray, pulls: np.ndarray) -> None:
     width = len(block.features)
+    # A long text's margin swings widely with every step, so its hinge is smoothed more widely too.
+    reach = np.maximum(1, np.bincount(block.rows, block.counts, len(block.labels)) / _USUAL_LENGTH)
     for index, trial in enumerate(trials):
         side = (block.labels != trial.label).astype(np.intp)
         slack = 1 - (1 - 2 * side) * _margins(block, trial.weights)
         cost = trial.cost * (1 - trial.skips_reserved * block.reserved)
-        tail = np.exp(-np.minimum(np.abs(slack) / trial.temperature, 100))
+        temperature = trial.temperature * reach
+        tail = np.exp(-np.minimum(np.abs(slack) / temperature, 100))
         hinge = np.maximum(slack, 0) * cost
         pull = np.where(slack > 0, 1, tail) / (1 + tail) * cost
 
-        softening = trial.temperature * (np.log1p(tail) * cost).sum()
+        softening = (temperature * np.log1p(tail) * cost).sum()
         losses[index] += hinge.sum() + np.array([0, softening, -(pull * slack).sum()])
         by_feature = np.bincount(block.columns + (width * side)[block.rows], pull[block.rows] * block.counts, 2 * width)
         pulls[index][:, block.features] += by_feature.reshape(2, width)

@@ -104,7 +104,7 @@ def test_term_bag(spark):
 
 def test_without_terms_keeps_repeats_for_short_and_long_lists(spark):
     terms = [f"t{number % 60}" for number in range(150)]
-    lists = [None, [], ["t1", "absent"], [f"t{number}" for number in range(20, 90)]]
+    lists = [None, [], ["t1", "absent"], [f"t{number}" for number in (1, *range(20, 90))]]
     kept = evaluate(spark, lambda unwanted: without_terms(F.lit(terms), unwanted), lists, "array<string>")
     for own, unwanted in zip(kept, lists, strict=True):
         assert sorted(own) == sorted(term for term in terms if term not in (unwanted or []))

@@ -110,6 +110,14 @@ def test_passes_give_the_same_model_when_split_among_many_tasks(algorithm, examp
     assert_same_rows(fit(algorithm, examples).predict(examples.rows), expected, tolerance=0.01)
 
 
+def test_a_few_very_long_texts_do_not_stall_the_machines(spark, items, monkeypatch, caplog):
+    monkeypatch.setattr(svm, "MAX_PASSES", 80)
+    draw, words = random.Random(2), " ".join(WORDS.values()).split()
+    long = labelled(spark, [(" ".join(draw.choices(words, k=20_000)), label) for label in WORDS])
+    svm.LinearSvm.fit(training_set(items.union(long.withColumn("id", -1 - F.col("id")))), calibrate=False)
+    assert "not proven" not in caplog.text
+
+
 def test_terms_share_svm_weights_once_there_would_be_too_many(spark, monkeypatch, caplog):
     monkeypatch.setattr(svm, "MAX_WEIGHTS", 8)
     letters = labelled(spark, [(letter, f"class {ord(letter) % 2}") for letter in "abcdefghijkl" * 5])
