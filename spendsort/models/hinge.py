@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 _FIRST_TEMPERATURE, _COOLING = 0.1, 0.65
-_HISTORY = 10
+_HISTORY = 20
 _SUFFICIENT_DECREASE = 1e-4
 _ABSOLUTE_TOLERANCE = 0.005
 # Relative changes of the loss that are smaller than this are lost in the precision of its sum.

@@ -110,8 +110,17 @@ def test_passes_give_the_same_model_when_split_among_many_tasks(algorithm, examp
     assert_same_rows(fit(algorithm, examples).predict(examples.rows), expected, tolerance=0.01)
 
 
-def test_a_few_very_long_texts_do_not_stall_the_machines(spark, items, monkeypatch, caplog):
+def test_a_few_very_long_texts_among_short_ones_cost_the_machines_few_passes(spark, sample_dir, monkeypatch, caplog):
     monkeypatch.setattr(svm, "MAX_PASSES", 80)
+    draw, rows = random.Random(2), load(sample_dir, "labelled_items")
+    pairs = [(row["item_description"] or "", row["category_l4"]) for row in rows if row["category_l4"]]
+    words = " ".join(text for text, _ in pairs).split()
+    pairs += [(" ".join(draw.choices(words, k=20_000)), label) for _, label in pairs[:3]]
+    svm.LinearSvm.fit(training_set(labelled(spark, pairs)), calibrate=False)
+    assert "not proven" not in caplog.text
+
+
+def test_machines_converge_even_if_long_texts_with_contradictory_labels_dominate(spark, items, caplog):
     draw, words = random.Random(2), " ".join(WORDS.values()).split()
     long = labelled(spark, [(" ".join(draw.choices(words, k=20_000)), label) for label in WORDS])
     svm.LinearSvm.fit(training_set(items.union(long.withColumn("id", -1 - F.col("id")))), calibrate=False)
