@@ -9,7 +9,8 @@ class FileSystem:
     """The file system that holds ``root``. It can add and read files, but never removes any."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path, self._glob_filter = hadoop.Path, hadoop.GlobFilter
         self._client = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualify(self, path: str) -> str:
@@ -22,10 +23,12 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._client.isFile(self._path(path))
 
+    def holds(self, path: str, pattern: str) -> bool:
+        """Whether ``path`` is a file, or a folder with an entry, whose name matches a glob pattern."""
+        return len(self._client.listStatus(self._path(path), self._glob_filter(pattern))) > 0
+
     def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it doesn't exist."""
-        if not self.exists(folder):
-            return []
+        """The sorted names in a folder."""
         return sorted(status.getPath().getName() for status in self._client.listStatus(self._path(folder)))
 
     def read_text(self, path: str) -> str:

@@ -1,5 +1,10 @@
-"""Stored tables that take in changes at a cost that follows the change, not the table."""
+"""Stored tables that take in changes at a cost that follows the change, not the table.
 
+A write adds its rows as a new part. So that parts don't pile up, every eighth write folds the last
+eight into one, every 64th the last 64, and so on. A row is then rewritten only a few times.
+"""
+
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -9,40 +14,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsort.operators.lookup import lookup, measure
+from spendsort.session import materialize
 from spendsort.sources.catalog import PART, Catalog, Draft, Version
 
 FOLD_EVERY = 8
+# A log doesn't shrink when it is folded, so a single fold rewrites no more than this many writes.
+LARGEST_LOG_FOLD = 64
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table whose content is ``merge`` of all the rows ever added to it.
+    """A table whose content is ``merge`` of all the rows ever added to it; without ``merge``, just those rows.
 
     ``merge`` keeps the columns and gives the same result however its input is cut into pieces that
-    are merged first: sums, minima, newest row per key. So a write adds only its own rows and a read
-    merges a few parts. Every eighth write folds the last eight into one, every 64th the last 64,
-    and so on, which keeps both the parts and the rewrites of a row logarithmic in the writes.
+    are merged first: sums, minima, newest row per key. So it is enough to merge the parts on reading.
     """
 
     table: str
-    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
-
-    def add(self, draft: Draft, merged: DataFrame, **layout: Any) -> Draft:
-        """Put the previous version's content and these rows, merged among themselves, into a draft."""
-        kept, number = draft.earlier_parts(self.table), draft.number
-        while number % FOLD_EVERY == 0:
-            kept, number = kept[: 1 - FOLD_EVERY], number // FOLD_EVERY
-        if number != draft.number:
-            earlier = draft.previous.read(self.table, with_part=True)
-            merged = self.merge(earlier.where(~F.col(PART).isin(kept)).drop(PART).unionByName(merged))
-        return draft.write(self.table, merged, after=kept, **layout)
+    merge: Callable[[DataFrame], DataFrame] | None = None
+
+    def add(self, draft: Draft, rows: DataFrame, **layout: Any) -> Draft:
+        """Put the previous version's content and these rows, already merged among themselves, into a draft."""
+        kept, folded = _plan_fold(draft, self.table, math.inf if self.merge else LARGEST_LOG_FOLD)
+        if folded:
+            earlier = draft.previous.read(self.table, with_part=True).where(F.col(PART).isin(folded))
+            rows = self._merged(earlier.drop(PART).unionByName(rows))
+        return draft.write(self.table, rows, after=kept, **layout)
 
     def read(self, version: Version, only: DataFrame | None = None) -> DataFrame:
         """The content in a version; ``only`` narrows it, before merging, to these values of the merge key."""
         rows = version.read(self.table)
         if only is not None:
             rows = rows.join(only, only.columns, "semi")
-        return self.merge(rows) if len(version.paths(self.table)) > 1 else rows
+        return self._merged(rows) if len(version.paths(self.table)) > 1 else rows
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows) if self.merge else rows
 
 
 @dataclass(frozen=True)
@@ -63,20 +70,18 @@ class GroupedLog:
     def draft(self, rows: DataFrame) -> Draft:
         """Write ``rows``, which are read twice and so should be materialized, into an unpublished version."""
         draft = self.catalog.draft(self.name)
+        kept, folded = _plan_fold(draft, "rows", LARGEST_LOG_FOLD)
+        if folded:
+            earlier = self._current(draft.previous).where(F.col(PART).isin(folded)).drop(PART)
+            untouched = lookup(earlier, measure(rows.select(self.key).distinct()), [self.key], "anti")
+            rows = materialize(rows.unionByName(untouched))
         filed = rows.hint("rebalance", self.folder)
-        draft.append("rows", filed, format="csv", titles=self.titles, partition_by=[self.folder])
-        return draft.append("groups", rows.select(self.key, F.col(self.folder).alias("_folder")).distinct())
+        draft.write("rows", filed, format="csv", titles=self.titles, partition_by=[self.folder], after=kept)
+        return draft.write("groups", rows.select(self.key, F.col(self.folder).alias("_folder")).distinct(), after=kept)
 
     def read(self) -> DataFrame:
         """The current rows of all groups."""
-        version = self.catalog.version(self.name)
-        rows = version.read("rows", with_part=True)
-        if version.number > 1:
-            is_last = F.col(PART) == F.max(PART).over(Window.partitionBy(self.key))
-            superseded = version.read("groups", with_part=True).withColumn("is_last", is_last).where(~F.col("is_last"))
-            keys = [self.key, PART]
-            rows = lookup(rows, measure(superseded.select(keys)), keys, "anti").select(rows.columns)
-        return rows.drop(PART)
+        return self._current(self.catalog.version(self.name)).drop(PART)
 
     def read_group(self, key: str) -> DataFrame:
         """The current rows of one group, for which only the one folder that holds them is read."""
@@ -85,6 +90,14 @@ class GroupedLog:
         in_place = (F.col(PART) == last[PART]) & (F.col(self.folder) == last["_folder"]) if last else F.lit(False)
         return version.read("rows", with_part=True).where(in_place & (F.col(self.key) == key)).drop(PART)
 
+    def _current(self, version: Version) -> DataFrame:
+        rows, keys = version.read("rows", with_part=True), [self.key, PART]
+        if len(version.paths()) == 1:
+            return rows
+        is_last = F.col(PART) == F.max(PART).over(Window.partitionBy(self.key))
+        superseded = version.read("groups", with_part=True).withColumn("is_last", is_last).where(~F.col("is_last"))
+        return lookup(rows, measure(superseded.select(keys)), keys, "anti").select(rows.columns)
+
 
 class RunHistory:
     """CSV rows stamped with ``run_id`` and ``run_date``, filed by month.
@@ -106,3 +119,12 @@ class RunHistory:
         if run_date is not None:
             rows = rows.where((F.col("run_month") == run_date.isoformat()[:7]) & (F.col("run_date") == run_date))
         return rows.drop("run_month")
+
+
+def _plan_fold(draft: Draft, table: str, largest: float) -> tuple[list[str], list[str]]:
+    """The earlier parts that this write leaves alone, and those that it folds into its own."""
+    parts, n_folded, span = draft.earlier_parts(table), 0, FOLD_EVERY
+    while draft.number % span == 0 and span <= largest:
+        n_folded, span = n_folded + FOLD_EVERY - 1, span * FOLD_EVERY
+    n_kept = max(len(parts) - n_folded, 0)
+    return parts[:n_kept], parts[n_kept:]

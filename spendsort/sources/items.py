@@ -32,6 +32,6 @@ def with_key(scan: DataFrame, key: str) -> DataFrame:
 
 def _read(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     """Column names come back in lower case, with underscores for spaces."""
-    is_parquet = any(name.endswith(".parquet") for name in (path, *FileSystem(spark, path).names(path)))
+    is_parquet = path.endswith(".parquet") or FileSystem(spark, path).holds(path, "*.parquet")
     rows = spark.read.parquet(path) if is_parquet else read_delimited(spark, path, encoding)
     return rows.toDF(*(name.lower().replace(" ", "_") for name in rows.columns))

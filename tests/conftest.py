@@ -14,14 +14,15 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    scratch = tmp_path_factory.getbasetemp()
     # A zone far from UTC, with summer time, shows up any date that depends on the session.
     session = build_session(
         "local[4]",
         {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         },
     )
     session.sparkContext.setLogLevel("OFF")

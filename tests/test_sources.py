@@ -132,6 +132,18 @@ def test_a_rerun_replaces_only_its_own_history_even_under_another_date(spark, wo
     assert history.read(run_id="unknown").isEmpty()
 
 
+def test_folding_a_history_brings_back_no_superseded_rows(spark, workspace, monkeypatch):
+    monkeypatch.setattr(incremental, "FOLD_EVERY", 2)
+    monkeypatch.setattr(incremental, "LARGEST_LOG_FOLD", 4)
+    history, latest = RunHistory(workspace.outputs, "log"), {}
+    for number, run_id in enumerate("abacbddb", start=1):
+        latest[run_id] = (run_id, date(2025, number, 1))
+        version = history.draft(small_table(spark, [latest[run_id]], "run_id string, run_date date")).publish()
+        assert_same_rows(history.read(), latest.values())
+    assert len(version.paths()) == 2
+    assert_same_rows(history.read(run_id="a"), [latest["a"]])
+
+
 def test_a_matrix_folder_is_read_whole_and_other_files_are_skipped(spark, tmp_path):
     folder = tmp_path / "matrix"
     rows = small_table(spark, [(5, 6, "b"), (0, 1, "a")], "index long, label long, Category_L4 string")
