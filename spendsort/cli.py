@@ -96,7 +96,7 @@ def _regress(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of the standard tables."""
-    result = ready_made_queries()[args.name](spark, args.data)
+    result = args.job(spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -158,8 +158,10 @@ def _parser() -> argparse.ArgumentParser:
     regress.add_argument("--target", required=True, help="a Parquet table with the key and a label")
     regress.add_argument("--key", default="row_id", help="the column that both tables share")
 
-    query = add("query", _query)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--data", required=True, help="the folder that holds the tables")
-    query.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
+    jobs = add("query", _query).add_subparsers(required=True, metavar="NAME")
+    for name, job in ready_made_queries().items():
+        query = jobs.add_parser(name, help=job.__doc__.partition("\n")[0], description=job.__doc__)
+        query.set_defaults(job=job)
+        query.add_argument("--data", required=True, help="the folder that holds the tables")
+        query.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
     return parser

@@ -24,7 +24,7 @@ def prepare_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_training_matrix_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`prepare_training_matrix`, for the stems that at least two items hold."""
+    """Store the training matrix of the stems that at least two items hold, and list the stored cells."""
     return _training_cells(stored_training_matrix(Run.scratch(spark), data_dir, "stemmed"))
 
 
@@ -35,7 +35,7 @@ def prepare_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_scoring_matrix_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`prepare_scoring_matrix`, for the stems that at least two lines of the run hold."""
+    """Store the lines' matrix of the known stems that at least two lines of their run hold, and list its cells."""
     matrix, features = _scoring_matrix(Run.scratch(spark), data_dir, "stemmed")
     return as_long(matrix, features.vocabulary).select("line_id", "term", "term_id", "tf", "run_id")
 

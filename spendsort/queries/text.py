@@ -64,7 +64,7 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_drift_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`vocabulary_drift`, for the stems that at least two items, or two lines of the run, hold."""
+    """For each scoring run, how many training stems it shares and lacks, and how many it adds."""
     return _drift(spark, data_dir, read_profile(spark, data_dir, "stemmed"))
 
 

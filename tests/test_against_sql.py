@@ -2,6 +2,7 @@
 
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -22,10 +23,22 @@ def _stated_queries():
 STATED = dict(_stated_queries())
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run side by side: on tables this small, each mostly waits for Spark's planner."""
+
+    def compare(query, sql):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+    tests = [item for item in request.session.items if item.function is test_query_matches_sql]
+    selected = {test.callspec.params["name"] for test in tests}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, *STATED[name]) for name in STATED if name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_sql(spark, data_dir, name):
-    query, sql = STATED[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.usefixtures("without_broadcasts")

@@ -110,6 +110,22 @@ def test_passes_give_the_same_model_when_split_among_many_tasks(algorithm, examp
     assert_same_rows(fit(algorithm, examples).predict(examples.rows), expected, tolerance=0.01)
 
 
+@pytest.fixture
+def local_passes(monkeypatch):
+    """Make the passes in this process, for tests of the solver that need hundreds of them."""
+    fetched = []
+
+    def sum_locally(self, add, parameters, shapes):
+        if not fetched:
+            fetched.extend(blocks._unpack(self.packed.toArrow().to_batches()))
+        totals = [np.zeros(shape) for shape in shapes]
+        for block in fetched:
+            add(block, parameters, *totals)
+        return [total.astype(np.float32).astype(float) for total in totals]
+
+    monkeypatch.setattr(blocks.Blocks, "sum", sum_locally)
+
+
 def test_a_few_very_long_texts_among_short_ones_cost_the_machines_few_passes(spark, sample_dir, monkeypatch, caplog):
     monkeypatch.setattr(svm, "MAX_PASSES", 80)
     draw, rows = random.Random(2), load(sample_dir, "labelled_items")
@@ -120,6 +136,7 @@ def test_a_few_very_long_texts_among_short_ones_cost_the_machines_few_passes(spa
     assert "not proven" not in caplog.text
 
 
+@pytest.mark.usefixtures("local_passes")
 def test_machines_converge_even_if_long_texts_with_contradictory_labels_dominate(spark, items, caplog):
     draw, words = random.Random(2), " ".join(WORDS.values()).split()
     long = labelled(spark, [(" ".join(draw.choices(words, k=20_000)), label) for label in WORDS])
