@@ -14,11 +14,15 @@ from typing import NamedTuple
 import numpy as np
 
 _FIRST_TEMPERATURE, _COOLING = 0.1, 0.65
+# The temperature falls once smoothing causes this share of the gap between objective and lower bound.
+_COOLING_SHARE = 0.7
+_STIFFNESS = 0.7
 _HISTORY = 20
 _SUFFICIENT_DECREASE = 1e-4
 _ABSOLUTE_TOLERANCE = 0.005
 # Relative changes of the loss that are smaller than this are lost in the precision of its sum.
 _NOISE = 1e-6
+_TINY = 1e-12
 
 
 class Pass(NamedTuple):
@@ -56,11 +60,11 @@ class HingeSearch:
         self.best, self.objective = self.trial, math.inf
         self._dual_mass, self._dual_weights = 0.0, np.zeros(n_features)
         self._base: _Point | None = None
-        self._history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_HISTORY)
+        self._history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_HISTORY)
 
     @property
     def lower_bound(self) -> float:
-        return self._dual_mass - self._dual_weights @ self._dual_weights / 2
+        return self._dual_mass - _dot(self._dual_weights, self._dual_weights) / 2
 
     @property
     def converged(self) -> bool:
@@ -69,26 +73,28 @@ class HingeSearch:
 
     def update(self, sums: Pass) -> None:
         penalized = np.append(self.trial[:-1], 0.0)
-        penalty = penalized @ penalized / 2
+        penalty = _dot(penalized, penalized) / 2
         objective = penalty + sums.hinge_loss
         if objective < self.objective:
             self.best, self.objective = self.trial, objective
         self._raise_lower_bound(sums)
 
         # Terms that many examples pull on are the stiffest, so they take the shortest steps.
-        scale = (1 + sums.positive_pull + sums.negative_pull) ** -0.7
+        scale = (1 + sums.positive_pull + sums.negative_pull) ** -_STIFFNESS
         gradient = penalized - sums.positive_pull + sums.negative_pull
         point = _Point(self.trial, penalty + sums.smooth_loss, gradient, scale)
         if (base := self._base) is not None:
             step, change = point.weights - base.weights, point.gradient - base.gradient
-            if step @ change > 1e-12:
-                self._history.append((step, change))
-            promised = -(base.gradient @ step)
+            if (curvature := _dot(step, change)) > _TINY:
+                self._history.append((step, change, curvature))
+            promised = -_dot(base.gradient, step)
             if promised > _NOISE * base.value and point.value > base.value - _SUFFICIENT_DECREASE * promised:
+                # The step went too far. Go back to the lowest point of a parabola through both its ends.
                 lowest = promised / (2 * (point.value - base.value + promised))
                 self.trial = base.weights + np.clip(lowest, 0.1, 0.5) * step
                 return
-            if sums.smoothing_gap > 0.7 * max(objective - self.lower_bound, self.tolerance * self.lower_bound):
+            open_gap = max(objective - self.lower_bound, self.tolerance * self.lower_bound)
+            if sums.smoothing_gap > _COOLING_SHARE * open_gap:
                 # Now the smoothing holds the gap open. Cool down and look at the same weights again.
                 self.temperature *= _COOLING
                 self._base = None
@@ -104,21 +110,26 @@ class HingeSearch:
             return
         weights = side * (sums.positive_pull / sums.positive_pull[-1] - sums.negative_pull / sums.negative_pull[-1])
         mass_step, step = 2 * side - self._dual_mass, weights[:-1] - self._dual_weights
-        share = np.clip((mass_step - self._dual_weights @ step) / max(step @ step, 1e-12), 0, 1)
+        share = np.clip((mass_step - _dot(self._dual_weights, step)) / max(_dot(step, step), _TINY), 0, 1)
         self._dual_mass += share * mass_step
         self._dual_weights = self._dual_weights + share * step
 
     def _direction(self, point: _Point) -> np.ndarray:
         """The gradient times the inverse curvature that recent steps suggest."""
         direction, shares = point.gradient.copy(), []
-        for step, change in reversed(self._history):
-            shares.append((step @ direction) / (step @ change))
+        for step, change, curvature in reversed(self._history):
+            shares.append(_dot(step, direction) / curvature)
             direction -= shares[-1] * change
         direction *= point.scale
         if not self._history:
-            return direction / max(np.abs(direction).max(), 1e-12)
-        step, change = self._history[-1]
-        direction *= (step @ change) / (change @ (change * point.scale))
-        for (step, change), share in zip(self._history, reversed(shares), strict=True):
-            direction += (share - (change @ direction) / (step @ change)) * step
+            return direction / max(np.abs(direction).max(), _TINY)
+        _, change, curvature = self._history[-1]
+        direction *= curvature / _dot(change, change * point.scale)
+        for (step, change, curvature), share in zip(self._history, reversed(shares), strict=True):
+            direction += (share - _dot(change, direction) / curvature) * step
         return direction
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Without BLAS, whose threads would keep spinning on all cores while the next pass runs."""
+    return np.einsum("i,i", left, right)

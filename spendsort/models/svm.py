@@ -30,8 +30,9 @@ MAX_PASSES = 1_000
 MAX_WEIGHTS, MAX_WEIGHTS_PER_PASS = 1 << 23, 1 << 21
 
 _CALIBRATION_SHARE, _CALIBRATION_SEED, _CALIBRATION_TOLERANCE = 0.2, 7, 0.5
-_USUAL_LENGTH = 30
 _SHARPNESS_GRID = np.geomspace(0.1, 20, 48)
+# Texts with more term occurrences than this count as long.
+_USUAL_LENGTH = 30
 
 
 class _Trial(NamedTuple):
@@ -154,23 +155,28 @@ def _add_pulls(block: Block, trials: Sequence[_Trial], losses: np.ndarray, pulls
 
 
 def _calibrate(blocks: Blocks, machines: np.ndarray) -> float:
-    """The sharpness with the least log loss on the reserved examples.
+    """The sharpness with the least squared error of the probabilities on the reserved examples.
 
-    As in Platt (1999), targets are softened a little, so that a few lucky examples can't make it infinite.
+    Log loss would let a few wrong labels make every answer timid. As in Platt (1999), the targets are
+    softened a little, so that a few lucky examples can't make the sharpness infinite.
     """
-    (n_reserved, own, mean), normalizers = blocks.sum(_add_log_losses, machines, [(3,), _SHARPNESS_GRID.shape])
-    doubt = 1 / (n_reserved + 2)
-    losses = normalizers - _SHARPNESS_GRID * ((1 - doubt) * own + doubt * mean)
-    return float(_SHARPNESS_GRID[np.argmin(losses)]) if n_reserved else 1.0
+    shapes = [(1,), (len(_SHARPNESS_GRID), 2)]
+    (n_reserved,), sums = blocks.sum(_add_probabilities, machines, shapes)
+    squares, own = sums.T
+    errors = squares - 2 * own * (n_reserved + 1) / (n_reserved + 2)
+    return float(_SHARPNESS_GRID[np.argmin(errors)]) if n_reserved else 1.0
 
 
-def _add_log_losses(block: Block, machines: np.ndarray, sums: np.ndarray, normalizers: np.ndarray) -> None:
+def _add_probabilities(block: Block, machines: np.ndarray, n_reserved: np.ndarray, sums: np.ndarray) -> None:
     reserved = block.reserved == 1
     margins = np.array([_margins(block, weights)[reserved] for weights in machines])
     margins -= margins.max(axis=0)
-    own = margins[block.labels[reserved], np.arange(reserved.sum())]
-    sums += reserved.sum(), own.sum(), margins.mean(axis=0).sum()
-    normalizers += [np.log(np.exp(sharpness * margins).sum(axis=0)).sum() for sharpness in _SHARPNESS_GRID]
+    own = block.labels[reserved], np.arange(reserved.sum())
+    n_reserved += reserved.sum()
+    for index, sharpness in enumerate(_SHARPNESS_GRID):
+        odds = np.exp(sharpness * margins)
+        probabilities = odds / odds.sum(axis=0)
+        sums[index] += (probabilities**2).sum(), probabilities[own].sum()
 
 
 def _weight_table(examples: TrainingSet, weights: np.ndarray) -> SizedTable:
