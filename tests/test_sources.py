@@ -124,7 +124,7 @@ def test_a_merged_table_keeps_its_content_while_it_folds_its_parts(spark, worksp
 
 def test_a_rerun_replaces_only_its_own_history_even_under_another_date(spark, workspace):
     history, day = RunHistory(workspace.outputs, "log"), date(2025, 3, 4)
-    for rows in ([("a", None, 1), ("a", None, 2), ("b", day, 3), ("c", date(2025, 4, 1), 4)], [("a", day, 5)]):
+    for rows in ([("a", None, 1), ("a", None, 2), ("b", day, 3), ("c", date(2025, 4, 1), 4)], [], [("a", day, 5)]):
         history.draft(small_table(spark, rows, "run_id string, run_date date, value int")).publish()
     assert_same_rows(history.read().select("value"), [(3,), (4,), (5,)])
     assert_same_rows(history.read(run_date=day).select("value"), [(3,), (5,)])
