@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from spendsort.session import materialize
+
 BROADCAST_SETTING = "spark.spendsort.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 SAMPLE_SETTING = "spark.spendsort.hotKeySample"
@@ -29,6 +31,11 @@ class SizedTable:
         """Whether the table is within the session's limit for sending a copy to every executor."""
         return self.n_bytes <= int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, for a join on a key that is never hot: broadcast if they fit, else shuffled."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
     def select(self, *columns: Column | str, added_bytes: int = 0) -> "SizedTable":
         """Project the table; ``added_bytes`` bounds what new columns add to each row."""
         return replace(self, rows=self.rows.select(*columns), n_bytes=self.n_bytes + added_bytes * self.n_rows)
@@ -51,6 +58,11 @@ def measure(rows: DataFrame) -> SizedTable:
     return SizedTable(rows, n_rows, n_bytes or 0)
 
 
+def stored(rows: DataFrame) -> SizedTable:
+    """Compute a table once, into the shared folder, and measure it."""
+    return measure(materialize(rows))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of Python values as a DataFrame that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)
