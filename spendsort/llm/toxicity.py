@@ -1,9 +1,9 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
-A sentence's probability is logistic in the *cues* that it holds, which are words and word beginnings.
-A document's is their noisy-or, ``1 - product(1 - p)`` (Maron and Lozano-Pérez, "A framework for
-multiple-instance learning", 1998). Only documents are labelled; the fit finds out which sentences
-are to blame, and can then point to them.
+A sentence's probability is logistic in the *cues* that it holds, which are words and word beginnings,
+and 0 without any, so length alone makes no text toxic. A document's probability is the noisy-or
+``1 - product(1 - p)`` (Maron and Lozano-Pérez, "A framework for multiple-instance learning", 1998).
+Only documents are labelled; the fit finds out which sentences are to blame, and can then point to them.
 """
 
 from dataclasses import dataclass
@@ -45,18 +45,20 @@ _STOPS = byte_table(rb"[.!?]")
 _BEGINNINGS = (4, 5, 6, 7, 8)
 # A cue must be in this many toxic documents, and be this many times denser there than in the others.
 _MIN_CUE_DOCUMENTS, _MIN_CUE_LIFT = 2, 4.0
-_N_STEPS, _STEP_SIZE, _PENALTY = 400, 0.25, 0.1
-_FIRST_BIAS = -7.0
+# The summed weight at which a sentence is as likely toxic as not.
+_MIDPOINT = 4.0
+# The chance that a document is labelled toxic although no sentence shows why.
+_LEAK = 0.01
+_N_STEPS, _STEP_SIZE, _FULL_PULL = 200, 0.25, 10.0
 _ASSESSMENT = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """The sorted hashes of the ``cues``, their ``weights``, and the log odds of a sentence without any."""
+    """The hashes of the ``cues``, and their ``weights``."""
 
     cues: np.ndarray
     weights: np.ndarray
-    bias: float
 
     @classmethod
     def fit(
@@ -74,9 +76,9 @@ class ToxicityClassifier:
         """
         examples = materialize(labelled_sample(documents, labels, label, max_examples).distinct())
         cues = _choose_cues(examples, max_cues)
-        bags = map_texts(partial(_bags, cues), "text", "struct<size: long, sentences: array<long>, cues: array<long>>")
+        bags = map_texts(partial(_bags, cues), "text", "struct<sentences: array<long>, cues: array<long>>")
         table = examples.select(F.xxhash64("text", "label").alias("order"), "label", bags.alias("bag")).toArrow()
-        return cls(cues, *_fit_noisy_or(table.sort_by("order").flatten().combine_chunks(), len(cues)))
+        return cls(cues, _fit_noisy_or(table.sort_by("order").flatten().combine_chunks(), len(cues)))
 
     def assess(self, text: Column | str, min_score: float = MIN_SCORE) -> Column:
         """Each whole text's ``score``, and the ``offending`` sentences, which reach ``min_score`` on their own.
@@ -89,8 +91,8 @@ class ToxicityClassifier:
     def _assess(self, texts: Ragged, min_score: float) -> pa.Array:
         sentences = _Sentences.of(texts)
         held = sentences.held_cues(self.cues)
-        margins = self.bias + reduce_rows(np.add, self.weights[held.values], held.offsets, np.float64)
-        spans, scores = sentences.spans, logistic(margins)
+        hazards = _hazards(reduce_rows(np.add, self.weights[held.values], held.offsets, np.float64))
+        spans, scores = sentences.spans, 1 - np.exp(-hazards)
         blamed = np.flatnonzero(scores >= min_score)
 
         continuations = np.flatnonzero(texts.values & 0xC0 == 0x80)
@@ -100,7 +102,7 @@ class ToxicityClassifier:
         )
         offending = as_struct(start=start - text_start, end=end - text_start, score=scores[blamed])
         return as_struct(
-            score=-np.expm1(-reduce_rows(np.add, np.logaddexp(0, margins), spans.offsets, np.float64)),
+            score=1 - np.exp(-reduce_rows(np.add, hazards, spans.offsets, np.float64)),
             offending=pa.ListArray.from_arrays(np.searchsorted(blamed, spans.offsets), offending),
         )
 
@@ -180,39 +182,39 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
 
 
 def _bags(cues: np.ndarray, texts: Ragged) -> pa.Array:
-    """Each document's number of sentences, and which of them hold which cues."""
+    """Which sentences of each document hold which cues."""
     sentences = _Sentences.of(texts)
     held, firsts = sentences.held_cues(cues), sentences.spans.offsets
     offsets = held.offsets[firsts]
     return as_struct(
-        size=np.diff(firsts),
         sentences=Ragged(held.owners - firsts[owners_of(offsets)], offsets).as_lists(),
         cues=Ragged(held.values, offsets).as_lists(),
     )
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
-    """Maximize the labels' likelihood over non-negative weights, with a penalty that favours few cues."""
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """``-log(1 - p)`` for sentences with these summed weights. Under noisy-or, hazards add up."""
+    return np.logaddexp(0, evidence - _MIDPOINT) - np.logaddexp(0, -_MIDPOINT)
+
+
+def _fit_noisy_or(bags: pa.Table, n_cues: int) -> np.ndarray:
+    """Maximize the labels' likelihood over non-negative weights, less ``w / (1 + w)`` for each, to favour few."""
     if not n_cues:
-        return np.zeros(0), -np.inf
-    labels, sizes = bags["label"].to_numpy(), bags["bag.size"].to_numpy()
+        return np.zeros(0)
+    labels = bags["label"].to_numpy()
     places, cues = (Ragged.of_lists(bags[name].chunk(0)) for name in ("bag.sentences", "bag.cues"))
     opens = opens_run(places.values) | opens_run(places.owners)
     sentences, documents = np.cumsum(opens) - 1, places.owners[opens]
-    n_plain = sizes - np.bincount(documents, minlength=len(labels))
 
-    # Each cue starts from its own evidence, so that a common one gets the blame before a rare bystander.
-    holders = _distinct(cues)
-    toxic, clean = (np.bincount(holders.values, labels[holders.owners] == label, n_cues) for label in (1, 0))
-    weights, bias = 2 * np.log(np.maximum(toxic / (clean + _MIN_CUE_DOCUMENTS), 1)), np.array([_FIRST_BIAS])
-    optimizer = Adam([weights, bias], floor=1.0)
+    # A cue that few documents pull on moves slowly, so a common one gets the blame before a rare bystander.
+    weights = np.zeros(n_cues)
+    optimizer = Adam([weights], floor=_FULL_PULL)
     for _ in range(_N_STEPS):
-        margins = bias + np.bincount(sentences, weights[cues.values], len(documents))
-        hazards = np.bincount(documents, np.logaddexp(0, margins), len(labels)) + n_plain * np.logaddexp(0, bias)
-        by_hazard = 1 - labels - labels / np.expm1(np.clip(hazards, 1e-12, 50))
-        by_margin = by_hazard[documents] * logistic(margins)
-        by_weight = np.bincount(cues.values, by_margin[sentences], n_cues) + _PENALTY
-        by_bias = by_margin.sum() + (by_hazard * n_plain).sum() * logistic(bias) - 1
-        optimizer.step([by_weight, by_bias], _STEP_SIZE)
+        evidence = np.bincount(sentences, weights[cues.values], len(documents))
+        hazards = _LEAK + np.bincount(documents, _hazards(evidence), len(labels))
+        by_hazard = 1 - labels - labels / np.expm1(np.minimum(hazards, 50))
+        by_evidence = by_hazard[documents] * logistic(evidence - _MIDPOINT)
+        by_weight = np.bincount(cues.values, by_evidence[sentences], n_cues)
+        optimizer.step([by_weight + 1 / (1 + weights) ** 2], _STEP_SIZE)
         np.maximum(weights, 0, out=weights)
-    return weights, float(bias[0])
+    return weights
