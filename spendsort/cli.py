@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -13,47 +14,73 @@ from spendsort.operators.metrics import CLASSIFIERS
 from spendsort.operators.steps import FINISHED, INFERENCE, TRAINING
 from spendsort.operators.vocabulary import MIN_COUNT
 from spendsort.plans.ingestion import DATASET_KINDS, register_dataset
+from spendsort.plans.preparation import TRAINING_MATRIX, Features, TrainingMatrix, prepare_scoring
 from spendsort.plans.regression import scale_features, train_regression
-from spendsort.plans.reports import detect_changes
+from spendsort.plans.reports import MANIFEST, unhandled_changes
 from spendsort.plans.scoring import PredictionLog
 from spendsort.plans.steps import run_steps
-from spendsort.plans.training import MODEL
-from spendsort.queries import classifiers, files, matrices, regression, runs, scoring, streams, text, versions
+from spendsort.plans.training import MODEL, train_best
+from spendsort.plans.wide_matrices import import_training_matrix, score_matrix_files
+from spendsort.queries import (
+    classifiers,
+    files,
+    matrices,
+    regression,
+    runs,
+    scoring,
+    streams,
+    text,
+    versions,
+    wide_matrices,
+)
 from spendsort.session import build_session
 from spendsort.sources.delimited import DEFAULT_ENCODING, ENCODINGS
+from spendsort.sources.delivered_matrices import header_vocabulary
 from spendsort.sources.items import read_items, read_lines
 from spendsort.sources.landed import poll_folder, read_files
 from spendsort.sources.tables import stop_list, stream_files
-from spendsort.sources.workspace import Workspace
+from spendsort.sources.workspace import Run, Workspace
+from spendsort.streaming.folders import POLL_SECONDS, WatchedFolder
 from spendsort.streaming.scoring import score_lines
 from spendsort.streaming.training import retrain_best
 
 
+class _StepFailedError(Exception):
+    """A step has failed, and has been logged and reported."""
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return args.command(spark or build_session(), args) or 0
+    try:
+        args.command(spark or build_session(), args)
+    except _StepFailedError:
+        return 1
+    return 0
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Preprocess, then train or predict, and log both steps. Exits with 1 if a step fails."""
     run = Workspace(spark, args.output).start_run()
-    if args.if_changed and detect_changes(run, poll_folder(spark, args.input, run.started)).isEmpty():
-        print(f"Nothing in {args.input} has changed.")
-        return 0
-
-    def read_input() -> DataFrame:
-        if args.process == TRAINING:
-            return read_items(spark, args.input, args.encoding)
-        return read_lines(spark, args.input, run.id, args.encoding)
-
+    if not args.if_changed:
+        _run_steps(run, args)
+        return
+    manifest = f"{args.model_name}_{args.process}_{MANIFEST}"
+    with unhandled_changes(run, poll_folder(spark, args.input, run.started), manifest) as changes:
+        if changes.isEmpty():
+            print(f"Nothing in {args.input} has changed.")
+        else:
+            _run_steps(run, args)
+
+
+def _run_steps(run: Run, args: argparse.Namespace) -> None:
     outcomes = run_steps(
         run,
         args.process,
-        read_input,
-        _profile(spark, args),
+        partial(read_items if args.process == TRAINING else read_lines, run, args.input, args.encoding),
+        _profile(run.workspace.spark, args),
         model_name=args.model_name,
         algorithms=args.algorithms,
         batch_min_count=args.batch_min_count,
@@ -62,13 +89,18 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
         result = f"{step.n_rows} rows" if step.status == FINISHED else step.error_text
         print(f"Run {run.id}, {step.step_name}: {step.status} ({result})")
     if any(step.status != FINISHED for step in outcomes):
-        return 1
+        raise _StepFailedError
     if args.process == INFERENCE:
         print(f"Predictions: {PredictionLog(run.workspace).latest_folder()}")
-    return 0
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow the CSV files in a folder's training/ and scoring/, retraining and scoring what is added or rewritten."""
+    watched = WatchedFolder(Workspace(spark, args.output), _profile(spark, args), args.model_name)
+    watched.follow(args.input, args.encoding, args.seconds, args.polls)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Retrain on, or score, the Parquet files that arrive in a folder."""
     workspace = Workspace(spark, args.output)
     if args.process == TRAINING:
@@ -79,6 +111,33 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _train_matrix(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train on a wide CSV or Parquet matrix with the category last, and store the most accurate classifier."""
+    run, name = Workspace(spark, args.output).start_run(), f"{args.model_name}_{TRAINING_MATRIX}"
+    imported = import_training_matrix(run, read_files(spark, args.input), _profile(spark, args), name)
+    model = train_best(run, TrainingMatrix.load(imported), args.algorithms, name=args.model_name)
+    print(f"Stored {model.tags['Best Model']} ({model.tags['Accuracy']}) as {model.name}, version {model.number}.")
+    print(f"{imported.read('rejects').count()} files or records were set aside in {imported.paths('rejects')[0]}")
+
+
+def _score_matrix(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score wide CSV or Parquet matrices with the newest stored model, matching their columns by name."""
+    run = Workspace(spark, args.output).start_run()
+    score_matrix_files(run, read_files(spark, args.input), args.model_name)
+    log = PredictionLog(run.workspace)
+    print(f"Predictions: {log.latest_folder()}\n{log.rejects().count()} files or records were set aside.")
+
+
+def _align(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store transaction lines as a matrix in the layout of a wide training CSV, and show each batch's drift."""
+    run = Workspace(spark, args.output).start_run()
+    features = Features(_profile(spark, args), header_vocabulary(read_files(spark, args.train_input), "file_path"))
+    lines = read_lines(run, args.input, args.encoding)
+    aligned = prepare_scoring(run, lines, features, batch_min_count=args.batch_min_count)
+    aligned.read("drift").show(truncate=False)
+    print(f"Matrix: {aligned.paths('matrix')[0]}")
+
+
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the files below a folder as the next version of a dataset."""
     run = Workspace(spark, args.output).start_run()
@@ -107,7 +166,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of :mod:`spendsort.queries`, by name."""
     return {
         name: query
-        for module in (classifiers, files, matrices, regression, runs, scoring, streams, text, versions)
+        for module in (classifiers, files, matrices, regression, runs, scoring, streams, text, versions, wide_matrices)
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -135,24 +194,44 @@ def _parser() -> argparse.ArgumentParser:
     encoding = argparse.ArgumentParser(add_help=False)
     encoding.add_argument("--encoding", choices=ENCODINGS, default=DEFAULT_ENCODING, help="of CSV input")
 
-    model = argparse.ArgumentParser(add_help=False)
-    model.add_argument("--process", required=True, choices=(TRAINING, INFERENCE))
-    model.add_argument("--model-name", default=MODEL)
-    model.add_argument("--profile", choices=PROFILES, default=PROFILES[0], help="how training prepares text")
-    model.add_argument("--stop-words", help="a text file with one word per line (default: Spark's English list)")
-    model.add_argument("--algorithms", nargs="+", choices=CLASSIFIERS, default=CLASSIFIERS, help="those that compete")
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("--model-name", default=MODEL)
+
+    stop_words = argparse.ArgumentParser(add_help=False)
+    stop_words.add_argument("--stop-words", help="a text file with one word per line (default: Spark's English list)")
 
-    run = add("run", _run, places, model, encoding)
-    run.add_argument("--batch-min-count", type=int, default=MIN_COUNT, help="1 scores each line on its own")
+    profile = argparse.ArgumentParser(add_help=False, parents=[stop_words])
+    profile.add_argument("--profile", choices=PROFILES, default=PROFILES[0], help="how training prepares text")
+
+    contest = argparse.ArgumentParser(add_help=False, parents=[named, profile])
+    contest.add_argument("--algorithms", nargs="+", choices=CLASSIFIERS, default=CLASSIFIERS, help="those that compete")
+
+    process = argparse.ArgumentParser(add_help=False, parents=[contest])
+    process.add_argument("--process", required=True, choices=(TRAINING, INFERENCE))
+
+    batches = argparse.ArgumentParser(add_help=False)
+    batches.add_argument("--batch-min-count", type=int, default=MIN_COUNT, help="1 treats each line on its own")
+
+    run = add("run", _run, places, process, encoding, batches)
     run.add_argument("--if-changed", action="store_true", help="only if input files were added or rewritten")
 
-    watch = add("watch", _watch, places, model)
-    watch.add_argument("--interval", help="such as '1 minute' (default: work through what has arrived and stop)")
+    watch = add("watch", _watch, places, named, stop_words, encoding)
+    watch.set_defaults(profile=PROFILES[0])
+    watch.add_argument("--seconds", type=float, default=POLL_SECONDS, help="between two polls (default: a minute)")
+    watch.add_argument("--polls", type=int, help="stop after so many (default: never)")
+
+    stream = add("stream", _stream, places, process)
+    stream.add_argument("--interval", help="such as '1 minute' (default: work through what has arrived and stop)")
+
+    add("train-matrix", _train_matrix, places, contest)
+    add("score-matrix", _score_matrix, places, named)
+    align = add("align", _align, places, profile, encoding, batches)
+    align.add_argument("--train-input", required=True, help="the wide training CSV, or a folder of them")
 
     register = add("register", _register, places, encoding)
     register.add_argument("--name", required=True)
     register.add_argument("--kind", choices=DATASET_KINDS, required=True)
-    register.add_argument("--folder", default="", help="below the input; training/ or scoring/ for Tabular")
+    register.add_argument("--folder", default="", help="below the input; training/ and scoring/ have standard columns")
 
     regress = add("regress", _regress, places)
     regress.add_argument("--target", required=True, help="a Parquet table with the key and a label")

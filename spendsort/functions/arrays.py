@@ -1,11 +1,12 @@
 """Expressions over arrays of terms and numbers."""
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BAG = "array<struct<term: string, tf: long>>"
+BAG = "array<struct<term: string, tf: long>>"
 # Up to this many unwanted terms, searching the list for each term beats sorting both together.
 _SHORT_LIST = 16
 
@@ -17,8 +18,8 @@ def number_array(values: Iterable[float], element_type: str = "double") -> Colum
 
 
 def string_array(values: Iterable[str]) -> Column:
-    """A constant array of strings."""
-    return F.lit(list(values)).cast("array<string>")
+    """A constant array of strings, built in one call however long it is."""
+    return F.parse_json(F.lit(json.dumps(list(values)))).cast("array<string>")
 
 
 def array_to_columns(array: str, width: int, prefix: str = "feat_") -> list[Column]:
@@ -30,11 +31,11 @@ def term_bag(terms: Column | str) -> Column:
     """The distinct terms with their counts, as ``array<struct<term, tf>>`` in any order."""
 
     def count(own: Column) -> Column:
-        once_each = F.arrays_zip(own, F.array_repeat(F.lit(1), F.size(own))).cast(_BAG)
+        once_each = F.arrays_zip(own, F.array_repeat(F.lit(1), F.size(own))).cast(BAG)
         has_repeats = F.size(F.array_distinct(own)) < F.size(own)
-        return F.when(has_repeats, _bind(F.sort_array(own), _run_lengths)).otherwise(once_each)
+        return F.when(has_repeats, bind(F.sort_array(own), _run_lengths)).otherwise(once_each)
 
-    return _bind(F.col(terms) if isinstance(terms, str) else terms, count)
+    return bind(F.col(terms) if isinstance(terms, str) else terms, count)
 
 
 def without_terms(terms: Column, unwanted: Column) -> Column:
@@ -51,7 +52,7 @@ def without_terms(terms: Column, unwanted: Column) -> Column:
     )
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, even where ``body`` uses it in a lambda."""
     return F.transform(F.array(value), body)[0]
 
@@ -65,4 +66,4 @@ def _run_lengths(ordered: Column) -> Column:
         )
 
     places = F.transform(ordered, lambda _, index: index + 1)
-    return _bind(F.filter(places, lambda end: ~F.get(ordered, end).eqNullSafe(ordered[end - 1])), entries).cast(_BAG)
+    return bind(F.filter(places, lambda end: ~F.get(ordered, end).eqNullSafe(ordered[end - 1])), entries).cast(BAG)

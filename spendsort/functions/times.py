@@ -4,12 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE_AND_TIME = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?"
+_NO_SECONDS = r"(?<=T\d\d:\d\d)(?![:\d])"
 _OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
 _MICROS_PER_SECOND = 1_000_000
 
 
 def parse_instant(text: Column) -> Column:
-    """An ISO 8601 date and time, to the microsecond; UTC if it has no offset, null if unreadable."""
+    """An ISO 8601 date and time, from minutes to microseconds; UTC if it has no offset, null if unreadable."""
+    text = F.translate(F.regexp_replace(text, _NO_SECONDS, ":00"), ",", ".")
     return (
         F.when(text.rlike(rf"{_DATE_AND_TIME}{_OFFSET}\z"), text)
         .when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z")))

@@ -1,8 +1,8 @@
 """What all classifiers share.
 
 A classifier keeps everything that grows with the vocabulary in one table, with a row per term.
-Scoring joins each row's terms to that table and aggregates per row, so no classifier has to fit on
-one machine. It takes documents, matched by term, or a matrix in its own layout, matched by id.
+If that table is too large to broadcast, each row's terms are joined to it, so no vocabulary has to fit
+on one machine. A classifier takes documents, matched by term, or a matrix in its own layout, matched by id.
 """
 
 import math
@@ -11,17 +11,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 from typing import Any, ClassVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendsort.functions.arrays import string_array
 from spendsort.operators.documents import carried_columns, occurrences
-from spendsort.operators.lookup import SizedTable, lookup
+from spendsort.operators.lookup import SizedTable, lookup_terms
 from spendsort.operators.matrix import cells
 from spendsort.sources.catalog import Draft, Version
 
 # Class names and one score per class travel in plans and rows, so their number is checked.
-MAX_CLASSES = 10_000
+MAX_CLASSES_SETTING = "spark.spendsort.maxClasses"
+DEFAULT_MAX_CLASSES = 10_000
 # Fewer examples than the first aren't worth a task in every pass; more than the second crowd its memory.
 MIN_TASK_EXAMPLES, MAX_TASK_EXAMPLES = 12_000, 500_000
 
@@ -57,9 +59,9 @@ class TrainingSet:
         worthwhile = min(cores, math.ceil(self.n_examples / MIN_TASK_EXAMPLES))
         return max(worthwhile, math.ceil(self.n_examples / MAX_TASK_EXAMPLES))
 
-    def dealt(self) -> DataFrame:
-        """The rows, dealt out evenly by key."""
-        return self.rows.repartition(self.n_partitions, *self.key)
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Rows with the examples' key, dealt out evenly."""
+        return rows.repartition(self.n_partitions, *self.key)
 
     def class_index(self) -> Column:
         """The place of a row's label among the classes."""
@@ -83,45 +85,47 @@ class Classifier(ABC):
     def n_examples(self) -> int:
         return sum(self.class_sizes.values())
 
+    @abstractmethod
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the terms by ``n_known``, the most probable class (``predicted``) and its ``probability``.
 
-        A document without any known term gets the commonest class and its share. Small batches
-        leave many such lines, whereas training has too few for a model to learn what they mean.
+        A document without any known term gets the model's own answer for a row of zeros.
         """
-        predictions = self._predict(rows)
-        if not self.class_sizes:
-            return predictions
-        commonest = max(self.class_sizes, key=self.class_sizes.get)
-        guesses = {"predicted": commonest, "probability": self.class_sizes[commonest] / self.n_examples}
-        return predictions.withColumns(
-            {name: F.when(F.col("n_known") == 0, guess).otherwise(F.col(name)) for name, guess in guesses.items()}
-        )
-
-    @abstractmethod
-    def _predict(self, rows: DataFrame) -> DataFrame:
-        """The columns of :meth:`predict`, from the model's own parameters."""
 
     def save(self, draft: Draft) -> dict[str, Any]:
         """Write the model's tables into a draft, and return its other parameters as JSON values."""
-        draft.write("vocabulary", self.vocabulary)
-        return {field.name: getattr(self, field.name) for field in fields(self) if field.name != "vocabulary"}
+        parameters = {}
+        for name, value in ((field.name, getattr(self, field.name)) for field in fields(self)):
+            if isinstance(value, SizedTable):
+                draft.write(name, value)
+            elif isinstance(value, pa.Table):
+                draft.write(name, draft.catalog.spark.createDataFrame(value))
+            else:
+                parameters[name] = value
+        return parameters
 
     @classmethod
     def load(cls, version: Version, parameters: dict[str, Any]) -> "Classifier":
-        return cls(vocabulary=version.read_sized("vocabulary"), **parameters)
+        tables = {field.name: version.read(field.name).toArrow() for field in fields(cls) if field.type is pa.Table}
+        return cls(vocabulary=version.read_sized("vocabulary"), **tables, **parameters)
 
 
 def collect_classes(per_class: DataFrame) -> list[Row]:
     """Fetch a table that has one row per class."""
-    rows = per_class.take(MAX_CLASSES + 1)
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"There are more than {MAX_CLASSES} distinct labels. Is the label column the right one?")
+    limit = int(per_class.sparkSession.conf.get(MAX_CLASSES_SETTING, str(DEFAULT_MAX_CLASSES)))
+    rows = per_class.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"There are more than {limit} distinct labels. If that is right, raise {MAX_CLASSES_SETTING}.")
     return rows
 
 
+def known_occurrences() -> Column:
+    """``n_known`` for a matrix row."""
+    return F.expr("aggregate(term_counts, 0L, (total, count) -> total + count) AS n_known")
+
+
 def aggregate_terms(rows: DataFrame, table: SizedTable, aggregate: Column, also_on: Sequence[str] = ()) -> DataFrame:
-    """Join the terms of documents or matrix rows, with their count ``tf``, to ``table``, and aggregate per row.
+    """Join the terms of documents or matrix rows, with ``tf``, to their ``weights``, and aggregate per row.
 
     ``n_known`` counts the occurrences that were found.
     """
@@ -130,6 +134,6 @@ def aggregate_terms(rows: DataFrame, table: SizedTable, aggregate: Column, also_
         key, uses = "term", occurrences(rows.withColumn("terms", F.sort_array("terms"))).withColumn("tf", F.lit(1))
     else:
         key, uses = "term_id", cells(rows)
-    found = lookup(uses, table.select("*", F.lit(1).alias("_known")), [*also_on, key])
+    found = lookup_terms(uses, table, [*also_on, key], "weights", F.lit(1).alias("_known"))
     n_known = F.expr("coalesce(sum(tf * _known), 0) AS n_known")
     return found.groupBy(*carried_columns(rows)).agg(n_known, aggregate)

@@ -1,31 +1,11 @@
-"""Training examples packed into sparse NumPy blocks on the executors, for models fitted in many passes.
+"""Matrix rows as sparse NumPy blocks, for models that pass over their examples many times."""
 
-In a pass, every task adds up statistics over its blocks, and Spark adds up the tasks' results.
-Examples never leave the executors, and a lost block is simply packed again from the stored matrix.
-Sums travel in single precision, which is ample to steer a search.
-"""
-
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
-from typing import Any, NamedTuple, TypeVar
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from spendsort.models.base import TrainingSet
-from spendsort.session import cached
-
-# A pass fetches the tasks' results as they are only if they hold at most this many sums in all.
-MAX_FETCHED_SUMS = 1 << 24
-FAN_IN = 16
-
-T = TypeVar("T")
+from pyspark.sql import DataFrame
 
 
 class Block(NamedTuple):
@@ -38,90 +18,35 @@ class Block(NamedTuple):
     columns: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "Block":
+        """From rows with an integer ``label`` and ``features``, and optionally their ``counts`` and ``reserved``."""
+        rows, ids = flattened(batch["features"])
+        features, columns = np.unique(ids, return_inverse=True)
+        counts = flattened(batch["counts"])[1] if "counts" in batch.column_names else np.ones(0)
+        reserved = batch["reserved"].to_numpy() if "reserved" in batch.column_names else np.zeros(0)
+        arrays = batch["label"].to_numpy(), reserved, features, rows, columns, counts
+        return cls(*(array.astype(np.int64) for array in arrays))
 
-class KeyedSums(NamedTuple):
-    """One row of ``sums`` for each of the ``keys``."""
-
-    keys: np.ndarray
-    sums: np.ndarray
-
-
-@dataclass(frozen=True)
-class Blocks:
-    """Cached blocks, ready for passes."""
-
-    packed: DataFrame
-    n_partitions: int
-    n_features: int
-
-    def sum(self, add: Callable[..., None], parameters: Any, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
-        """Call ``add(block, parameters, *totals)`` for every block, on zeroed arrays of the given shapes.
-
-        The caller bounds the shapes and the parameters, which are broadcast.
-        """
-        shared = self.packed.sparkSession.sparkContext.broadcast(cloudpickle.dumps(parameters))
-        try:
-            sums = self.packed.mapInArrow(partial(_sum_blocks, add=add, shared=shared, shapes=shapes), "sums binary")
-            flat, totals = _zeros(shapes)
-            remaining = self.n_partitions
-            while remaining > min(FAN_IN, math.ceil(MAX_FETCHED_SUMS / len(flat))):
-                remaining = math.ceil(remaining / FAN_IN)
-                sums = sums.repartition(remaining).mapInArrow(partial(_sum_partials, shapes=shapes), "sums binary")
-            _add_encoded(flat, sums.toArrow()["sums"])
-            return totals
-        finally:
-            shared.destroy()
-
-    def sum_by_key(
-        self, emit: Callable[[Block], KeyedSums], condense: Callable[[KeyedSums], T], n_keys: int, width: int
-    ) -> list[T]:
-        """Add up what the blocks ``emit`` by key, and ``condense`` each share of the keys to something small.
-
-        There may be any number of keys: unless their sums are few, they are shuffled and never fetched.
-        """
-
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys, sums = _add_keyed(map(emit, _unpack(batches)), width)
-            yield pa.record_batch({"key": keys, "sums": as_lists(sums.astype(np.float32))})
-
-        def condense_share(batches: Iterable[pa.RecordBatch]) -> T:
-            pieces = (KeyedSums(batch["key"].to_numpy(), batch["sums"].flatten().to_numpy()) for batch in batches)
-            return condense(_add_keyed(pieces, width))
 
-        def condense_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"result": [cloudpickle.dumps(condense_share(batches))]})
+def pack(examples: DataFrame) -> DataFrame:
+    """One row of binaries per :class:`Block`, which a pass can read without any conversion."""
 
-        partial_sums = self.packed.mapInArrow(sum_partition, "key long, sums array<float>")
-        n_shares = math.ceil(self.n_partitions * n_keys * width / MAX_FETCHED_SUMS)
-        if n_shares == 1:
-            return [condense_share(partial_sums.toArrow().to_batches())]
-        shares = partial_sums.repartition(min(n_shares, self.n_partitions), "key")
-        results = shares.mapInArrow(condense_partition, "result binary")
-        return [cloudpickle.loads(result) for (result,) in results.collect()]
+    def pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([[array.tobytes()] for array in Block.of(batch)], names=Block._fields)
 
+    return examples.mapInArrow(pack_batches, ", ".join(f"{name} binary" for name in Block._fields))
 
-@contextmanager
-def packed_blocks(examples: TrainingSet, n_features: int, reserved: Column | None = None) -> Iterator[Blocks]:
-    """Pack the examples and keep them cached while in use. ``reserved`` flags some for special treatment.
 
-    A term's feature is its id modulo ``n_features``.
-    """
-    rows = examples.dealt().select(
-        examples.class_index().alias("_label"),
-        (F.lit(False) if reserved is None else reserved).cast("int").alias("_reserved"),
-        "term_ids",
-        "term_counts",
-    )
-    n_features = max(n_features, 1)
-    schema = ", ".join(f"{name} binary" for name in Block._fields)
-    with cached(rows.mapInArrow(partial(_pack, n_features=n_features), schema)) as packed:
-        yield Blocks(packed, examples.n_partitions, n_features)
+def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
+    for packed in zip(*(batch[name] for name in Block._fields), strict=True):
+        yield Block(*(np.frombuffer(field.as_buffer(), np.int64) for field in packed))
 
 
-def matrix_cells(term_ids: pa.Array, term_counts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, term id and count of each cell in a batch of matrix rows."""
-    rows = np.repeat(np.arange(len(term_ids)), term_ids.value_lengths().to_numpy())
-    return rows, term_ids.flatten().to_numpy().astype(np.intp), term_counts.flatten().to_numpy()
+def flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of each element of an array column."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
@@ -129,65 +54,13 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def _pack(batches: Iterator[pa.RecordBatch], n_features: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, term_ids, counts = matrix_cells(batch["term_ids"], batch["term_counts"])
-        features, columns = np.unique(term_ids % n_features, return_inverse=True)
-        block = Block(batch["_label"].to_numpy(), batch["_reserved"].to_numpy(), features, rows, columns, counts)
-        yield pa.record_batch([[array.astype(np.int32).tobytes()] for array in block], names=Block._fields)
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for packed in zip(*batch.columns, strict=True):
-            yield Block(*(np.frombuffer(field.as_buffer(), np.int32).astype(np.intp) for field in packed))
-
-
-def _sum_blocks(
-    batches: Iterator[pa.RecordBatch], add: Callable[..., None], shared: Broadcast, shapes: Sequence[tuple[int, ...]]
-) -> Iterator[pa.RecordBatch]:
-    parameters = cloudpickle.loads(shared.value)
-    flat, totals = _zeros(shapes)
-    for block in _unpack(batches):
-        add(block, parameters, *totals)
-    yield _encode(flat)
-
-
-def _sum_partials(batches: Iterator[pa.RecordBatch], shapes: Sequence[tuple[int, ...]]) -> Iterator[pa.RecordBatch]:
-    flat, _ = _zeros(shapes)
-    for batch in batches:
-        _add_encoded(flat, batch["sums"])
-    yield _encode(flat)
-
-
-def _zeros(shapes: Sequence[tuple[int, ...]]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """One flat array, and views of it in the given shapes."""
-    ends = np.cumsum([math.prod(shape) for shape in shapes])
-    flat = np.zeros(ends[-1])
-    return flat, [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes, strict=True)]
-
-
-def _encode(flat: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"sums": [pa.compress(flat.astype(np.float32), "lz4", asbytes=True)]})
-
-
-def _add_encoded(flat: np.ndarray, payloads: Iterable[pa.BinaryScalar]) -> None:
-    for payload in payloads:
-        flat += np.frombuffer(pa.decompress(payload.as_buffer(), 4 * len(flat), "lz4"), np.float32)
-
-
-def _add_keyed(pieces: Iterable[KeyedSums], width: int) -> KeyedSums:
-    """Pieces are merged whenever they outweigh the total so far, so memory follows the distinct keys."""
-    total, pending = KeyedSums(np.zeros(0, np.int64), np.zeros((0, width))), []
-    for piece in pieces:
-        pending.append(piece)
-        if sum(len(keys) for keys, _ in pending) > max(len(total.keys), MAX_FETCHED_SUMS // width):
-            total, pending = _merge([total, *pending], width), []
-    return _merge([total, *pending], width)
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """A non-empty array column, whose arrays are equally long, as a two-dimensional array."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _merge(pieces: Sequence[KeyedSums], width: int) -> KeyedSums:
-    keys, places = np.unique(np.concatenate([piece.keys for piece in pieces]), return_inverse=True)
-    cells = (places[:, None] * width + np.arange(width)).ravel()
-    sums = np.bincount(cells, np.concatenate([piece.sums.ravel() for piece in pieces]), len(keys) * width)
-    return KeyedSums(keys, sums.reshape(len(keys), width))
+def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number from each start up to its end, preceded by the place of its span."""
+    lengths = ends - starts
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    return owners, np.arange(len(owners)) + (ends - np.cumsum(lengths))[owners]

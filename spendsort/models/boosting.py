@@ -1,169 +1,271 @@
-"""Multiclass gradient-boosted trees on sparse term counts.
+"""Gradient-boosted trees on sparse term counts, one ensemble per class against the rest.
 
-Spark ML's boosted trees are binary and make every row dense, which rules out a real vocabulary.
-Here each stage adds one tree per class under the softmax loss, with second-order leaf values
-(Friedman, 2001). Trees are *oblivious*: all nodes of a level ask the same question, "does this term
-occur at least so often?" (Lou and Obukhov, "Gradient boosted decision tables", 2017). That suits
-sparse text, and lets a whole stage be grown in a single pass over the examples.
+Spark ML's boosted trees make every row dense, which rules out a real vocabulary. Here a tree grows
+level by level from the loss's derivatives, summed by node and question over the non-zero cells only
+(Chen and Guestrin, "A scalable tree boosting system", 2016). Every node chooses among all terms and
+all their thresholds, given its own rows. Each example's scores are carried from stage to stage.
+
+Examples that are too large to broadcast stay partitioned, and each level is one Spark aggregation.
+Smaller ones are broadcast to one task per class, which saves hundreds of jobs. Derivatives are rounded
+to a fixed grid, so their sums are exact, and both plans grow the same trees in any partitioning.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsort.models.base import Classifier, TrainingSet
-from spendsort.models.blocks import Block, KeyedSums, as_lists, matrix_cells, packed_blocks
+from spendsort.functions.arrays import number_array
+from spendsort.models.base import Classifier, TrainingSet, known_occurrences
+from spendsort.models.blocks import Block, as_lists, as_matrix, flattened, pack, spans, unpack
+from spendsort.models.questions import terms_and_thresholds, with_answers
 from spendsort.models.scores import decide
 from spendsort.operators.documents import carried_columns
+from spendsort.operators.lookup import SizedTable
 from spendsort.operators.matrix import count_matrix
+from spendsort.session import materialize
 
-# Question number ``term_id * len(THRESHOLDS) + i`` asks whether the count reaches ``THRESHOLDS[i]``.
-THRESHOLDS = (1, 2, 4)
-# No row answers yes to this one. It fills the levels for which no useful question is left.
+# No row answers yes to this one. It stands at the nodes that aren't split.
 _NO_QUESTION = -1
-_LEAF_PENALTY = 1.0
-
-
-class _Trees(NamedTuple):
-    """Base scores by class, questions by stage, class and level, and leaf values by stage, class and leaf."""
+_LEAF_PENALTY, _MIN_GAIN = 1.0, 1e-6
+_GRID = 2.0**-20
+_TREES = "stage long, label long, questions array<long>, leaves array<double>"
 
-    base: np.ndarray
-    questions: np.ndarray
-    leaves: np.ndarray
+Number = TypeVar("Number", np.ndarray, Column)
 
 
-class _Findings(NamedTuple):
-    """By class: the full steps for the newest trees' leaves, and the best next questions with their gains."""
-
-    steps: np.ndarray
-    questions: np.ndarray
-    gains: np.ndarray
+class _Settings(NamedTuple):
+    base: Sequence[float]
+    stages: int
+    depth: int
+    rate: float
 
 
 @dataclass(frozen=True)
 class BoostedTrees(Classifier):
-    """The trees refer to terms by id, and their size doesn't depend on the amount of data."""
+    """Each class's ``base`` log odds, and a row of ``trees`` per stage and class. Neither grows with the data."""
 
     algorithm = "XGB"
 
     base: Sequence[float]
-    questions: Sequence
-    leaves: Sequence
+    trees: pa.Table
 
     @classmethod
-    def fit(cls, examples: TrainingSet, stages: int = 30, depth: int = 6, rate: float = 0.3) -> "BoostedTrees":
-        """Grow ``stages`` trees per class, with every vocabulary term as a candidate for every level.
-
-        A pass sums the loss's derivatives by leaf, which settles the newest trees' values, and by
-        question, which picks the questions of the next ones.
-        """
-        n_classes, n_terms = len(examples.classes), examples.vocabulary.n_rows
-        base = np.log(np.array(list(examples.class_sizes.values())) / examples.n_examples)
-        trees = _Trees(base, np.zeros((0, n_classes, depth), int), np.zeros((0, n_classes, 2**depth)))
-        newest = np.full((n_classes, depth), _NO_QUESTION)
-        with packed_blocks(examples, n_terms) as blocks:
-            for stage in range(stages + 1):
-                findings = blocks.sum_by_key(
-                    partial(_derivative_sums, trees=trees, newest=newest),
-                    partial(_condense, newest=newest),
-                    n_keys=n_terms * len(THRESHOLDS) + 2**depth,
-                    width=2 * n_classes,
-                )
-                steps, questions, gains = zip(*findings, strict=True)
-                if stage:
-                    leaves = np.vstack([trees.leaves, [rate * sum(steps)]])
-                    trees = _Trees(base, np.vstack([trees.questions, [newest]]), leaves)
-                newest, _ = _best(np.hstack(questions), np.hstack(gains), depth)
-        return cls(examples.class_sizes, examples.vocabulary, *(array.tolist() for array in trees))
-
-    def _predict(self, rows: DataFrame) -> DataFrame:
-        trees = _Trees(np.array(self.base), np.array(self.questions), np.array(self.leaves))
+    def fit(cls, examples: TrainingSet, stages: int = 100, depth: int = 6, rate: float = 0.3) -> "BoostedTrees":
+        """Grow ``stages`` trees per class on all examples."""
+        sizes = np.array(list(examples.class_sizes.values()))
+        settings = _Settings(np.log((sizes + 0.5) / (examples.n_examples - sizes + 0.5)).tolist(), stages, depth, rate)
+        labelled = examples.rows.select(*examples.key, examples.class_index().alias("label"), "term_ids", "term_counts")
+        rows = materialize(examples.dealt(with_answers(labelled)).select("label", "features"))
+        (n_cells,) = rows.agg(F.sum(F.size("features"))).first()
+        is_small = SizedTable(rows, examples.n_examples, 16 * (examples.n_examples + n_cells)).fits_broadcast
+        trees = (_boost_by_class if is_small else _boost_by_partition)(rows, settings)
+        return cls(examples.class_sizes, examples.vocabulary, settings.base, _in_order(trees))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """The classes' own probabilities are scaled to sum to one."""
+        trees, base = _in_order(self.trees), np.array(self.base)
+        questions, leaves = (
+            as_matrix(trees[name].combine_chunks()).reshape(len(trees) // len(base), len(base), -1)
+            for name in ("questions", "leaves")
+        )
 
         def score(term_ids: pa.Array, term_counts: pa.Array) -> pa.Array:
-            return as_lists(_Answers(len(term_ids), *matrix_cells(term_ids, term_counts)).scores(trees).T)
+            postings, margins = _Postings(term_ids, term_counts), np.repeat(base[:, None], len(term_ids), axis=1)
+            for asked, values in zip(questions, leaves, strict=True):
+                margins += np.take_along_axis(values, postings.leaves(asked), axis=1)
+            return as_lists(-np.logaddexp(0, -margins.T))
 
         matrix = count_matrix(rows, self.vocabulary) if "terms" in rows.columns else rows
-        scored = matrix.select(
-            *carried_columns(matrix),
-            F.expr("aggregate(term_counts, 0L, (total, count) -> total + count) AS n_known"),
-            F.arrow_udf(score, "array<double>")("term_ids", "term_counts").alias("scores"),
-        )
-        return decide(scored, self.classes)
+        scores = F.arrow_udf(score, "array<double>")("term_ids", "term_counts").alias("scores")
+        return decide(matrix.select(*carried_columns(matrix), known_occurrences(), scores), self.classes)
+
 
+class _Tree:
+    """A growing tree. On a "no" a row keeps its node's number; on a "yes" at ``level`` it adds ``2 ** level``.
 
-class _Answers:
-    """Which rows of a block answer yes to which questions, sorted by question."""
+    ``questions`` lists the levels one after another, and ``totals`` holds each node's gradient and curvature.
+    """
 
-    def __init__(self, n_rows: int, rows: np.ndarray, term_ids: np.ndarray, counts: np.ndarray):
-        cells, levels = np.nonzero(counts[:, None] >= np.array(THRESHOLDS))
-        pairs = np.sort((term_ids[cells] * len(THRESHOLDS) + levels) * n_rows + rows[cells])
-        self.n_rows = n_rows
-        self.questions, self.rows = np.divmod(pairs, n_rows)
+    def __init__(self, depth: int, root_totals: Sequence[float]):
+        self.questions, self.totals = np.full(2**depth - 1, _NO_QUESTION), np.zeros((2, 2**depth))
+        self.totals[:, 0], self.n_levels = root_totals, 0
+
+    def add_level(self, nodes: np.ndarray, questions: np.ndarray, yes_totals: np.ndarray) -> None:
+        _at_level(self.questions, self.n_levels)[nodes] = questions
+        self.totals[:, nodes + 2**self.n_levels] = yes_totals
+        self.totals[:, nodes] -= yes_totals
+        self.n_levels += 1
+
+    def leaves(self, rate: float) -> np.ndarray:
+        return -rate * self.totals[0] / (self.totals[1] + _LEAF_PENALTY)
+
+
+class _Histogram:
+    """A block's gradients and curvatures for one class, summed by node and by question answered with yes."""
+
+    def __init__(self, block: Block, label: int, scores: np.ndarray):
+        self._block, self._derivatives, self._n_levels = block, _derivatives(block, label, scores), 0
+        self.row_nodes, self._bins = np.zeros(len(scores), np.intp), block.columns.copy()
+        self.nodes, self.questions = np.zeros(len(block.features), np.intp), block.features
+        self.sums = self._sum(block.columns, block.rows)
+
+    def follow(self, tree: _Tree) -> "_Histogram":
+        """Send the rows down the tree's new levels. Only those that answer yes are summed again."""
+        for level in range(self._n_levels, tree.n_levels):
+            is_asked = _at_level(tree.questions, level)[self.nodes] == self.questions
+            says_yes = np.zeros(len(self.row_nodes), bool)
+            says_yes[self._block.rows[is_asked[self._bins]]] = True
+            self.row_nodes[says_yes] += 2**level
+
+            moved = np.flatnonzero(says_yes[self._block.rows])
+            sources, targets = np.unique(self._bins[moved], return_inverse=True)
+            self._bins[moved], parted = len(self.nodes) + targets, self._sum(targets, self._block.rows[moved])
+            self.sums[:, sources] -= parted
+            self.sums = np.concatenate([self.sums, parted], axis=1)
+            self.nodes = np.concatenate([self.nodes, self.nodes[sources] + 2**level])
+            self.questions = np.concatenate([self.questions, self.questions[sources]])
+        self._n_levels = tree.n_levels
+        return self
+
+    def best_splits(self, tree: _Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For a block that holds all examples: each node's best question, the lowest of equals, and its sums."""
+        gains = _gain(*self.sums, *tree.totals.take(self.nodes, axis=1))
+        highest = np.full(2**tree.n_levels, _MIN_GAIN)
+        np.maximum.at(highest, self.nodes, gains)
+        best = np.flatnonzero(gains == highest[self.nodes])
+        best = best[np.argsort(self.questions[best])]
+        nodes, firsts = np.unique(self.nodes[best], return_index=True)
+        return nodes, self.questions[best[firsts]], self.sums[:, best[firsts]]
+
+    def _sum(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(bins, values[rows]) for values in self._derivatives], float)
+
+
+class _Postings:
+    """The cells of a batch of matrix rows, sorted by term."""
+
+    def __init__(self, term_ids: pa.Array, term_counts: pa.Array):
+        (rows, terms), (_, counts) = flattened(term_ids), flattened(term_counts)
+        order = np.argsort(terms)
+        self._n_rows, self._rows, self._terms, self._counts = len(term_ids), rows[order], terms[order], counts[order]
 
     def leaves(self, questions: np.ndarray) -> np.ndarray:
-        """For one stage's questions (classes by levels), the leaf of every class and row."""
-        n_classes, depth = questions.shape
-        leaves = np.zeros((n_classes, self.n_rows), np.intp)
-        starts, ends = (np.searchsorted(self.questions, questions, side) for side in ("left", "right"))
-        for label, level in np.ndindex(n_classes, depth):
-            leaves[label][self.rows[starts[label, level] : ends[label, level]]] += 1 << level
-        return leaves
-
-    def scores(self, trees: _Trees) -> np.ndarray:
-        """The summed leaf values of all trees, by class and row."""
-        scores = np.repeat(trees.base[:, None], self.n_rows, axis=1)
-        for questions, values in zip(trees.questions, trees.leaves, strict=True):
-            for label, leaves in enumerate(self.leaves(questions)):
-                scores[label] += values[label][leaves]
-        return scores
-
-
-def _derivative_sums(block: Block, trees: _Trees, newest: np.ndarray) -> KeyedSums:
-    """Each class's gradients, then each class's curvatures, summed by leaf and by question answered yes.
-
-    Leaves take the negative keys, counted from the end as in Python.
-    """
-    answers = _Answers(len(block.labels), block.rows, block.features[block.columns], block.counts)
-    scores = answers.scores(trees)
-    probabilities = np.exp(scores - scores.max(axis=0))
-    probabilities /= probabilities.sum(axis=0)
-
-    n_leaves = 2 ** newest.shape[1]
-    asked, starts = np.unique(answers.questions, return_index=True)
-    sums = np.zeros((2, len(newest), n_leaves + len(asked)))
-    for label, (probability, leaves) in enumerate(zip(probabilities, answers.leaves(newest), strict=True)):
-        gradient, curvature = probability - (block.labels == label), 2 * probability * (1 - probability)
-        for order, derivative in enumerate((gradient, curvature)):
-            sums[order, label, :n_leaves] = np.bincount(leaves, derivative, n_leaves)
-            sums[order, label, n_leaves:] = np.add.reduceat(derivative[answers.rows], starts)
-    return KeyedSums(np.concatenate([np.arange(-n_leaves, 0), asked]), np.vstack(sums).T)
-
-
-def _condense(totals: KeyedSums, newest: np.ndarray) -> _Findings:
-    """A question gains what a full step for the rows that answer yes would take off the loss.
-
-    The sums predate the newest trees, so the questions that those have just used up sit this one out.
-    """
-    n_classes, depth = newest.shape
-    gradients, curvatures = np.split(totals.sums.T, 2)
-    steps = -gradients / (curvatures + _LEAF_PENALTY)
-    is_leaf = totals.keys < 0
-    leaf_steps = np.zeros((n_classes, 2**depth))
-    leaf_steps[:, totals.keys[is_leaf]] = steps[:, is_leaf]
-
-    is_open = np.array([~is_leaf & ~np.isin(totals.keys, used) for used in newest])
-    padding = ((0, 0), (0, depth))
-    questions = np.pad(np.where(is_open, totals.keys, _NO_QUESTION), padding, constant_values=_NO_QUESTION)
-    return _Findings(leaf_steps, *_best(questions, np.pad(-gradients * steps * is_open, padding), depth))
-
-
-def _best(questions: np.ndarray, gains: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """In each row, the questions with the highest gains, and those gains."""
-    places = np.argpartition(gains, -count, axis=1)[:, -count:]
-    return np.take_along_axis(questions, places, axis=1), np.take_along_axis(gains, places, axis=1)
+        """For one stage's trees, the leaf of every class and row."""
+        nodes = np.zeros((len(questions), self._n_rows), np.intp)
+        for level in range(questions.shape[1].bit_length()):
+            terms, thresholds = terms_and_thresholds(_at_level(questions, level).ravel())
+            asked, cells = spans(*np.searchsorted(self._terms, np.array([terms, terms + 1], self._terms.dtype)))
+            labels, rows = asked >> level, self._rows[cells]
+            is_yes = (nodes[labels, rows] == asked % 2**level) & (self._counts[cells] >= thresholds[asked])
+            nodes[labels[is_yes], rows[is_yes]] += 2**level
+        return nodes
+
+
+def _boost_by_class(rows: DataFrame, settings: _Settings) -> pa.Table:
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(Block.of(pa.concat_batches(rows.toArrow().to_batches()))))
+
+    def boost(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = Block(*shared.value)
+        for label in (label for batch in batches for label in batch["id"].to_pylist()):
+            scores, grown = np.full(len(block.labels), settings.base[label]), []
+            for stage in range(settings.stages):
+                histogram = _Histogram(block, label, scores)
+                tree = _Tree(settings.depth, _derivatives(block, label, scores).sum(axis=1))
+                for _ in range(settings.depth):
+                    tree.add_level(*histogram.follow(tree).best_splits(tree))
+                scores += tree.leaves(settings.rate)[histogram.follow(tree).row_nodes]
+                grown.append(_tree_row(stage, label, tree, settings))
+            yield pa.RecordBatch.from_pylist(grown)
+
+    n_classes = len(settings.base)
+    try:
+        return rows.sparkSession.range(n_classes, numPartitions=n_classes).mapInArrow(boost, _TREES).toArrow()
+    finally:
+        shared.destroy()
+
+
+def _boost_by_partition(rows: DataFrame, settings: _Settings) -> pa.Table:
+    blocks, trees, grown = pack(rows), [], []
+    schema = f"{blocks.schema.toDDL()}, scores array<array<double>>, totals array<double>"
+    for stage in range(settings.stages):
+        blocks = materialize(blocks.mapInArrow(partial(_carry_scores, trees, settings), schema))
+        totals = blocks.select(F.posexplode("totals")).groupBy("pos").sum("col").toArrow().sort_by("pos")[1]
+        trees = [_Tree(settings.depth, own) for own in totals.to_numpy().reshape(-1, 2)]
+        for _ in range(settings.depth):
+            labels, nodes, questions, *sums = (column.to_numpy() for column in _best_splits(blocks, trees))
+            for label, tree in enumerate(trees):
+                is_own = labels == label
+                tree.add_level(nodes[is_own], questions[is_own], np.array(sums)[:, is_own])
+        grown += [_tree_row(stage, label, tree, settings) for label, tree in enumerate(trees)]
+    return pa.Table.from_pylist(grown)
+
+
+def _carry_scores(
+    trees: Sequence[_Tree], settings: _Settings, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add the last stage's trees to each block's ``scores``, and total the derivatives there."""
+    for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+        (block,) = unpack(row)
+        if trees:
+            scores = as_matrix(row["scores"][0].values).copy()
+            for label, (own, tree) in enumerate(zip(scores, trees, strict=True)):
+                own += tree.leaves(settings.rate)[_Histogram(block, label, own).follow(tree).row_nodes]
+        else:
+            scores = np.outer(settings.base, np.ones(len(block.labels)))
+        totals = np.ravel([_derivatives(block, label, own).sum(axis=1) for label, own in enumerate(scores)])
+        yield row.select(Block._fields).append_column("scores", [list(scores)]).append_column("totals", [totals])
+
+
+def _best_splits(blocks: DataFrame, trees: Sequence[_Tree]) -> pa.Table:
+    """By class and node, the best question over all blocks, the lowest of equals, and its sums."""
+
+    def histograms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, scores in zip(unpack(batch), batch["scores"], strict=True):
+                for label, (own, tree) in enumerate(zip(as_matrix(scores.values), trees, strict=True)):
+                    bins = _Histogram(block, label, own).follow(tree)
+                    yield pa.record_batch([np.full_like(bins.nodes, label), bins.nodes, bins.questions, *bins.sums], names)
+
+    names = ["label", "node", "question", "gradient", "curvature"]
+    parts = blocks.mapInArrow(histograms, "label long, node long, question long, gradient double, curvature double")
+    sums = parts.groupBy(*names[:3]).agg(*(F.sum(name).alias(name) for name in names[3:]))
+    place = (F.col("label") * trees[0].totals.shape[1] + F.col("node")).cast("int")
+    totals = (number_array(own.tolist())[place] for own in np.hstack([tree.totals for tree in trees]))
+    splits = sums.withColumn("gain", _gain(F.col("gradient"), F.col("curvature"), *totals))
+    best = F.min(F.struct(-F.col("gain"), *names[2:])).alias("best")
+    chosen = splits.where(F.col("gain") >= _MIN_GAIN).groupBy("label", "node").agg(best)
+    return chosen.select("label", "node", *(f"best.{name}" for name in names[2:])).toArrow()
+
+
+def _derivatives(block: Block, label: int, scores: np.ndarray) -> np.ndarray:
+    probabilities = 0.5 + 0.5 * np.tanh(0.5 * scores)
+    derivatives = np.array([probabilities - (block.labels == label), probabilities * (1 - probabilities)])
+    return np.round(derivatives / _GRID) * _GRID
+
+
+def _gain(gradient: Number, curvature: Number, node_gradient: Number, node_curvature: Number) -> Number:
+    """How much more the two sides of a split take off the loss than their node alone."""
+
+    def worth(slope: Number, bend: Number) -> Number:
+        return slope * slope / (bend + _LEAF_PENALTY)
+
+    rest = worth(node_gradient - gradient, node_curvature - curvature)
+    return worth(gradient, curvature) + rest - worth(node_gradient, node_curvature)
+
+
+def _at_level(questions: np.ndarray, level: int) -> np.ndarray:
+    return questions[..., 2**level - 1 : 2 ** (level + 1) - 1]
+
+
+def _tree_row(stage: int, label: int, tree: _Tree, settings: _Settings) -> dict:
+    return {"stage": stage, "label": label, "questions": tree.questions, "leaves": tree.leaves(settings.rate)}
+
+
+def _in_order(trees: pa.Table) -> pa.Table:
+    return trees.sort_by([("stage", "ascending"), ("label", "ascending")])

@@ -1,114 +1,200 @@
-"""A random forest over term counts, fitted by Spark ML.
+"""A random forest on sparse term counts, grown level by level from Spark aggregates.
 
-Spark ML holds every training row densely and stops at depth 30, so it can't take a column for each
-term of a real vocabulary, nor test the terms one after another. Dropping terms would cost much
-accuracy. Instead, the commonest terms keep a column of their own, and every term also adds its count
-to a pool shared with the terms that point to the same class about as clearly (after Baker and
-McCallum, "Distributional clustering of words for text classification", 1998).
+Spark ML holds every row densely and stops at depth 30, whereas trees on text must test thousands of
+terms one after another. Here only the non-zero cells are counted; the side of a split that lacks the
+term follows by subtraction from its node's totals. Trees grow until no split improves them.
+
+As usual, a split is the best by Gini impurity among a random square root of the terms. A pass deals
+all terms into such groups at each node and keeps every group's best split. Sparse terms hardly
+compete for rows, so those splits are chained, best first: a row takes the first that it answers with
+yes. Each branch, and the rest of the rows, is a node of the next pass. A dozen passes thus grow a
+tree that is a thousand questions deep.
 """
 
+import math
 from dataclasses import dataclass
-from typing import Any
+from itertools import accumulate
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsort.functions.arrays import number_array, string_array
-from spendsort.models.base import Classifier, TrainingSet, aggregate_terms
+from spendsort.models.base import Classifier, TrainingSet, known_occurrences
+from spendsort.models.blocks import as_lists, as_matrix, flattened, spans
+from spendsort.models.questions import term_of, terms_and_thresholds, with_answers
+from spendsort.operators.documents import carried_columns
 from spendsort.operators.lookup import SizedTable
-from spendsort.operators.matrix import count_vectors
+from spendsort.operators.matrix import count_matrix
 from spendsort.session import materialize
-from spendsort.sources.catalog import Draft, Version
-
-# A term's clarity is the damped share of its examples that lie in its commonest class.
-# These bounds part each class's weak, fair and strong pool.
-_CLARITY_BOUNDS = (0.45, 0.7)
-_CLARITY_DAMPING = 2
-_POOLS_PER_CLASS = len(_CLARITY_BOUNDS) + 1
 
-_MIN_DEPTH, _MAX_DEPTH = 16, 30
-# A split must gain this share of what parting off an average class would, which keeps noise out of the trees.
-_MIN_GAIN = 0.03
+MAX_EXAMPLES = 200_000
+# The question of the branch that takes a node's remaining rows.
+_OTHERWISE = -1
+_NO_NODE = np.iinfo(np.int32).max
+_MIN_GAIN = 1e-6
+_MAX_DRAWS = 20
+_BRANCHES = pa.schema({"node": pa.int32(), "question": pa.int64(), "child": pa.int32()})
 
 
 @dataclass(frozen=True)
 class RandomForest(Classifier):
-    """The vocabulary table names the ``columns`` that each term's count is added to."""
+    """``branches`` lead from a ``node`` to a ``child``; ``tallies`` hold each node's ``weight`` by ``label``.
+
+    The first nodes are the roots, and a node's children are numbered in the order of its chain.
+    """
 
     algorithm = "RF"
 
-    forest: RandomForestClassificationModel
+    n_trees: int
+    branches: pa.Table
+    tallies: pa.Table
 
     @classmethod
     def fit(
-        cls, examples: TrainingSet, trees: int = 20, depth: int | None = None, own_columns: int = 128, seed: int = 42
+        cls, examples: TrainingSet, trees: int = 20, max_examples: int = MAX_EXAMPLES, seed: int = 42
     ) -> "RandomForest":
-        """Grow bootstrapped Gini trees that try a square root of the columns at every node.
+        """Grow each tree on its own bootstrap sample, with every term as a candidate.
 
-        A level tends to part one class from the rest, so by default the depth follows their number.
+        A sample is as large as the training set, or about ``max_examples`` if that is less; this bounds
+        the number of nodes. All draws are hashes of the seed, so the partitioning has no effect.
         """
-        vocabulary = _assign_columns(examples, own_columns)
-        n_classes = len(examples.classes)
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-        vectors = _vectorize(examples.dealt(), vocabulary, n_classes * _POOLS_PER_CLASS + own_columns)
-        estimator = RandomForestClassifier(
-            numTrees=trees,
-            maxDepth=depth or min(max(n_classes, _MIN_DEPTH), _MAX_DEPTH),
-            impurity="gini",
-            featureSubsetStrategy="sqrt",
-            maxBins=8,
-            minInfoGain=_MIN_GAIN / n_classes,
-            seed=seed,
-            featuresCol="_features",
-            probabilityCol="_probabilities",
-            predictionCol="",
-            rawPredictionCol="",
+        weights = _bootstrap_weights(examples, trees, min(1.0, max_examples / examples.n_examples), seed)
+        drawn = examples.rows.select(
+            *examples.key, examples.class_index().alias("label"), weights.alias("weights"), "term_ids", "term_counts"
         )
-        labelled = materialize(vectors.select(examples.class_index().alias("label", metadata=nominal), "_features"))
-        return cls(examples.class_sizes, vocabulary, estimator.fit(labelled))
-
-    def _predict(self, rows: DataFrame) -> DataFrame:
-        voted = self.forest.transform(_vectorize(rows, self.vocabulary, self.forest.numFeatures))
-        shares = voted.withColumn("_probabilities", vector_to_array("_probabilities"))
-        best = F.array_max("_probabilities")
-        predicted = F.element_at(string_array(self.classes), F.array_position("_probabilities", best).cast("int"))
-        return shares.withColumns({"predicted": predicted, "probability": best}).drop("_features", "_probabilities")
-
-    def save(self, draft: Draft) -> dict[str, Any]:
-        self.forest.save(draft.reserve("forest", "spark-ml"))
-        return {name: value for name, value in super().save(draft).items() if name != "forest"}
-
-    @classmethod
-    def load(cls, version: Version, parameters: dict[str, Any]) -> "RandomForest":
-        (path,) = version.paths("forest")
-        return super().load(version, {**parameters, "forest": RandomForestClassificationModel.load(path)})
-
-
-def _assign_columns(examples: TrainingSet, own_columns: int) -> SizedTable:
-    """Pools come first, by class; then the commonest terms' own columns. Only training labels are used."""
-    vocabulary = examples.vocabulary
-    commonest = vocabulary.rows.orderBy(F.desc("df"), "term").select("term_id").take(own_columns)
-    rank = F.array_position(number_array((term_id for (term_id,) in commonest), "int"), F.col("term_id"))
-    own_column = F.when(rank > 0, len(examples.classes) * _POOLS_PER_CLASS + rank - 1)
-
-    uses = examples.rows.select(examples.class_index().alias("class"), F.explode("term_ids").alias("term_id"))
-    top = F.max(F.struct("count", "class"))
-    clarity = top["count"] / (F.sum("count") + _CLARITY_DAMPING)
-    pool = top["class"] * _POOLS_PER_CLASS + _number_reached(clarity, _CLARITY_BOUNDS)
-    pools = uses.groupBy("term_id", "class").count().groupBy("term_id").agg(pool.alias("pool"))
-
-    columns = F.concat_ws(" ", "pool", own_column).alias("columns")
-    terms = vocabulary.rows.join(pools, "term_id", "left").select(*vocabulary.rows.columns, columns)
-    return SizedTable(materialize(terms), vocabulary.n_rows, vocabulary.n_bytes + 24 * vocabulary.n_rows)
-
-
-def _number_reached(value: Column, bounds: tuple[float, ...]) -> Column:
-    return sum((value >= bound).cast("int") for bound in bounds)
-
-
-def _vectorize(rows: DataFrame, vocabulary: SizedTable, width: int) -> DataFrame:
-    hits = F.repeat(F.concat("columns", F.lit(" ")), F.col("tf").cast("int"))
-    gathered = aggregate_terms(rows, vocabulary, F.split(F.concat_ws("", F.collect_list(hits)), " ").alias("_hits"))
-    return count_vectors(gathered, [str(column) for column in range(width)], "_hits", "_features").drop("_hits")
+        roots = F.transform("weights", lambda weight, tree: F.when(weight > 0, tree).otherwise(_NO_NODE))
+        rows = examples.dealt(with_answers(drawn.where(F.array_max("weights") > 0)))
+        rows = rows.select("label", "weights", "features", roots.alias("nodes"))
+        n_groups = math.isqrt(examples.vocabulary.n_rows) + 1
+
+        branches, tallies, n_nodes = [_BRANCHES.empty_table()], [], trees
+        while True:
+            rows = materialize(rows).where(F.array_min("nodes") < _NO_NODE).coalesce(examples.n_partitions)
+            visits = rows.select("label", "features", F.inline(F.arrays_zip("nodes", "weights")).alias("node", "weight"))
+            totals = visits.where(F.col("node") < _NO_NODE).groupBy("node", "label").agg(F.sum("weight").alias("weight"))
+            tallies.append(_sorted(totals.toArrow()))
+            level = _chain(_best_splits(visits, tallies[-1], n_groups, seed), n_nodes)
+            if not len(level):
+                break
+            branches.append(level)
+            n_nodes += len(level)
+            rows = rows.withColumn("nodes", _next_nodes(level))
+
+        all_branches, all_tallies = pa.concat_tables(branches), pa.concat_tables(tallies)
+        is_taken = np.isin(all_branches["child"], all_tallies["node"])
+        return cls(examples.class_sizes, examples.vocabulary, trees, all_branches.filter(is_taken), all_tallies)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Each tree votes with the class shares of the last node on the row's path that had any examples."""
+        router, n_trees, n_classes = _Router(self.branches), self.n_trees, len(self.classes)
+        nodes, labels, weights = (column.to_numpy() for column in _sorted(self.tallies))
+        shares = weights / np.bincount(nodes, weights)[nodes]
+
+        def vote(term_ids: pa.Array, term_counts: pa.Array) -> pa.Array:
+            votes = np.zeros((len(term_ids), n_classes))
+            cells = *flattened(term_ids), flattened(term_counts)[1]
+            for root in range(n_trees):
+                leaves = router.descend(np.full(len(votes), root), *cells)
+                voters, entries = spans(np.searchsorted(nodes, leaves), np.searchsorted(nodes, leaves, "right"))
+                votes[voters, labels[entries]] += shares[entries]
+            return as_lists(votes / votes.sum(axis=1, keepdims=True))
+
+        matrix = count_matrix(rows, self.vocabulary) if "terms" in rows.columns else rows
+        voted = matrix.withColumn("_votes", F.arrow_udf(vote, "array<double>")("term_ids", "term_counts"))
+        best = F.array_max("_votes")
+        predicted = F.element_at(string_array(self.classes), F.array_position("_votes", best).cast("int"))
+        answers = known_occurrences(), predicted.alias("predicted"), best.alias("probability")
+        return voted.select(*carried_columns(matrix), *answers)
+
+
+class _Router:
+    """Finds a row's branch by looking up its few terms, rather than by walking the node's long chain."""
+
+    def __init__(self, branches: pa.Table):
+        nodes, questions, children = (column.to_numpy() for column in _sorted(branches))
+        terms, thresholds = terms_and_thresholds(questions)
+        self._keys = np.append(self._key(nodes, terms), np.iinfo(np.int64).max)
+        self._thresholds, self._children = np.append(thresholds, 0), np.append(children, _NO_NODE)
+
+    def step(self, nodes: np.ndarray, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The child that each row goes to from its node, or ``_NO_NODE``. The other arguments are the rows' cells."""
+        places, exists = self._find(nodes, _OTHERWISE)
+        children = np.where(exists, self._children[places], _NO_NODE)
+        places, exists = self._find(nodes[rows], terms)
+        is_yes = exists & (counts >= self._thresholds[places])
+        np.minimum.at(children, rows[is_yes], self._children[places[is_yes]])
+        return children
+
+    def descend(self, nodes: np.ndarray, *cells: np.ndarray) -> np.ndarray:
+        while (moves := (children := self.step(nodes, *cells)) != _NO_NODE).any():
+            nodes, cells = np.where(moves, children, nodes), [part[moves[cells[0]]] for part in cells]
+        return nodes
+
+    def _find(self, nodes: np.ndarray, terms: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        keys = self._key(nodes, terms)
+        places = np.searchsorted(self._keys, keys)
+        return places, self._keys[places] == keys
+
+    @staticmethod
+    def _key(nodes: np.ndarray, terms: np.ndarray | int) -> np.ndarray:
+        return (nodes.astype(np.int64) << 32) + terms
+
+
+def _bootstrap_weights(examples: TrainingSet, trees: int, rate: float, seed: int) -> Column:
+    """How often each tree draws a row: a Poisson count, read off a hash of seed, tree and key."""
+    bounds = number_array(accumulate(math.exp(-rate) * rate**k / math.factorial(k) for k in range(_MAX_DRAWS)))
+
+    def count(draw: Column) -> Column:
+        return F.size(F.filter(bounds, lambda bound: bound <= draw))
+
+    def draw(tree: Column) -> Column:
+        return F.xxhash64(F.lit(seed), tree, *examples.key) / 2.0**64 + 0.5
+
+    return F.transform(F.transform(number_array(range(trees), "int"), draw), count)
+
+
+def _best_splits(visits: DataFrame, tallies: pa.Table, n_groups: int, seed: int) -> pa.Table:
+    """For each ``node`` with several labels and each group of terms, the ``question`` with the highest ``gain``."""
+    nodes, _, weights = (column.to_numpy() for column in tallies)
+    sizes, squares = (np.bincount(nodes, values)[nodes] for values in (weights, weights**2))
+    totals = pa.table([*tallies.columns, sizes, squares], ["node", "label", "of_label", "size", "squares"])
+    totals = totals.filter(weights < sizes)
+    mixed = SizedTable(visits.sparkSession.createDataFrame(totals), len(totals), 2 * totals.nbytes)
+
+    answers = visits.join(mixed.for_join, ["node", "label"]).withColumn("question", F.explode("features"))
+    by_label = answers.groupBy("node", "question", "label").agg(
+        F.sum("weight").alias("weight"), *(F.max(name).alias(name) for name in ("of_label", "size", "squares"))
+    )
+    # The fall in weighted Gini impurity. The sum of squares on the "no" side is expanded binomially.
+    gain = F.expr("""sum(weight * weight) / sum(weight) - max(squares / size)
+        + try_divide(max(squares) - sum(weight * (2 * of_label - weight)), max(size) - sum(weight))""")
+    splits = by_label.groupBy("node", "question").agg(gain.alias("gain")).where(F.col("gain") > _MIN_GAIN)
+    lot = F.xxhash64(F.lit(seed), "node", term_of("question"))
+    best = F.max(F.struct("gain", lot.alias("lot"), "question")).alias("best")
+    return splits.groupBy("node", F.pmod(lot, n_groups)).agg(best).select("node", "best.*").toArrow()
+
+
+def _chain(splits: pa.Table, first_child: int) -> pa.Table:
+    """Order each node's splits by their gain, end with the branch for the rest, and number the children."""
+    ranked = splits.sort_by([("node", "ascending"), ("gain", "descending"), ("lot", "descending")])
+    nodes, questions = ranked["node"].to_numpy(), ranked["question"].to_numpy()
+    ends = np.searchsorted(nodes, np.unique(nodes), "right")
+    nodes, questions = np.insert(nodes, ends, np.unique(nodes)), np.insert(questions, ends, _OTHERWISE)
+    return pa.table([nodes, questions, first_child + np.arange(len(nodes))], schema=_BRANCHES)
+
+
+def _next_nodes(level: pa.Table) -> Column:
+    router = _Router(level)
+
+    def step(nodes: pa.Array, features: pa.Array) -> pa.Array:
+        rows, questions = flattened(features)
+        children = [router.step(own, rows, *terms_and_thresholds(questions)) for own in as_matrix(nodes).T]
+        return as_lists(np.column_stack(children).astype(np.int32))
+
+    return F.arrow_udf(step, "array<int>")("nodes", "features")
+
+
+def _sorted(table: pa.Table) -> pa.Table:
+    return table.sort_by([(name, "ascending") for name in table.column_names[:2]])

@@ -1,14 +1,16 @@
-"""Minimizing one regularized hinge loss from sums that Spark computes over the examples.
+"""Minimizing one regularized hinge loss, over weights that may be spread across a cluster.
 
-The hinge is smoothed by a softplus whose temperature falls as the search closes in, and steps are
-taken by L-BFGS (Nocedal, 1980). Each pass also yields a point of the dual problem, whose value no
-solution can undercut, so the search stops on proof that it is close enough rather than on a guess.
+The hinge is smoothed by a softplus whose temperature falls as the search closes in. Steps are taken by
+L-BFGS in its vector-free form (Chen, Wang and Zhou, "Large-scale L-BFGS using MapReduce", 2014): the
+search sees only inner products, which add up over any cut of the terms, and answers with coefficients
+that each share of the terms applies to its own ``vectors``. Each pass also yields a point of the dual
+problem, whose value no solution can undercut, so the search stops on proof that it is close enough.
 
-In all vectors the last element belongs to the intercept, which isn't penalized.
+An example's *pull* is the slope of its smoothed loss: near the cost C if it violates the margin, near 0
+if it doesn't. Pulls are also the dual variables.
 """
 
 import math
-from collections import deque
 from typing import NamedTuple
 
 import numpy as np
@@ -17,119 +19,158 @@ _FIRST_TEMPERATURE, _COOLING = 0.1, 0.65
 # The temperature falls once smoothing causes this share of the gap between objective and lower bound.
 _COOLING_SHARE = 0.7
 _STIFFNESS = 0.7
-_HISTORY = 20
+# Twenty steps are remembered, and the newest waits in a further slot until it is accepted.
+_SLOTS = 21
 _SUFFICIENT_DECREASE = 1e-4
 _ABSOLUTE_TOLERANCE = 0.005
 # Relative changes of the loss that are smaller than this are lost in the precision of its sum.
 _NOISE = 1e-6
 _TINY = 1e-12
+# Products over so few terms at a time stay in the cache, and don't wake BLAS's threads.
+_TERMS_AT_ONCE = 512
 
+# The rows of ``vectors``, which has a column per term. The base is the last point that was accepted.
+BEST, _BASE, TRIAL, _DUAL, POSITIVE_PULL, NEGATIVE_PULL = range(6)
+_STEPS = slice(6, 6 + _SLOTS)
+_CHANGES = slice(_STEPS.stop, _STEPS.stop + _SLOTS)
+_GRADIENT, _BASE_GRADIENT, N_VECTORS = range(_CHANGES.stop, _CHANGES.stop + 3)
+_DUAL_BASIS, _SLOPES = slice(_DUAL, NEGATIVE_PULL + 1), slice(_CHANGES.start, N_VECTORS)
 
-class Pass(NamedTuple):
-    """Sums over the examples at the trial weights.
 
-    An example's *pull* is the slope of its smoothed loss: near the cost C if it violates the
-    margin, near 0 if it doesn't. Pulls are also the dual variables.
-    """
+class Pass(NamedTuple):
+    """Sums over the examples at the trial weights."""
 
     hinge_loss: float
     smooth_loss: float
     smoothing_gap: float
-    positive_pull: np.ndarray
-    negative_pull: np.ndarray
+    positive_pull: float
+    negative_pull: float
+
+
+class Move(NamedTuple):
+    """The search's answer to a pass. The next step is scaled down until no weight moves by more than 1."""
+
+    is_best: bool
+    is_base: bool
+    of_dual_basis: np.ndarray
+    of_steps: np.ndarray
+    of_slopes: np.ndarray
+    least_divisor: float = 1.0
+
+
+def absorb(vectors: np.ndarray, slot: int, penalty: float = 1.0) -> None:
+    """Given the pulls at the trial, note its gradient, and in ``slot`` how both differ from the base's."""
+    vectors[_GRADIENT] = penalty * vectors[TRIAL] - vectors[POSITIVE_PULL] + vectors[NEGATIVE_PULL]
+    vectors[_STEPS][slot] = vectors[TRIAL] - vectors[_BASE]
+    vectors[_CHANGES][slot] = vectors[_GRADIENT] - vectors[_BASE_GRADIENT]
+
 
+def inner_products(vectors: np.ndarray) -> np.ndarray:
+    """All that the search needs to know of the vectors, as one flat array."""
 
-class _Point(NamedTuple):
-    weights: np.ndarray
-    value: float
-    gradient: np.ndarray
-    scale: np.ndarray
+    def products(own: np.ndarray) -> np.ndarray:
+        pairs = (own[_DUAL_BASIS],) * 2, (own[_STEPS], own[_SLOPES]), (own[_CHANGES] * _scale(own), own[_SLOPES])
+        return np.concatenate([[own[TRIAL] @ own[TRIAL]], *((left @ right.T).ravel() for left, right in pairs)])
+
+    return sum(map(products, np.split(vectors, range(_TERMS_AT_ONCE, vectors.shape[1], _TERMS_AT_ONCE), axis=1)))
+
+
+def longest_step(vectors: np.ndarray, move: Move) -> np.ndarray:
+    return np.abs(_step(vectors, move)).max(initial=move.least_divisor, keepdims=True)
+
+
+def advance(vectors: np.ndarray, move: Move, divisor: float) -> None:
+    vectors[_DUAL] = move.of_dual_basis @ vectors[_DUAL_BASIS]
+    if move.is_best:
+        vectors[BEST] = vectors[TRIAL]
+    if move.is_base:
+        vectors[[_BASE, _BASE_GRADIENT]] = vectors[[TRIAL, _GRADIENT]]
+    vectors[TRIAL] += _step(vectors, move) / divisor
 
 
 class HingeSearch:
-    """Proposes ``trial`` weights and a ``temperature``, and learns from the pass made with them."""
+    """Steers one machine. It holds only the vectors of the ``intercept``, which isn't penalized."""
 
-    def __init__(self, n_features: int, n_positive: int, n_negative: int, tolerance: float):
-        self.tolerance = tolerance
-        self.temperature = _FIRST_TEMPERATURE
+    def __init__(self, n_positive: int, n_negative: int, tolerance: float):
+        self.tolerance, self.temperature = tolerance, _FIRST_TEMPERATURE
         # Start from the best constant answer: the larger side's, by just enough of a margin.
-        self.trial = np.zeros(n_features + 1)
         log_odds = math.log((n_positive + 1) / (n_negative + 1))
-        self.trial[-1] = math.copysign(1, log_odds) + self.temperature * log_odds
-
-        self.best, self.objective = self.trial, math.inf
-        self._dual_mass, self._dual_weights = 0.0, np.zeros(n_features)
-        self._base: _Point | None = None
-        self._history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_HISTORY)
+        self.intercept = np.zeros((N_VECTORS, 1))
+        self.intercept[TRIAL] = math.copysign(1, log_odds) + self.temperature * log_odds
 
-    @property
-    def lower_bound(self) -> float:
-        return self._dual_mass - _dot(self._dual_weights, self._dual_weights) / 2
+        self.objective, self.lower_bound, self._dual_mass = math.inf, 0.0, 0.0
+        self._base_value: float | None = None
+        self._history: list[int] = []
 
     @property
     def converged(self) -> bool:
-        """Whether ``best`` is proven to be within the relative tolerance of the minimum."""
+        """Whether the best weights are proven to be within the relative tolerance of the minimum."""
         return self.objective <= (1 + self.tolerance) * self.lower_bound + _ABSOLUTE_TOLERANCE
 
-    def update(self, sums: Pass) -> None:
-        penalized = np.append(self.trial[:-1], 0.0)
-        penalty = _dot(penalized, penalized) / 2
-        objective = penalty + sums.hinge_loss
-        if objective < self.objective:
-            self.best, self.objective = self.trial, objective
-        self._raise_lower_bound(sums)
-
-        # Terms that many examples pull on are the stiffest, so they take the shortest steps.
-        scale = (1 + sums.positive_pull + sums.negative_pull) ** -_STIFFNESS
-        gradient = penalized - sums.positive_pull + sums.negative_pull
-        point = _Point(self.trial, penalty + sums.smooth_loss, gradient, scale)
-        if (base := self._base) is not None:
-            step, change = point.weights - base.weights, point.gradient - base.gradient
-            if (curvature := _dot(step, change)) > _TINY:
-                self._history.append((step, change, curvature))
-            promised = -_dot(base.gradient, step)
-            if promised > _NOISE * base.value and point.value > base.value - _SUFFICIENT_DECREASE * promised:
+    @property
+    def free_slot(self) -> int:
+        return min(set(range(_SLOTS)) - set(self._history))
+
+    def answer(self, sums: Pass, products: np.ndarray) -> Move:
+        """Judge the trial by a pass, and by the :func:`inner_products` of the terms that have absorbed it."""
+        slot = self.free_slot
+        self.intercept[[POSITIVE_PULL, NEGATIVE_PULL], 0] = sums.positive_pull, sums.negative_pull
+        absorb(self.intercept, slot, penalty=0.0)
+        penalty, dual_products = products[0] / 2, products[1:10].reshape(3, 3)
+        by_steps, by_changes = (products + inner_products(self.intercept))[10:].reshape(2, _SLOTS, -1)
+
+        objective, value = penalty + sums.hinge_loss, penalty + sums.smooth_loss
+        of_dual_basis = self._raise_lower_bound(sums, dual_products)
+        stay = Move(objective < self.objective, False, of_dual_basis, np.zeros(_SLOTS), np.zeros(_SLOTS + 2))
+        self.objective = min(self.objective, objective)
+        if (base_value := self._base_value) is not None:
+            if by_steps[slot, slot] > _TINY:
+                self._history = [*self._history, slot][1 - _SLOTS :]
+            promised = -by_steps[slot, -1]
+            if promised > _NOISE * base_value and value > base_value - _SUFFICIENT_DECREASE * promised:
                 # The step went too far. Go back to the lowest point of a parabola through both its ends.
-                lowest = promised / (2 * (point.value - base.value + promised))
-                self.trial = base.weights + np.clip(lowest, 0.1, 0.5) * step
-                return
+                stay.of_steps[slot] = np.clip(promised / (2 * (value - base_value + promised)), 0.1, 0.5) - 1
+                return stay
             open_gap = max(objective - self.lower_bound, self.tolerance * self.lower_bound)
             if sums.smoothing_gap > _COOLING_SHARE * open_gap:
                 # Now the smoothing holds the gap open. Cool down and look at the same weights again.
                 self.temperature *= _COOLING
-                self._base = None
-                return
-        self._base = point
-        direction = self._direction(point)
-        self.trial = point.weights - direction / max(1.0, np.abs(direction).max())
+                self._base_value = None
+                return stay
+        self._base_value = value
+        return self._descend(stay._replace(is_base=True), by_steps, by_changes)
 
-    def _raise_lower_bound(self, sums: Pass) -> None:
+    def _raise_lower_bound(self, sums: Pass, products: np.ndarray) -> np.ndarray:
         """Mix the pass's pulls, scaled so that both sides balance, into the best dual point so far."""
-        side = min(sums.positive_pull[-1], sums.negative_pull[-1])
-        if side <= 0:
-            return
-        weights = side * (sums.positive_pull / sums.positive_pull[-1] - sums.negative_pull / sums.negative_pull[-1])
-        mass_step, step = 2 * side - self._dual_mass, weights[:-1] - self._dual_weights
-        share = np.clip((mass_step - _dot(self._dual_weights, step)) / max(_dot(step, step), _TINY), 0, 1)
-        self._dual_mass += share * mass_step
-        self._dual_weights = self._dual_weights + share * step
-
-    def _direction(self, point: _Point) -> np.ndarray:
-        """The gradient times the inverse curvature that recent steps suggest."""
-        direction, shares = point.gradient.copy(), []
-        for step, change, curvature in reversed(self._history):
-            shares.append(_dot(step, direction) / curvature)
-            direction -= shares[-1] * change
-        direction *= point.scale
-        if not self._history:
-            return direction / max(np.abs(direction).max(), _TINY)
-        _, change, curvature = self._history[-1]
-        direction *= curvature / _dot(change, change * point.scale)
-        for (step, change, curvature), share in zip(self._history, reversed(shares), strict=True):
-            direction += (share - _dot(change, direction) / curvature) * step
-        return direction
-
-
-def _dot(left: np.ndarray, right: np.ndarray) -> float:
-    """Without BLAS, whose threads would keep spinning on all cores while the next pass runs."""
-    return np.einsum("i,i", left, right)
+        dual, side = np.array([1.0, 0.0, 0.0]), min(sums.positive_pull, sums.negative_pull)
+        if side > 0:
+            step = np.array([-1, side / sums.positive_pull, -side / sums.negative_pull])
+            mass_step = 2 * side - self._dual_mass
+            share = np.clip((mass_step - dual @ products @ step) / max(step @ products @ step, _TINY), 0, 1)
+            dual += share * step
+            self._dual_mass += share * mass_step
+            self.lower_bound = self._dual_mass - dual @ products @ dual / 2
+        return dual
+
+    def _descend(self, move: Move, by_steps: np.ndarray, by_changes: np.ndarray) -> Move:
+        """Go against the gradient times the inverse curvature that the remembered steps suggest."""
+        slots = self._history
+        move.of_slopes[_SLOTS] = -1
+        if not slots:
+            return move._replace(least_divisor=_TINY)
+        curvatures = np.triu(by_steps[np.ix_(slots, slots)])
+        move.of_slopes[slots] = shares = np.linalg.solve(curvatures, by_steps[slots, _SLOTS])
+        move.of_slopes[:] *= curvatures[-1, -1] / by_changes[slots[-1], slots[-1]]
+        corrections = np.diag(curvatures) * shares + by_changes[slots] @ move.of_slopes
+        move.of_steps[slots] = -np.linalg.solve(curvatures.T[::-1, ::-1], corrections[::-1])[::-1]
+        return move
+
+
+def _step(vectors: np.ndarray, move: Move) -> np.ndarray:
+    along_slopes = np.einsum("i,ij", move.of_slopes, vectors[_SLOPES])
+    return np.einsum("i,ij", move.of_steps, vectors[_STEPS]) + _scale(vectors) * along_slopes
+
+
+def _scale(vectors: np.ndarray) -> np.ndarray:
+    """Terms that many examples pull on are the stiffest, so they take the shortest steps."""
+    return (1 + vectors[POSITIVE_PULL] + vectors[NEGATIVE_PULL]) ** -_STIFFNESS

@@ -64,7 +64,8 @@ class NaiveBayes(Classifier):
         entry = F.when(F.col("label").isNotNull(), F.struct("label", "count", "n_examples"))
         is_kept = F.col("term").isNotNull() & (F.sum("count") >= min_count)
         term = [name for name in ("term", "term_id") if name in tallies.columns]
-        terms = materialize(tallies.groupBy(*term).agg(is_kept.alias("kept"), F.collect_list(entry).alias("entries")))
+        by_term = is_kept.alias("kept"), F.sum("count").alias("cf"), F.collect_list(entry).alias("entries")
+        terms = materialize(tallies.groupBy(*term).agg(*by_term))
 
         # One pass sums up the classes and measures the vocabulary, counting each term at its first entry.
         kept, is_first = F.col("kept"), F.coalesce("place", F.lit(0)) == 0
@@ -80,7 +81,7 @@ class NaiveBayes(Classifier):
             )
         )
         vocabulary = SizedTable(
-            terms.where(kept).select(*term, F.map_from_arrays("entries.label", "entries.count").alias("counts")),
+            terms.where(kept).select(*term, "cf", F.map_from_arrays("entries.label", "entries.count").alias("counts")),
             n_rows=sum(row.n_terms for row in summary),
             n_bytes=sum(row.n_bytes for row in summary),
         )
@@ -93,7 +94,7 @@ class NaiveBayes(Classifier):
         n_examples = self.n_examples
         return [math.log(count / n_examples) for count in self.class_sizes.values()]
 
-    def _predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame) -> DataFrame:
         likelihoods = F.transform(string_array(self.classes), self._log_likelihood).alias("weights")
         weights = self.vocabulary.select("*", likelihoods, added_bytes=8 * len(self.classes))
         return decide(linear_scores(rows, weights, self.log_priors), self.classes)

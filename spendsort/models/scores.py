@@ -5,10 +5,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsort.functions.arrays import number_array, string_array
-from spendsort.models.base import aggregate_terms
+from spendsort.functions.arrays import bind, number_array, string_array
+from spendsort.models.base import aggregate_terms, known_occurrences
 from spendsort.operators.documents import carried_columns
-from spendsort.operators.lookup import SizedTable
+from spendsort.operators.lookup import SizedTable, large_constant
+from spendsort.operators.matrix import count_listed_terms
 
 # Each class gets a running sum of its own in Spark's generated code. The JVM won't compile that code
 # for many more classes than this, so more are summed in groups of this size.
@@ -20,8 +21,13 @@ _TIE = 1e-14
 def linear_scores(
     rows: DataFrame, weights: SizedTable, intercepts: Sequence[float], also_on: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace the terms by ``n_known`` and ``scores``: each class's intercept plus the terms' ``weights``."""
+    """Replace the terms by ``n_known`` and ``scores``: each class's intercept plus the terms' ``weights``.
+
+    Nothing is shuffled unless the weights are too large to broadcast.
+    """
     n_classes = len(intercepts)
+    if n_classes and weights.n_rows and weights.fits_broadcast and not also_on:
+        return _scores_within_rows(rows, weights, intercepts)
     if n_classes <= CLASSES_AT_ONCE:
         sums = _sums(f"{_weighted(index)} + {intercept!r}D" for index, intercept in enumerate(intercepts))
         return aggregate_terms(rows, weights, sums, also_on)
@@ -53,6 +59,25 @@ def decide(scored: DataFrame, classes: Sequence[str]) -> DataFrame:
     return ranked.withColumns(decision).drop("scores", "_best", "_odds")
 
 
+def _scores_within_rows(rows: DataFrame, weights: SizedTable, intercepts: Sequence[float]) -> DataFrame:
+    order = "term_id" if "term_id" in weights.rows.columns else "term"
+    table = weights.rows.select(F.col(order).alias("order"), "term", "weights").toArrow().sort_by("order")
+    matrix = count_listed_terms(rows, table["term"].to_pylist()) if "terms" in rows.columns else rows
+
+    def summed(inputs: Column) -> Column:
+        def add(scores: Column, cell: Column) -> Column:
+            own = F.slice(inputs["weights"], cell["term_ids"] * len(intercepts) + 1, len(intercepts))
+            return F.zip_with(scores, own, lambda score, weight: score + cell["term_counts"] * weight)
+
+        return F.aggregate(inputs["cells"], number_array(intercepts), add)
+
+    flat = large_constant(rows.sparkSession, table["weights"].combine_chunks().flatten().to_numpy())
+    inputs = F.struct(flat.alias("weights"), F.arrays_zip("term_ids", "term_counts").alias("cells"))
+    # Every column is used once below, so Spark merges both projections and never copies the weights into a row.
+    gathered = matrix.select(*carried_columns(matrix), known_occurrences(), inputs.alias("_all_weights"))
+    return gathered.withColumn("scores", bind(F.col("_all_weights"), summed)).drop("_all_weights")
+
+
 def _weighted(index: int | str) -> str:
     return f"coalesce(sum(tf * get(weights, {index})), 0D)"
 

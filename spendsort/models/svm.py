@@ -4,10 +4,9 @@ Spark ML's ``LinearSVC`` fits one class at a time, in hundreds of passes each, a
 probabilities. Here all classes share every pass over the examples, and some dozens suffice.
 """
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,31 +15,21 @@ from pyspark.sql import functions as F
 
 from spendsort.functions.arrays import string_array
 from spendsort.models.base import Classifier, TrainingSet
-from spendsort.models.blocks import Block, Blocks, as_lists, packed_blocks
-from spendsort.models.hinge import HingeSearch, Pass
+from spendsort.models.blocks import as_matrix
+from spendsort.models.hinge import BEST, TRIAL, HingeSearch, absorb, advance, inner_products, longest_step
 from spendsort.models.scores import decide, linear_scores
+from spendsort.models.term_vectors import HeldVectors, TableVectors, Trial, term_vectors, with_weights
 from spendsort.operators.lookup import SizedTable, small_table
 from spendsort.operators.splits import stable_holdout
-from spendsort.session import materialize
 
-logger = logging.getLogger(__name__)
-
-MAX_PASSES = 1_000
-# How many weights the machines may have together, and how many of them one pass may broadcast.
-MAX_WEIGHTS, MAX_WEIGHTS_PER_PASS = 1 << 23, 1 << 21
+MAX_PASSES = 10_000
 
 _CALIBRATION_SHARE, _CALIBRATION_SEED, _CALIBRATION_TOLERANCE = 0.2, 7, 0.5
 _SHARPNESS_GRID = np.geomspace(0.1, 20, 48)
-# Texts with more term occurrences than this count as long.
-_USUAL_LENGTH = 30
 
 
-class _Trial(NamedTuple):
-    label: int
-    skips_reserved: bool
-    cost: float
-    temperature: float
-    weights: np.ndarray
+class NotConvergedError(RuntimeError):
+    """The weights could not be proven to be near the optimum, so there is no model."""
 
 
 @dataclass(frozen=True)
@@ -57,25 +46,41 @@ class LinearSvm(Classifier):
 
     @classmethod
     def fit(
-        cls, examples: TrainingSet, cost: float = 1.0, tolerance: float = 0.045, calibrate: bool = True
+        cls,
+        examples: TrainingSet,
+        cost: float = 1.0,
+        tolerance: float = 0.045,
+        calibrate: bool = True,
+        max_passes: int = MAX_PASSES,
     ) -> "LinearSvm":
-        """Bring each class's ``|w|² / 2 + cost * hinge loss`` within ``tolerance`` of its minimum.
+        """Bring each class's ``|w|² / 2 + cost * hinge loss`` within ``tolerance`` of its minimum, on all examples.
 
-        Margins on examples that a machine has learned look too sure. To ``calibrate``, a rougher
-        second set of machines leaves a fifth of the examples out, and is measured on those.
+        Raises :class:`NotConvergedError` if ``max_passes`` don't prove that. Margins on examples that a
+        machine has learned look too sure. To ``calibrate``, a rougher second set of machines leaves a fifth
+        of the examples out, and is measured on those.
         """
-        labels = range(len(examples.classes))
-        problems = [(label, skips) for skips in ((False, True) if calibrate else (False,)) for label in labels]
-        reserved = stable_holdout(examples.key, _CALIBRATION_SHARE, _CALIBRATION_SEED)
-        with packed_blocks(examples, _feature_count(examples), reserved) as blocks:
-            at_once = max(1, MAX_WEIGHTS_PER_PASS // blocks.n_features)
-            groups = [problems[start : start + at_once] for start in range(0, len(problems), at_once)]
-            solutions = np.concatenate([_solve(blocks, examples, group, cost, tolerance) for group in groups])
-            machines, rough_machines = solutions[: len(labels)], solutions[len(labels) :]
-            sharpness = _calibrate(blocks, rough_machines) if calibrate else 1.0
-        return cls(examples.class_sizes, _weight_table(examples, machines[:, :-1]), machines[:, -1].tolist(), sharpness)
-
-    def _predict(self, rows: DataFrame) -> DataFrame:
+        n_classes = len(examples.classes)
+        searches = [
+            HingeSearch(size, examples.n_examples - size, own_tolerance)
+            for own_tolerance in ((tolerance, _CALIBRATION_TOLERANCE) if calibrate else (tolerance,))
+            for size in examples.class_sizes.values()
+        ]
+        is_reserved = stable_holdout(examples.key, _CALIBRATION_SHARE, _CALIBRATION_SEED)
+        matrix = examples.rows.select(*examples.key, examples.class_index().alias("label"), "term_ids", "term_counts")
+        rows = examples.dealt(matrix).withColumn("reserved", is_reserved.cast("int"))
+        rows = rows.withColumnsRenamed({"term_ids": "features", "term_counts": "counts"})
+        with term_vectors(rows, len(searches), examples.vocabulary) as vectors:
+            _solve(vectors, searches, n_classes, cost, max_passes)
+            terms = with_weights(examples.vocabulary, vectors.by_term(BEST), len(searches))
+
+        def machines(first: int) -> tuple[SizedTable, list[float]]:
+            weights = terms.rows.withColumn("weights", F.slice("weights", first + 1, n_classes))
+            return replace(terms, rows=weights), [own.intercept[BEST].item() for own in searches[first:][:n_classes]]
+
+        sharpness = _calibrate(linear_scores(matrix.where(is_reserved), *machines(n_classes))) if calibrate else 1.0
+        return cls(examples.class_sizes, *machines(0), sharpness)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
         sharpened = F.transform("weights", lambda weight: weight * self.sharpness)
         weights = replace(self.vocabulary, rows=self.vocabulary.rows.withColumn("weights", sharpened))
         intercepts = [intercept * self.sharpness for intercept in self.intercepts]
@@ -89,102 +94,52 @@ class LinearSvm(Classifier):
         return pairs.select(string_array(self.classes)[F.col("index")].alias("label"), "term", "weight")
 
 
-def _feature_count(examples: TrainingSet) -> int:
-    """One feature per term, unless that would take more than :data:`MAX_WEIGHTS`.
-
-    Beyond that, terms share features (Weinberger et al., "Feature hashing for large scale multitask
-    learning", 2009): every occurrence still counts, and the weights stop growing.
-    """
-    n_terms, affordable = examples.vocabulary.n_rows, MAX_WEIGHTS // len(examples.classes)
-    if n_terms > affordable:
-        logger.warning("%d terms share %d weights in each support vector machine.", n_terms, affordable)
-    return min(n_terms, affordable)
-
-
 def _solve(
-    blocks: Blocks, examples: TrainingSet, problems: Sequence[tuple[int, bool]], cost: float, tolerance: float
-) -> np.ndarray:
-    """Advance one search per ``(label, skips_reserved)`` in shared passes, each until it has converged."""
-    sizes = list(examples.class_sizes.values())
-    searches = {
-        (label, skips): HingeSearch(
-            blocks.n_features,
-            n_positive=sizes[label],
-            n_negative=examples.n_examples - sizes[label],
-            tolerance=_CALIBRATION_TOLERANCE if skips else tolerance,
+    vectors: HeldVectors | TableVectors, searches: Sequence[HingeSearch], n_classes: int, cost: float, max_passes: int
+) -> None:
+    """Advance all searches in shared passes, each until it has converged. The rough ones come after the others."""
+    active = dict(enumerate(searches))
+    for _ in range(max_passes):
+        passes = vectors.pull(
+            [
+                Trial(number, number % n_classes, number >= n_classes, cost, own.temperature, own.intercept[TRIAL, 0])
+                for number, own in active.items()
+            ]
         )
-        for label, skips in problems
-    }
-    active = dict(searches)
-    for _ in range(MAX_PASSES):
-        trials = [_Trial(*problem, cost, search.temperature, search.trial) for problem, search in active.items()]
-        shapes = [(len(trials), 3), (len(trials), 2, blocks.n_features + 1)]
-        for search, losses, pulls in zip(active.values(), *blocks.sum(_add_pulls, trials, shapes), strict=True):
-            search.update(Pass(*losses, *pulls))
-        active = {problem: search for problem, search in active.items() if not search.converged}
-        if not active:
-            break
-    else:
-        logger.warning("%d machines are not proven to have converged after %d passes.", len(active), MAX_PASSES)
-    return np.array([search.best for search in searches.values()])
-
-
-def _margins(block: Block, weights: np.ndarray) -> np.ndarray:
-    contributions = weights[block.features][block.columns] * block.counts
-    return np.bincount(block.rows, contributions, len(block.labels)) + weights[-1]
-
-
-def _add_pulls(block: Block, trials: Sequence[_Trial], losses: np.ndarray, pulls: np.ndarray) -> None:
-    width = len(block.features)
-    # A long text's margin swings widely with every step, so its hinge is smoothed more widely too.
-    reach = np.maximum(1, np.bincount(block.rows, block.counts, len(block.labels)) / _USUAL_LENGTH)
-    for index, trial in enumerate(trials):
-        side = (block.labels != trial.label).astype(np.intp)
-        slack = 1 - (1 - 2 * side) * _margins(block, trial.weights)
-        cost = trial.cost * (1 - trial.skips_reserved * block.reserved)
-        temperature = trial.temperature * reach
-        tail = np.exp(-np.minimum(np.abs(slack) / temperature, 100))
-        hinge = np.maximum(slack, 0) * cost
-        pull = np.where(slack > 0, 1, tail) / (1 + tail) * cost
-
-        softening = (temperature * np.log1p(tail) * cost).sum()
-        losses[index] += hinge.sum() + np.array([0, softening, -(pull * slack).sum()])
-        by_feature = np.bincount(block.columns + (width * side)[block.rows], pull[block.rows] * block.counts, 2 * width)
-        pulls[index][:, block.features] += by_feature.reshape(2, width)
-        pulls[index][:, -1] += np.bincount(side, pull, 2)
-
-
-def _calibrate(blocks: Blocks, machines: np.ndarray) -> float:
+        vectors.change({number: partial(absorb, slot=search.free_slot) for number, search in active.items()})
+        products = vectors.summarize(dict.fromkeys(active, inner_products), F.sum)
+        moves = {number: search.answer(passes[number], products[number]) for number, search in active.items()}
+        longest = vectors.summarize({number: partial(longest_step, move=move) for number, move in moves.items()}, F.max)
+
+        edits = {}
+        for number, move in moves.items():
+            (divisor,) = np.maximum(longest[number], longest_step(active[number].intercept, move))
+            edits[number] = partial(advance, move=move, divisor=divisor)
+            edits[number](active[number].intercept)
+        vectors.change(edits)
+        if not (active := {number: search for number, search in active.items() if not search.converged}):
+            return
+    raise NotConvergedError(f"{len(active)} support vector machines have not converged after {max_passes} passes.")
+
+
+def _calibrate(scored: DataFrame) -> float:
     """The sharpness with the least squared error of the probabilities on the reserved examples.
 
     Log loss would let a few wrong labels make every answer timid. As in Platt (1999), the targets are
     softened a little, so that a few lucky examples can't make the sharpness infinite.
     """
-    shapes = [(1,), (len(_SHARPNESS_GRID), 2)]
-    (n_reserved,), sums = blocks.sum(_add_probabilities, machines, shapes)
-    squares, own = sums.T
-    errors = squares - 2 * own * (n_reserved + 1) / (n_reserved + 2)
-    return float(_SHARPNESS_GRID[np.argmin(errors)]) if n_reserved else 1.0
-
-
-def _add_probabilities(block: Block, machines: np.ndarray, n_reserved: np.ndarray, sums: np.ndarray) -> None:
-    reserved = block.reserved == 1
-    margins = np.array([_margins(block, weights)[reserved] for weights in machines])
-    margins -= margins.max(axis=0)
-    own = block.labels[reserved], np.arange(reserved.sum())
-    n_reserved += reserved.sum()
-    for index, sharpness in enumerate(_SHARPNESS_GRID):
-        odds = np.exp(sharpness * margins)
-        probabilities = odds / odds.sum(axis=0)
-        sums[index] += (probabilities**2).sum(), probabilities[own].sum()
-
-
-def _weight_table(examples: TrainingSet, weights: np.ndarray) -> SizedTable:
-    """The vocabulary with the column of ``weights`` (classes by features) that belongs to each term."""
-    n_classes, n_features = weights.shape
-    vocabulary = examples.vocabulary
-    columns = pa.table({"feature": np.arange(n_features), "weights": as_lists(weights.T)})
-    by_feature = vocabulary.rows.sparkSession.createDataFrame(columns)
-    featured = vocabulary.rows.withColumn("feature", F.col("term_id") % n_features)
-    terms = featured.join(by_feature, "feature").drop("feature")
-    return SizedTable(materialize(terms), vocabulary.n_rows, vocabulary.n_bytes + 8 * n_classes * vocabulary.n_rows)
+
+    def try_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            margins, own = as_matrix(batch["scores"]), (np.arange(len(batch)), batch["label"].to_numpy())
+            margins, sums = margins - margins.max(axis=1, keepdims=True), []
+            for sharpness in _SHARPNESS_GRID:
+                odds = np.exp(sharpness * margins)
+                probabilities = odds / odds.sum(axis=1, keepdims=True)
+                sums.append((sharpness, (probabilities**2).sum(), probabilities[own].sum(), len(batch)))
+            yield pa.record_batch(list(np.array(sums).T), ["sharpness", "squares", "own", "n"])
+
+    tried = scored.select("label", "scores").mapInArrow(try_all, "sharpness double, squares double, own double, n double")
+    error = F.sum("squares") - 2 * F.sum("own") * (F.sum("n") + 1) / (F.sum("n") + 2)
+    errors = dict(sorted(tried.groupBy("sharpness").agg(error).collect()))
+    return min(errors, key=errors.get, default=1.0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendsort.functions.arrays import without_terms
 from spendsort.operators.documents import occurrences
-from spendsort.operators.lookup import SizedTable, lookup, measure
+from spendsort.operators.lookup import SizedTable, lookup, lookup_terms, stored
 from spendsort.operators.vocabulary import MIN_COUNT
 from spendsort.session import materialize
 
@@ -42,22 +42,22 @@ class BatchTerms:
         """The same, with the frequencies computed once for several uses."""
         return replace(self, frequencies=materialize(self.frequencies))
 
-    def rare_terms(self) -> DataFrame:
-        """For each document that has any, the ``rare_terms`` that stay under the threshold in its batch."""
-        rare = self.frequencies.where(F.col("term").isNotNull() & (F.col("frequency") < self.min_count))
+    def rare_terms(self, vocabulary: SizedTable) -> SizedTable:
+        """For each document that has any, the vocabulary's ``rare_terms``: those under the threshold in its batch."""
+        rare = self.frequencies.where(F.col("frequency") < self.min_count)
+        rare = lookup_terms(rare, vocabulary, ["term"], how="semi")
         # Under a threshold of two, a rare term lies in the one document that the count has already
         # named. That saves shuffling all occurrences by batch and term, both of which can be hot.
         if self.min_count > 2:
             uses = occurrences(self.documents.select(self.batch, self.key, F.array_distinct("terms").alias("terms")))
-            pairs = measure(materialize(rare.select(self.batch, "term")))
-            rare = lookup(uses, pairs, [self.batch, "term"], "semi")
-        return rare.groupBy(self.key, self.batch).agg(F.collect_list("term").alias("rare_terms"))
+            rare = lookup(uses, stored(rare.select(self.batch, "term")), [self.batch, "term"], "semi")
+        return stored(rare.groupBy(self.key, self.batch).agg(F.collect_list("term").alias("rare_terms")))
 
-    def pruned(self) -> DataFrame:
-        """All documents, without the terms that stay under the threshold in their batch."""
+    def pruned(self, vocabulary: SizedTable) -> DataFrame:
+        """All documents, without the vocabulary's rare terms. They aren't shuffled while those fit a broadcast."""
         if self.min_count <= 1:
             return self.documents
-        marked = self.documents.join(self.rare_terms(), [self.key, self.batch], "left")
+        marked = self.documents.join(self.rare_terms(vocabulary).for_join, [self.key, self.batch], "left")
         return marked.withColumn("terms", without_terms(F.col("terms"), F.col("rare_terms"))).drop("rare_terms")
 
     def drift(self, vocabulary: SizedTable) -> DataFrame:

@@ -55,11 +55,10 @@ class TextProfile:
     def documents(self, rows: DataFrame, text: str = "item_description", reused: bool = False) -> DataFrame:
         """Replace the ``text`` column by its ``terms``.
 
-        Say that the result is ``reused`` if it will be read twice: stems are then stored in
-        between, whereas plain terms cost less to compute again than to store.
+        Say that the result is ``reused`` if it will be read twice: it is then stored, and the text cleaned once.
         """
         documents = rows.withColumn("terms", _terms(rows.sparkSession.sparkContext, self, text)).drop(text)
-        return materialize(documents) if reused and self.is_stemmed else documents
+        return materialize(documents) if reused else documents
 
 
 def carried_columns(documents: DataFrame) -> list[str]:

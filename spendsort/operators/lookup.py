@@ -29,7 +29,7 @@ class SizedTable:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table is within the session's limit for sending a copy to every executor."""
-        return self.n_bytes <= int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
     @property
     def for_join(self) -> DataFrame:
@@ -41,6 +41,11 @@ class SizedTable:
         return replace(self, rows=self.rows.select(*columns), n_bytes=self.n_bytes + added_bytes * self.n_rows)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About how many bytes a row takes in memory."""
     size = F.lit(8 * (len(rows.columns) + 1)).cast("long")
@@ -70,17 +75,30 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def lookup(facts: DataFrame, table: SizedTable, keys: Sequence[str], how: str = "left") -> DataFrame:
+def large_constant(spark: SparkSession, value: object) -> Column:
+    """A constant that travels beside the plan, where Spark doesn't copy, compare or print it as it does a literal."""
+    return spark.createDataFrame(pa.table({"value": [value]})).scalar()
+
+
+def lookup(
+    facts: DataFrame, table: SizedTable, keys: Sequence[str], how: str = "left", uses: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` to ``table`` (inner, left, semi or anti) without piling a hot key onto one task.
 
     A table within the broadcast limit is broadcast. A larger one is shuffled, and each key that
     would overfill a partition is salted: its facts are dealt out over several partitions, each of
-    which gets a copy of the key's row. A sample finds those keys; all facts are joined.
+    which gets a copy of the key's row. ``uses`` may give the keys' known ``count``; otherwise
+    a sample of the facts finds the hot ones. All facts are joined either way.
     """
     if table.fits_broadcast:
         return facts.join(F.broadcast(table.rows), list(keys), how)
 
-    hot_keys = F.broadcast(_hot_keys(facts, keys))
+    spark = facts.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if uses is None:
+        share = float(spark.conf.get(SAMPLE_SETTING, str(DEFAULT_SAMPLE)))
+        uses = facts.select(*keys, F.lit(1).alias("count")).sample(share, seed=0)
+    hot_keys = F.broadcast(small_table(spark, _hot_keys(uses, keys, partitions), "_key_hash long, _ways int"))
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -89,18 +107,24 @@ def lookup(facts: DataFrame, table: SizedTable, keys: Sequence[str], how: str =
 
     # A retried task must deal its rows as before, so the salt ignores values that may round differently.
     exact = [name for name, kind in facts.dtypes if not any(word in kind for word in ("double", "float", "map"))]
-    dealt = salted(facts, F.pmod(F.hash(*exact), ways))
+    # Facts with a null key match nothing, so they may go anywhere.
+    is_keyless = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    dealt = salted(facts, F.pmod(F.hash(*exact), F.when(is_keyless, partitions).otherwise(ways)))
     copied = salted(table.rows, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that fill more than one shuffle partition, of which there are fewer than partitions."""
-    spark = facts.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = facts.sample(float(spark.conf.get(SAMPLE_SETTING, str(DEFAULT_SAMPLE))), seed=0)
-    counts = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(partitions + 1).collect())
+def lookup_terms(
+    facts: DataFrame, vocabulary: SizedTable, keys: Sequence[str], *columns: Column | str, how: str = "left"
+) -> DataFrame:
+    """:func:`lookup` some ``columns`` of a vocabulary. Its ``cf`` tells the hot terms, so no text is read for that."""
+    uses = vocabulary.rows.select(*keys, F.col("cf").alias("count")) if "cf" in vocabulary.rows.columns else None
+    return lookup(facts, vocabulary.select(*keys, *columns), keys, how, uses)
+
+
+def _hot_keys(uses: DataFrame, keys: Sequence[str], partitions: int) -> list[tuple[int, int]]:
+    """The hash of each key that fills more than one shuffle partition, and how many it fills."""
+    counts = uses.select(F.xxhash64(*keys).alias("key_hash"), "count").rollup("key_hash").agg(F.sum("count").alias("n"))
+    largest = dict(counts.orderBy(F.desc("n")).limit(partitions + 1).collect())
     total = largest.pop(None, 0)
-    ways = ((key_hash, math.ceil(count * partitions / total)) for key_hash, count in largest.items())
-    return small_table(spark, [entry for entry in ways if entry[1] > 1], "_key_hash long, _ways int")
+    return [(key, math.ceil(n * partitions / total)) for key, n in largest.items() if n * partitions > total]

@@ -10,9 +10,9 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsort.functions.arrays import string_array, term_bag
+from spendsort.functions.arrays import BAG, string_array, term_bag
 from spendsort.operators.documents import carried_columns, non_empty
-from spendsort.operators.lookup import SizedTable, lookup
+from spendsort.operators.lookup import SizedTable, lookup_terms
 
 
 def count_matrix(documents: DataFrame, vocabulary: SizedTable, keep_empty: bool = True) -> DataFrame:
@@ -21,19 +21,26 @@ def count_matrix(documents: DataFrame, vocabulary: SizedTable, keep_empty: bool
     A document with only unknown terms stays, with empty arrays. One with no terms at all stays only
     if ``keep_empty``. Nothing is shuffled unless the vocabulary is too large to broadcast.
     """
-    carried = carried_columns(documents)
     documents = documents if keep_empty else non_empty(documents)
     if vocabulary.n_rows and vocabulary.fits_broadcast:
-        vectors = count_vectors(documents, ordered_terms(vocabulary), "terms", "_vector")
-        rows = vectors.select(*carried, F.unwrap_udt("_vector").alias("_vector"))
-        ids, counts = F.col("_vector.indices"), F.col("_vector.values").cast("array<long>")
-    else:
-        cells = documents.select(*carried, F.inline_outer(term_bag("terms")))
-        known = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "tf"))
-        aligned = lookup(cells, vocabulary.select("term", "term_id"), ["term"])
-        rows = aligned.groupBy(*carried).agg(F.sort_array(F.collect_list(known)).alias("_cells"))
-        ids, counts = F.col("_cells.term_id"), F.col("_cells.tf")
-    return rows.select(*carried, ids.alias("term_ids"), counts.alias("term_counts"))
+        return count_listed_terms(documents, ordered_terms(vocabulary))
+    return align_bags(documents.select(*carried_columns(documents), term_bag("terms").alias("bag")), vocabulary)
+
+
+def count_listed_terms(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Align documents, row by row, to a non-empty list of terms, whose places become the ids."""
+    carried = carried_columns(documents)
+    rows = count_vectors(documents, terms, "terms", "_vector").select(*carried, F.unwrap_udt("_vector").alias("_vector"))
+    counts = F.col("_vector.values").cast("array<long>")
+    return rows.select(*carried, F.col("_vector.indices").alias("term_ids"), counts.alias("term_counts"))
+
+
+def align_bags(rows: DataFrame, vocabulary: SizedTable) -> DataFrame:
+    """Align keyed rows with a ``bag`` of distinct ``term`` and ``tf`` to a vocabulary, by exact name."""
+    carried = [name for name in rows.columns if name != "bag"]
+    aligned = lookup_terms(rows.select(*carried, F.inline_outer("bag")), vocabulary, ["term"], "term_id")
+    known = F.sort_array(F.collect_list(F.when(F.col("term_id").isNotNull(), F.struct("term_id", "tf"))))
+    return aligned.groupBy(*carried).agg(known["term_id"].alias("term_ids"), known["tf"].alias("term_counts"))
 
 
 def ordered_terms(vocabulary: SizedTable) -> list[str]:
@@ -45,7 +52,7 @@ def count_vectors(rows: DataFrame, names: Sequence[str], array: str, vector: str
     """Add a sparse Spark ML ``vector`` that counts each of ``names`` in an ``array``."""
     # CountVectorizerModel.from_vocabulary does the same, but with a call into the JVM for every name.
     jvm = rows.sparkSession._jvm
-    java_names = jvm.java.util.regex.Pattern.compile("\0").split("\0".join(names))
+    java_names = jvm.java.util.regex.Pattern.compile("\0").split("\0".join(n.replace("\0", " ") for n in names), -1)
     counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_names))
     return counter.setInputCol(array).setOutputCol(vector).transform(rows)
 
@@ -66,7 +73,7 @@ def cells(matrix: DataFrame) -> DataFrame:
 
 def as_long(matrix: DataFrame, vocabulary: SizedTable) -> DataFrame:
     """One row per cell, with its ``term``. A document without cells keeps one row, with ``''`` and ``tf`` 0."""
-    named = lookup(cells(matrix).drop("opens_document"), vocabulary.select("term_id", "term"), ["term_id"])
+    named = lookup_terms(cells(matrix).drop("opens_document"), vocabulary, ["term_id"], "term")
     return named.fillna({"term": "", "tf": 0})
 
 
@@ -95,15 +102,12 @@ def dense_cells(width: int) -> Column:
     return F.concat_ws("", F.transform("term_ids", through), zeros(F.array_max("term_ids"), width))
 
 
-def wide_as_documents(wide: DataFrame, last: str = "label") -> DataFrame:
-    """Part a wide matrix into its ``terms`` and its last column, a label or id, which is renamed ``last``.
-
-    As documents, its rows can be aligned to any vocabulary by name, whatever columns it had.
-    """
-    *names, last_name = wide.columns
-    counts = F.array(*(F.col(f"`{name}`") for name in names)).cast("array<int>")
-    repeated = F.zip_with(string_array(names), counts, lambda name, count: F.array_repeat(name, F.nvl(count, F.lit(0))))
-    return wide.select(F.col(f"`{last_name}`").alias(last), F.flatten(repeated).alias("terms"))
+def wide_as_bags(wide: DataFrame, last: str = "label") -> DataFrame:
+    """Part a wide table into its last column, a label or id that is renamed ``last``, and a ``bag`` of the others."""
+    *names, _ = wide.columns
+    numbered = wide.toDF(*(f"_{place}" for place in range(len(names))), last)
+    entries = F.arrays_zip(string_array(names), F.array(*numbered.columns[:-1])).cast(BAG)
+    return numbered.select(last, F.filter(entries, lambda entry: entry["tf"] > 0).alias("bag"))
 
 
 def totals_by_label(wide: DataFrame) -> DataFrame:

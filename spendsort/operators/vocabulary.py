@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsort.operators.documents import carried_columns, occurrences
-from spendsort.operators.lookup import SizedTable, lookup, measure, small_table
+from spendsort.operators.lookup import SizedTable, lookup, lookup_terms, measure, small_table
 from spendsort.operators.ordering import number_rows, running_total
 from spendsort.session import materialize
 
@@ -109,9 +109,8 @@ def coverage(documents: DataFrame, vocabulary: SizedTable, group_by: Sequence[st
     Gives ``n_lines`` documents, ``n_terms`` occurrences, ``n_known`` of those in the vocabulary,
     and ``n_blind`` documents without any known term.
     """
-    known = vocabulary.select("term", F.lit(True).alias("_known"))
     per_document = (
-        lookup(occurrences(documents), known, ["term"])
+        lookup_terms(occurrences(documents), vocabulary, ["term"], F.lit(True).alias("_known"))
         .groupBy(*carried_columns(documents))
         .agg(F.count("term").alias("n_terms"), F.count("_known").alias("n_known"))
     )
@@ -133,7 +132,7 @@ def sizes_by_threshold(documents: DataFrame, highest: int = 10) -> DataFrame:
     terms = measure(materialize(term_frequencies(documents).select("term", *levels, F.col("df").alias("n_cells"))))
     by_term = terms.rows.groupBy(*FREQUENCIES).agg(F.count("*").alias("n_features"), F.sum("n_cells").alias("n_cells"))
     by_document = (
-        lookup(occurrences(documents), terms, ["term"], "inner")
+        lookup(occurrences(documents), terms, ["term"], "inner", terms.rows.withColumnRenamed("n_cells", "count"))
         .groupBy(*carried_columns(documents))
         .agg(*(F.max(name).alias(name) for name in FREQUENCIES))
         .groupBy(*FREQUENCIES)

@@ -1,46 +1,57 @@
 """Registering delivered files as versioned datasets."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from spendsort.operators.documents import TextProfile
 from spendsort.plans.scoring import load_model, predict_batches, write_predictions
 from spendsort.plans.training import train_naive_bayes
-from spendsort.session import map_concurrently, materialize
-from spendsort.sources.catalog import Version
-from spendsort.sources.landed import (
-    REQUIRED_COLUMNS,
-    accepted_records,
-    current_files,
-    in_folder,
-    parse_csv_files,
-    rejects,
-)
+from spendsort.session import cached, map_concurrently
+from spendsort.sources.catalog import PART, Version
+from spendsort.sources.landed import REQUIRED_COLUMNS, current_files, in_folder, parse_csv_files
+from spendsort.sources.records import accepted_records, rejects
+from spendsort.sources.tabular import CsvTable
 from spendsort.sources.workspace import Run
 
 DATASET_KINDS = ("Tabular", "File")
+_ORIGIN = ("_file_path", "_record_no")
 
 
 def register_dataset(run: Run, name: str, files: DataFrame, kind: str, folder: str = "") -> Version:
     """Store the current version of every file in ``folder`` as the next version of a dataset.
 
-    A ``'File'`` dataset keeps the bytes of all files, unparsed. A ``'Tabular'`` one keeps the
-    records of the CSV files in ``'training/'`` or ``'scoring/'``; what is unusable goes, with the
-    reason, into its table ``rejects``.
+    A ``'File'`` dataset keeps the bytes of all files, unparsed. A ``'Tabular'`` one keeps the records of
+    the CSV files: their standard columns for ``'training/'`` and ``'scoring/'``, and for any other folder
+    all of them, as :func:`register_table` does. What is unusable goes, with the reason, into ``rejects``.
     """
     if kind not in DATASET_KINDS:
         raise ValueError(f"The dataset kind must be one of {DATASET_KINDS}, not {kind!r}.")
     if kind == "Tabular" and folder not in REQUIRED_COLUMNS:
-        raise ValueError(f"Tabular datasets come from one of {tuple(REQUIRED_COLUMNS)}, not {folder!r}.")
+        return register_table(run, name, current_files(in_folder(files, folder, ".csv")))
 
-    draft = run.workspace.datasets.draft(name)
+    draft, current = run.workspace.datasets.draft(name), current_files(in_folder(files, folder))
     if kind == "File":
-        draft.write("rows", current_files(in_folder(files, folder)))
+        draft.write("rows", current)
     else:
-        parsed = materialize(parse_csv_files(current_files(files), folder))
-        draft.write("rows", accepted_records(parsed).drop("file_id")).write("rejects", rejects(parsed))
+        with cached(parse_csv_files(current, folder)) as parsed:
+            draft.write("rows", accepted_records(parsed).drop("file_id")).write("rejects", rejects(parsed))
     return draft.publish({**run.tags, "kind": kind})
 
 
+def register_table(run: Run, name: str, files: DataFrame) -> Version:
+    """Store all records and columns of any CSV files, with inferred types, for :func:`read_registered_table`."""
+    table = CsvTable.inspect(files)
+    rows = table.rows().toDF(*_storable([*_ORIGIN, *table.types]))
+    draft = run.workspace.datasets.draft(name).write("rows", rows).write("rejects", table.rejects)
+    return draft.publish({**run.tags, "kind": "Tabular"}, {"columns": list(table.types)})
+
+
+def read_registered_table(version: Version) -> DataFrame:
+    """What :func:`register_table` stored, with the columns' names exactly as they were delivered."""
+    return version.read().drop(*_ORIGIN).toDF(*version.details["columns"])
+
+
 def files_to_predictions(run: Run, files: DataFrame, profile: TextProfile) -> Version:
     """Register both kinds of CSV files, train on the labelled ones and score each of the others as a batch."""
     training, scoring = map_concurrently(
@@ -52,3 +63,14 @@ def files_to_predictions(run: Run, files: DataFrame, profile: TextProfile) -> Ve
     predictions = predict_batches(load_model(run.workspace), scoring.read(), batch="file_path", key="record_no")
     columns = ["file_path", "record_no", "transaction_id", "probability", "category_l4"]
     return write_predictions(run, predictions.select(columns), "file_predictions")
+
+
+def _storable(names: Iterable[str]) -> list[str]:
+    """Spark's files can't hold an empty name, or two that differ only in case; such names get underscores."""
+    taken, chosen = {"", PART}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        chosen.append(name)
+    return chosen

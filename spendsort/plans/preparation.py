@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from spendsort.operators.batches import BatchTerms
 from spendsort.operators.documents import TextProfile
 from spendsort.operators.lookup import SizedTable
-from spendsort.operators.matrix import count_matrix, wide_as_documents
+from spendsort.operators.matrix import count_matrix
 from spendsort.operators.metrics import N_FEATURES
 from spendsort.operators.vocabulary import MIN_COUNT, fit_vocabulary
 from spendsort.sources.catalog import Version
-from spendsort.sources.items import with_key
-from spendsort.sources.matrix_files import read_matrix
 from spendsort.sources.workspace import Run
 
 VOCABULARY, TRAINING_MATRIX, SCORING_MATRIX = "vocabulary", "training_matrix", "scoring_matrix"
@@ -44,10 +42,12 @@ class TrainingMatrix:
     def load(cls, version: Version) -> "TrainingMatrix":
         return cls(version.read("matrix"), version.details["key"], Features.load(version))
 
-    def publish(self, run: Run, name: str) -> Version:
-        """Store matrix, vocabulary and profile as one version, and log the number of features."""
+    def publish(self, run: Run, name: str, rejects: DataFrame | None = None) -> Version:
+        """Store matrix, vocabulary, profile and any rejected input as one version, and log the number of features."""
         vocabulary = self.features.vocabulary
         draft = run.workspace.datasets.draft(name).write("vocabulary", vocabulary).write("matrix", self.rows)
+        if rejects is not None:
+            draft.write("rejects", rejects)
         run.log({N_FEATURES: vocabulary.n_rows})
         return draft.publish(run.tags, {"profile": asdict(self.features.profile), "key": list(self.key)})
 
@@ -77,15 +77,6 @@ def prepare_training(
     return TrainingMatrix(rows, key, Features(profile, vocabulary)).publish(run, name)
 
 
-def import_training_matrix(run: Run, path: str, profile: TextProfile, name: str = TRAINING_MATRIX) -> Version:
-    """Store wide matrix files that were prepared elsewhere, with ``profile`` and the category last, for training."""
-    wide = read_matrix(run.workspace.spark, path)
-    documents = with_key(wide_as_documents(wide, last="category_l4"), "item_id")
-    vocabulary = fit_vocabulary(documents, min_count=1)
-    matrix = TrainingMatrix(count_matrix(documents, vocabulary), ["item_id"], Features(profile, vocabulary))
-    return matrix.publish(run, name)
-
-
 def prepare_scoring(
     run: Run, lines: DataFrame, features: Features, *, batch_min_count: int = MIN_COUNT, name: str = SCORING_MATRIX
 ) -> Version:
@@ -98,4 +89,4 @@ def prepare_scoring(
     documents = profile.documents(lines.select("line_id", "run_id", "transaction_id", "item_description"), reused=True)
     batches = BatchTerms.count(documents, "run_id", "line_id", profile.counted_by, batch_min_count).materialized()
     draft = run.workspace.datasets.draft(name).write("drift", batches.drift(vocabulary))
-    return draft.write("matrix", count_matrix(batches.pruned(), vocabulary)).publish(run.tags)
+    return draft.write("matrix", count_matrix(batches.pruned(vocabulary), vocabulary)).publish(run.tags)

@@ -1,5 +1,8 @@
 """Writing reports on past runs and watched folders."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,15 +79,23 @@ def write_metrics_report(run: Run, run_metrics: DataFrame, job_runs: DataFrame)
     return rows
 
 
-def detect_changes(run: Run, polled: DataFrame, name: str = MANIFEST) -> DataFrame:
-    """The files that these polls find added or rewritten.
+@contextmanager
+def unhandled_changes(run: Run, polled: DataFrame, name: str = MANIFEST) -> Iterator[DataFrame]:
+    """The files that these polls find added or rewritten, which count as handled only if the block succeeds.
 
-    Each folder's newest listing is stored as a manifest. The next call takes it as the poll before
-    its own, so it need only be given the polls made since.
+    Each folder's newest listing is then stored as a manifest. The next call takes it as the poll
+    before its own, so it need only be given the polls made since.
     """
     draft = run.workspace.datasets.draft(name)
     known = polled.unionByName(draft.previous.read()) if draft.previous else polled
     polls = listings.number_polls(known)
-    draft.write("rows", listings.newest_listings(known, polls)).publish(run.tags)
+    draft.write("rows", listings.newest_listings(known, polls))
     changes = listings.changes(known, polls)
-    return listings.in_polls(changes, polled) if draft.previous else changes
+    yield listings.in_polls(changes, polled) if draft.previous else changes
+    draft.publish(run.tags)
+
+
+def detect_changes(run: Run, polled: DataFrame, name: str = MANIFEST) -> DataFrame:
+    """The :func:`unhandled_changes`, for a caller whose only work is to list them."""
+    with unhandled_changes(run, polled, name) as changes:
+        return changes

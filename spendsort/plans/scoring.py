@@ -1,6 +1,6 @@
 """Giving transaction lines their categories, and keeping the predictions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from spendsort.operators.lookup import lookup, measure
 from spendsort.operators.steps import run_date
 from spendsort.operators.vocabulary import MIN_COUNT
 from spendsort.plans.training import MODEL
-from spendsort.session import materialize
+from spendsort.session import cached
 from spendsort.sources.catalog import Version
 from spendsort.sources.incremental import RunHistory
 from spendsort.sources.workspace import Run, Workspace
@@ -39,16 +39,33 @@ class PredictionLog:
         self._catalog, self._name = workspace.outputs, name
         self._history = RunHistory(workspace.outputs, name, TITLES)
 
-    def write(self, predictions: DataFrame, tags: Mapping[str, str] | None = None) -> DataFrame:
-        """Replace the latest copy and these runs' history in one step, and return the rows written."""
-        rows = materialize(predictions.select(*TITLES))
-        self._history.draft(rows).write("latest", rows, format="csv", titles=TITLES).publish(tags)
-        return rows
+    def write(
+        self,
+        predictions: DataFrame,
+        tags: Mapping[str, str] | None = None,
+        details: Sequence[str] = ("line_id",),
+        rejects: DataFrame | None = None,
+    ) -> DataFrame:
+        """Replace the latest copy and these runs' history in one step, and return the rows written.
+
+        ``details`` names the columns to keep besides id, probability, category and the run's stamp.
+        ``rejects`` is stored beside them, for input that could not be scored.
+        """
+        columns = ["transaction_id", "probability", "category_l4", *details, "run_id", "run_date"]
+        with cached(predictions.select(*columns)) as rows:
+            draft = self._history.draft(rows).write("latest", rows, format="csv", titles=TITLES)
+        if rejects is not None:
+            draft.write("rejects", rejects)
+        return draft.publish(tags).read("latest")
 
     def latest(self) -> DataFrame:
         """The predictions of the last write."""
         return self._catalog.version(self._name).read("latest")
 
+    def rejects(self) -> DataFrame:
+        """The input that the last write set aside, if it was given any."""
+        return self._catalog.version(self._name).read("rejects")
+
     def latest_folder(self) -> str:
         """Where other tools find the CSV files of the last write."""
         return self._catalog.version(self._name).paths("latest")[0]
@@ -73,7 +90,8 @@ def predict_batches(
 ) -> DataFrame:
     """Like :func:`predict_lines`, but on only the terms that reach ``min_count`` in the line's batch."""
     documents = model.profile.documents(lines, reused=True)
-    pruned = BatchTerms.count(documents, batch, key, model.profile.counted_by, min_count).pruned()
+    batches = BatchTerms.count(documents, batch, key, model.profile.counted_by, min_count)
+    pruned = batches.pruned(model.classifier.vocabulary)
     return model.classifier.predict(pruned).withColumnRenamed("predicted", "category_l4")
 
 
@@ -85,7 +103,7 @@ def threshold_effect(model: TextModel, lines: DataFrame, min_count: int = MIN_CO
     documents = model.profile.documents(lines.select("line_id", "run_id", "item_description"), reused=True)
     batches = BatchTerms.count(documents, "run_id", "line_id", model.profile.counted_by, min_count)
     variants = F.array(F.col("terms"), without_terms(F.col("terms"), F.col("rare_terms")))
-    affected = documents.join(batches.rare_terms(), ["line_id", "run_id"])
+    affected = documents.join(batches.rare_terms(model.classifier.vocabulary).for_join, ["line_id", "run_id"])
     scored = model.classifier.predict(affected.select("run_id", "line_id", F.posexplode(variants).alias("no", "terms")))
 
     category = F.array_position(string_array(model.classifier.classes), F.col("predicted"))

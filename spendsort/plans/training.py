@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsort.models.base import Classifier, TrainingSet
@@ -12,6 +12,7 @@ from spendsort.models.naive_bayes import NaiveBayes, tally
 from spendsort.models.text_model import ALGORITHMS, TextModel
 from spendsort.operators.documents import TextProfile
 from spendsort.operators.evaluation import Accuracy, accuracy
+from spendsort.operators.lookup import small_table
 from spendsort.operators.metrics import ACCURACY, CLASSIFIERS, N_FEATURES, accuracy_metric
 from spendsort.operators.splits import Holdout, exact_holdout
 from spendsort.plans.preparation import TrainingMatrix
@@ -48,6 +49,17 @@ class Contest:
     def accuracy(self, algorithm: str) -> Accuracy:
         return Accuracy(self.n_correct[algorithm], self.n_test)
 
+    def standings(self, spark: SparkSession) -> DataFrame:
+        """One row per classifier, with the sizes of the split, its accuracy and whether it won."""
+        sizes = (self.n_features, self.n_train, self.n_test)
+        scores = ((name, self.accuracy(name)) for name in self.n_correct)
+        return small_table(
+            spark,
+            [(name, *sizes, score.n_correct, score.share, score.label, name == self.winner) for name, score in scores],
+            "model string, n_features long, n_train long, n_test long, "
+            "n_correct long, accuracy double, accuracy_label string, is_best boolean",
+        )
+
 
 def split_examples(matrix: TrainingMatrix, share: float = TEST_SHARE, seed: int = SEED) -> Holdout:
     """The split of a matrix's labelled rows."""
@@ -70,7 +82,7 @@ def train_best(
 ) -> Version:
     """Fit the algorithms on one split, log their held-out accuracies and store the winner as it was fitted.
 
-    ``settings`` passes arguments to an algorithm's ``fit``, as in ``{"XGB": {"stages": 100}}``.
+    ``settings`` passes arguments to an algorithm's ``fit``, as in ``{"XGB": {"stages": 200}}``.
     """
     examples, holdout = labelled_rows(matrix), holdout or split_examples(matrix)
     if not holdout.n_train or not holdout.n_test:

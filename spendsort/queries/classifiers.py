@@ -9,13 +9,13 @@ from spendsort.models.replay import replay_retraining
 from spendsort.models.svm import LinearSvm
 from spendsort.models.text_model import TextModel
 from spendsort.operators.evaluation import accuracy, confusion
-from spendsort.operators.lookup import small_table
 from spendsort.operators.splits import exact_holdout, stable_holdout
 from spendsort.plans import training
 from spendsort.plans.training import SEED, TEST_SHARE, Contest
 from spendsort.queries.inputs import stored_training_matrix
 from spendsort.session import materialize
-from spendsort.sources.landed import accepted_records, current_files, parse_csv_files
+from spendsort.sources.landed import current_files, parse_csv_files
+from spendsort.sources.records import accepted_records
 from spendsort.sources.tables import read_profile, read_spread, read_table
 from spendsort.sources.workspace import Run
 
@@ -39,18 +39,7 @@ def holdout_split_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_best_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the four classifiers on one split, store the most accurate and list how each did."""
     run = Run.scratch(spark)
-    contest = Contest.load(training.train_best(run, stored_training_matrix(run, data_dir)))
-    sizes = (contest.n_features, contest.n_train, contest.n_test)
-    scores = {name: contest.accuracy(name) for name in contest.n_correct}
-    return small_table(
-        spark,
-        [
-            (name, *sizes, score.n_correct, score.share, score.label, name == contest.winner)
-            for name, score in scores.items()
-        ],
-        "model string, n_features long, n_train long, n_test long, "
-        "n_correct long, accuracy double, accuracy_label string, is_best boolean",
-    )
+    return Contest.load(training.train_best(run, stored_training_matrix(run, data_dir))).standings(spark)
 
 
 def random_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

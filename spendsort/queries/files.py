@@ -1,12 +1,17 @@
 """Delivered files and watched folders."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsort.plans import ingestion
 from spendsort.plans.reports import detect_changes
+from spendsort.session import map_concurrently
 from spendsort.sources import landed
+from spendsort.sources.records import rejects
 from spendsort.sources.tables import read_profile, read_spread, read_table
+from spendsort.sources.tabular import describe_columns
 from spendsort.sources.workspace import Run
 
 
@@ -23,7 +28,7 @@ def ingest_scoring_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ingestion sets aside among the current CSV files, and why: whole files (``record_no`` 0) and records."""
     files = landed.current_files(read_spread(spark, data_dir, "landed_files"))
-    training, scoring = (landed.rejects(landed.parse_csv_files(files, folder)) for folder in landed.REQUIRED_COLUMNS)
+    training, scoring = (rejects(landed.parse_csv_files(files, folder)) for folder in landed.REQUIRED_COLUMNS)
     return training.union(scoring)
 
 
@@ -39,6 +44,20 @@ def register_file_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def register_tabular_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register three sets of CSV files as typed tables with all their columns, and describe each stored column."""
+    run, current = Run.scratch(spark), landed.current_files(read_spread(spark, data_dir, "landed_files"))
+    matrices = read_spread(spark, data_dir, "matrix_files").withColumn("file_encoding", F.lit("utf8"))
+    sources = {"training": (current, "training/"), "scoring": (current, "scoring/"), "matrix": (matrices, "training/")}
+
+    def register(name: str) -> DataFrame:
+        ingestion.register_table(run, name, landed.in_folder(*sources[name], ".csv"))
+        rows = ingestion.read_registered_table(run.workspace.datasets.version(name))
+        return describe_columns(rows).select(F.lit(name).alias("dataset"), "*")
+
+    return reduce(DataFrame.union, map_concurrently(spark, register, sources))
+
+
 def audit_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the encoding, header and records of every CSV file ever delivered, old versions included."""
     files = read_spread(spark, data_dir, "landed_files")

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendsort.operators.matrix import as_long, cells, count_matrix
+from spendsort.operators.matrix import as_long, count_matrix
 from spendsort.operators.ordering import number_rows, running_total
 from spendsort.operators.vocabulary import fit_vocabulary
 from spendsort.plans.exports import export_scoring_matrix, export_training_matrix
 from spendsort.plans.preparation import VOCABULARY, Features, TrainingMatrix, prepare_scoring, store_vocabulary
 from spendsort.queries.inputs import stored_training_matrix
-from spendsort.sources.catalog import Version
 from spendsort.sources.delimited import read_csv
-from spendsort.sources.matrix_files import header_columns
+from spendsort.sources.matrix_files import column_totals
 from spendsort.sources.tables import read_profile, read_spread, read_table
 from spendsort.sources.workspace import Run
 
@@ -61,17 +60,17 @@ def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the whole training matrix as dense CSV, and describe the columns of the files written."""
+    """Export the whole training matrix as dense CSV, and total each column from the files written."""
     run = Run.scratch(spark)
     matrix = stored_training_matrix(run, data_dir, "whitespace")
-    return _describe_export(export_training_matrix(run, matrix), matrix.rows)
+    return column_totals(spark, *export_training_matrix(run, matrix).paths())
 
 
 def wide_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the whole scoring matrix as dense CSV, and describe the columns of the files written."""
+    """Export the whole scoring matrix as dense CSV, and total each column from the files written."""
     run = Run.scratch(spark)
     matrix, features = _scoring_matrix(run, data_dir, "whitespace")
-    return _describe_export(export_scoring_matrix(run, matrix, features), matrix)
+    return column_totals(spark, *export_scoring_matrix(run, matrix, features).paths())
 
 
 def export_top_terms_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +95,3 @@ def _training_cells(matrix: TrainingMatrix) -> DataFrame:
     vocabulary = matrix.features.vocabulary
     n_features = F.lit(vocabulary.n_rows).cast("long").alias("n_features")
     return as_long(matrix.rows, vocabulary).select("item_id", "term", "term_id", "tf", "category_l4", n_features)
-
-
-def _describe_export(export: Version, matrix: DataFrame) -> DataFrame:
-    """One row per column of the stored header, with the number of records and, for a term, its total."""
-    totals = cells(matrix).groupBy(F.col("term_id").alias("column_no")).agg(F.sum("tf").alias("total"))
-    columns = header_columns(matrix.sparkSession, *export.paths()).join(totals, "column_no", "left")
-    total = F.when(F.col("column_no") < F.col("n_columns") - 1, F.coalesce("total", F.lit(0)))
-    n_rows = F.lit(matrix.count()).cast("long")
-    return columns.select("column_no", "column_name", n_rows.alias("n_rows"), total.alias("total"))

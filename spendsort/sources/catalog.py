@@ -16,7 +16,6 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spendsort.operators.lookup import SizedTable
@@ -58,6 +57,11 @@ class Catalog:
         number = self._count_versions(name)
         return self.version(name, number) if number else None
 
+    def newest_with(self, name: str, tag: str, value: str) -> "Version | None":
+        """The highest version whose ``tag`` has this value, or None."""
+        versions = (self.version(name, number) for number in range(self._count_versions(name), 0, -1))
+        return next((version for version in versions if version.tags.get(tag) == value), None)
+
     def version(self, name: str, number: int | None = None) -> "Version":
         """The version with this number, by default the newest."""
         wanted = self._count_versions(name) if number is None else number
@@ -117,8 +121,11 @@ class Version:
             rows = read_csv(spark, paths, schema, basePath=base)
         else:
             rows = spark.read.schema(schema).option("basePath", base).parquet(*paths)
-        columns = [F.col(f"`{title.name}`").alias(name) for title, name in zip(titled, written.names, strict=True)]
-        return rows.select(*columns, *([PART] if with_part else []))
+        part = [PART] if with_part else []
+        if rows.columns != schema.names:
+            # Spark moves the columns that a table is partitioned by to the end.
+            rows = rows.select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
+        return (rows if with_part else rows.drop(PART)).toDF(*written.names, *part)
 
     def read_sized(self, table: str) -> SizedTable:
         """A table that was written with its size, which then needn't be measured again."""

@@ -68,7 +68,7 @@ class GroupedLog:
     titles: Mapping[str, str] = field(default_factory=dict)
 
     def draft(self, rows: DataFrame) -> Draft:
-        """Write ``rows``, which are read twice and so should be materialized, into an unpublished version."""
+        """Write ``rows``, which are read twice and so should be cached or stored, into an unpublished version."""
         draft = self.catalog.draft(self.name)
         kept, folded = _plan_fold(draft, "rows", LARGEST_LOG_FOLD)
         if folded:

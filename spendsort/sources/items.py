@@ -1,25 +1,36 @@
 """Labelled items and transaction lines from wherever a user points: CSV or Parquet, a file or a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsort.session import materialize, spread
-from spendsort.sources.delimited import DEFAULT_ENCODING, read_delimited
+from spendsort.sources.delimited import CSV_FILES, DEFAULT_ENCODING, read_delimited
 from spendsort.sources.filesystem import FileSystem
+from spendsort.sources.records import WRONG_FIELD_COUNT
+from spendsort.sources.workspace import Run
+
+logger = logging.getLogger(__name__)
 
+# The dataset that gets a version for each run that sets records aside.
+REJECTED_RECORDS = "rejected_records"
+_PARQUET_FILES = "*.parquet"
 
-def read_items(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
+
+def read_items(run: Run, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Rows with ``Item Description`` and ``Category L4``, given an ``item_id`` if they have none."""
-    return with_key(_read(spark, path, encoding), "item_id")
+    return with_key(_read(run, path, encoding), "item_id")
 
 
-def read_lines(spark: SparkSession, path: str, run_id: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
+def read_lines(run: Run, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Rows with ``Transaction ID`` and ``Item Description``, given a ``line_id`` if they have none.
 
-    Unless they name their own runs, they form one batch under ``run_id``.
+    Unless they name their own runs, they form one batch under this run's id.
     """
-    lines = with_key(_read(spark, path, encoding), "line_id")
-    return lines if "run_id" in lines.columns else lines.withColumn("run_id", F.lit(run_id))
+    lines = with_key(_read(run, path, encoding), "line_id")
+    return lines if "run_id" in lines.columns else lines.withColumn("run_id", F.lit(run.id))
 
 
 def with_key(scan: DataFrame, key: str) -> DataFrame:
@@ -30,8 +41,33 @@ def with_key(scan: DataFrame, key: str) -> DataFrame:
     return spread(scan, key)
 
 
-def _read(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Column names come back in lower case, with underscores for spaces."""
-    is_parquet = path.endswith(".parquet") or FileSystem(spark, path).holds(path, "*.parquet")
-    rows = spark.read.parquet(path) if is_parquet else read_delimited(spark, path, encoding)
-    return rows.toDF(*(name.lower().replace(" ", "_") for name in rows.columns))
+def _read(run: Run, path: str, encoding: str) -> DataFrame:
+    """A file, or a folder's CSV and Parquet files and no others, with the columns that both formats have.
+
+    Column names come back in lower case, with underscores for spaces.
+    """
+    spark, pieces = run.workspace.spark, []
+    files = FileSystem(spark, path)
+    if files.holds(path, _PARQUET_FILES):
+        pieces.append(spark.read.option("pathGlobFilter", _PARQUET_FILES).parquet(path))
+    elif path.endswith(".parquet"):
+        pieces.append(spark.read.parquet(path))
+    if files.holds(path, CSV_FILES) or (files.is_file(path) and not pieces):
+        pieces.append(_sound_records(run, read_delimited(spark, path, encoding, malformed="_malformed")))
+    if not pieces:
+        raise FileNotFoundError(f"{path} holds no .csv or .parquet file.")
+
+    pieces = [rows.toDF(*(name.lower().replace(" ", "_") for name in rows.columns)) for rows in pieces]
+    shared = set.intersection(*(set(rows.columns) for rows in pieces))
+    return reduce(DataFrame.unionByName, (rows.drop(*(set(rows.columns) - shared)) for rows in pieces))
+
+
+def _sound_records(run: Run, marked: DataFrame) -> DataFrame:
+    """Store the malformed records, if any, with their reason, and return the others."""
+    # Spark notices a wrong number of fields only while it reads all of them, which storing the rows ensures.
+    marked = materialize(marked)
+    bad = marked.where(F.isnotnull("_malformed")).select("_malformed.*", F.lit(WRONG_FIELD_COUNT).alias("problem"))
+    if n_bad := bad.count():
+        version = run.workspace.datasets.draft(REJECTED_RECORDS).write("rows", bad).publish(run.tags)
+        logger.warning("%d malformed records were set aside in %s.", n_bad, version.paths()[0])
+    return marked.where(F.isnull("_malformed")).drop("_malformed")

@@ -1,24 +1,24 @@
 """Raw files held as rows: ``file_id, file_path, modified_at, file_encoding, file_bytes``.
 
 Each file declares its own encoding and has its own header, which Spark's CSV reader can't vary
-within a scan. Tasks therefore decode their files with Python's standard codecs and CSV reader.
+within a scan. Tasks therefore decode their files with Python's standard codecs, and then split them.
 """
 
-import csv
-import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from functools import partial
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendsort.functions.times import parse_instant
+from spendsort.operators.lookup import lookup, stored
 from spendsort.operators.steps import error_text
-from spendsort.sources.delimited import DEFAULT_ENCODING, ENCODINGS
+from spendsort.sources import records
 from spendsort.sources.filesystem import FileSystem
 
 # The header names that the CSV files in each folder must have.
@@ -26,18 +26,14 @@ REQUIRED_COLUMNS = {
     "training/": ("Item_Description", "Category_L4"),
     "scoring/": ("Transaction_ID", "Item_Description"),
 }
-UNKNOWN_ENCODING, UNDECODABLE, MISSING_COLUMN = "unknown_encoding", "undecodable", "missing_column"
-WRONG_FIELD_COUNT = "wrong_field_count"
 
 STEP_DETAILS_SCHEMA = (
     "runId string, status string, startTimeUtc string, endTimeUtc string, error struct<error: struct<message: string>>"
 )
 
 _RECORDS_PER_BATCH = 10_000
-_LARGEST_FIELD = 2**31 - 1
-# Python's reader would end a line at a lone carriage return. While it reads, a surrogate stands in,
-# which no decoded text can hold.
-_LONE_RETURN = "\ud800"
+# Below this many characters, starting Arrow's reader costs more than it saves.
+_MIN_ARROW_CHARS = 1 << 13
 
 
 def read_files(spark: SparkSession, folder: str, encoding: str | None = None) -> DataFrame:
@@ -82,8 +78,15 @@ def latest_writes(files: DataFrame) -> DataFrame:
 
 
 def current_files(files: DataFrame) -> DataFrame:
-    """The current version of each path. Contents are joined by id, so a much-rewritten path is no hot key."""
-    return files.join(latest_writes(files).drop("modified_at"), ["file_id", "file_path"])
+    """The current version of each path, with its ``n_versions``.
+
+    Only the rewritten paths are joined to the files, so no content is shuffled while those fit a broadcast.
+    """
+    rewritten = latest_writes(files).where(F.col("n_versions") > 1)
+    newest = stored(rewritten.select("file_path", F.col("file_id").alias("_current"), "n_versions"))
+    marked = lookup(files, newest, ["file_path"], uses=newest.rows.withColumnRenamed("n_versions", "count"))
+    current = marked.where(F.coalesce("_current", "file_id") == F.col("file_id"))
+    return current.select(*files.columns, F.coalesce("n_versions", F.lit(1)).alias("n_versions"))
 
 
 def parse_csv_files(files: DataFrame, folder: str) -> DataFrame:
@@ -108,16 +111,6 @@ def parse_csv_files(files: DataFrame, folder: str) -> DataFrame:
     return contents.mapInArrow(partial(_parse_batches, required=required, schema=schema), from_arrow_schema(schema))
 
 
-def accepted_records(parsed: DataFrame) -> DataFrame:
-    """The usable records among the rows of :func:`parse_csv_files`."""
-    return parsed.where(F.col("problem").isNull() & (F.col("record_no") > 0)).drop("problem", "fields")
-
-
-def rejects(parsed: DataFrame) -> DataFrame:
-    """The unusable files and records among the rows of :func:`parse_csv_files`, each with its reason."""
-    return parsed.where(F.col("problem").isNotNull()).select("file_id", "file_path", "record_no", "problem", "fields")
-
-
 def audit(parsed: DataFrame) -> DataFrame:
     """One ``verdict`` per parsed file and, for usable files, counts of their records."""
     is_record, is_sound = F.col("record_no") > 0, F.col("problem").isNull()
@@ -156,50 +149,58 @@ def parse_step_details(files: DataFrame) -> DataFrame:
 
 
 def _parse_batches(
-    batches: Iterator[pa.RecordBatch], required: Sequence[str], schema: pa.Schema
+    batches: Iterable[pa.RecordBatch], required: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(_LARGEST_FIELD)
-    rows = (
-        (file_id, path, *row)
-        for batch in batches
-        for file_id, path, encoding, content in zip(*(column.to_pylist() for column in batch.columns), strict=True)
-        for row in _parse_file(content, encoding, required)
-    )
-    while chunk := list(islice(rows, _RECORDS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)
-
-
-def _parse_file(content: bytes, encoding: str | None, required: Sequence[str]) -> Iterator[tuple]:
-    """Rows of ``record_no, problem, fields`` and the required values."""
-    no_values = (None,) * len(required)
-    codec = ENCODINGS.get(DEFAULT_ENCODING if encoding is None else encoding)
-    if codec is None:
-        yield 0, UNKNOWN_ENCODING, None, *no_values
-        return
-    try:
-        records = _records(content.decode(codec).removeprefix("\ufeff"))
-    except UnicodeDecodeError:
-        yield 0, UNDECODABLE, None, *no_values
-        return
-
-    header = next(records, [])
+    """Large, regular files go through Arrow's reader. The records of the others are gathered into shared batches."""
+    gathered, no_values = [], (None,) * len(required)
+    for file in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+        place = file["file_id"], file["file_path"]
+        try:
+            text = records.decoded(file["file_bytes"], file["file_encoding"])
+            split = records.csv_records(text)
+            header = next(split, [])
+            columns = _find_columns(header, required)
+        except records.UnusableFileError as error:
+            gathered.append((*place, 0, error.problem, error.header, *no_values))
+            continue
+        gathered.append((*place, 0, None, None, *no_values))
+
+        if (table := _read_if_regular(text, len(header), columns)) is not None:
+            values = {name.lower(): own.combine_chunks() for name, own in zip(required, table.columns, strict=True)}
+            yield records.as_batch(file, {"record_no": 1 + np.arange(len(table)), **values}, schema)
+            split = ()
+        for number, fields in enumerate(split, start=1):
+            if len(fields) == len(header):
+                gathered.append((*place, number, None, None, *[fields[column] or None for column in columns]))
+            else:
+                gathered.append((*place, number, records.WRONG_FIELD_COUNT, fields, *no_values))
+            if len(gathered) >= _RECORDS_PER_BATCH:
+                yield pa.record_batch(list(zip(*gathered, strict=True)), schema=schema)
+                gathered = []
+    if gathered:
+        yield pa.record_batch(list(zip(*gathered, strict=True)), schema=schema)
+
+
+def _find_columns(header: list[str], required: Sequence[str]) -> list[int]:
     names = [name.replace(" ", "_") for name in header]
     if not set(required) <= set(names):
-        yield 0, MISSING_COLUMN, header, *no_values
-        return
-    yield 0, None, None, *no_values
-
-    places = [names.index(name) for name in required]
-    for number, fields in enumerate(records, start=1):
-        if len(fields) == len(header):
-            yield number, None, None, *[fields[place] or None for place in places]
-        else:
-            yield number, WRONG_FIELD_COUNT, fields, *no_values
-
-
-def _records(text: str) -> Iterator[list[str]]:
-    """The fields of each non-empty line; lines end in LF or CRLF."""
-    if text.count("\r") == text.count("\r\n"):
-        return filter(None, csv.reader(io.StringIO(text, newline="")))
-    masked = text.replace("\r", _LONE_RETURN).replace(_LONE_RETURN + "\n", "\r\n")
-    return ([field.replace(_LONE_RETURN, "\r") for field in fields] for fields in _records(masked))
+        raise records.UnusableFileError(records.MISSING_COLUMN, header)
+    return [names.index(name) for name in required]
+
+
+def _read_if_regular(text: str, width: int, columns: Sequence[int]) -> pa.Table | None:
+    """Some columns of a large file, unless a record has another width or a carriage return stands alone."""
+    if len(text) < _MIN_ARROW_CHARS or text.count("\r") != text.count("\r\n"):
+        return None
+    names = [str(column) for column in range(width)]
+    as_written = csv.ConvertOptions(
+        include_columns=[names[column] for column in columns],
+        column_types=dict.fromkeys(names, pa.string()),
+        null_values=[""],
+        strings_can_be_null=True,
+    )
+    layout = csv.ReadOptions(use_threads=False, column_names=names), csv.ParseOptions(newlines_in_values=True)
+    try:
+        return csv.read_csv(pa.BufferReader(text.encode()), *layout, as_written).slice(1)
+    except pa.ArrowInvalid:
+        return None

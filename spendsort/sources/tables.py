@@ -15,6 +15,7 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string",
     "stop_words": "word string",
     "landed_files": "file_id long, file_path string, modified_at timestamp, file_encoding string, file_bytes binary",
+    "matrix_files": "file_id long, file_path string, file_bytes binary",
     "folder_listings": "folder string, polled_at timestamp, file_name string, modified_at timestamp, size_bytes long",
     "job_runs": "run_id string, workspace string, display_name string, process string, start_time_utc string",
     "step_runs": (
@@ -29,7 +30,8 @@ SCHEMAS = {
 }
 
 # A stop list becomes a constant in every plan that cleans text, so its length is checked.
-MAX_STOP_WORDS = 50_000
+MAX_STOP_WORDS_SETTING = "spark.spendsort.maxStopWords"
+DEFAULT_MAX_STOP_WORDS = 50_000
 # A backlog is worked off in batches of this size, so that a failure loses only one of them.
 MAX_BATCH_BYTES = 1 << 40
 
@@ -52,9 +54,10 @@ def read_profile(spark: SparkSession, data_dir: str, name: str = "whitespace") -
 
 def stop_list(words: DataFrame) -> list[str]:
     """The words in a one-column table."""
-    rows = words.take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"A stop list may hold at most {MAX_STOP_WORDS} words.")
+    limit = int(words.sparkSession.conf.get(MAX_STOP_WORDS_SETTING, str(DEFAULT_MAX_STOP_WORDS)))
+    rows = words.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"A stop list may hold at most {limit} words, unless {MAX_STOP_WORDS_SETTING} is raised.")
     return [word for (word,) in rows if word]
 
 

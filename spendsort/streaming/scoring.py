@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendsort.operators.lookup import lookup, measure
+from spendsort.operators.lookup import lookup, measure, stored
 from spendsort.plans.scoring import LINE_COLUMNS, TITLES, load_model, predict_lines
 from spendsort.plans.training import MODEL
-from spendsort.session import materialize, spread
+from spendsort.session import cached, materialize, spread
 from spendsort.sources.catalog import Draft, Version
 from spendsort.sources.incremental import MergedTable
-from spendsort.sources.landed import accepted_records, in_folder, latest_writes, parse_csv_files
+from spendsort.sources.landed import in_folder, latest_writes, parse_csv_files
+from spendsort.sources.records import accepted_records
 from spendsort.sources.workspace import Workspace, now
 from spendsort.streaming.batches import publish_each_batch
 
@@ -43,8 +44,8 @@ def score_lines(
     def fill(draft: Draft, batch: DataFrame) -> None:
         scored = predict_lines(load_model(workspace, model_name), spread(batch.select(*LINE_COLUMNS), "line_id"))
         stamped = scored.drop("n_known").withColumns({"batch_no": F.lit(draft.number), "scored_at": F.lit(now())})
-        rows = materialize(stamped)
-        _HISTORY.add(draft, rows, format="csv", titles=TITLES).write("latest", rows, format="csv", titles=TITLES)
+        with cached(stamped) as rows:
+            _HISTORY.add(draft, rows, format="csv", titles=TITLES).write("latest", rows, format="csv", titles=TITLES)
 
     return publish_each_batch(lines, workspace, LINE_PREDICTIONS, fill, interval)
 
@@ -89,8 +90,8 @@ def score_files(
         arrived = in_folder(batch, "scoring/", ".csv")
         candidates = materialize(_newest_files(arrived))
         staged = _FILES.add(draft, candidates).preview()
-        winners = _FILES.read(staged, only=candidates.select("file_path"))
-        fresh = spread(arrived, "file_id").join(winners, "file_id", "semi")
+        winners = stored(_FILES.read(staged, only=candidates.select("file_path")).select("file_id"))
+        fresh = spread(arrived, "file_id").join(winners.for_join, "file_id", "semi")
         records = accepted_records(parse_csv_files(fresh, "scoring/"))
         _records_table(staged).add(draft, predict_lines(load_model(workspace, model_name), records))
 

@@ -132,15 +132,22 @@ def is_input_csv(file, kind):
     return file["file_path"].startswith(f"{kind}/") and file["file_path"].endswith(".csv")
 
 
-def read_csv_file(file, kind):
-    """The file's verdict, and for each record its required values, or None if it is malformed."""
+def decode_csv_file(file):
+    """Whether the file can be decoded, and the fields of its lines."""
     if file["file_encoding"] not in _CODECS:
         return "unknown_encoding", []
     try:
-        text = file["file_bytes"].decode(_CODECS[file["file_encoding"]])
+        return "ok", _split_csv(file["file_bytes"].decode(_CODECS[file["file_encoding"]]))
     except UnicodeDecodeError:
         return "undecodable", []
-    header, *rows = _split_csv(text) or [[]]
+
+
+def read_csv_file(file, kind):
+    """The file's verdict, and for each record its required values, or None if it is malformed."""
+    verdict, lines = decode_csv_file(file)
+    if verdict != "ok":
+        return verdict, []
+    header, *rows = lines or [[]]
     header = [name.replace(" ", "_") for name in header]
     if any(name not in header for name in _COLUMNS[kind]):
         return "missing_column", []

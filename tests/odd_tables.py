@@ -43,6 +43,7 @@ def write_odd_tables(folder):
         "scoring_items": _scoring_items(draw),
         "documents": _documents(draw),
         "landed_files": _landed_files(),
+        "matrix_files": _matrix_files(),
         "folder_listings": _folder_listings(draw),
         "job_runs": _job_runs(),
         "step_runs": _step_runs(),
@@ -212,6 +213,32 @@ def _step_runs():
     return _table("step_run_id run_id start_time_utc end_time_utc status error", rows + rows[:2] * 20)
 
 
+def _matrix_files():
+    def parquet(**columns):
+        sink = pa.BufferOutputStream()
+        pq.write_table(pa.table(columns), sink)
+        return sink.getvalue().to_pybytes()
+
+    usual = "paper,bolt,o.ring,null,Bolt,never,Category_L4\n"
+    faults = '\n2.0,,0,0,0,0,"Seals, wet"\n0,0,0,0,0,0,Office\n1,0,0,0,0,0,\n1,2\n-1,0,0,0,0,0,a\n0,n/a,0,0,0,0,a\n'
+    typed = parquet(nut=[1.0, None, 2.5, 1e12], bolt=[3, 0, 1, 0], label=["Fasteners", "", "a", None])
+    files = [
+        ("training/empty.csv", b""),
+        ("training/twice.csv", b"a,a,Category_L4\n1,1,x\n"),
+        ("training/latin.csv", "ghost,Category_L4\n1,Café\n".encode("latin-1")),
+        ("training/typed.parquet", typed),
+        ("training/usual.csv", (usual + "3,0,0,1,0,0,Office\n0,2,0,0,1,0,Fasteners\n" * 12 + faults).encode()),
+        ("training/swapped.csv", "bolt,café,paper,Category_L4\r\n1,0,0,Fasteners\r\n0,12,0,Café".encode("utf-8-sig")),
+        ("training/header.csv", b"lonely,Category_L4\n"),
+        ("training/cut.parquet", typed[:-20]),
+        ("training/usual.csv.tmp", b"junk,Category_L4\n1,x\n"),
+        ("scoring/last.csv", b"bolt,paper,new,Transaction_ID\n1,0,0,007\n0,2,5,\n0,0,1,007\n1,0,x,008\n"),
+        ("scoring/first.parquet", parquet(Transaction_ID=["01", None], paper=[1, -1])),
+        ("scoring/absent.csv", b"nut,bolt\n1,1\n"),
+    ]
+    return _table("file_id file_path file_bytes", [(number, *file) for number, file in enumerate(files)])
+
+
 def _run_metrics():
     early, late = at("2025-01-01T00:00:00"), at("2025-01-01T00:00:01")
     rows = [

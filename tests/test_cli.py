@@ -1,9 +1,16 @@
 """The command line, from CSV files to predictions."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from spendsort.cli import main
+from spendsort.operators.documents import TextProfile
+from spendsort.plans.ingestion import read_registered_table
+from spendsort.plans.preparation import SCORING_MATRIX
 from spendsort.plans.scoring import PredictionLog
+from spendsort.plans.training import MODEL
+from spendsort.sources.catalog import NotStoredError
+from spendsort.streaming import folders
 from spendsort.streaming.scoring import line_history
 from tests.support import assert_same_rows, load
 
@@ -19,7 +26,7 @@ def test_train_then_predict_only_when_the_input_changes(spark, workspace, tmp_pa
     predict = [*run, "--process", "Inference", "--input", str(tmp_path / "inbox")]
     train = [*run, "--process", "Training", "--input", str(tmp_path / "labelled.csv")]
 
-    assert main(predict, spark) == 1
+    assert main([*predict, "--if-changed"], spark) == 1
     assert main([*train, "--profile", "stemmed", "--algorithms", "NB"], spark) == 0
     assert main([*predict, "--if-changed"], spark) == 0
     latest = PredictionLog(workspace).latest
@@ -41,10 +48,70 @@ def test_register(spark, workspace, tmp_path):
     assert workspace.datasets.version("items").read().where("category_l4 = 'Café'").count() == 10
 
 
-def test_watch(spark, workspace, odd_dir):
+def test_register_any_csv(spark, workspace, tmp_path):
+    for text in ("a\n1\n", "id,ID,part,a.`b,\n007,1,1,x,\n8,-2,2.5,,\nshort\n"):
+        (tmp_path / "any.csv").write_text(text)
+        places = ["--input", str(tmp_path / "any.csv"), "--output", workspace.root]
+        assert main(["register", *places, "--name", "any", "--kind", "Tabular"], spark) == 0
+    rows = read_registered_table(workspace.datasets.version("any"))
+    assert rows.dtypes == [("id", "string"), ("ID", "bigint"), ("part", "double"), ("a.`b", "string"), ("", "string")]
+    assert rows.collect() == [("007", 1, 1.0, "x", None), ("8", -2, 2.5, None, None)]
+    assert workspace.datasets.version("any").read("rejects").first().fields == ["short"]
+    assert read_registered_table(workspace.datasets.version("any", 1)).collect() == [(1,)]
+
+
+def test_watch_follows_added_and_rewritten_files(spark, workspace, tmp_path, monkeypatch):
+    def poll(name=None, text=""):
+        if name:
+            (tmp_path / "drop" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "drop" / name).write_text(text, encoding="latin-1")
+        main(["watch", "--input", str(tmp_path / "drop"), "--output", workspace.root, "--polls", "1"], spark)
+        predictions = folders.WatchedFolder(workspace, TextProfile.of("whitespace", [])).predictions()
+        return sorted(predictions.select("transaction_id", "category_l4", "scored_poll").collect())
+
+    header = "Transaction ID,Item Description\n"
+    assert poll("scoring/a.csv", header + "1,bolts bolts\n2,steel steel\n") == []
+    assert poll("training/t.csv", TRAINING_CSV) == [("1", "Fasteners", 1), ("2", "Fasteners", 1)]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(folders, "predict_batches", lambda *_, **__: 1 / 0)
+        poll("scoring/a.csv", header + "1,cups cups\n")
+    assert poll() == [("1", "Café", 2)]
+    assert poll("scoring/b.csv", header + "3,steel steel\n") == [("1", "Café", 2), ("3", "Fasteners", 3)]
+    assert poll("scoring/c.csv.tmp", header + "4,half") == [("1", "Café", 2), ("3", "Fasteners", 3)]
+    assert workspace.models.version(MODEL).number == 1
+
+
+@pytest.mark.parametrize("algorithm", ["RF", "SVM", "NB", "XGB"])
+def test_train_on_a_wide_matrix_and_score_one_with_other_columns(spark, workspace, tmp_path, algorithm):
+    (tmp_path / "train.csv").write_text("nut,bolt,cup,Category_L4\n" + "0,1,0,Fasteners\n0,0,2.0,Office\n" * 10)
+    (tmp_path / "score.csv").write_text("cup,Transaction_ID,new,bolt\n3,007,9,0\n0,,0,1\nn/a,009,0,1\n")
+    score = ["score-matrix", "--input", str(tmp_path / "score.csv"), "--output", workspace.root]
+    with pytest.raises(NotStoredError):
+        main(score, spark)
+    train = ["train-matrix", "--input", str(tmp_path / "train.csv"), "--output", workspace.root]
+    assert main([*train, "--algorithms", algorithm], spark) == main(score, spark) == 0
+    log = PredictionLog(workspace)
+    predictions = log.history().select("transaction_id", "category_l4", "n_missing", "n_extra")
+    assert_same_rows(predictions, [("007", "Office", 1, 1), (None, "Fasteners", 1, 1)])
+    assert log.rejects().select("record_no", "problem").collect() == [(3, "bad_count")]
+
+
+def test_align(spark, workspace, tmp_path):
+    (tmp_path / "train.csv").write_text("cup,nut,bolt,Category_L4\n")
+    (tmp_path / "lines.txt").write_text(SCORING_CSV)
+    align = ["align", "--input", str(tmp_path / "lines.txt"), "--output", workspace.root, "--batch-min-count", "1"]
+    assert main([*align, "--train-input", str(tmp_path / "train.csv")], spark) == 0
+    aligned = workspace.datasets.version(SCORING_MATRIX)
+    assert_same_rows(aligned.read("matrix").select("transaction_id", "term_ids"), [("007", [2]), ("008", [0])])
+    assert aligned.read("drift").select("n_missing", "n_extra").collect() == [(1, 0)]
+    with pytest.raises(FileNotFoundError, match="header"):
+        main([*align, "--train-input", str(tmp_path / "lines.txt")], spark)
+
+
+def test_stream(spark, workspace, odd_dir):
     for process, table in (("Training", "labelled_items"), ("Inference", "scoring_items")):
         places = ["--input", f"{odd_dir}/{table}.parquet", "--output", workspace.root]
-        assert main(["watch", *places, "--process", process, "--algorithms", "NB"], spark) == 0
+        assert main(["stream", *places, "--process", process, "--algorithms", "NB"], spark) == 0
     assert line_history(workspace).count() == len(load(odd_dir, "scoring_items"))
 
 

@@ -117,6 +117,11 @@ def test_instants_ignore_the_session_zone(spark):
     assert set(evaluate(spark, lambda text: utc_date(parse_instant(text)), readable)) == {date(2025, 1, 1)}
 
 
+def test_instants_may_lack_seconds_or_have_a_decimal_comma(spark):
+    texts = ["2025-01-01T10:00Z", "2025-01-01T11:00+01:00", "2025-01-01T10:00", "2025-01-01T10:00:00,0Z"]
+    assert evaluate(spark, parse_instant, texts) == [at("2025-01-01T10:00:00")] * 4
+
+
 @pytest.mark.parametrize(
     ("part", "whole", "label"),
     [(9, 10, "90.0%"), (1753, 2000, "87.65%"), (1, 32, "3.12%"), (3, 32, "9.38%"), (107, 4000, "2.68%")]

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from spendsort.plans import reports
 from spendsort.plans.exports import export_training_matrix
 from spendsort.plans.ingestion import register_dataset
-from spendsort.plans.preparation import import_training_matrix, prepare_scoring
+from spendsort.plans.preparation import prepare_scoring
 from spendsort.plans.scoring import PREDICTIONS, PredictionLog, score_runs
 from spendsort.plans.steps import run_steps
 from spendsort.plans.training import MODEL, Contest, train_best, train_naive_bayes
+from spendsort.plans.wide_matrices import RECORD_KEY, import_training_matrix
 from spendsort.queries import files_sql, runs, runs_sql, text_sql
 from spendsort.queries.inputs import stored_training_matrix
 from spendsort.sources.catalog import NotStoredError
+from spendsort.sources.landed import read_files
 from spendsort.sources.tables import read_profile, read_table
 from tests.brute_force import Cleaner
 from tests.support import assert_matches_sql, assert_same_rows, at, load, records, run_sql
@@ -93,9 +95,10 @@ def test_scoring_preparation_reports_each_batchs_drift(run, table, odd_dir):
 
 def test_an_exported_matrix_can_be_imported_for_training(run, odd_dir):
     matrix = stored_training_matrix(run, odd_dir)
-    imported = import_training_matrix(run, *export_training_matrix(run, matrix).paths(), matrix.features.profile)
+    files = read_files(run.workspace.spark, *export_training_matrix(run, matrix).paths())
+    imported = import_training_matrix(run, files, matrix.features.profile)
     assert_same_rows(imported.read("vocabulary"), matrix.features.vocabulary.rows)
-    assert_same_rows(imported.read("matrix").drop("item_id"), matrix.rows.drop("item_id").replace("", None))
+    assert_same_rows(imported.read("matrix").drop(*RECORD_KEY), matrix.rows.drop("item_id").replace("", None))
 
 
 def test_scoring_needs_a_stored_model(run, table):

@@ -3,11 +3,12 @@
 import pytest
 
 from spendsort.models.base import TrainingSet
-from spendsort.models.blocks import Blocks
 from spendsort.models.boosting import BoostedTrees
+from spendsort.models.forest import RandomForest
+from spendsort.models.svm import LinearSvm
 from spendsort.plans.training import labelled_rows
 from spendsort.queries.inputs import stored_training_matrix
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 from tests.test_against_sql import STATED
 
 
@@ -41,9 +42,18 @@ def test_queries_resume_from_the_shared_folder(spark, odd_dir, lose_executors_af
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
 
 
-def test_a_fit_packs_its_blocks_again(run, odd_dir, lose_executors_after):
+@pytest.mark.parametrize(
+    "kind, options, joins",
+    [
+        (BoostedTrees, {"stages": 2, "depth": 2}, "without_broadcasts"),
+        (RandomForest, {"trees": 2}, "spark"),
+        (LinearSvm, {"calibrate": False, "tolerance": 0.5}, "spark"),
+    ],
+)
+def test_a_fit_survives_a_loss_after_every_pass(run, odd_dir, lose_executors_after, request, kind, options, joins):
     matrix = stored_training_matrix(run, odd_dir)
     examples = TrainingSet.of(labelled_rows(matrix), matrix.key, matrix.features.vocabulary)
-    undisturbed = BoostedTrees.fit(examples, stages=3)
-    lose_executors_after(Blocks, "sum_by_key")
-    assert BoostedTrees.fit(examples, stages=3) == undisturbed
+    undisturbed = kind.fit(examples, **options).predict(examples.rows).toArrow()
+    request.getfixturevalue(joins)
+    lose_executors_after(type(examples.rows), "toArrow")
+    assert_same_rows(kind.fit(examples, **options).predict(examples.rows), undisturbed)

@@ -4,12 +4,15 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import NaiveBayes as SparkNaiveBayes
 from pyspark.sql import functions as F
 
-from spendsort.models import base, blocks, scores, svm
+from spendsort.models import base, scores, svm, term_vectors
 from spendsort.models.base import TrainingSet
+from spendsort.models.boosting import BoostedTrees
+from spendsort.models.forest import RandomForest
 from spendsort.models.naive_bayes import NaiveBayes
 from spendsort.models.text_model import ALGORITHMS, TextModel
 from spendsort.operators.documents import TextProfile
@@ -21,7 +24,7 @@ from spendsort.plans.training import Contest
 from spendsort.queries.classifiers import linear_svm_weights
 from spendsort.session import materialize
 from tests.brute_force import Cleaner, frequent
-from tests.support import assert_same_rows, load, records
+from tests.support import assert_same_rows, load, records, settings
 
 PROFILE = TextProfile.of("whitespace", [])
 WORDS = {"Fasteners": "bolt nut screw", "Office": "paper toner pen", "Seals": "gasket ring rubber"}
@@ -81,11 +84,20 @@ def test_answers_do_not_depend_on_broadcasts_or_class_groups(model, items, reque
     assert_same_rows(model.predict(items), expected)
 
 
-def test_text_without_known_terms_gets_the_commonest_class_and_long_text_stays_finite(spark, model):
+def test_unknown_terms_count_as_none_and_long_text_stays_finite(spark, model):
     lines = labelled(spark, [(None, None), ("unheard of", None), ("ring rubber " * 50_000, None)])
     blank, unknown, long = model.predict(lines).orderBy("id").select("predicted", "probability", "n_known").collect()
-    assert blank == unknown == ("Office", 100 / 220, 0)
+    assert blank == unknown and blank.n_known == 0 and 1 / 3 <= blank.probability <= 1
     assert (long.predicted, long.n_known) == ("Seals", 100_000) and 1 / 3 <= long.probability <= 1
+    if isinstance(model.classifier, NaiveBayes):
+        assert blank == ("Office", pytest.approx(100 / 220), 0)
+
+
+@pytest.mark.parametrize("algorithm", ["RF", "SVM", "XGB"])
+def test_empty_text_gets_the_class_that_the_empty_examples_have(spark, algorithm):
+    pairs = [("bolt", "large")] * 60 + [("paper", "medium")] * 40 + [("", "small")] * 15
+    predictions = TextModel(PROFILE, fit(algorithm, training_set(labelled(spark, pairs)))).predict(labelled(spark, pairs))
+    assert accuracy(predictions).share == 1
 
 
 @pytest.mark.parametrize("algorithm", ALGORITHMS)
@@ -100,14 +112,19 @@ def test_degenerate_training_sets(spark, algorithm, pairs):
     assert {row.predicted for row in predictions.collect()} == {"only"}
 
 
-@pytest.mark.parametrize("algorithm", ["SVM", "XGB"])
-def test_passes_give_the_same_model_when_split_among_many_tasks(algorithm, examples, monkeypatch):
+@pytest.mark.parametrize("algorithm, tolerance", [("RF", 0), ("SVM", 0.01), ("XGB", 0)])
+def test_a_fit_gives_the_same_model_in_one_partition_and_in_four(algorithm, tolerance, examples, monkeypatch):
     expected = fit(algorithm, examples).predict(examples.rows).toArrow()
-    monkeypatch.setattr(base, "MAX_TASK_EXAMPLES", 80)
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
-    monkeypatch.setattr(blocks, "MAX_FETCHED_SUMS", 300)
-    monkeypatch.setattr(svm, "MAX_WEIGHTS_PER_PASS", 40)
-    assert_same_rows(fit(algorithm, examples).predict(examples.rows), expected, tolerance=0.01)
+    monkeypatch.setattr(base, "MAX_TASK_EXAMPLES", 60)
+    assert examples.n_partitions == 4
+    assert_same_rows(fit(algorithm, examples).predict(examples.rows), expected, tolerance)
+
+
+def test_boosting_grows_the_same_trees_from_broadcast_and_from_partitioned_examples(examples, request, monkeypatch):
+    expected = BoostedTrees.fit(examples, stages=2, depth=3)
+    request.getfixturevalue("without_broadcasts")
+    monkeypatch.setattr(base, "MAX_TASK_EXAMPLES", 60)
+    assert BoostedTrees.fit(examples, stages=2, depth=3).trees.to_pylist() == expected.trees.to_pylist()
 
 
 @pytest.fixture
@@ -115,46 +132,80 @@ def local_passes(monkeypatch):
     """Make the passes in this process, for tests of the solver that need hundreds of them."""
     fetched = []
 
-    def sum_locally(self, add, parameters, shapes):
+    def sum_locally(self, trials, weights):
         if not fetched:
-            fetched.extend(blocks._unpack(self.packed.toArrow().to_batches()))
-        totals = [np.zeros(shape) for shape in shapes]
-        for block in fetched:
-            add(block, parameters, *totals)
-        return [total.astype(np.float32).astype(float) for total in totals]
+            fetched.extend(self._blocks.toArrow().to_batches())
+        pulls = pa.Table.from_batches(term_vectors.block_pulls(fetched, trials, weights))
+        sums = pulls.group_by(["machine", "term_id"]).aggregate([("positive", "sum"), ("negative", "sum")])
+        return sums.rename_columns(pulls.column_names)
 
-    monkeypatch.setattr(blocks.Blocks, "sum", sum_locally)
+    monkeypatch.setattr(term_vectors.HeldVectors, "_sum_pulls", sum_locally)
 
 
-def test_a_few_very_long_texts_among_short_ones_cost_the_machines_few_passes(spark, sample_dir, monkeypatch, caplog):
-    monkeypatch.setattr(svm, "MAX_PASSES", 80)
+@pytest.mark.usefixtures("local_passes")
+def test_a_few_very_long_texts_among_short_ones_cost_the_machines_few_passes(spark, sample_dir):
     draw, rows = random.Random(2), load(sample_dir, "labelled_items")
     pairs = [(row["item_description"] or "", row["category_l4"]) for row in rows if row["category_l4"]]
     words = " ".join(text for text, _ in pairs).split()
     pairs += [(" ".join(draw.choices(words, k=20_000)), label) for _, label in pairs[:3]]
-    svm.LinearSvm.fit(training_set(labelled(spark, pairs)), calibrate=False)
-    assert "not proven" not in caplog.text
+    svm.LinearSvm.fit(training_set(labelled(spark, pairs)), calibrate=False, max_passes=80)
 
 
 @pytest.mark.usefixtures("local_passes")
-def test_machines_converge_even_if_long_texts_with_contradictory_labels_dominate(spark, items, caplog):
+def test_machines_converge_even_if_long_texts_with_contradictory_labels_dominate(spark, items):
     draw, words = random.Random(2), " ".join(WORDS.values()).split()
     long = labelled(spark, [(" ".join(draw.choices(words, k=20_000)), label) for label in WORDS])
-    svm.LinearSvm.fit(training_set(items.union(long.withColumn("id", -1 - F.col("id")))), calibrate=False)
-    assert "not proven" not in caplog.text
+    mixed = training_set(items.union(long.withColumn("id", -1 - F.col("id"))))
+    svm.LinearSvm.fit(mixed, calibrate=False, max_passes=1_000)
+
+
+def test_machines_that_have_not_converged_make_no_model(examples):
+    with pytest.raises(svm.NotConvergedError):
+        svm.LinearSvm.fit(examples, max_passes=2)
 
 
-def test_terms_share_svm_weights_once_there_would_be_too_many(spark, monkeypatch, caplog):
-    monkeypatch.setattr(svm, "MAX_WEIGHTS", 8)
-    letters = labelled(spark, [(letter, f"class {ord(letter) % 2}") for letter in "abcdefghijkl" * 5])
-    assert accuracy(TextModel(PROFILE, fit("SVM", training_set(letters))).predict(letters)).share == 1
-    assert "12 terms share 4 weights" in caplog.text
+@pytest.mark.usefixtures("without_broadcasts")
+def test_every_term_keeps_its_own_optimal_weight_when_nothing_fits_in_memory(spark):
+    # No folding of these ids keeps the two classes apart.
+    signs = np.array([1.0, -1, -1, 1, -1, 1, 1, -1, -1, 1, 1, -1])
+    pairs = [(word(number), "one" if sign > 0 else "other") for number, sign in enumerate(signs)] * 2
+    model = svm.LinearSvm.fit(training_set(labelled(spark, pairs)), calibrate=False)
+    intercept, *weights = (row.weight for row in model.parameters().where("label = 'one'").orderBy("term").collect())
+    objective = np.dot(weights, weights) / 2 + 2 * np.maximum(0, 1 - signs * (np.array(weights) + intercept)).sum()
+    assert objective <= 1.05 * svm_lower_bound(np.vstack([np.eye(12)] * 2), np.tile(signs, 2)) + 0.01
 
 
-def test_boosted_trees_tell_counts_apart_and_combine_terms(spark):
-    texts = {"bolt": "few", "bolt " * 4: "many", "nut pen": "few", "nut": "many", "pen": "many"}
+def word(number):
+    return "".join(chr(97 + number // 26**place % 26) for place in (2, 1, 0))
+
+
+@pytest.mark.parametrize("algorithm", ["RF", "XGB"])
+def test_trees_tell_any_two_counts_apart(spark, algorithm):
+    texts = {"bolt " * count: label for count, label in {1: "a", 2: "b", 5: "a", 6: "b", 40: "a", 90: "b"}.items()}
     counted = labelled(spark, list(texts.items()) * 20)
-    assert accuracy(TextModel(PROFILE, fit("XGB", training_set(counted))).predict(counted)).share == 1
+    assert accuracy(TextModel(PROFILE, fit(algorithm, training_set(counted))).predict(counted)).share == 1
+
+
+@pytest.mark.parametrize("algorithm", ["RF", "XGB"])
+def test_trees_find_a_term_that_matters_only_given_another_among_hundreds(spark, algorithm):
+    draw, pairs = random.Random(3), []
+    # On its own, "steel" leaves both classes equally likely.
+    for text, label in [("bolt steel", "a"), ("steel", "b"), ("bolt", "b"), ("bolt", "b"), ("", "a"), ("", "a")] * 400:
+        pairs.append((" ".join([text, *map(word, draw.sample(range(300), 2))]), label))
+    model = TextModel(PROFILE, fit(algorithm, training_set(labelled(spark, pairs[:1_800]))))
+    assert accuracy(model.predict(labelled(spark, pairs[1_800:]))).share > 0.98
+
+
+@pytest.mark.parametrize("kind", [RandomForest, BoostedTrees])
+def test_trees_can_use_hundreds_of_terms(spark, kind):
+    labels = random.Random(4).choices("abc", k=900)
+    separable = labelled(spark, [(word(number), label) for number, label in enumerate(labels)] * 4)
+    assert accuracy(TextModel(PROFILE, kind.fit(training_set(separable))).predict(separable)).share > 0.99
+
+
+def test_bootstrap_samples_follow_their_bound(examples):
+    tallies = RandomForest.fit(examples, max_examples=50).tallies.to_pylist()
+    assert sum(row["weight"] for row in tallies if row["node"] < 20) == pytest.approx(20 * 50, rel=0.1)
 
 
 def test_naive_bayes_agrees_with_spark_ml(items, examples):
@@ -173,9 +224,8 @@ def test_tied_classes_go_to_the_first_in_code_point_order(spark):
     assert_same_rows(predictions.select("predicted", "probability").distinct(), [("Z", 1 / 3)])
 
 
-def test_a_column_of_ids_is_refused_as_labels(items, monkeypatch):
-    monkeypatch.setattr(base, "MAX_CLASSES", 100)
-    with pytest.raises(ValueError, match="distinct labels"):
+def test_a_column_of_ids_is_refused_as_labels(spark, items):
+    with settings(spark, {base.MAX_CLASSES_SETTING: "100"}), pytest.raises(ValueError, match="distinct labels"):
         training_set(items.withColumn("label", F.col("id").cast("string")))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendsort.operators import ordering, quantiles, splits
 from spendsort.operators.batches import BatchTerms
 from spendsort.operators.lookup import lookup, measure, small_table
-from spendsort.operators.matrix import as_long, as_wide, count_matrix, ordered_terms, wide_as_documents
+from spendsort.operators.matrix import align_bags, as_long, as_wide, count_matrix, ordered_terms, wide_as_bags
 from spendsort.operators.sketches import frequent_terms
 from spendsort.operators.vocabulary import fit_vocabulary
 from tests.support import assert_same_rows, physical_plan, settings
@@ -150,7 +150,7 @@ def test_matrix_layouts(spark):
     wide = as_wide(matrix, ordered_terms(vocabulary), last=["id"])
     assert wide.columns == "bolt index inkjet paper steel the id".split()
     assert_same_rows(wide, [(1, 0, 0, 0, 2, 0, 0), (*[0] * 6, 1), (*[0] * 6, 2)])
-    assert_same_rows(count_matrix(wide_as_documents(wide, last="id"), vocabulary), matrix)
+    assert_same_rows(align_bags(wide_as_bags(wide, last="id"), vocabulary), matrix)
 
 
 def test_matrix_over_an_empty_vocabulary(spark):
@@ -176,5 +176,5 @@ def test_a_wide_matrix_refuses_a_key_that_is_also_a_term(spark):
 )
 def test_threshold_within_batches(spark, counted_by, min_count, expected):
     lines = documents(spark, ["steel bolt", "steel washer washer", "steel", "bolt"]).withColumn("run", F.col("id") == 3)
-    pruned = BatchTerms.count(lines, "run", "id", counted_by, min_count).pruned()
+    pruned = BatchTerms.count(lines, "run", "id", counted_by, min_count).pruned(fit_vocabulary(lines, min_count=1))
     assert [" ".join(sorted(row.terms)) for row in pruned.orderBy("id").collect()] == expected

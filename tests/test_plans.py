@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from spendsort.operators.documents import TextProfile, term_counts
 from spendsort.operators.matrix import count_matrix
 from spendsort.operators.vocabulary import fit_vocabulary
+from spendsort.plans.scoring import predict_batches, predict_lines
+from spendsort.plans.training import fit_naive_bayes
 from spendsort.queries import files, matrices, runs, scoring
 from spendsort.session import materialize, shared_folder, spread
+from spendsort.sources.landed import current_files
 from spendsort.sources.tables import read_table
 from spendsort.sources.workspace import Workspace
 from tests.support import physical_plan, settings
@@ -42,6 +45,27 @@ def test_counting_and_vectorizing_clean_the_text_once_and_never_shuffle(spark, o
         assert plan.count("lower(") == 1
 
 
+def test_lines_are_cleaned_once_and_never_shuffled_while_the_model_fits(spark, odd_dir):
+    profile, lines = TextProfile.of("whitespace", ["the"]), read_table(spark, odd_dir, "scoring_items")
+    model = fit_naive_bayes(read_table(spark, odd_dir, "labelled_items"), profile)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        alone, in_batches = physical_plan(predict_lines(model, lines)), physical_plan(predict_batches(model, lines))
+    assert "Exchange" not in alone and "_all_weights" not in alone and alone.count("lower(") == 1
+    # Batches are scored from the terms that were stored when they were counted.
+    assert "Exchange hash" not in in_batches and "lower(" not in in_batches
+
+
+def test_file_contents_cross_no_shuffle(spark, odd_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange hash" not in physical_plan(current_files(read_table(spark, odd_dir, "landed_files")))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_hot_terms_are_found_without_reading_the_text(spark, odd_dir):
+    documents = TextProfile.of("whitespace", []).documents(read_table(spark, odd_dir, "labelled_items"))
+    count_matrix(documents.where(F.raise_error("read too early").isNull()), fit_vocabulary(documents))
+
+
 def test_long_runs_are_cut_short_before_the_shuffle(spark, odd_dir):
     plan = physical_plan(runs.step_failure_summary(spark, odd_dir))
     assert [line for line in plan.splitlines() if "WindowGroupLimit" in line and line.endswith("Partial")]

@@ -12,12 +12,15 @@ from spendsort.operators.lookup import small_table
 from spendsort.operators.matrix import totals_by_label
 from spendsort.plans.exports import export_training_matrix
 from spendsort.plans.preparation import TrainingMatrix, prepare_training
-from spendsort.sources import incremental
+from spendsort.sources import incremental, landed
 from spendsort.sources.catalog import NotStoredError
 from spendsort.sources.delimited import read_delimited
+from spendsort.sources.delivered_matrices import read_matrix
 from spendsort.sources.incremental import MergedTable, RunHistory
-from spendsort.sources.landed import read_files
-from spendsort.sources.matrix_files import read_matrix, vocabulary_from_header
+from spendsort.sources.items import REJECTED_RECORDS, read_lines
+from spendsort.sources.landed import parse_csv_files, read_files
+from spendsort.sources.matrix_files import vocabulary_from_header
+from spendsort.sources.tables import read_table
 from tests.support import assert_same_rows, at
 
 
@@ -50,6 +53,34 @@ def test_delivered_csv_is_refused_rather_than_misread(spark, tmp_path):
         read_delimited(spark, str(tmp_path), "oem850")
 
 
+def test_a_mixed_folder_is_read_whole_without_its_clutter_and_bad_records(spark, run, tmp_path):
+    inbox = tmp_path / "inbox"
+    small_table(spark, [(7, "5", "pen")], "line_id long, transaction_id string, item_description string").write.parquet(
+        str(inbox)
+    )
+    (inbox / "a.csv").write_text("Transaction ID,Item Description\n1,bolt, steel, 10mm\n2,nut\n3\n4,\n")
+    (inbox / "a.csv.tmp").write_text("Transaction ID,Item Description\n9,half writ")
+    lines = read_lines(run, str(inbox))
+    assert_same_rows(lines.select("transaction_id", "item_description"), [("2", "nut"), ("4", None), ("5", "pen")])
+    assert lines.select("line_id").dropna().distinct().count() == 3
+    rejected = run.workspace.datasets.version(REJECTED_RECORDS).read()
+    assert_same_rows(
+        rejected.select(F.btrim("record", F.lit("\n")), "problem"),
+        [("1,bolt, steel, 10mm", "wrong_field_count"), ("3", "wrong_field_count")],
+    )
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_delimited(spark, str(inbox)).collect()
+
+
+@pytest.mark.parametrize("folder", landed.REQUIRED_COLUMNS)
+def test_both_csv_readers_give_the_same_records(spark, data_dir, monkeypatch, folder):
+    results = []
+    for threshold in (0, 2**40):
+        monkeypatch.setattr(landed, "_MIN_ARROW_CHARS", threshold)
+        results.append(parse_csv_files(read_table(spark, data_dir, "landed_files"), folder).toArrow())
+    assert_same_rows(*results)
+
+
 def test_raw_files_keep_their_bytes_and_relative_paths(spark, tmp_path):
     (tmp_path / "site a").mkdir()
     (tmp_path / "site a" / "month end.csv").write_bytes(b"\xff\r\n")
@@ -158,6 +189,17 @@ def test_a_matrix_folder_is_read_whole_and_other_files_are_skipped(spark, tmp_pa
         read_matrix(spark, str(folder / "notes.txt"))
 
 
+def test_matrix_columns_are_matched_by_name_and_bad_counts_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("bolt,nut,Category_L4\n1.0,0,a\n")
+    (tmp_path / "two.csv").write_text("nut,a.b,bolt,Category_L4\n5,0,0,b\n")
+    wide = read_matrix(spark, str(tmp_path))
+    assert wide.columns == ["bolt", "nut", "a.b", "_label"]
+    assert_same_rows(wide, [(1, 0, 0, "a"), (0, 5, 0, "b")])
+    (tmp_path / "three.csv").write_text("bolt,Category_L4\n1.5,a\n")
+    with pytest.raises(ValueError, match="three.csv, record 1: bad_count"):
+        read_matrix(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("compress", [False, True])
 def test_an_export_in_a_single_file_gives_back_matrix_and_vocabulary(spark, run, compress):
     rows = [(2, "null true true", 'a,"b"'), (1, "null nan nan", None), (3, "rare", "c")]

@@ -72,6 +72,15 @@ def test_each_line_is_scored_exactly_once(deliver, workspace, odd_dir):
     assert_same_rows(scoring.latest_lines(workspace), history.where(f"batch_no = {N_BATCHES}"))
 
 
+@pytest.mark.usefixtures("trained")
+def test_a_stream_with_a_new_checkpoint_raises_instead_of_skipping_rows(spark, workspace, odd_dir):
+    earlier = {"stream": scoring.LINE_PREDICTIONS, "query": "one whose checkpoint is lost", "batch": "0"}
+    workspace.outputs.draft(scoring.LINE_PREDICTIONS).publish(earlier)
+    lines = stream_files(spark, f"{odd_dir}/scoring_items.parquet", "scoring_items")
+    with pytest.raises(Exception, match="under another checkpoint"):
+        scoring.score_lines(lines, workspace).awaitTermination()
+
+
 @pytest.mark.usefixtures("trained")
 def test_the_newest_line_decides_a_transaction(deliver, workspace, odd_dir):
     deliver("scoring_items", scoring.upsert_categories)

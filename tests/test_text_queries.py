@@ -155,4 +155,10 @@ def test_wide_queries_describe_the_stored_columns(spark, odd_dir):
     vocabulary = list(brute_force.item_model(odd_dir).vocabulary)
     assert [row["column_name"] for row in training] == [*vocabulary, "Category_L4"]
     assert [row["column_name"] for row in scoring] == [*vocabulary, "Transaction_ID"]
-    assert {row["n_rows"] for row in scoring} == {len(load(odd_dir, "scoring_items"))}
+
+    cleaner, lines = Cleaner(odd_dir), load(odd_dir, "scoring_items")
+    items = [terms for terms in map(cleaner.terms, descriptions(load(odd_dir, "labelled_items"))) if terms]
+    kept = prune_batches([line["run_id"] for line in lines], list(map(cleaner.terms, descriptions(lines))))
+    for columns, documents in ((training, items), (scoring, kept)):
+        totals = [sum(terms.count(term) for terms in documents) for term in vocabulary]
+        assert [(row["n_rows"], row["total"]) for row in columns] == [(len(documents), n) for n in [*totals, None]]
