@@ -17,7 +17,7 @@ _PATH_BITS = len(BLOCK_TAGS) + NAME_BUCKETS
 SITE_COLUMNS = slice(len(BLOCK_TAGS), _PATH_BITS + WORD_BUCKETS)
 WIDTH = _PATH_BITS + WORD_BUCKETS + len(BLOCK_TAGS) + 24
 
-_HEADER, _HEADLINE, _ARTICLE_TAG = map(BLOCK_TAGS.index, ("header", "h1", "article"))
+_HEADER, _HEADLINE = map(BLOCK_TAGS.index, ("header", "h1"))
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 
 
@@ -91,9 +91,10 @@ class _Tree:
         self.paths = self._down(np.bitwise_or, self.own_tags | names << len(BLOCK_TAGS))
         # A header inside the article isn't the page's; nor is an element furniture if it wraps the story.
         in_story = self._down(np.bitwise_or, hints) & (ARTICLE | MAIN) > 0
-        holds_story = self.has_headline & ((self.tags != _HEADER) & (self._below(in_story[self.holders]) > 0))
-        is_form = self.tags == BLOCK_TAGS.index("form")
-        wraps = (holds_story | is_form & self.has_headline) & (2 * self.prose_below > self.prose_below[self.roots])
+        named = self._below(in_story[self.holders])
+        has_all_signs = (named == named[self.roots]) & (self.has_headline == self.has_headline[self.roots])
+        wraps = has_all_signs & ((named > 0) | self.has_headline) & (self.tags != _HEADER)
+        wraps &= 2 * self.prose_below > self.prose_below[self.roots]
         self.own_hints = np.where(wraps | in_story & (self.tags == _HEADER), hints & ~FURNITURE, hints)
         self.hints = self._down(np.bitwise_or, self.own_hints)
 
@@ -129,7 +130,7 @@ class _Tree:
             held[containers] / (most_held + 1),
             self.prose_below[containers] / page_prose,
             self.prose / page_prose,
-            in_densest,
+            2.0 * in_densest,
             self._so_far(in_densest) > 0,
             is_headed[containers],
             self._down(np.bitwise_or, is_headed)[holders],
@@ -142,11 +143,11 @@ class _Tree:
         ]
 
     def _down(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
-        """Fold each element's value with those of all its ancestors, in jumps that double. A page's own is 0."""
+        """Fold each element's value with those of its ancestors, in jumps that double. The page's may recur."""
         ancestors = self.parents
         while not np.array_equal(ancestors, self.roots):
             values, ancestors = operation(values, values[ancestors]), ancestors[ancestors]
-        return values
+        return operation(values, values[self.roots])
 
     def _below(self, by_block: np.ndarray) -> np.ndarray:
         """For each element, the sum over all blocks inside it."""

@@ -6,7 +6,6 @@ article, and from their paragraphs set into other layouts; it then labels every
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,9 @@ MAX_PAGES = 200
 N_LAYOUTS = 1_600
 
 _STATE_WIDTH = 32
-_N_STEPS, _PAGES_PER_STEP, _STEP_SIZE = 400, 16, 0.015
+_N_STEPS, _PAGES_PER_STEP, _STEP_SIZE = 500, 16, 0.012
+# One step learns from a random stretch of this many blocks of a longer page. Labelling always reads pages whole.
+_UNROLLED_BLOCKS = 200
 # The chance that a page is shown without its words and names, which other sites won't share.
 _BLINDING = 0.5
 # A page's blocks take a few kilobytes each while they are labelled.
@@ -54,9 +55,13 @@ class MainTextExtractor:
         sample = bounded_sample(pages.select(F.col(key).alias("key"), F.col(html).alias("html")), "key", max_pages)
         lessons = map_texts(_marked_examples, "html", "struct<examples: binary, article: string>", _PIECE_BYTES)
         sampled = sorted(row.lesson for row in sample.select(lessons.alias("lesson")).collect())
-        examples = [np.frombuffer(lesson.examples, np.float32).reshape(-1, WIDTH + 1) for lesson in sampled]
-        examples += _laid_out_examples(Layouts([lesson.article for lesson in sampled]), n_layouts)
-        return cls(_train(examples))
+        articles = [lesson.article for lesson in sampled]
+
+        def lay_out(seeds: pa.Array) -> pa.Array:
+            return _laid_out_examples(Layouts(articles), seeds.to_pylist())
+
+        layouts = pages.sparkSession.range(n_layouts).select(F.arrow_udf(lay_out, "binary")("id")).toArrow()
+        return cls(_train([lesson.examples for lesson in sampled] + layouts[0].to_pylist()))
 
     def main_text(self, html: Column | str) -> Column:
         """The article of each whole page, without menus, adverts, comments and other furniture.
@@ -75,35 +80,39 @@ def read_pages(markup: Ragged) -> list[Page]:
     return list(map(BlockReader().read, markup.strings()))
 
 
-def _by_page(blocks: Blocks, labels: np.ndarray) -> list[np.ndarray]:
-    """For each page, a row per block: its vector, then its label."""
-    rows = np.hstack([blocks.vectors, labels[:, None]], dtype=np.float32)
-    return [rows[start:end] for start, end in pairwise(blocks.offsets)]
+def _by_page(blocks: Blocks, labels: np.ndarray) -> pa.Array:
+    """For each page, the bytes of a matrix with a row per block: its vector, then its label."""
+    rows = np.hstack([blocks.vectors, labels[:, None]], dtype=np.float16)
+    return Ragged(rows.ravel(), blocks.offsets * (WIDTH + 1)).as_binaries().cast(pa.binary())
 
 
 def _marked_examples(markup: Ragged) -> pa.Array:
     blocks = Blocks.of(read_pages(markup))
     labels = blocks.marked_labels()
-    examples = pa.array([page.tobytes() for page in _by_page(blocks, labels)], pa.binary())
-    return as_struct(examples=examples, article=blocks.joined(labels == 1))
+    return as_struct(examples=_by_page(blocks, labels), article=blocks.joined(labels == 1))
 
 
-def _laid_out_examples(layouts: Layouts, count: int) -> list[np.ndarray]:
+def _laid_out_examples(layouts: Layouts, seeds: list[int]) -> pa.Array:
     reader, labels = BlockReader(), []
-    pages = [reader.read(layouts.page()) for _ in range(count)]
+    pages = [reader.read(layouts.page(seed)) for seed in seeds]
     for page in pages:
         labels += [text.startswith(ARTICLE_MARK) for text in page.texts]
         page.texts = [text.removeprefix(ARTICLE_MARK) for text in page.texts]
     return _by_page(Blocks.of(pages), np.array(labels))
 
 
-def _train(pages: list[np.ndarray]) -> BiLstm:
+def _train(examples: list[bytes]) -> BiLstm:
+    pages = [np.frombuffer(page, np.float16).reshape(-1, WIDTH + 1) for page in examples]
     random = np.random.default_rng(0)
     network = BiLstm.untrained(WIDTH, _STATE_WIDTH, random)
     optimizer = Adam(network.parameters)
+
+    def stretch(page: np.ndarray) -> np.ndarray:
+        return page[random.integers(max(len(page) - _UNROLLED_BLOCKS, 0) + 1) :][:_UNROLLED_BLOCKS]
+
     for step in range(_N_STEPS):
-        chosen = [pages[index] for index in random.integers(len(pages), size=_PAGES_PER_STEP)]
-        rows, lengths = np.concatenate(chosen), [len(page) for page in chosen]
+        chosen = [stretch(pages[index]) for index in random.integers(len(pages), size=_PAGES_PER_STEP)]
+        rows, lengths = np.concatenate(chosen, dtype=np.float32), [len(page) for page in chosen]
         rows[np.repeat(random.random(len(chosen)) < _BLINDING, lengths), SITE_COLUMNS] = 0
         gradients = network.gradients(rows[:, :-1], offsets_of(lengths), rows[:, -1])
         optimizer.step(gradients, _STEP_SIZE * min(1, 2 * (1 - step / _N_STEPS)))

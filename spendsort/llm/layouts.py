@@ -7,7 +7,9 @@ under names, and with no hint at all, so that it must learn their shape and orde
 
 import html
 import random
+import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 # A private-use character. It opens each block of the article, and is removed when the labels are read off.
 ARTICLE_MARK = "\ue000"
@@ -27,27 +29,30 @@ _REGIONS = {
     "related": (None, "related"),
 }
 # How common each kind of block is in an article.
-_STORY_BLOCKS = {"text": 60, "h2": 4, "h3": 2, "ul": 3, "ol": 1, "blockquote": 2, "pre": 1, "table": 1}
+_STORY_BLOCKS = {"text": 60, "h2": 4, "h3": 2, "ul": 3, "ol": 1, "wrapped": 6, "pre": 1, "table": 1}
+_WRAPPERS = ("blockquote", "blockquote p", "figure figcaption", "dl dd", "div", "div p", "section div p")
 _PLACEHOLDER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit. Sed do eiusmod tempor incididunt ut labore."
 
 
 class Layouts:
-    """Makes any number of pages from a stock of paragraphs, the same ones for the same seed."""
+    """Makes any number of pages from a stock of paragraphs, the same one for the same seed."""
 
-    def __init__(self, paragraphs: Sequence[str], seed: int = 0):
+    def __init__(self, paragraphs: Sequence[str]):
         self._words = " ".join(paragraphs).replace(ARTICLE_MARK, "").split() or _PLACEHOLDER.split()
-        self._random = random.Random(seed)
 
-    def page(self) -> str:
-        draw = self._random
+    def page(self, seed: int) -> str:
+        draw = self._random = random.Random(seed)
         self._tagged_share = draw.choice([0, 0, 0.5, 1])
         self._hinted_share = draw.choice([0, 0, 0.6, 1, 1])
         self._paragraph_tag = draw.choice(["p", "p", "p", "p", "div", ""])
         self._has_classes = draw.random() < 0.6
 
+        if draw.random() < 0.1:
+            return draw.choice([self._article, self._story])()
         top = self._some((self._masthead, 0.6), (self._menu, 0.8), (self._notice, 0.4), (self._advert, 0.4))
         after = self._some((self._related, 0.3), (self._comments, 0.5), (self._form, 0.25), (self._advert, 0.2))
-        story = self._article()
+        bare = self._story()
+        (story,) = draw.choices([self._article(), self._region("main", bare), bare], [7, 2, 1])
         story = draw.choice([story + after, self._region("main", story + after), self._region("main", story) + after])
         columns = [self._some((self._sidebar, 0.3)), story, self._some((self._sidebar, 0.4))]
         middle = draw.choice(
@@ -56,12 +61,15 @@ class Layouts:
                 "".join(columns),
                 self._box("".join(columns)),
                 self._box("".join(map(self._box, columns))),
-                f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>",
+                _table([columns]),
             ]
         )
         bottom = self._some((self._form, 0.1), (self._advert, 0.1)) + self._some((self._footer, 0.9))
         body = top + middle + bottom + self._some((self._notice, 0.15))
-        return draw.choices([body, self._box(body), self._article(), self._story()], [12, 6, 1, 1])[0]
+        # The oldest sites have nothing but a table and line breaks.
+        tabled = _table([[top], columns, [bottom]])
+        tabled = tabled if self._hinted_share else re.sub(r"</?(div|p|h[1-4])\b[^>]*>", "<br>", tabled)
+        return draw.choices([body, self._box(body), tabled], [12, 6, 2 if self._hinted_share else 9])[0]
 
     def _article(self) -> str:
         draw, outer_share = self._random, self._hinted_share
@@ -71,6 +79,7 @@ class Layouts:
         inserts = [self._some((make, 0.15)) for make in (self._advert, self._sidebar, self._form, self._notice)]
         tail = self._some((self._comments, 0.15), (self._footer, 0.1))
         self._hinted_share = outer_share
+        inserts.append(self._some((lambda: f'<p><a href="/">{ARTICLE_MARK}{self._text(1, 9)}</a></p>', 0.15)))
         story = self._story([*inserts * is_hinted, self._some((self._links, 0.15))]) + tail * is_hinted
         return self._region("article", story, is_hinted)
 
@@ -85,7 +94,7 @@ class Layouts:
             blocks.insert(draw.randint(1, len(blocks)), insert)
         headline = self._marked(draw.choice(["h1", "h1", "h1", "h2"]), 1, 14)
         body = "".join(blocks)
-        return draw.choices([headline + body, headline + self._box(body), body, headline], [24, 6, 6, 1])[0]
+        return draw.choices([headline + body, headline + self._box(body), body, headline], [22, 6, 9, 1])[0]
 
     def _story_block(self) -> str:
         draw = self._random
@@ -94,8 +103,9 @@ class Layouts:
             return f"<{kind}>{self._repeat(lambda: self._marked('li', 1, 25), 2, 6)}</{kind}>"
         if kind == "table":
             return f"<table>{self._repeat(lambda: '<tr>' + self._marked('td', 1, 6) * 2, 2, 4)}</table>"
-        if kind == "blockquote":
-            return f"<blockquote>{self._marked(draw.choice(['p', '']), 5, 60)}</blockquote>"
+        if kind == "wrapped":
+            *outer, inner = draw.choice(_WRAPPERS).split()
+            return reduce(lambda content, tag: self._element(tag, content), reversed(outer), self._marked(inner, 1, 90))
         if kind == "text":
             return self._marked(self._paragraph_tag, *draw.choice([(1, 30), (15, 200), (15, 200)]))
         return self._marked(kind, 1, 40 if kind == "pre" else 9)
@@ -145,7 +155,7 @@ class Layouts:
 
     def _footer(self) -> str:
         small_print = self._repeat(lambda: self._prose(3, 40), 1, 2)
-        return self._region("footer", self._some((lambda: self._links(3), 0.6), (lambda: small_print, 0.9)))
+        return self._region("footer", self._some((lambda: self._links(3), 0.4), (lambda: small_print, 0.9)))
 
     def _region(self, kind: str, content: str, is_hinted: bool | None = None) -> str:
         tag, name = _REGIONS[kind]
@@ -206,3 +216,8 @@ class Layouts:
         parts = [make() for make, chance in chances if self._random.random() < chance]
         self._random.shuffle(parts)
         return "".join(parts)
+
+
+def _table(rows: Sequence[Sequence[str]]) -> str:
+    cells = ("".join(f"<td>{cell}</td>" for cell in row if cell) for row in rows)
+    return f"<table><tr>{'</tr><tr>'.join(cells)}</tr></table>"

@@ -5,7 +5,8 @@ WITH texts AS (
   SELECT is_item, id, regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-  FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)),
+  FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark)),
 windows AS (
   SELECT DISTINCT id AS item_id, size, array_to_string(words[start:start + size - 1], ' ') AS phrase
   FROM (SELECT id, words, least(len(words), 13) AS size, unnest(range(1, greatest(len(words) - 11, 2))) AS start

@@ -43,7 +43,8 @@ def ragged(texts):
 
 
 def documents(spark, texts, ids=None):
-    return small_table(spark, zip(range(len(texts)) if ids is None else ids, texts, strict=True), "doc_id long, text string")
+    ids = range(len(texts)) if ids is None else ids
+    return small_table(spark, zip(ids, texts, strict=True), "doc_id long, text string")
 
 
 def with_clashing_columns(rows):

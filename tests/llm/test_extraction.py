@@ -16,12 +16,13 @@ from tests.support import assert_same_rows, load
 
 HEADLINE = "Ferry returns to the harbour"
 PARAGRAPHS = [" ".join(prose(n_words, n_words).split()).rstrip(".,") + "." for n_words in (70, 45, 9, 110, 60)]
+SECTIONS = ("Home", "World news", "Sport", "About")
 PARTS = {
     "story": f"<h1>{HEADLINE}</h1>" + "".join(f"<p>{text}</p>" for text in PARAGRAPHS),
     "paragraphs": "".join(f"<p>{text}" for text in PARAGRAPHS),
     "lines": "<br><br>".join(PARAGRAPHS),
     "headline": HEADLINE,
-    "menu": "<ul>" + "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Home", "World news", "Sport", "About")) + "</ul>",
+    "menu": "<ul>" + "".join(f"<li><a href='/{name}'>{name}</a>" for name in SECTIONS) + "</ul>",
     "notice": "This site uses cookies to improve your visit. By staying you accept them.",
     "blurb": "<h3>About us</h3><p>We have been reporting on the coast and its people for many years now.</p>",
     "comments": "".join(f"<div><div><a href='/u'>user{n}</a></div><p>{prose(25, n)}.</p></div>" for n in range(4)),
@@ -31,14 +32,17 @@ LAYOUTS = {
     "tags": "<header><h1>Example</h1><nav>{menu}</nav></header><main><article>{story}<aside>{blurb}</aside></article>"
     "<section id=comments>{comments}</section></main><footer>{legal}</footer>",
     "names": "<body class='has-sidebar'><div class='cookie-banner'>{notice}</div><div id=topNav>{menu}</div>"
-    "<div class='content-sidebar-wrap'><div class='post tag-social'>{story}<div class='ad-slot'>Buy now and save.</div></div>"
+    "<div class='content-sidebar-wrap'><div class='post tag-social'>{story}"
+    "<div class='ad-slot'>Buy now and save.</div></div>"
     "<div class=sidebar>{blurb}</div></div><div class='site-footer'>{legal}</div>",
     "article header": "<nav>{menu}</nav><article><header><h1>{headline}</h1></header><div class='entry-content'>"
     "{paragraphs}</div><form><p>{notice}</p><button>Send</button></form><footer>{menu}</footer></article>",
     "no hints": "<div class=a1>{notice}</div><div class=b2>{menu}</div><div><div class=c3>{story}</div>"
     "<div class=d4><h3>Comments</h3>{comments}</div></div><div>{blurb}{menu}</div><div>{legal}</div>",
     "table": "<table><tr><td>{menu}<td><h2>{headline}</h2>{lines}<td>{blurb}{menu}</table><center>{legal}</center>",
-    "inside a form": "<form id=page><div class=menu>{menu}</div><div>{story}</div><div class=footer>{legal}</div></form>",
+    "inside a form": "<form id=page><div class=menu>{menu}</div><div>{story}</div>"
+    "<div class=footer>{legal}</div></form>",
+    "misnamed wrapper": "<div class=layout-sidebar><main><h2>{headline}</h2>{paragraphs}</main><aside>{blurb}</div>",
     "bare": "<title>Example</title>{story}<p hidden>Not shown.</p>",
 }
 
@@ -82,8 +86,8 @@ def test_lstm_gradients_match_finite_differences():
 
 def test_lstm_reads_both_ways_but_only_its_own_sequence():
     random = np.random.default_rng(0)
-    network, inputs, offsets = BiLstm.untrained(4, 8, random, np.float64), random.normal(size=(9, 4)), np.array([0, 2, 7, 9])
-    changed = inputs + (np.arange(9) == 4)[:, None]
+    network, inputs = BiLstm.untrained(4, 8, random, np.float64), random.normal(size=(9, 4))
+    changed, offsets = inputs + (np.arange(9) == 4)[:, None], np.array([0, 2, 7, 9])
     moved = ~np.isclose(network.margins(inputs, offsets), network.margins(changed, offsets), rtol=0, atol=1e-12)
     assert np.flatnonzero(moved).tolist() == [2, 3, 4, 5, 6]
 
@@ -96,7 +100,8 @@ def test_unseen_layouts(spark, extractor, layout):
 
 def test_odd_pages(spark, extractor):
     long = f"<nav>{PARTS['menu']}</nav><article>{PARTS['paragraphs'] * 600}</article>"
-    pages = [None, "", "<html></html>", f"<nav>{PARTS['menu']}</nav><footer>x</footer>", long, "<div>" * 3_000 + PARAGRAPHS[0]]
+    deep = "<div>" * 3_000 + PARAGRAPHS[0]
+    pages = [None, "", "<html></html>", f"<nav>{PARTS['menu']}</nav><footer>x</footer>", long, deep]
     expected = ["", "", "", "", " ".join(PARAGRAPHS * 600), PARAGRAPHS[0]]
     assert values_for(spark, extractor.main_text("text"), pages * 2) == expected * 2
     assert values_for(spark, extractor.main_text("text"), []) == []

@@ -27,7 +27,7 @@ def profiles(spark):
 def test_each_kind_of_evidence_settles_an_unclear_text(spark, profiles, request, joins):
     request.getfixturevalue(joins)
     sites = {"a.one.example": "de", "b.two.example": "fr", "c.two.example": "fr", "d.two.example": "de", "e.test": "de"}
-    context = [(text_in(name, seed), f"https://{host}/{seed}", name) for host, name in sites.items() for seed in range(9)]
+    context = [(text_in(name, n), f"https://{host}/{n}", name) for host, name in sites.items() for n in range(9)]
     cases = [
         ((SHARED, "http://user@B.two.example:80/x", None), "fr"),
         ((SHARED, "https://d.two.example/", None), "de"),
@@ -84,7 +84,8 @@ def test_empty_tables(spark, profiles):
 
 def test_held_out_accuracy(spark, larger_dir):
     rows = queries.read_corpus_table(spark, larger_dir, "documents")
-    found = identify_languages(rows.where(queries.is_held_out()), LanguageProfiles.fit(rows.where(~queries.is_held_out())))
+    profiles = LanguageProfiles.fit(rows.where(~queries.is_held_out()))
+    found = identify_languages(rows.where(queries.is_held_out()), profiles)
     assert found.join(rows, "doc_id").selectExpr("avg(int(language = lang))").first()[0] > 0.98
 
 

@@ -9,7 +9,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, values_for
 
 def differences(spark, pairs):
     rows = small_table(spark, pairs, "old string, new string")
-    return [difference for (difference,) in rows.select(compare_trees(merkle_tree("old"), merkle_tree("new"))).collect()]
+    return [found for (found,) in rows.select(compare_trees(merkle_tree("old"), merkle_tree("new"))).collect()]
 
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):

@@ -58,7 +58,7 @@ def test_components_of_a_chain_a_hub_and_noise(spark):
 
 def test_signatures_agree_as_often_as_the_sets_overlap():
     minhash = MinHash.tuned(shingle_words=1)
-    texts = [" ".join(f"p{pair}w{word}" for word in range(first, first + 90)) for pair in range(400) for first in (0, 10)]
+    texts = [" ".join(f"p{pair}w{n}" for n in range(first, first + 90)) for pair in range(400) for first in (0, 10)]
     signatures = minhash.signatures(minhash.shingle_sets(ragged(texts)))
     agreement = (signatures[::2] == signatures[1::2]).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.8, abs=0.01)
@@ -97,7 +97,7 @@ def test_odd_rows(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(100)
-    rows = [(5, text), (2, text + " more"), (2, text + " more"), (9, text), (9, text), (None, text), (7, None), (8, None)]
+    rows = [(5, text), (None, text), (7, None), (8, None)] + [(2, text + " more"), (9, text)] * 2
     table = with_clashing_columns(small_table(spark, rows, "doc_id long, text string"))
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns

@@ -43,7 +43,8 @@ def test_odd_rows_are_written_whole(spark, tmp_path):
     sharded = assign_shards(rows.withColumn("Shard", F.lit("old")), 8, stored_size("text"))
     assert sharded.columns == [*rows.columns, "shard", "slot", "byte_offset"]
     assert sharded.where("doc_id IS NULL").first().byte_offset == 0
-    assert all(slots == list(range(len(slots))) for _, slots in sharded.groupBy("shard").agg(F.expr("sort_array(collect_list(slot))")).collect())
+    by_shard = sharded.groupBy("shard").agg(F.collect_list("slot")).collect()
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in by_shard)
     write_shards(sharded, str(tmp_path / "shards"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "shards")).drop("shard", "slot", "byte_offset"), rows)
     assert assign_shards(documents(spark, []), 8, stored_size("text")).collect() == []

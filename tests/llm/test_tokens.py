@@ -19,7 +19,8 @@ from spendsort.llm.token_counts import TokenCounter
 from tests.llm.corpus import ODD_TEXTS, ragged, values_for
 from tests.support import assert_same_rows, load
 
-FRAGMENTS = [*"' s t re ve m ll d S a aa 0 00 ! . é 日 😀 ٣ <|endoftext|> <|".split(), *" \n\t\x1c\x85  　"]
+FRAGMENTS = "' s t re ve m ll d S a aa 0 00 ! . é 日 😀 ٣ <|endoftext|> <|".split()
+FRAGMENTS += [*" \n\t\x1c\x85\u00a0\u2003\u3000"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), max_size=6)
 
 
@@ -103,5 +104,6 @@ def test_token_round_trips(spark, larger_dir):
 
 
 def test_token_counts(spark, larger_dir, counters):
-    counts = [(row["doc_id"], len(row["text"].encode()), counters[1](row["text"])) for row in load(larger_dir, "documents")]
+    (_, library_count), rows = counters, load(larger_dir, "documents")
+    counts = [(row["doc_id"], len(row["text"].encode()), library_count(row["text"])) for row in rows]
     assert_same_rows(queries.token_counts(spark, larger_dir), [(*row, row[2] > 512) for row in counts])
