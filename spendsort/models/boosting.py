@@ -230,7 +230,8 @@ def _best_splits(blocks: DataFrame, trees: Sequence[_Tree]) -> pa.Table:
             for block, scores in zip(unpack(batch), batch["scores"], strict=True):
                 for label, (own, tree) in enumerate(zip(as_matrix(scores.values), trees, strict=True)):
                     bins = _Histogram(block, label, own).follow(tree)
-                    yield pa.record_batch([np.full_like(bins.nodes, label), bins.nodes, bins.questions, *bins.sums], names)
+                    labels = np.full_like(bins.nodes, label)
+                    yield pa.record_batch([labels, bins.nodes, bins.questions, *bins.sums], names)
 
     names = ["label", "node", "question", "gradient", "curvature"]
     parts = blocks.mapInArrow(histograms, "label long, node long, question long, gradient double, curvature double")

@@ -72,9 +72,9 @@ class RandomForest(Classifier):
         branches, tallies, n_nodes = [_BRANCHES.empty_table()], [], trees
         while True:
             rows = materialize(rows).where(F.array_min("nodes") < _NO_NODE).coalesce(examples.n_partitions)
-            visits = rows.select("label", "features", F.inline(F.arrays_zip("nodes", "weights")).alias("node", "weight"))
-            totals = visits.where(F.col("node") < _NO_NODE).groupBy("node", "label").agg(F.sum("weight").alias("weight"))
-            tallies.append(_sorted(totals.toArrow()))
+            by_tree = F.inline(F.arrays_zip("nodes", "weights")).alias("node", "weight")
+            visits = rows.select("label", "features", by_tree).where(F.col("node") < _NO_NODE)
+            tallies.append(_sorted(visits.groupBy("node", "label").agg(F.sum("weight").alias("weight")).toArrow()))
             level = _chain(_best_splits(visits, tallies[-1], n_groups, seed), n_nodes)
             if not len(level):
                 break

@@ -139,7 +139,8 @@ def _calibrate(scored: DataFrame) -> float:
                 sums.append((sharpness, (probabilities**2).sum(), probabilities[own].sum(), len(batch)))
             yield pa.record_batch(list(np.array(sums).T), ["sharpness", "squares", "own", "n"])
 
-    tried = scored.select("label", "scores").mapInArrow(try_all, "sharpness double, squares double, own double, n double")
+    schema = "sharpness double, squares double, own double, n double"
+    tried = scored.select("label", "scores").mapInArrow(try_all, schema)
     error = F.sum("squares") - 2 * F.sum("own") * (F.sum("n") + 1) / (F.sum("n") + 2)
     errors = dict(sorted(tried.groupBy("sharpness").agg(error).collect()))
     return min(errors, key=errors.get, default=1.0)

@@ -30,7 +30,8 @@ def count_matrix(documents: DataFrame, vocabulary: SizedTable, keep_empty: bool
 def count_listed_terms(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Align documents, row by row, to a non-empty list of terms, whose places become the ids."""
     carried = carried_columns(documents)
-    rows = count_vectors(documents, terms, "terms", "_vector").select(*carried, F.unwrap_udt("_vector").alias("_vector"))
+    vectors = count_vectors(documents, terms, "terms", "_vector")
+    rows = vectors.select(*carried, F.unwrap_udt("_vector").alias("_vector"))
     counts = F.col("_vector.values").cast("array<long>")
     return rows.select(*carried, F.col("_vector.indices").alias("term_ids"), counts.alias("term_counts"))
 

@@ -94,7 +94,8 @@ def parsed_schema(columns: Mapping[str, pa.DataType]) -> pa.Schema:
 def as_batch(file: Mapping, piece: Mapping, schema: pa.Schema) -> pa.RecordBatch:
     size = len(piece["record_no"])
     known = {name: pa.repeat(file[name], size) for name in ("file_id", "file_path")} | dict(piece)
-    return pa.record_batch([known[f.name] if f.name in known else pa.nulls(size, f.type) for f in schema], schema=schema)
+    columns = [known[field.name] if field.name in known else pa.nulls(size, field.type) for field in schema]
+    return pa.record_batch(columns, schema=schema)
 
 
 def decoded(content: bytes, encoding: str | None) -> str:

@@ -126,8 +126,8 @@ def test_every_line_is_scored_and_mostly_as_naive_bayes_would(spark, data_dir, q
     assert {row["category_l4"] for row in rows} <= {category for category, _ in examples(data_dir, True).values()}
     assert sum(row["category_l4"] == plain[row["line_id"]] for row in rows) > 0.6 * len(rows)
 
-    stemmed, cleaner, lines = query is scoring.score_categories_stemmed, Cleaner(data_dir), load(data_dir, "scoring_items")
-    known = examples(data_dir, stemmed).values()
+    stemmed, cleaner = query is scoring.score_categories_stemmed, Cleaner(data_dir)
+    known, lines = examples(data_dir, stemmed).values(), load(data_dir, "scoring_items")
     vocabulary = {term for _, terms in known for term in terms}
     documents = [(cleaner.stems if stemmed else cleaner.terms)(line["item_description"]) for line in lines]
     kept = brute_force.prune_batches([line["run_id"] for line in lines], documents, by_document=stemmed)
@@ -139,5 +139,6 @@ def test_every_line_is_scored_and_mostly_as_naive_bayes_would(spark, data_dir, q
     assert all(len(distinct) == 1 for distinct in answers.values())
     if not stemmed:
         assert all(1 / len(dict(known)) <= row["probability"] <= 1 for row in rows)
-        dates = {row["run_id"]: row["run_date"] for row in run_sql(data_dir, scoring_sql.PREDICTION_HISTORY).to_pylist()}
+        history = run_sql(data_dir, scoring_sql.PREDICTION_HISTORY).to_pylist()
+        dates = {row["run_id"]: row["run_date"] for row in history}
         assert all(row["run_date"] == dates[row["run_id"]] for row in rows)

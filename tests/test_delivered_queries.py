@@ -72,8 +72,8 @@ def test_score_wide_matrix(spark, data_dir):
 
     def score(label, counts):
         total = tallies[label].total() + 1e-10 * len(vocabulary)
-        known = (n * math.log((tallies[label][term] + 1e-10) / total) for term, n in counts.items() if term in vocabulary)
-        return math.log(sizes[label]) + sum(known)
+        known = vocabulary.intersection(counts)
+        return math.log(sizes[label]) + sum(counts[t] * math.log((tallies[label][t] + 1e-10) / total) for t in known)
 
     expected = []
     for key, transaction, counts, terms in matrix_records(data_dir, "scoring/", "Transaction_ID")[1]:
@@ -87,7 +87,8 @@ def test_score_wide_matrix(spark, data_dir):
 def test_align_to_training_header(spark, data_dir):
     _, (*terms, _), _ = next(matrix_tables(data_dir, "training/", ".csv"))
     cleaner, lines, expected = Cleaner(data_dir), load(data_dir, "scoring_items"), []
-    kept = prune_batches([line["run_id"] for line in lines], [cleaner.terms(line["item_description"]) for line in lines])
+    documents = [cleaner.terms(line["item_description"]) for line in lines]
+    kept = prune_batches([line["run_id"] for line in lines], documents)
     for line, own in zip(lines, kept, strict=True):
         cells = [(term, terms.index(term), tf) for term, tf in Counter(own).items() if term in terms] or [("", None, 0)]
         expected += [(line["line_id"], *cell, line["run_id"], line["transaction_id"], len(terms)) for cell in cells]
@@ -125,14 +126,14 @@ def test_watch_csv_folders(spark, data_dir):
     cleaner, current, waiting, predictions, model = Cleaner(data_dir), {}, {}, {}, None
     for poll, written in enumerate(quarters.values(), start=1):
         current, waiting = current | written, waiting | written
-        pairs = [(cleaner.terms(text), label) for file in current.values() for _, text, label in usable(file, "training")]
+        items = (item for file in current.values() for item in usable(file, "training"))
+        pairs = [(cleaner.terms(text), label) for _, text, label in items]
         if any(brute_force.is_input_csv(file, "training") for file in written.values()) and any(map(all, pairs)):
             model, model_poll = brute_force.NaiveBayes(pairs), poll
         while model and waiting:
             path, file = waiting.popitem()
             lines = usable(file, "scoring")
             kept = prune_batches([path] * len(lines), [cleaner.terms(text) for *_, text in lines])
-            predictions[path] = [
-                (path, *line[:2], *model.predict(terms), poll, model_poll) for line, terms in zip(lines, kept, strict=True)
-            ]
+            scored = zip(lines, map(model.predict, kept), strict=True)
+            predictions[path] = [(path, *line[:2], *answer, poll, model_poll) for line, answer in scored]
     assert_same_rows(streams.watch_csv_folders(spark, data_dir), [row for rows in predictions.values() for row in rows])

@@ -95,9 +95,8 @@ def test_unknown_terms_count_as_none_and_long_text_stays_finite(spark, model):
 
 @pytest.mark.parametrize("algorithm", ["RF", "SVM", "XGB"])
 def test_empty_text_gets_the_class_that_the_empty_examples_have(spark, algorithm):
-    pairs = [("bolt", "large")] * 60 + [("paper", "medium")] * 40 + [("", "small")] * 15
-    predictions = TextModel(PROFILE, fit(algorithm, training_set(labelled(spark, pairs)))).predict(labelled(spark, pairs))
-    assert accuracy(predictions).share == 1
+    mixed = labelled(spark, [("bolt", "large")] * 60 + [("paper", "medium")] * 40 + [("", "small")] * 15)
+    assert accuracy(TextModel(PROFILE, fit(algorithm, training_set(mixed))).predict(mixed)).share == 1
 
 
 @pytest.mark.parametrize("algorithm", ALGORITHMS)

@@ -16,8 +16,8 @@ def hour(number):
 def history(spark, runs):
     """From ``run_id: (workspace, process, start hour, [(status, message) for each hour-long step])``."""
     steps = [
-        (f"{run_id}-{9 - n}", run_id, hour(start + n), hour(start + n + 1), status, text and {"error": {"message": text}})
-        for run_id, (_, _, start, outcomes) in runs.items()
+        (f"{name}-{9 - n}", name, hour(start + n), hour(start + n + 1), status, text and {"error": {"message": text}})
+        for name, (_, _, start, outcomes) in runs.items()
         for n, (status, text) in enumerate(outcomes)
     ]
     jobs = [(run_id, place, None, process, hour(start)) for run_id, (place, process, start, _) in runs.items()]
