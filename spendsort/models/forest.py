@@ -40,7 +40,7 @@ _BRANCHES = pa.schema({"node": pa.int32(), "question": pa.int64(), "child": pa.i
 
 @dataclass(frozen=True)
 class RandomForest(Classifier):
-    """``branches`` lead from a ``node`` to a ``child``; ``tallies`` hold each node's ``weight`` by ``label``.
+    """``branches`` lead from a ``node`` to a ``child``; ``tallies`` count each node's examples by ``label``.
 
     The first nodes are the roots, and a node's children are numbered in the order of its chain.
     """
@@ -74,7 +74,8 @@ class RandomForest(Classifier):
             rows = materialize(rows).where(F.array_min("nodes") < _NO_NODE).coalesce(examples.n_partitions)
             by_tree = F.inline(F.arrays_zip("nodes", "weights")).alias("node", "weight")
             visits = rows.select("label", "features", by_tree).where(F.col("node") < _NO_NODE)
-            tallies.append(_sorted(visits.groupBy("node", "label").agg(F.sum("weight").alias("weight")).toArrow()))
+            sizes = F.sum("weight").alias("weight"), F.count("*").alias("n_examples")
+            tallies.append(_sorted(visits.groupBy("node", "label").agg(*sizes).toArrow()))
             level = _chain(_best_splits(visits, tallies[-1], n_groups, seed), n_nodes)
             if not len(level):
                 break
@@ -87,10 +88,11 @@ class RandomForest(Classifier):
         return cls(examples.class_sizes, examples.vocabulary, trees, all_branches.filter(is_taken), all_tallies)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Each tree votes with the class shares of the last node on the row's path that had any examples."""
+        """Each tree votes with the class probabilities of the last node on the row's path that had any examples."""
         router, n_trees, n_classes = _Router(self.branches), self.n_trees, len(self.classes)
-        nodes, labels, weights = (column.to_numpy() for column in _sorted(self.tallies))
-        shares = weights / np.bincount(nodes, weights)[nodes]
+        nodes, labels, _, counts = (column.to_numpy() for column in _sorted(self.tallies))
+        prior = np.array(list(self.class_sizes.values())) / self.n_examples
+        shares = _supported_shares(nodes, counts, prior[labels])
 
         def vote(term_ids: pa.Array, term_counts: pa.Array) -> pa.Array:
             votes = np.zeros((len(term_ids), n_classes))
@@ -99,7 +101,7 @@ class RandomForest(Classifier):
                 leaves = router.descend(np.full(len(votes), root), *cells)
                 voters, entries = spans(np.searchsorted(nodes, leaves), np.searchsorted(nodes, leaves, "right"))
                 votes[voters, labels[entries]] += shares[entries]
-            return as_lists(votes / votes.sum(axis=1, keepdims=True))
+            return as_lists((votes + np.outer(n_trees - votes.sum(axis=1), prior)) / n_trees)
 
         matrix = count_matrix(rows, self.vocabulary) if "terms" in rows.columns else rows
         voted = matrix.withColumn("_votes", F.arrow_udf(vote, "array<double>")("term_ids", "term_counts"))
@@ -142,6 +144,20 @@ class _Router:
         return (nodes.astype(np.int64) << 32) + terms
 
 
+def _supported_shares(nodes: np.ndarray, counts: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """The probability that each tally earns its label. What is left of a node's goes by the class priors.
+
+    A few mixed labels may mean that a node tells nothing. So two explanations are averaged by their
+    likelihoods (Buntine, "Learning classification trees", 1992): the node has class shares of its own,
+    under a Dirichlet prior worth one example, or its labels are drawn from the priors.
+    """
+    sizes = np.bincount(nodes, counts).astype(np.int64)
+    tally, earlier = spans(np.zeros_like(counts), counts)
+    log_factorials = np.append(0, np.cumsum(np.log1p(np.arange(sizes.max(initial=0)))))
+    log_odds = np.bincount(nodes[tally], np.log1p(earlier / priors[tally])) - log_factorials[sizes]
+    return counts * ((0.5 + 0.5 * np.tanh(log_odds / 2)) / (sizes + 1))[nodes]
+
+
 def _bootstrap_weights(examples: TrainingSet, trees: int, rate: float, seed: int) -> Column:
     """How often each tree draws a row: a Poisson count, read off a hash of seed, tree and key."""
     bounds = number_array(accumulate(math.exp(-rate) * rate**k / math.factorial(k) for k in range(_MAX_DRAWS)))
@@ -157,9 +173,9 @@ def _bootstrap_weights(examples: TrainingSet, trees: int, rate: float, seed: int
 
 def _best_splits(visits: DataFrame, tallies: pa.Table, n_groups: int, seed: int) -> pa.Table:
     """For each ``node`` with several labels and each group of terms, the ``question`` with the highest ``gain``."""
-    nodes, _, weights = (column.to_numpy() for column in tallies)
+    nodes, labels, weights, _ = (column.to_numpy() for column in tallies)
     sizes, squares = (np.bincount(nodes, values)[nodes] for values in (weights, weights**2))
-    totals = pa.table([*tallies.columns, sizes, squares], ["node", "label", "of_label", "size", "squares"])
+    totals = pa.table([nodes, labels, weights, sizes, squares], ["node", "label", "of_label", "size", "squares"])
     totals = totals.filter(weights < sizes)
     mixed = SizedTable(visits.sparkSession.createDataFrame(totals), len(totals), 2 * totals.nbytes)
 

@@ -124,21 +124,26 @@ def test_every_line_is_scored_and_mostly_as_naive_bayes_would(spark, data_dir, q
     plain = {row["line_id"]: row["category_l4"] for row in scores}
     rows = result.to_pylist()
     assert {row["category_l4"] for row in rows} <= {category for category, _ in examples(data_dir, True).values()}
-    assert sum(row["category_l4"] == plain[row["line_id"]] for row in rows) > 0.6 * len(rows)
 
     stemmed, cleaner = query is scoring.score_categories_stemmed, Cleaner(data_dir)
-    known, lines = examples(data_dir, stemmed).values(), load(data_dir, "scoring_items")
-    vocabulary = {term for _, terms in known for term in terms}
-    documents = [(cleaner.stems if stemmed else cleaner.terms)(line["item_description"]) for line in lines]
+    clean, lines = cleaner.stems if stemmed else cleaner.terms, load(data_dir, "scoring_items")
+    items = [clean(item["item_description"]) for item in load(data_dir, "labelled_items")]
+    vocabulary, documents = brute_force.frequent(items, stemmed), [clean(line["item_description"]) for line in lines]
     kept = brute_force.prune_batches([line["run_id"] for line in lines], documents, by_document=stemmed)
-    by_line, answers = {row["line_id"]: row for row in rows}, defaultdict(set)
-    for line, terms in zip(lines, kept, strict=True):
-        if vocabulary.issuperset(terms):
-            row = by_line[line["line_id"]]
-            answers[tuple(sorted(terms))].add((row["category_l4"], row.get("probability")))
-    assert all(len(distinct) == 1 for distinct in answers.values())
+    counts = {
+        line["line_id"]: tuple(sorted(term for term in terms if term in vocabulary))
+        for line, terms in zip(lines, kept, strict=True)
+    }
+
+    # Without a known term, naive Bayes goes by its priors, and the other models by their all-zero examples.
+    agreed = [row for row in rows if row["category_l4"] == plain[row["line_id"]]]
+    assert sum(bool(counts[row["line_id"]]) for row in agreed) > 0.6 * sum(map(bool, counts.values()))
+    assert len(agreed) >= len(rows) / 2
+
+    answers = {(counts[row["line_id"]], row["category_l4"], row.get("probability")) for row in rows}
+    assert len(answers) == len(set(counts.values()))
     if not stemmed:
-        assert all(1 / len(dict(known)) <= row["probability"] <= 1 for row in rows)
+        assert all(1 / len(dict(examples(data_dir).values())) <= row["probability"] <= 1 for row in rows)
         history = run_sql(data_dir, scoring_sql.PREDICTION_HISTORY).to_pylist()
         dates = {row["run_id"]: row["run_date"] for row in history}
         assert all(row["run_date"] == dates[row["run_id"]] for row in rows)
