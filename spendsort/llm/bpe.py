@@ -20,10 +20,11 @@ from spendsort.llm.merges import NO_MERGE, MergeTable, leftmost_disjoint
 from spendsort.llm.pretokens import pre_tokenize
 from spendsort.llm.ragged import Ragged, as_column, map_texts, opens_run
 
-# A larger shard repeats more of its words, and takes about 25 times its size in memory.
-SHARD_BYTES = 6 << 20
+# A larger shard repeats more of its words, and takes about ten times its size in memory.
+SHARD_BYTES = 12 << 20
 # Stands between words and where a token has been merged into its left neighbour. It pairs with nothing.
 _GAP = -1
+_POSITIONS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ class _PairIndex:
         rank = heapq.heappop(self._queue)
         positions = np.concatenate(self._postings.pop(rank))
         positions = np.sort(positions[self._rank_at[positions] == rank])
-        return rank, positions[opens_run(positions)]
+        return rank, positions[opens_run(positions)].astype(np.intp)
 
 
 def _replay(words: Ragged, merges: MergeTable) -> Ragged:
@@ -115,7 +116,8 @@ def _replay(words: Ragged, merges: MergeTable) -> Ragged:
     positions = np.arange(len(tokens), dtype=np.int32)
     before, after = positions - 1, positions + 1
     index = _PairIndex(len(tokens))
-    index.put(positions[:-1], merges.rank(tokens[:-1], tokens[1:]))
+    for part in np.array_split(positions[:-1], len(positions) // _POSITIONS_AT_ONCE + 1):
+        index.put(part, merges.rank(tokens[part], tokens[part + 1]))
     while index:
         rank, lefts = index.pop_lowest()
         if not len(lefts):
@@ -123,11 +125,11 @@ def _replay(words: Ragged, merges: MergeTable) -> Ragged:
         lefts = leftmost_disjoint(lefts, after[lefts[:-1]] == lefts[1:])
         rights = after[lefts]
         tokens[lefts], tokens[rights] = rank, _GAP
-        after[lefts] = after[rights]
-        before[after[lefts]] = lefts
+        after[lefts] = followers = after[rights]
+        before[followers] = lefts
         index.drop(rights)
         touched = np.concatenate([before[lefts], lefts])
-        index.put(touched, merges.rank(tokens[touched], tokens[after[touched]]))
+        index.put(touched, merges.rank(tokens[touched], tokens[np.concatenate([lefts, followers])]))
 
     survivors = np.flatnonzero(tokens != _GAP)
     return Ragged(tokens[survivors], np.searchsorted(survivors, words.offsets + np.arange(len(words) + 1)))

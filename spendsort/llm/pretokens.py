@@ -1,8 +1,10 @@
 """Cutting texts into the pre-tokens that byte-level BPE merges separately."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from spendsort.llm.ragged import SPACE, Ragged, character_classes
+from spendsort.llm.ragged import SPACE, Ragged, character_classes, offsets_of
 
 # The split pattern of byte-level vocabularies, and the endings that it takes with an apostrophe.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -10,11 +12,19 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
 def pre_tokenize(texts: Ragged) -> tuple[Ragged, Ragged]:
-    """Each text's matches of :data:`SPLIT_PATTERN`, as places among the distinct matches; and those, as bytes."""
-    edges = np.flatnonzero(_boundaries(texts))
-    encoded = Ragged(texts.values, edges).as_binaries().dictionary_encode()
-    uses = Ragged(encoded.indices.to_numpy(), np.searchsorted(edges, texts.offsets))
-    return uses, Ragged.of_texts(encoded.dictionary)
+    """Each text's matches of :data:`SPLIT_PATTERN`, as places among the distinct matches; and those, as bytes.
+
+    The distinct matches are sorted, so that those which merge alike lie close together in memory.
+    """
+    matches, counts = [], []
+    for piece in texts.pieces():
+        edges = np.flatnonzero(_boundaries(piece))
+        matches.append(Ragged(piece.values, edges).as_binaries())
+        counts.append(np.diff(np.searchsorted(edges, piece.offsets)))
+    encoded = pa.chunked_array(matches).dictionary_encode().combine_chunks()
+    order = pc.sort_indices(encoded.dictionary).to_numpy()
+    uses = Ragged(np.argsort(order).astype(np.int32)[encoded.indices.to_numpy()], offsets_of(np.concatenate(counts)))
+    return uses, Ragged.of_texts(encoded.dictionary.take(order))
 
 
 def _boundaries(texts: Ragged) -> np.ndarray:
