@@ -19,7 +19,8 @@ from spendsort.llm.merges import NO_MERGE, MergeTable, leftmost_disjoint
 from spendsort.llm.pretokens import pre_tokenize
 from spendsort.llm.ragged import Ragged, map_texts, offsets_of, reduce_rows
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 12 << 20
+_SYMBOLS_AT_ONCE = 1 << 18
 # The bytes that a vocabulary file writes as themselves. The others take the characters from U+0100 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -60,7 +61,8 @@ class TokenCounter:
         parts = pa.array([special.split(text.tobytes()) for text in texts], pa.list_(pa.binary()))
         first_parts = parts.offsets.to_numpy()
         uses, words = pre_tokenize(Ragged.of_texts(parts.flatten()))
-        n_ordinary = reduce_rows(np.add, self._surviving_symbols(words)[uses.values], uses.offsets[first_parts])
+        by_word = np.concatenate([self._surviving_symbols(piece) for piece in words.pieces(_SYMBOLS_AT_ONCE)])
+        n_ordinary = reduce_rows(np.add, by_word[uses.values], uses.offsets[first_parts])
         return n_ordinary + np.diff(first_parts) - 1
 
     def _surviving_symbols(self, words: Ragged) -> np.ndarray:
