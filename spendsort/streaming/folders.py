@@ -58,6 +58,7 @@ class WatchedFolder:
 
         If a training file has changed, naive Bayes is refitted on all current ones; without examples no
         model is stored. Changed scoring files are then scored, each as one batch, or wait for a first model.
+        A removed training file stops counting, whereas a removed scoring file keeps its predictions.
         """
         run = self._workspace.start_run({"poll": str(number)})
         self._store_training_files(run, in_folder(writes, "training/", ".csv"))
@@ -69,19 +70,19 @@ class WatchedFolder:
         """The stored prediction of every current record, with the polls that scored it and fitted its model."""
         nothing = small_table(self._workspace.spark, [], _PREDICTIONS)
         version = self._workspace.outputs.newest(self.predictions_name)
-        return _of_current_files(version, "rows").read(version).select(nothing.columns) if version else nothing
+        return _current_rows(version).read(version).select(nothing.columns) if version else nothing
 
     def _store_training_files(self, run: Run, writes: DataFrame) -> None:
         draft = self._workspace.datasets.draft(self.training_name)
-        if (parsed := _parse_changes(draft, writes, "training/")) is not None:
-            _of_current_files(draft.preview(), "rows").add(draft, accepted_records(parsed)).publish(run.tags)
+        if (parsed := _parse_changes(draft, writes, "training/", keeps_removed=False)) is not None:
+            _current_rows(draft.preview()).add(draft, accepted_records(parsed)).publish(run.tags)
 
     def _refit(self, run: Run) -> None:
         items = self._workspace.datasets.newest(self.training_name)
         fitted = self._workspace.models.newest_with(self._model_name, "items", self.training_name)
         if items is None or (fitted and fitted.tags["items_version"] == str(items.number)):
             return
-        model = fit_naive_bayes(_of_current_files(items, "rows").read(items), self._profile)
+        model = fit_naive_bayes(_current_rows(items).read(items), self._profile)
         if not model.classifier.n_examples:
             logger.warning("The training files hold no examples, so no model is stored.")
             return
@@ -91,12 +92,12 @@ class WatchedFolder:
 
     def _score(self, run: Run, writes: DataFrame, model: Version) -> None:
         draft = self._workspace.outputs.draft(self.predictions_name)
-        if (parsed := _parse_changes(draft, writes, "scoring/")) is None:
+        if (parsed := _parse_changes(draft, writes, "scoring/", keeps_removed=True)) is None:
             return
         scored = predict_batches(TextModel.load(model), accepted_records(parsed), batch="file_id", key="record_no")
         polls = {"scored_poll": run.tags["poll"], "model_poll": model.tags.get("poll")}
         rows = scored.drop("n_known").withColumns({name: F.lit(poll).cast("int") for name, poll in polls.items()})
-        _of_current_files(draft.preview(), "rows").add(draft, rows, format="csv", titles=TITLES).publish(run.tags)
+        _current_rows(draft.preview()).add(draft, rows, format="csv", titles=TITLES).publish(run.tags)
 
     def _last_poll(self) -> int:
         workspace = self._workspace
@@ -104,19 +105,20 @@ class WatchedFolder:
         return max((int(version.tags["poll"]) for version in versions if version), default=0)
 
 
-def _parse_changes(draft: Draft, writes: DataFrame, folder: str) -> DataFrame | None:
+def _parse_changes(draft: Draft, writes: DataFrame, folder: str, keeps_removed: bool) -> DataFrame | None:
     """Parse the files that the previous version hasn't handled, if any, and put ``files`` and ``rejects`` in the draft.
 
     Rows carry the version that ``handled`` them, since a file that is restored gets its old id back.
     """
-    handled = draft.previous.read("files") if draft.previous else None
-    current = latest_writes(writes).drop("n_versions")
-    changed = stored(current if handled is None else current.join(handled, ["file_path", "file_id"], "anti"))
-    if not changed.n_rows:
+    no_files = small_table(writes.sparkSession, [], "file_path string, file_id long, handled int")
+    handled, current = draft.previous.read("files") if draft.previous else no_files, latest_writes(writes)
+    changed = stored(current.join(handled, ["file_path", "file_id"], "anti"))
+    if not changed.n_rows and (keeps_removed or handled.join(current, "file_path", "anti").isEmpty()):
         return None
+    remaining = handled if keeps_removed else handled.join(current, "file_path", "semi")
     stamp = F.lit(draft.number).alias("handled")
-    files = changed.rows.select("file_path", "file_id", stamp)
-    draft.write("files", files if handled is None else handled.join(changed.for_join, "file_path", "anti").union(files))
+    unchanged = remaining.join(changed.for_join, "file_path", "anti")
+    draft.write("files", unchanged.union(changed.rows.select("file_path", "file_id", stamp)))
     parsed = materialize(parse_csv_files(_contents(writes, changed), folder).select("*", stamp))
     MergedTable("rejects").add(draft, rejects(parsed))
     return parsed
@@ -125,13 +127,13 @@ def _parse_changes(draft: Draft, writes: DataFrame, folder: str) -> DataFrame |
 def _contents(writes: DataFrame, wanted: SizedTable) -> DataFrame:
     """The filter on the time reaches the scan, so older files aren't opened."""
     (earliest,) = wanted.rows.agg(F.unix_micros(F.min("modified_at"))).first()
-    recent = writes.where(F.col("modified_at") >= F.timestamp_micros(F.lit(earliest)))
+    recent = writes.where(F.col("modified_at") >= F.timestamp_micros(F.lit(earliest or 0)))
     return recent.join(wanted.select("file_id").for_join, "file_id", "semi")
 
 
-def _of_current_files(version: Version, table: str) -> MergedTable:
+def _current_rows(version: Version) -> MergedTable:
     def current(rows: DataFrame) -> DataFrame:
         files = measure(version.read("files").select("file_id", "handled"))
         return lookup(rows, files, ["file_id", "handled"], "semi").select(rows.columns)
 
-    return MergedTable(table, current)
+    return MergedTable("rows", current)

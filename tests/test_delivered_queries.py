@@ -7,10 +7,15 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from spendsort.operators.documents import TextProfile
+from spendsort.operators.lookup import small_table
+from spendsort.plans.scoring import load_model
 from spendsort.queries import files, streams, wide_matrices
+from spendsort.sources.tables import SCHEMAS
+from spendsort.streaming.folders import WatchedFolder
 from tests import brute_force
 from tests.brute_force import Cleaner, prune_batches
-from tests.support import assert_same_rows, load, records
+from tests.support import assert_same_rows, at, load, records
 
 
 def usable_tables(chosen):
@@ -115,6 +120,15 @@ def test_register_tabular_dataset(spark, data_dir):
     assert_same_rows(files.register_tabular_dataset(spark, data_dir), expected)
 
 
+def test_a_removed_training_file_stops_counting(spark, workspace):
+    content = b"Item Description,Category L4\npen,%d"
+    rows = [(number, f"training/{number}.csv", at("2025-01-01"), None, content % number) for number in (1, 2)]
+    watched = WatchedFolder(workspace, TextProfile.of("whitespace", []))
+    for number, present in enumerate([rows, rows[:1]], start=1):
+        watched.poll(small_table(spark, present, SCHEMAS["landed_files"]), number)
+    assert [load_model(workspace, number=number).classifier.classes for number in (1, 2)] == [["1", "2"], ["1"]]
+
+
 def test_watch_csv_folders(spark, data_dir):
     def usable(file, kind):
         rows = brute_force.read_csv_file(file, kind)[1] if brute_force.is_input_csv(file, kind) else []
