@@ -21,7 +21,7 @@ def pre_tokenize(texts: Ragged) -> tuple[Ragged, Ragged]:
         edges = np.flatnonzero(_boundaries(piece))
         matches.append(Ragged(piece.values, edges).as_binaries())
         counts.append(np.diff(np.searchsorted(edges, piece.offsets)))
-    encoded = pa.chunked_array(matches).dictionary_encode().combine_chunks()
+    encoded = pa.concat_arrays(matches).dictionary_encode()
     order = pc.sort_indices(encoded.dictionary).to_numpy()
     uses = Ragged(np.argsort(order).astype(np.int32)[encoded.indices.to_numpy()], offsets_of(np.concatenate(counts)))
     return uses, Ragged.of_texts(encoded.dictionary.take(order))
