@@ -7,6 +7,7 @@ visits only the positions listed for it, and lists anew only their neighbours. N
 
 import base64
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spendsort.llm.merges import NO_MERGE, MergeTable, leftmost_disjoint
 from spendsort.llm.pretokens import pre_tokenize
-from spendsort.llm.ragged import Ragged, as_column, map_texts, opens_run
+from spendsort.llm.ragged import Ragged, as_column, as_struct, map_texts, opens_run
 
 # A larger shard repeats more of its words, and takes about ten times its size in memory.
 SHARD_BYTES = 12 << 20
@@ -59,23 +60,31 @@ class BytePairCodec:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that each array of ids stands for. Nulls stand for none; an unknown id is an error."""
-        tokens = self.tokens
 
         def spell(rows: pa.Array) -> pa.Array:
-            texts = []
-            for piece in Ragged.of_lists(rows).pieces():
-                known = pa.array(piece.values, pa.int32(), from_pandas=True)
-                spelled = Ragged.of_texts(tokens.as_binaries().take(known))
-                texts.append(Ragged(spelled.values, spelled.offsets[piece.offsets]).as_binaries().cast(pa.binary()))
-            return pa.concat_arrays(texts)
+            return pa.concat_arrays([self.decode_shard(piece) for piece in Ragged.of_lists(rows).pieces()])
 
         return F.arrow_udf(spell, "binary")(as_column(ids).cast("array<int>"))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """The ``ids`` of :meth:`encode` and the bytes ``decoded`` from them, in one worker and shard by shard."""
+
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for shard in (shard for batch in batches for shard in Ragged.of_texts(batch).pieces(SHARD_BYTES)):
+                for ids in self.encode_shard(shard).pieces():
+                    yield as_struct(ids=ids.as_lists(), decoded=self.decode_shard(ids))
+
+        return F.arrow_udf(there_and_back, "struct<ids: array<int>, decoded: binary>")(as_column(text).cast("string"))
+
     def encode_shard(self, texts: Ragged) -> Ragged:
         uses, words = pre_tokenize(texts)
         tokens = _replay(words, self.merges).take(uses.values)
         return Ragged(tokens.values, tokens.offsets[uses.offsets])
 
+    def decode_shard(self, ids: Ragged) -> pa.Array:
+        spelled = Ragged.of_texts(self.tokens.as_binaries().take(pa.array(ids.values, pa.int32(), from_pandas=True)))
+        return Ragged(spelled.values, spelled.offsets[ids.offsets]).as_binaries().cast(pa.binary())
+
 
 class _PairIndex:
     """From a merge's rank to the positions where its pair starts. Outdated entries are dropped when read."""

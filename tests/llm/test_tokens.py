@@ -66,7 +66,9 @@ def test_odd_texts_round_trip_whatever_the_shard_size(spark, codecs):
     codec, library = codecs
     expected = [library.encode_ordinary(text or "") for text in ODD_TEXTS]
     assert values_for(spark, codec.encode("text", shard_bytes=7), ODD_TEXTS) == expected
-    assert values_for(spark, codec.decode(codec.encode("text")), ODD_TEXTS) == [(t or "").encode() for t in ODD_TEXTS]
+    originals = [(text or "").encode() for text in ODD_TEXTS]
+    assert values_for(spark, codec.decode(codec.encode("text")), ODD_TEXTS) == originals
+    assert values_for(spark, codec.round_trip("text"), ODD_TEXTS) == list(zip(expected, originals, strict=True))
     assert values_for(spark, codec.decode(codec.encode("text")), []) == []
 
 
