@@ -47,10 +47,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``token_ids``, none for null or empty text, and whether they decode to the text again."""
     codec = BytePairCodec.from_rank_file(tokenizer_file(RANK_FILE))
-    encoded = docs.select("doc_id", "text", codec.encode("text").alias("token_ids"))
-    round_trips = codec.decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select(
-        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), round_trips.alias("round_trips")
+    return docs.select("doc_id", "text", codec.round_trip("text").alias("tokens")).select(
+        "doc_id",
+        F.col("tokens.ids").alias("token_ids"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        (F.col("tokens.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trips"),
     )
 
 
