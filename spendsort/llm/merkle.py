@@ -21,8 +21,8 @@ from spendsort.llm.ragged import Ragged, map_texts
 
 LEVELS = ("sections", "paragraphs", "passages")
 _DIGEST_BYTES = 16
-# After its first 40 characters, a passage runs to the end of the sentence. Every character is in one.
-_PASSAGE = re.compile(r"[^\n]{1,40}[^\n.!?。]*[.!?。]*[\r\n]*|\n[\r\n]*")
+# A passage runs from its 40th character to the end of the sentence, or from its 160th to the end of the word.
+_PASSAGE = re.compile(r"[^\n]{1,40}[^\n.!?。]{0,120}[^\s.!?。]{0,40}[.!?。]*[\r\n]*|\n[\r\n]*")
 _BLANK_LINES = ("\n\n", "\n\r\n")
 _PARAGRAPHS_PER_SECTION = 8
 

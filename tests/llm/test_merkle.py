@@ -42,6 +42,12 @@ def test_edits_are_located(spark):
     assert changed.likeness == 1 - (end - start) / len(text)
 
 
+def test_an_edit_is_narrowed_down_in_text_without_punctuation(spark):
+    text = " ".join(map(str, range(2_000)))
+    (difference,) = differences(spark, [(text, text + " more")])
+    assert 0.97 < difference.likeness < 1
+
+
 def test_likeness_of_odd_pairs(spark):
     long = ODD_TEXTS[-1]
     pairs = [(None, ""), ("", "text"), (long, long), ("one", "two"), ("a\nb\n", "b\na\n"), ("a\n", "a\na\na\n")]
