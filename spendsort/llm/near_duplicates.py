@@ -96,17 +96,26 @@ def _sketch(minhash: MinHash, texts: Ragged) -> pa.Array:
     return as_struct(
         n_shingles=sets.lengths,
         digest=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-        signature=matrix_rows(minhash.signatures(sets)).as_binaries().cast(pa.binary()),
+        signature=_binaries(matrix_rows(minhash.signatures(sets))),
     )
 
 
+def _full_sets(minhash: MinHash, texts: Ragged) -> pa.Array:
+    sets = minhash.shingle_sets(texts)
+    return as_struct(signature=_binaries(matrix_rows(minhash.signatures(sets))), shingles=_binaries(sets))
+
+
+def _binaries(rows: Ragged) -> pa.Array:
+    return rows.as_binaries().cast(pa.binary())
+
+
 def _link_nodes(nodes: DataFrame, texts: DataFrame, minhash: MinHash, block_shingles: int) -> SizedTable:
     """The components of the nodes. Shingle sets outweigh their texts, so only candidates' sets are ever stored."""
     members = _neighbourhoods(nodes, minhash)
     candidates = stored(members.select("node").distinct()).for_join
-    shingles = map_texts(lambda piece: minhash.shingle_sets(piece).as_binaries().cast(pa.binary()), "text", "binary")
+    full_sets = map_texts(partial(_full_sets, minhash), "text", "struct<signature: binary, shingles: binary>")
     wanted = texts.withColumnRenamed("id", "node").join(candidates, "node", "left_semi").distinct()
-    sets = materialize(wanted.join(nodes, "node").select("node", "signature", shingles.alias("shingles")))
+    sets = materialize(wanted.select("node", full_sets.alias("set")).select("node", "set.*"))
 
     def n_blocks(among: Column) -> Column:
         return F.least(F.count_if(among), F.ceil(F.sum(F.when(among, F.col("weight"))) / block_shingles))
