@@ -4,11 +4,11 @@ Spark ML holds every row densely and stops at depth 30, whereas trees on text mu
 terms one after another. Here only the non-zero cells are counted; the side of a split that lacks the
 term follows by subtraction from its node's totals. Trees grow until no split improves them.
 
-As usual, a split is the best by Gini impurity among a random square root of the terms. A pass deals
-all terms into such groups at each node and keeps every group's best split. Sparse terms hardly
+A split is the best by Gini impurity in a random group of terms, at the root a square root of them. A
+pass deals all terms into groups at each node and keeps every group's best split. Sparse terms hardly
 compete for rows, so those splits are chained, best first: a row takes the first that it answers with
-yes. Each branch, and the rest of the rows, is a node of the next pass. A dozen passes thus grow a
-tree that is a thousand questions deep.
+yes. Each branch, and the rest of the rows, is a node of the next pass. The terms that are left get
+rarer, so each pass doubles the groups, and a dozen passes grow trees thousands of questions deep.
 """
 
 import math
@@ -80,7 +80,7 @@ class RandomForest(Classifier):
             if not len(level):
                 break
             branches.append(level)
-            n_nodes += len(level)
+            n_nodes, n_groups = n_nodes + len(level), min(2 * n_groups, examples.vocabulary.n_rows)
             rows = rows.withColumn("nodes", _next_nodes(level))
 
         all_branches, all_tallies = pa.concat_tables(branches), pa.concat_tables(tallies)
@@ -206,7 +206,10 @@ def _next_nodes(level: pa.Table) -> Column:
 
     def step(nodes: pa.Array, features: pa.Array) -> pa.Array:
         rows, questions = flattened(features)
-        children = [router.step(own, rows, *terms_and_thresholds(questions)) for own in as_matrix(nodes).T]
+        children = []
+        for own in as_matrix(nodes).T:
+            is_open = own[rows] != _NO_NODE
+            children.append(router.step(own, rows[is_open], *terms_and_thresholds(questions[is_open])))
         return as_lists(np.column_stack(children).astype(np.int32))
 
     return F.arrow_udf(step, "array<int>")("nodes", "features")
