@@ -20,7 +20,7 @@ from spendsort.plans.reports import MANIFEST, unhandled_changes
 from spendsort.plans.scoring import PredictionLog
 from spendsort.plans.steps import run_steps
 from spendsort.plans.training import MODEL, train_best
-from spendsort.plans.wide_matrices import import_training_matrix, score_matrix_files
+from spendsort.plans.wide_matrices import MATRIX_PREDICTIONS, import_training_matrix, score_matrix_files
 from spendsort.queries import (
     classifiers,
     files,
@@ -124,7 +124,7 @@ def _score_matrix(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score wide CSV or Parquet matrices with the newest stored model, matching their columns by name."""
     run = Workspace(spark, args.output).start_run()
     score_matrix_files(run, read_files(spark, args.input), args.model_name)
-    log = PredictionLog(run.workspace)
+    log = PredictionLog(run.workspace, MATRIX_PREDICTIONS)
     print(f"Predictions: {log.latest_folder()}\n{log.rejects().count()} files or records were set aside.")
 
 

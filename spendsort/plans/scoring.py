@@ -89,7 +89,7 @@ def predict_batches(
     model: TextModel, lines: DataFrame, batch: str = "run_id", key: str = "line_id", min_count: int = MIN_COUNT
 ) -> DataFrame:
     """Like :func:`predict_lines`, but on only the terms that reach ``min_count`` in the line's batch."""
-    documents = model.profile.documents(lines, reused=True)
+    documents = model.profile.documents(lines, reused=min_count > 1)
     batches = BatchTerms.count(documents, batch, key, model.profile.counted_by, min_count)
     pruned = batches.pruned(model.classifier.vocabulary)
     return model.classifier.predict(pruned).withColumnRenamed("predicted", "category_l4")

@@ -20,7 +20,7 @@ ENCODINGS = {
     "windows1252": "windows-1252",
 }
 DEFAULT_ENCODING = "iso88591"
-CSV_FILES = "*.{csv,csv.gz}"
+CSV_FILES = "*.{csv,CSV,csv.gz}"
 
 # RFC 4180, with values left exactly as they are: no trimming, and "" kept apart from null.
 _EXACT = {

@@ -9,6 +9,7 @@ from spendsort.plans.ingestion import read_registered_table
 from spendsort.plans.preparation import SCORING_MATRIX
 from spendsort.plans.scoring import PredictionLog
 from spendsort.plans.training import MODEL
+from spendsort.plans.wide_matrices import MATRIX_PREDICTIONS
 from spendsort.sources.catalog import NotStoredError
 from spendsort.streaming import folders
 from spendsort.streaming.scoring import line_history
@@ -90,7 +91,7 @@ def test_train_on_a_wide_matrix_and_score_one_with_other_columns(spark, workspac
         main(score, spark)
     train = ["train-matrix", "--input", str(tmp_path / "train.csv"), "--output", workspace.root]
     assert main([*train, "--algorithms", algorithm], spark) == main(score, spark) == 0
-    log = PredictionLog(workspace)
+    log = PredictionLog(workspace, MATRIX_PREDICTIONS)
     predictions = log.history().select("transaction_id", "category_l4", "n_missing", "n_extra")
     assert_same_rows(predictions, [("007", "Office", 1, 1), (None, "Fasteners", 1, 1)])
     assert log.rejects().select("record_no", "problem").collect() == [(3, "bad_count")]
