@@ -5,6 +5,7 @@ works on all that the stage before it kept. Its result is written as Parquet to
 lost executor never costs more than a part of one stage. All but the last keep the columns of ``docs``.
 """
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from spendsort.llm.merges import tokenizer_file
 from spendsort.llm.near_duplicates import drop_near_duplicates
 from spendsort.llm.quality import QualityClassifier
 from spendsort.llm.queries import RANK_FILE, read_corpus_table, training_data
-from spendsort.session import shared_folder
+from spendsort.session import build_session, shared_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,12 +65,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, and return the tokens of the documents that are left."""
-    folder = f"{shared_folder(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, and return the tokens of the documents that are left.
+
+    Each stage's result is kept under its name in ``folder``, by default a new one in the shared folder.
+    """
+    folder = folder or f"{shared_folder(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder on shared storage for the stages' results")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
