@@ -1,12 +1,13 @@
 """Batches of texts as flat NumPy arrays, so that tasks loop over neither bytes nor words in Python."""
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 1 << 20
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
-_CLASS_PATTERN = regex.compile(r"(\p{L})|(\p{N})|(\s)|")
+_SPACES = r"[\t-\r\x{85}\p{Z}]"
 _LOWER_CASE = bytes(range(256)).lower()
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -138,7 +139,7 @@ def matrix_rows(matrix: np.ndarray) -> Ragged:
 
 def byte_table(pattern: bytes) -> bytes:
     """A table for :meth:`Ragged.translated`: 1 for the bytes that match a pattern, else 0."""
-    return bytes(regex.fullmatch(pattern, bytes([byte])) is not None for byte in range(256))
+    return bytes(re.fullmatch(pattern, bytes([byte])) is not None for byte in range(256))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -201,13 +202,14 @@ def character_classes(texts: Ragged) -> np.ndarray:
     leads[:1] = True
     characters = Ragged(encoded, np.append(np.flatnonzero(leads), len(wide)))
     distinct = characters.as_binaries().dictionary_encode()
-    known = np.array([_class_of(character) for character in Ragged.of_texts(distinct.dictionary).strings()], np.uint8)
+    known = _classes_of(pa.array(Ragged.of_texts(distinct.dictionary).strings(), pa.string()))
     classes[wide] = np.repeat(known[distinct.indices.to_numpy()], characters.lengths)
     return classes
 
 
-def _class_of(character: str) -> int:
-    return _CLASS_PATTERN.match(character).lastindex or OTHER
+def _classes_of(characters: pa.Array) -> np.ndarray:
+    tests = pc.utf8_is_alpha(characters), pc.utf8_is_numeric(characters), pc.match_substring_regex(characters, _SPACES)
+    return np.select([np.asarray(test) for test in tests], [LETTER, NUMBER, SPACE], OTHER).astype(np.uint8)
 
 
-_ASCII_CLASSES = bytes(_class_of(chr(byte)) for byte in range(128)).ljust(256, b"\0")
+_ASCII_CLASSES = _classes_of(pa.array(map(chr, range(128)))).tobytes().ljust(256, b"\0")

@@ -2,14 +2,17 @@
 
 import numpy as np
 import pyarrow as pa
-import regex
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from spendsort.llm.ragged import LETTER, NUMBER, OTHER, SPACE, Ragged, Spans, character_classes, reduce_rows
 from tests.llm.corpus import ragged
 
 TEXTS = st.lists(st.none() | st.text(" abé\x00", max_size=40), max_size=8)
+CLASSES = {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}
+REMOVERS = {kind: Split(Regex(pattern), "removed") for kind, pattern in CLASSES.items()}
 
 
 @given(TEXTS, st.integers(1, 30))
@@ -31,10 +34,9 @@ def test_words_are_numbered_and_hashed_by_content(texts):
 
 
 @given(st.lists(st.text(max_size=20), max_size=4))
-def test_character_classes_follow_unicode(texts):
-    patterns = {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s", OTHER: r"(?s)."}
+def test_character_classes_are_those_of_the_tokenizer_library(texts):
     expected = [
-        next(kind for kind, pattern in patterns.items() if regex.match(pattern, character))
+        next((kind for kind, remover in REMOVERS.items() if not remover.pre_tokenize_str(character)), OTHER)
         for character in "".join(texts)
         for _ in character.encode()
     ]
