@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from spendsort.llm.merges import NO_MERGE, MergeTable, leftmost_disjoint
 from spendsort.llm.pretokens import pre_tokenize
-from spendsort.llm.ragged import Ragged, as_column, as_struct, map_texts, opens_run
+from spendsort.llm.ragged import BATCH_BYTES, Ragged, as_column, as_struct, in_small_batches, map_texts, opens_run
 
-# A larger shard repeats more of its words, and takes about ten times its size in memory.
-SHARD_BYTES = 12 << 20
+# A larger shard repeats more of its words, but takes about fifteen times its size in memory.
+SHARD_BYTES = BATCH_BYTES
 # Stands between words and where a token has been merged into its left neighbour. It pairs with nothing.
 _GAP = -1
 _POSITIONS_AT_ONCE = 1 << 18
@@ -74,7 +74,7 @@ class BytePairCodec:
                 for ids in self.encode_shard(shard).pieces():
                     yield as_struct(ids=ids.as_lists(), decoded=self.decode_shard(ids))
 
-        return F.arrow_udf(there_and_back, "struct<ids: array<int>, decoded: binary>")(as_column(text).cast("string"))
+        return F.arrow_udf(there_and_back, "struct<ids: array<int>, decoded: binary>")(in_small_batches(text))
 
     def encode_shard(self, texts: Ragged) -> Ragged:
         uses, words = pre_tokenize(texts)

@@ -26,6 +26,7 @@ from spendsort.llm.ragged import (
     as_column,
     as_struct,
     character_classes,
+    in_small_batches,
     map_texts,
     matrix_rows,
     reduce_rows,
@@ -87,7 +88,7 @@ class LanguageProfiles:
         cls, documents: DataFrame, text: str = "text", language: str = "lang", max_languages: int = MAX_LANGUAGES
     ) -> "LanguageProfiles":
         """Count the trigrams of all documents that have a language. Tasks add up their own counts first."""
-        pairs = documents.select(F.col(language).cast("string").alias("language"), F.col(text).cast("string"))
+        pairs = documents.select(F.col(language).cast("string").alias("language"), in_small_batches(text))
         labelled = pairs.toDF("language", "text").where(~F.col("language").isin("", UNDETERMINED))
         names = sorted(name for (name,) in labelled.select("language").distinct().take(max_languages + 1))
         if len(names) > max_languages:

@@ -8,11 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 # Work arrays take some dozen times the size of their texts, so batches are worked off in pieces.
 PIECE_BYTES = 1 << 20
+_ROWS_AT_ONCE = 1 << 15
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 _SPACES = r"[\t-\r\x{85}\p{Z}]"
@@ -59,7 +61,10 @@ class Ragged:
         return owners_of(self.offsets)
 
     def take(self, rows: np.ndarray) -> "Ragged":
-        return Ragged.of_lists(pa.LargeListArray.from_arrays(self.offsets, self.values).take(rows))
+        lengths = self.lengths
+        parts = np.array_split(rows, len(rows) // _ROWS_AT_ONCE + 1)
+        values = np.concatenate([self.values[ranges(self.offsets[part], lengths[part])] for part in parts])
+        return Ragged(values, offsets_of(lengths[rows]))
 
     def pieces(self, size: int = PIECE_BYTES) -> Iterator["Ragged"]:
         """Consecutive groups of whole rows with about ``size`` values each; always at least one."""
@@ -122,7 +127,18 @@ def map_texts(
     def per_text(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(piece) for piece in Ragged.of_texts(texts).pieces(piece_bytes)])
 
-    return F.arrow_udf(per_text, result_type)(as_column(text).cast("string"))
+    return F.arrow_udf(per_text, result_type)(in_small_batches(text))
+
+
+def in_small_batches(text: Column | str) -> Column:
+    """A text column for a Python worker. Unless the session sets its own limit, batches get a modest one.
+
+    Every task holds several copies of a batch outside the JVM's heap, where executors have little room.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, str(BATCH_BYTES))
+    return as_column(text).cast("string")
 
 
 def as_column(column: Column | str) -> Column:

@@ -17,9 +17,8 @@ from pyspark.sql import Column
 
 from spendsort.llm.merges import NO_MERGE, MergeTable, leftmost_disjoint
 from spendsort.llm.pretokens import pre_tokenize
-from spendsort.llm.ragged import Ragged, map_texts, offsets_of, reduce_rows
+from spendsort.llm.ragged import BATCH_BYTES, Ragged, map_texts, offsets_of, reduce_rows
 
-BATCH_BYTES = 12 << 20
 _SYMBOLS_AT_ONCE = 1 << 18
 # The bytes that a vocabulary file writes as themselves. The others take the characters from U+0100 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))

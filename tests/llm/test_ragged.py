@@ -2,13 +2,28 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from spendsort.llm.ragged import LETTER, NUMBER, OTHER, SPACE, Ragged, Spans, character_classes, reduce_rows
+from spendsort.llm.ragged import (
+    BATCH_BYTES,
+    BATCH_SETTING,
+    LETTER,
+    NUMBER,
+    OTHER,
+    SPACE,
+    Ragged,
+    Spans,
+    character_classes,
+    map_texts,
+    reduce_rows,
+)
 from tests.llm.corpus import ragged
+from tests.support import settings
 
 TEXTS = st.lists(st.none() | st.text(" abé\x00", max_size=40), max_size=8)
 CLASSES = {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}
@@ -43,5 +58,17 @@ def test_character_classes_are_those_of_the_tokenizer_library(texts):
     assert character_classes(ragged(texts)).tolist() == expected
 
 
+@pytest.mark.parametrize("own_limit, largest", [(None, BATCH_BYTES), ("1000000", 1_000_000)])
+def test_batches_are_small_unless_the_session_says_otherwise(spark, own_limit, largest):
+    def batch_bytes(texts):
+        return pa.array([len(texts.values)] * len(texts))
+
+    with settings(spark, {BATCH_SETTING: own_limit or "1"}):
+        if own_limit is None:
+            spark.conf.unset(BATCH_SETTING)
+        sizes = map_texts(batch_bytes, F.lpad("id", 100_000, "x"), "long", piece_bytes=1 << 30)
+        assert max(spark.range(0, 200, 1, 1).select(sizes).collect())[0] == pytest.approx(largest, abs=100_000)
+
+
 def test_empty_rows_reduce_to_zero():
     assert reduce_rows(np.add, np.array([1, 2, 4]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 4, 0]
