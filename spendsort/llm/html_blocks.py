@@ -16,6 +16,7 @@ BLOCK_TAGS = """
     footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol p pre section summary table td th
     tr ul
 """.split()
+_CONTAINER_TAGS = {"", "article", "div", "main", "section"}
 _BREAK_TAGS = {"br", "hr", "body"}
 _VOID_TAGS = set("area base col embed img input link meta param source track wbr".split())
 _FURNITURE_TAGS = set("aside button dialog footer form header label menu nav".split())
@@ -116,9 +117,10 @@ class BlockReader:
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif (attributes or self._n_open[tag]) and tag not in _VOID_TAGS and tag != "html":
-            # An inline element counts only if it hides its text, or could be mistaken for one that does.
+            # An inline element counts only if it is hidden, is furniture between blocks, or lies in one of those.
             opening = self._opening(tag, attributes)
-            if opening.hints & HIDDEN or self._n_open[tag]:
+            is_loose = self._open[-1][0] in _CONTAINER_TAGS and not any(map(str.strip, self._parts[-2:]))
+            if opening.hints & (FURNITURE if is_loose else HIDDEN) or self._n_open[tag]:
                 self._end_block()
                 self._push(tag, opening)
 

@@ -19,6 +19,7 @@ from spendsort.llm.adam import Adam
 from spendsort.llm.histogram_trees import logistic
 from spendsort.llm.ragged import (
     LETTER,
+    NUMBER,
     SPACE,
     Ragged,
     Spans,
@@ -120,7 +121,8 @@ class _Sentences:
         classes = character_classes(texts)
         is_break = texts.values == ord("\n")
         is_break[1:] |= texts.translated(_STOPS).view(bool)[:-1] & (classes[1:] == SPACE) & (texts.values[1:] < 0x80)
-        words, stretches = Spans.of_runs(texts, classes == LETTER), Spans.of_runs(texts, ~is_break)
+        words = Spans.of_runs(texts, (classes == LETTER) | (classes == NUMBER))
+        stretches = Spans.of_runs(texts, ~is_break)
         first_words = np.append(np.searchsorted(words.starts, stretches.starts), len(words.starts))
         worded = np.flatnonzero(np.diff(first_words))
         starts = words.starts[first_words[worded]]

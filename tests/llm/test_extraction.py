@@ -43,6 +43,7 @@ LAYOUTS = {
     "inside a form": "<form id=page><div class=menu>{menu}</div><div>{story}</div>"
     "<div class=footer>{legal}</div></form>",
     "misnamed wrapper": "<div class=layout-sidebar><main><h2>{headline}</h2>{paragraphs}</main><aside>{blurb}</div>",
+    "inline advert": "<article>{story}\n<ins class=advert>Buy <ins>now</ins> and save.</ins></article>",
     "bare": "<title>Example</title>{story}<p hidden>Not shown.</p>",
 }
 
