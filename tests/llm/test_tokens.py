@@ -42,14 +42,13 @@ def counters():
     return TokenCounter.from_json(path), lambda text: len(library.encode(text or "", add_special_tokens=False))
 
 
-@settings(max_examples=600, deadline=None)
+@settings(max_examples=600)
 @given(TRICKY_TEXTS)
 def test_pre_tokens_are_the_matches_of_the_pattern(texts):
     uses, words = pre_tokenize(ragged(texts))
     assert [[words.strings()[use] for use in own] for own in uses] == [regex.findall(SPLIT_PATTERN, t) for t in texts]
 
 
-@settings(deadline=None)
 @given(texts=TRICKY_TEXTS)
 def test_merge_replay_gives_the_library_ids(codecs, texts):
     codec, library = codecs
@@ -78,7 +77,6 @@ def test_nulls_decode_to_nothing(spark, codecs):
     assert values_for(spark, codec.decode(ids), [None, "[]", "[300, null]"]) == [b"", b"", library.decode_bytes([300])]
 
 
-@settings(deadline=None)
 @given(texts=TRICKY_TEXTS)
 def test_counts_equal_the_library_counts(counters, texts):
     counter, library_count = counters
