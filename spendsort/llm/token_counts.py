@@ -1,8 +1,9 @@
 """Exact token counts for byte-level BPE, by merging all pre-tokens of a batch in step.
 
 The distinct pre-tokens lie in one ragged array. In every step each of them merges its own
-lowest-ranked pair; one that has none left is counted and leaves the array. No ids are ever built
-for the texts themselves, and no data is shuffled.
+lowest-ranked pair; one that has none left is counted and leaves the array. A pre-token is first cut
+wherever no merge could ever join two bytes, so an encoded blob or a text without spaces takes as few
+steps as its longest stretch. No ids are ever built for the texts themselves, and no data is shuffled.
 """
 
 import json
@@ -26,11 +27,15 @@ _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 @dataclass(frozen=True)
 class TokenCounter:
-    """The ``merges``, the token that each rank ``yields``, and the strings that are one token wherever they stand."""
+    """The ``merges``, the token that each rank ``yields``, and the strings that are one token wherever they stand.
+
+    ``seams[a, b]`` tells whether any merge joins a token that ends in byte ``a`` to one that starts with ``b``.
+    """
 
     merges: MergeTable
     yields: np.ndarray
     special_tokens: Sequence[bytes]
+    seams: np.ndarray
 
     @classmethod
     def from_json(cls, path: str | Path) -> "TokenCounter":
@@ -41,11 +46,16 @@ class TokenCounter:
         ids = spec["model"]["vocab"]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
         spare = iter(range(0x100, 0x200))
-        byte_tokens = [ids[chr(byte if byte in _PRINTABLE else next(spare))] for byte in range(256)]
+        byte_of = {chr(byte if byte in _PRINTABLE else next(spare)): byte for byte in range(256)}
+        byte_tokens = [ids[character] for character in byte_of]
+        seams = np.zeros((256, 256), bool)
+        for left, right in pairs:
+            seams[byte_of[left[-1]], byte_of[right[0]]] = True
         return cls(
             MergeTable.of(byte_tokens, ((ids[left], ids[right], rank) for rank, (left, right) in enumerate(pairs))),
             np.array([ids[left + right] for left, right in pairs], np.int32),
             sorted((token["content"].encode() for token in spec["added_tokens"]), key=len, reverse=True),
+            seams,
         )
 
     def count(self, text: Column | str) -> Column:
@@ -60,10 +70,18 @@ class TokenCounter:
         parts = pa.array([special.split(text.tobytes()) for text in texts], pa.list_(pa.binary()))
         first_parts = parts.offsets.to_numpy()
         uses, words = pre_tokenize(Ragged.of_texts(parts.flatten()))
-        by_word = np.concatenate([self._surviving_symbols(piece) for piece in words.pieces(_SYMBOLS_AT_ONCE)])
+        by_word = np.concatenate([self._count_words(piece) for piece in words.pieces(_SYMBOLS_AT_ONCE)])
         n_ordinary = reduce_rows(np.add, by_word[uses.values], uses.offsets[first_parts])
         return n_ordinary + np.diff(first_parts) - 1
 
+    def _count_words(self, words: Ragged) -> np.ndarray:
+        cuts = np.ones(len(words.values) + 1, bool)
+        cuts[1:-1] = ~self.seams[words.values[:-1], words.values[1:]]
+        cuts[words.offsets] = True
+        edges = np.flatnonzero(cuts)
+        by_stretch = self._surviving_symbols(Ragged(words.values, edges))
+        return reduce_rows(np.add, by_stretch, np.searchsorted(edges, words.offsets))
+
     def _surviving_symbols(self, words: Ragged) -> np.ndarray:
         counts, active = words.lengths, np.arange(len(words))
         symbols = self.merges.byte_tokens[words.values]

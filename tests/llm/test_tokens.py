@@ -1,6 +1,8 @@
 """Encoding, decoding and counting give what the public tokenizer libraries give."""
 
 import base64
+import random
+import string
 from hashlib import sha256
 
 import pytest
@@ -107,3 +109,11 @@ def test_token_counts(spark, larger_dir, counters):
     (_, library_count), rows = counters, load(larger_dir, "documents")
     counts = [(row["doc_id"], len(row["text"].encode()), library_count(row["text"])) for row in rows]
     assert_same_rows(queries.token_counts(spark, larger_dir), [(*row, row[2] > 512) for row in counts])
+
+
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, string.ascii_lowercase, string.digits, "ACGT", "日本語の文字"])
+def test_one_very_long_word_is_counted_exactly(counters, alphabet):
+    counter, library_count = counters
+    # Random characters made up for the test, standing for encoded blobs and scripts without spaces.
+    text = "".join(random.Random(0).choices(alphabet, k=100_000))
+    assert counter.count_batch(ragged([text, None, text])).tolist() == [library_count(text), 0, library_count(text)]
