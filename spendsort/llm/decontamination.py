@@ -109,6 +109,21 @@ class _Windows(NamedTuple):
     items: np.ndarray
 
 
+class _Matched(NamedTuple):
+    """Ascending, disjoint ranges of the suffix array, and the item suffix that each one matches."""
+
+    lows: np.ndarray
+    highs: np.ndarray
+    suffixes: np.ndarray
+
+    def without(self, deeper: "_Matched") -> "_Matched":
+        """What is left after cutting out the ``deeper`` ranges, each of which lies in one range or in none."""
+        is_inside = np.searchsorted(self.lows, deeper.lows, "right") > np.searchsorted(self.highs, deeper.lows, "right")
+        lows = np.sort(np.concatenate([self.lows, deeper.highs[is_inside]]))
+        highs = np.sort(np.concatenate([self.highs, deeper.lows[is_inside]]))
+        return _Matched(lows, highs, self.suffixes[np.searchsorted(self.lows, lows, "right") - 1])
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
     """The distinct items, dealt by hash into as many blocks as their measured size takes."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
@@ -170,8 +185,18 @@ def _search_shard(texts: Ragged, items: _Items, window: int) -> pa.Array:
 
 
 def _match(index: SuffixArray, items: Ragged, window: int) -> tuple[np.ndarray, np.ndarray, _Windows]:
-    """For each position of the shard, its longest match and the item suffix matched; and all windows found."""
+    """For each position of the shard, its longest match and the item suffix matched; and all windows found.
+
+    A position is visited when its match ends, not for every word of it, so long repetitive runs stay cheap.
+    """
     lengths, sources = np.zeros((2, len(index.order)), np.int64)
+
+    def record(ended: _Matched, length: int) -> None:
+        sizes = ended.highs - ended.lows
+        positions = index.order[ranges(ended.lows, sizes)]
+        lengths[positions], sources[positions] = length, np.repeat(ended.suffixes, sizes)
+
+    matched = _Matched(*np.zeros((3, 0), np.int64))
     owners = items.owners
     remaining = items.offsets[owners + 1] - np.arange(len(owners))
     needed = np.minimum(items.lengths, window)[owners]
@@ -183,10 +208,11 @@ def _match(index: SuffixArray, items: Ragged, window: int) -> tuple[np.ndarray,
         depth += 1
         long_enough = np.flatnonzero((lows < highs) & (needed[suffixes] <= depth))
         distinct = long_enough[np.unique(lows[long_enough], return_index=True)[1]]
-        sizes = highs - lows
-        positions = index.order[ranges(lows[distinct], sizes[distinct])]
-        lengths[positions], sources[positions] = depth, np.repeat(suffixes[distinct], sizes[distinct])
+        deeper = _Matched(lows[distinct], highs[distinct], suffixes[distinct])
+        record(matched.without(deeper), depth - 1)
+        matched = deeper
 
+        sizes = highs - lows
         goes_on = (sizes > 0) & (remaining[suffixes] > depth)
         if depth <= window:
             whole = long_enough[needed[suffixes[long_enough]] == depth]
@@ -196,6 +222,7 @@ def _match(index: SuffixArray, items: Ragged, window: int) -> tuple[np.ndarray,
             # If a window always follows the same word as in its item, the previous suffix finds all that it would.
             goes_on &= ~np.isin(suffixes, suffixes[sizes == n_occurrences[suffixes + 1]] + 1)
         suffixes, lows, highs = suffixes[goes_on], lows[goes_on], highs[goes_on]
+    record(matched, depth)
     return lengths, sources, _Windows(*np.unique(np.hstack(windows), axis=1))
 
 

@@ -35,9 +35,14 @@ class SuffixArray:
         return cls(symbols, order)
 
     def narrow(self, lows: np.ndarray, highs: np.ndarray, depth: int, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Within ranges of suffixes that share ``depth`` symbols, find those that go on with ``wanted``."""
-        lows = self._first_reaching(lows, highs, depth, wanted)
-        return lows, self._first_reaching(lows, highs, depth, wanted + 1)
+        """Within the ranges of all suffixes that share ``depth`` symbols, find those that go on with ``wanted``.
+
+        No range may be empty. Patterns that are equal so far are searched for once; symbol -1 occurs nowhere.
+        """
+        _, distinct, uses = np.unique(lows << 32 | wanted + 1, return_index=True, return_inverse=True)
+        highs, wanted = highs[distinct], wanted[distinct]
+        lows = self._first_reaching(lows[distinct], highs, depth, wanted)
+        return lows[uses], self._first_reaching(lows, highs, depth, wanted + 1)[uses]
 
     def _first_reaching(self, lows: np.ndarray, highs: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
         lows, highs = lows.copy(), highs.copy()

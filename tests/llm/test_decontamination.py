@@ -73,6 +73,15 @@ def test_longest_match_is_located_in_both_texts(spark):
     assert [tuple(match) for match in row.matches] == [(3, 2_860, "7", 40)]
 
 
+def test_a_long_periodic_run_is_matched_at_every_place(spark):
+    n_periods, n_item_periods = 50_000, 1_000
+    rows = documents(spark, ["table " + "0 1 " * n_periods])
+    (row,) = find_contamination(rows, benchmark(spark, [(7, "0 1 " * n_item_periods)])).collect()
+    starts = range(1, 2 * (n_periods - n_item_periods) + 2, 2)
+    assert [tuple(match) for match in row.matches] == [(start, 2 * n_item_periods, "7", 0) for start in starts]
+    assert row.n_hit == 2 * n_periods
+
+
 def test_a_twentieth_of_the_words_makes_a_document_go(spark):
     item = " ".join(f"q{number}" for number in range(13))
     texts = [item + " w" * 247, item + " w" * 248, item.removesuffix(" q12"), *ODD_TEXTS]
