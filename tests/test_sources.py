@@ -1,5 +1,6 @@
 """Readers, writers and versioned storage."""
 
+import csv
 import os
 from datetime import date
 from pathlib import Path
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendsort.operators.documents import TextProfile
-from spendsort.operators.lookup import small_table
+from spendsort.operators.lookup import measure, small_table
 from spendsort.operators.matrix import totals_by_label
 from spendsort.plans.exports import export_training_matrix
 from spendsort.plans.preparation import TrainingMatrix, prepare_training
@@ -16,10 +17,11 @@ from spendsort.sources import incremental, landed
 from spendsort.sources.catalog import NotStoredError
 from spendsort.sources.delimited import read_delimited
 from spendsort.sources.delivered_matrices import read_matrix
+from spendsort.sources.filesystem import FileSystem
 from spendsort.sources.incremental import MergedTable, RunHistory
 from spendsort.sources.items import REJECTED_RECORDS, read_lines
 from spendsort.sources.landed import parse_csv_files, read_files
-from spendsort.sources.matrix_files import vocabulary_from_header
+from spendsort.sources.matrix_files import vocabulary_from_header, write_dense_csv
 from spendsort.sources.tables import read_table
 from tests.support import assert_same_rows, at
 
@@ -211,6 +213,26 @@ def test_an_export_in_a_single_file_gives_back_matrix_and_vocabulary(spark, run,
     assert_same_rows(vocabulary_from_header(spark, folder), [("nan", 0), ("null", 1), ("true", 2)])
 
 
+@pytest.mark.parametrize("multiline", [[], ["two\n\nlines", "return\r"]])
+def test_an_export_keeps_awkward_values_and_renames_only_for_line_breaks(spark, tmp_path, monkeypatch, multiline):
+    if not multiline:
+        monkeypatch.delattr(FileSystem, "rename")
+    values = ["#1", " padded\t", 'a,"b"', '"', "back\\slash", "nul\0", "é😀", "", None, *multiline]
+    rows = [(number, value, value, [1], [number + 1]) for number, value in enumerate(values)]
+    matrix = small_table(spark, rows, "id long, name string, label string, term_ids array<int>, term_counts array<int>")
+    vocabulary = measure(small_table(spark, [("bolt", 0), ("nut", 1)], "term string, term_id int"))
+    folder = tmp_path / "matrix"
+    write_dense_csv(matrix, vocabulary, str(folder), order_by=["id"], first={"name": "#"}, last={"label": "Label"})
+
+    found = []
+    for file in sorted(folder.glob("part-*")):
+        with file.open(encoding="utf-8", newline="") as lines:
+            header, *records = csv.reader(lines)
+        assert file.suffix == ".csv" and header == ["#", "bolt", "nut", "Label"]
+        found += records
+    assert found == [[value or "", "0", str(number + 1), value or ""] for number, value in enumerate(values)]
+
+
 def test_a_header_may_be_wider_than_spark_allows_a_csv_table_to_be(spark, tmp_path):
     terms = [f"t{number}" for number in range(30_000)] + ['a,"b"']
     (tmp_path / "wide.csv").write_text(",".join([*terms[:-1], '"a,""b"""', "Category_L4"]) + "\n")
