@@ -1,7 +1,8 @@
 """The corpus operators, wired to the standard tables. Each job takes ``(spark, data_dir)``.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``NAME.parquet``.
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding),
+each as ``NAME.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from spendsort.llm.language import LanguageProfiles, identify_page_languages
 from spendsort.llm.merges import tokenizer_file
 from spendsort.llm.minhash import MinHash
 from spendsort.llm.near_duplicates import find_near_duplicates
+from spendsort.llm.neighbours import nearest_neighbours
 from spendsort.llm.sharding import assign_shards, stored_size
 from spendsort.llm.token_counts import TokenCounter
 from spendsort.session import spread
@@ -23,6 +25,7 @@ from spendsort.sources.tables import table_path
 RANK_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 N_SHARDS = 8
+N_NEIGHBOURS, QUERY_STRIDE = 20, 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -132,5 +135,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 of all others with the largest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), N_NEIGHBOURS)
+
+
 def _read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, name), "page_id" if name == "pages" else "doc_id")
