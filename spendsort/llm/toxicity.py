@@ -6,6 +6,7 @@ and 0 without any, so length alone makes no text toxic. A document's probability
 Only documents are labelled; the fit finds out which sentences are to blame, and can then point to them.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,10 +36,10 @@ from spendsort.llm.ragged import (
     reduce_rows,
 )
 from spendsort.llm.selection import labelled_sample
+from spendsort.operators.lookup import broadcast_limit
 from spendsort.session import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_CUES = 2_000
 MIN_SCORE = 0.5
 
 _STOPS = byte_table(rb"[.!?]")
@@ -63,29 +64,26 @@ class ToxicityClassifier:
 
     @classmethod
     def fit(
-        cls,
-        documents: DataFrame,
-        labels: DataFrame,
-        label: str = "toxic",
-        max_examples: int = MAX_EXAMPLES,
-        max_cues: int = MAX_CUES,
+        cls, documents: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES
     ) -> "ToxicityClassifier":
         """Learn the 0/1 ``label`` from a sample of at most ``max_examples`` whole labelled documents.
 
-        Spark counts their words by label and picks up to ``max_cues``; only the cues' places are fetched.
+        Spark counts their words by label, and every one that leans towards toxic documents is a cue. Only the
+        cues' places are fetched; if those outgrow a broadcast, Spark sums each step's gradient instead.
         Null labels are ignored, and repeated examples count once. Without toxic examples nothing is toxic.
         """
         examples = materialize(labelled_sample(documents, labels, label, max_examples).distinct())
-        cues = _choose_cues(examples, max_cues)
+        cues = _choose_cues(examples)
         bags = map_texts(partial(_bags, cues), "text", "struct<sentences: array<long>, cues: array<long>>")
-        table = examples.select(F.xxhash64("text", "label").alias("order"), "label", bags.alias("bag")).toArrow()
-        return cls(cues, _fit_noisy_or(table.sort_by("order").flatten().combine_chunks(), len(cues)))
+        places = examples.select(F.xxhash64("text", "label").alias("order"), "label", bags.alias("bag"))
+        return cls(cues, _fit_noisy_or(places.select("order", "label", "bag.*"), len(cues)))
 
     def assess(self, text: Column | str, min_score: float = MIN_SCORE) -> Column:
         """Each whole text's ``score``, and the ``offending`` sentences, which reach ``min_score`` on their own.
 
         A sentence has its own ``score`` and runs from ``start`` up to ``end``, in code points from 0.
-        Texts without words, null and empty ones too, have no sentences and score 0.
+        Texts without words, null and empty ones too, have no sentences and score 0. No other column is
+        read, so none can clash, and an empty table has no scores.
         """
         return map_texts(partial(self._assess, min_score=min_score), text, _ASSESSMENT)
 
@@ -164,8 +162,8 @@ def _document_features(texts: Ragged) -> pa.Array:
     return Ragged(hashes[held.values], held.offsets).as_lists()
 
 
-def _choose_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The features whose lean towards toxic documents is least likely to be chance, by the likelihood ratio."""
+def _choose_cues(examples: DataFrame) -> np.ndarray:
+    """All features that are clearly denser in toxic documents than in the others."""
     weight = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     (chance,) = examples.agg(F.try_divide(F.sum(weight * F.col("label")), F.sum(weight))).first()
     if chance in (None, 0, 1):
@@ -175,12 +173,7 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
     uses = examples.select("label", F.explode(map_texts(_document_features, "text", "array<long>")).alias("feature"))
     counts = uses.groupBy("feature").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     leaning = counts.where((toxic >= _MIN_CUE_DOCUMENTS) & (toxic / chance >= _MIN_CUE_LIFT * clean / (1 - chance)))
-    evidence = sum(
-        F.coalesce(count * F.log(count / (toxic + clean) / share), F.lit(0.0))
-        for count, share in ((toxic, chance), (clean, 1 - chance))
-    )
-    chosen = leaning.orderBy(evidence.desc(), "feature").limit(max_cues)
-    return np.sort(chosen.toArrow()["feature"].to_numpy())
+    return np.sort(leaning.select("feature").toArrow()[0].to_numpy())
 
 
 def _bags(cues: np.ndarray, texts: Ragged) -> pa.Array:
@@ -199,24 +192,47 @@ def _hazards(evidence: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, evidence - _MIDPOINT) - np.logaddexp(0, -_MIDPOINT)
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int) -> np.ndarray:
+class _Bags:
+    """The cues of some labelled documents, each with its sentence, and each sentence with its document."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        places = Ragged.of_lists(rows["sentences"])
+        opens = opens_run(places.values) | opens_run(places.owners)
+        self._labels, self._cues = rows["label"].to_numpy(), Ragged.of_lists(rows["cues"]).values
+        self._sentences, self._documents = np.cumsum(opens) - 1, places.owners[opens]
+
+    def gradient(self, weights: np.ndarray) -> np.ndarray:
+        """Of the labels' negative log likelihood."""
+        evidence = np.bincount(self._sentences, weights[self._cues], len(self._documents))
+        hazards = _LEAK + np.bincount(self._documents, _hazards(evidence), len(self._labels))
+        by_hazard = 1 - self._labels - self._labels / np.expm1(np.minimum(hazards, 50))
+        by_evidence = by_hazard[self._documents] * logistic(evidence - _MIDPOINT)
+        return np.bincount(self._cues, by_evidence[self._sentences], len(weights))
+
+
+def _summed_gradient(bags: DataFrame, weights: np.ndarray) -> np.ndarray:
+    def gradients(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((_Bags(batch).gradient(weights) for batch in batches), np.zeros_like(weights))
+        yield pa.record_batch({"cue": np.flatnonzero(total), "slope": total[total != 0]})
+
+    cues, slopes = bags.mapInArrow(gradients, "cue long, slope double").groupBy("cue").sum("slope").toArrow()
+    return np.bincount(cues.to_numpy(), slopes.to_numpy(), len(weights))
+
+
+def _fit_noisy_or(bags: DataFrame, n_cues: int) -> np.ndarray:
     """Maximize the labels' likelihood over non-negative weights, less ``w / (1 + w)`` for each, to favour few."""
     if not n_cues:
         return np.zeros(0)
-    labels = bags["label"].to_numpy()
-    places, cues = (Ragged.of_lists(bags[name].chunk(0)) for name in ("bag.sentences", "bag.cues"))
-    opens = opens_run(places.values) | opens_run(places.owners)
-    sentences, documents = np.cumsum(opens) - 1, places.owners[opens]
+    bags = materialize(bags)
+    if 16 * bags.agg(F.sum(F.size("cues") + 1)).first()[0] <= broadcast_limit(bags.sparkSession):
+        gradient = _Bags(pa.concat_batches(bags.toArrow().sort_by("order").to_batches())).gradient
+    else:
+        gradient = partial(_summed_gradient, bags)
 
     # A cue that few documents pull on moves slowly, so a common one gets the blame before a rare bystander.
     weights = np.zeros(n_cues)
     optimizer = Adam([weights], floor=_FULL_PULL)
     for _ in range(_N_STEPS):
-        evidence = np.bincount(sentences, weights[cues.values], len(documents))
-        hazards = _LEAK + np.bincount(documents, _hazards(evidence), len(labels))
-        by_hazard = 1 - labels - labels / np.expm1(np.minimum(hazards, 50))
-        by_evidence = by_hazard[documents] * logistic(evidence - _MIDPOINT)
-        by_weight = np.bincount(cues.values, by_evidence[sentences], n_cues)
-        optimizer.step([by_weight + 1 / (1 + weights) ** 2], _STEP_SIZE)
+        optimizer.step([gradient(weights) + 1 / (1 + weights) ** 2], _STEP_SIZE)
         np.maximum(weights, 0, out=weights)
     return weights
