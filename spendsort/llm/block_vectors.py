@@ -8,16 +8,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spendsort.llm.html_blocks import ARTICLE, BLOCK_TAGS, FURNITURE, MAIN, NAME_BUCKETS, Page
+from spendsort.llm.html_blocks import ARTICLE, BLOCK_TAGS, DOUBTFUL, FURNITURE, HEADING_TAGS, MAIN, NAME_BUCKETS, Page
 from spendsort.llm.ragged import Ragged, Spans, offsets_of, opens_run, owners_of, reduce_rows
 
 WORD_BUCKETS = 32
 _PATH_BITS = len(BLOCK_TAGS) + NAME_BUCKETS
 # The columns of a vector whose meaning differs from site to site, and the number of all columns.
 SITE_COLUMNS = slice(len(BLOCK_TAGS), _PATH_BITS + WORD_BUCKETS)
-WIDTH = _PATH_BITS + WORD_BUCKETS + len(BLOCK_TAGS) + 24
+WIDTH = _PATH_BITS + WORD_BUCKETS + len(BLOCK_TAGS) + 27
 
 _HEADER, _HEADLINE = map(BLOCK_TAGS.index, ("header", "h1"))
+_HEADINGS = list(map(BLOCK_TAGS.index, HEADING_TAGS))
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 
 
@@ -55,14 +56,14 @@ class Blocks:
         return _join(self.texts, self.offsets, is_chosen)
 
     def marked_labels(self) -> np.ndarray:
-        """What the markup itself says: 1 inside a page's article, 0 in its furniture, and NaN elsewhere."""
-        return np.select([self.hints & FURNITURE > 0, self.hints & ARTICLE > 0], [0, 1], np.nan)
+        """What the markup itself says: 1 inside a page's article, 0 in its furniture, and NaN if in doubt."""
+        return np.select([self.hints & FURNITURE > 0, self.hints & (ARTICLE | DOUBTFUL) == ARTICLE], [0, 1], np.nan)
 
 
 def unfurnished_texts(pages: Sequence[Page]) -> pa.Array:
     """Each page's text outside of what its markup calls menus, footers and the like."""
     tree = _Tree(pages)
-    return _join(tree.texts, tree.offsets, tree.hints[tree.holders] & FURNITURE == 0)
+    return _join(tree.texts, tree.offsets, tree.hints[tree.holders] & (FURNITURE | DOUBTFUL) == 0)
 
 
 class _Tree:
@@ -95,7 +96,7 @@ class _Tree:
         has_all_signs = (named == named[self.roots]) & (self.has_headline == self.has_headline[self.roots])
         wraps = has_all_signs & ((named > 0) | self.has_headline) & (self.tags != _HEADER)
         wraps &= 2 * self.prose_below > self.prose_below[self.roots]
-        self.own_hints = np.where(wraps | in_story & (self.tags == _HEADER), hints & ~FURNITURE, hints)
+        self.own_hints = np.where(wraps | in_story & (self.tags == _HEADER), hints & ~(FURNITURE | DOUBTFUL), hints)
         self.hints = self._down(np.bitwise_or, self.own_hints)
 
     def shape(self) -> list[np.ndarray]:
@@ -119,11 +120,17 @@ class _Tree:
 
         previous = np.where(opens_run(self.pages), self.roots[holders], np.roll(holders, 1))
         shared_depths = self.depths[self._common_ancestors(holders, previous)]
+        # A passage under a doubtful id has a heading and plain paragraphs; comments and teasers lie deeper in theirs.
+        anchors = self._down(np.maximum, np.arange(len(n_blocks)) * (self.own_hints & DOUBTFUL > 0))[holders]
+        is_titled = self._below(np.isin(self.tags[holders], _HEADINGS)) > 0
+        is_direct = self.depths[holders] - self.depths[anchors] <= 1
+        direct_share = np.bincount(anchors, self.prose * is_direct, len(n_blocks)) / (self._below(self.sizes) + 1)
         page_prose = self.prose_below[self.roots[holders]] + 1
         return [
             *(2.0 * (hints & hint > 0) for hint in (FURNITURE, ARTICLE, MAIN)),
             *(self._by_page(np.maximum, is_free & (hints & hint > 0)) for hint in (ARTICLE, MAIN)),
             articles / (self._by_page(np.maximum, articles) + 1),
+            *(2.0 * (anchors > 0) * sign for sign in (True, ~is_titled[anchors], 1 - direct_share[anchors])),
             self.link_shares,
             1 - self.prose_below[containers] / self._below(self.sizes)[containers],
             np.minimum(np.log(n_blocks[containers]) / 3, 1.5),

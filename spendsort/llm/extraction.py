@@ -25,8 +25,6 @@ N_LAYOUTS = 1_600
 
 _STATE_WIDTH = 32
 _N_STEPS, _PAGES_PER_STEP, _STEP_SIZE = 500, 16, 0.012
-# One step learns from a random stretch of this many blocks of a longer page. Labelling always reads pages whole.
-_UNROLLED_BLOCKS = 200
 # The chance that a page is shown without its words and names, which other sites won't share.
 _BLINDING = 0.5
 # A page's blocks take a few kilobytes each while they are labelled.
@@ -48,7 +46,7 @@ class MainTextExtractor:
         max_pages: int = MAX_PAGES,
         n_layouts: int = N_LAYOUTS,
     ) -> "MainTextExtractor":
-        """Learn from a sample of at most ``max_pages`` pages, and from ``n_layouts`` made of their paragraphs.
+        """Learn from a sample of at most ``max_pages`` whole pages, and from ``n_layouts`` made of their paragraphs.
 
         The same pages give the same labeller. Without pages, it learns from layouts of placeholder text.
         """
@@ -68,6 +66,7 @@ class MainTextExtractor:
 
         Character references are decoded, white space is folded, and blocks are joined by one space. Broken
         markup is read leniently. A null or empty page, or one without an article, gives the empty string.
+        Repeated pages get equal texts. No other column is read, and an empty table has no texts.
         """
         return map_texts(self._main_texts, html, "string", _PIECE_BYTES)
 
@@ -107,13 +106,11 @@ def _train(examples: list[bytes]) -> BiLstm:
     network = BiLstm.untrained(WIDTH, _STATE_WIDTH, random)
     optimizer = Adam(network.parameters)
 
-    def stretch(page: np.ndarray) -> np.ndarray:
-        return page[random.integers(max(len(page) - _UNROLLED_BLOCKS, 0) + 1) :][:_UNROLLED_BLOCKS]
-
     for step in range(_N_STEPS):
-        chosen = [stretch(pages[index]) for index in random.integers(len(pages), size=_PAGES_PER_STEP)]
+        chosen = [pages[index] for index in random.integers(len(pages), size=_PAGES_PER_STEP)]
         rows, lengths = np.concatenate(chosen, dtype=np.float32), [len(page) for page in chosen]
         rows[np.repeat(random.random(len(chosen)) < _BLINDING, lengths), SITE_COLUMNS] = 0
         gradients = network.gradients(rows[:, :-1], offsets_of(lengths), rows[:, -1])
-        optimizer.step(gradients, _STEP_SIZE * min(1, 2 * (1 - step / _N_STEPS)))
+        # Averaging over the blocks keeps one very long page from outweighing many steps.
+        optimizer.step([own / max(len(rows), 1) for own in gradients], _STEP_SIZE * min(1, 2 * (1 - step / _N_STEPS)))
     return network

@@ -8,7 +8,8 @@ from typing import NamedTuple
 from zlib import crc32
 
 # What an element's tag or names say about its text. Pages without such hints are common, so they are only evidence.
-FURNITURE, ARTICLE, MAIN, HIDDEN = 1, 2, 4, 8
+# An id such as "related-work" is doubtful: it may name furniture, or be the anchor of a passage on that topic.
+FURNITURE, ARTICLE, MAIN, HIDDEN, DOUBTFUL = 1, 2, 4, 8, 16
 
 # The HTML elements that part blocks of text; all others run on within a block.
 BLOCK_TAGS = """
@@ -16,6 +17,7 @@ BLOCK_TAGS = """
     footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol p pre section summary table td th
     tr ul
 """.split()
+HEADING_TAGS = "h1 h2 h3 h4 h5 h6".split()
 _CONTAINER_TAGS = {"", "article", "div", "main", "section"}
 _BREAK_TAGS = {"br", "hr", "body"}
 _VOID_TAGS = set("area base col embed img input link meta param source track wbr".split())
@@ -38,6 +40,10 @@ _FURNITURE_NAMES = re.compile(
     |social|sponsor\w*|subscribe|teaser|toolbar|topbar|trending|widgets?""",
     re.VERBOSE,
 )
+# Those of them that are hardly ever the topic of a passage.
+_TRADE_NAMES = re.compile(
+    r"ads?|adsbygoogle|adv|advert|breadcrumbs?|comment(?:s|list)?|disqus|footer|header|masthead|\w*nav|\w+bar|respond"
+)
 _ARTICLE_NAMES = {"article", "articlebody", "entry", "hentry", "post", "story"}
 _MAIN_NAMES = {"content", "main", "maincontent", "primary"}
 # A name such as "has-sidebar" or "tag-social" describes its element's surroundings or topic.
@@ -92,15 +98,17 @@ class BlockReader:
     def read(self, markup: str) -> Page:
         """Blocks have their references decoded and their white space folded. Scripts and the like hold no text."""
         self._page, self._open, self._n_open = Page(), [("", 0)], Counter()
-        self._parts, self._n_linked, self._in_link = [], 0, False
+        self._parts, self._n_linked, self._in_link, self._hidden = [], 0, False, None
         first, *rest = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", markup.removeprefix("\ufeff")))
         self._parts.append(first)
         for slash, tag, attributes, text in zip(*(rest[group::5] for group in range(1, 5)), strict=True):
+            if self._hidden and self._stays_hidden(slash, (tag or "").lower()):
+                continue
             if slash:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
-            if text:
+            if text and not self._hidden:
                 self._parts.append(text)
                 self._n_linked += self._in_link and len(text.strip())
         self._end_block()
@@ -117,12 +125,27 @@ class BlockReader:
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif (attributes or self._n_open[tag]) and tag not in _VOID_TAGS and tag != "html":
-            # An inline element counts only if it is hidden, is furniture between blocks, or lies in one of those.
+            # An inline element counts only if it is furniture between blocks, or lies in such furniture.
             opening = self._opening(tag, attributes)
             is_loose = self._open[-1][0] in _CONTAINER_TAGS and not any(map(str.strip, self._parts[-2:]))
-            if opening.hints & (FURNITURE if is_loose else HIDDEN) or self._n_open[tag]:
+            if (is_loose and opening.hints & FURNITURE) or self._n_open[tag]:
                 self._end_block()
                 self._push(tag, opening)
+            elif opening.hints & HIDDEN:
+                self._hidden = tag, Counter([tag])
+
+    def _stays_hidden(self, slash: str | None, tag: str) -> bool:
+        """Pass over a hidden element within a block, which runs on after it. It ends with its parent at the latest."""
+        outermost, n_open = self._hidden
+        if not slash:
+            n_open[tag] += 1
+        elif n_open[tag]:
+            n_open[tag] -= 1
+        elif self._n_open[tag]:
+            n_open.clear()
+        if not n_open[outermost]:
+            self._hidden = None
+        return self._hidden is not None
 
     def _end(self, tag: str) -> None:
         if tag == "a":
@@ -160,19 +183,24 @@ class BlockReader:
 
 def _read_hints(tag: str, attributes: str) -> tuple[int, int]:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    named = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    named = _DESCRIBING_NAME.sub("", re.sub("(?<=[a-z])(?=[A-Z])", "-", named).lower())
-    names = set(re.findall("[a-z]+", named))
+    kinds, anchors = (_words(values, names) for names in (("class", "role", "itemprop"), ("id",)))
+    names = kinds | anchors
     is_article = tag == "article" or not names.isdisjoint(_ARTICLE_NAMES)
     # An article's own header holds its headline, unlike the page's.
-    telling = names - {"header"} if is_article else names
-    is_furniture = (tag in _FURNITURE_TAGS and not (is_article and tag == "header")) or any(
-        map(_FURNITURE_NAMES.fullmatch, telling)
-    )
+    harmless = {"header"} if is_article else set()
+    telling = set(filter(_FURNITURE_NAMES.fullmatch, names - harmless))
+    is_region_id = anchors <= telling and any(map(_TRADE_NAMES.fullmatch, anchors)) and tag not in HEADING_TAGS
     if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
         hints = HIDDEN | FURNITURE
-    elif is_furniture:
+    elif tag in _FURNITURE_TAGS - harmless or kinds & telling or is_region_id:
         hints = FURNITURE
+    elif telling:
+        hints = DOUBTFUL
     else:
         hints = ARTICLE * is_article | MAIN * (tag == "main" or not names.isdisjoint(_MAIN_NAMES))
     return hints, sum({1 << crc32(name.encode()) % NAME_BUCKETS for name in names})
+
+
+def _words(values: dict[str, str], attributes: tuple[str, ...]) -> set[str]:
+    named = re.sub("(?<=[a-z])(?=[A-Z])", "-", " ".join(values.get(name, "") for name in attributes))
+    return set(re.findall("[a-z]+", _DESCRIBING_NAME.sub("", named.lower())))

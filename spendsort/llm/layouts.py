@@ -2,7 +2,8 @@
 
 Markup tells the article from the furniture only on some sites. A labeller that saw just those would
 learn to read the markup and nothing else. Here the same kinds of region also appear under other tags,
-under names, and with no hint at all, so that it must learn their shape and order too.
+under names, and with no hint at all, so that it must learn their shape and order too. And parts of
+articles get ids that sound like furniture, so that it can't go by a suspicious word alone.
 """
 
 import html
@@ -31,6 +32,8 @@ _REGIONS = {
 # How common each kind of block is in an article.
 _STORY_BLOCKS = {"text": 60, "h2": 4, "h3": 2, "ul": 3, "ol": 1, "wrapped": 6, "pre": 1, "table": 1}
 _WRAPPERS = ("blockquote", "blockquote p", "figure figcaption", "dl dd", "div", "div p", "section div p")
+# Topics of passages whose anchors hold a word that sites also use for furniture.
+_MISLEADING_TOPICS = "general-discussion related-fields depth-first-search far-side social-history market-share".split()
 _PLACEHOLDER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit. Sed do eiusmod tempor incididunt ut labore."
 
 
@@ -46,9 +49,10 @@ class Layouts:
         self._hinted_share = draw.choice([0, 0, 0.6, 1, 1])
         self._paragraph_tag = draw.choice(["p", "p", "p", "p", "div", ""])
         self._has_classes = draw.random() < 0.6
+        self._anchored_share, self._id_share = draw.choice([0, 0, 0.3, 0.8]), draw.choice([0, 0, 0.7])
 
-        if draw.random() < 0.1:
-            return draw.choice([self._article, self._story])()
+        if draw.random() < 0.14:
+            return draw.choice([self._article, self._story, self._lone_paragraph])()
         top = self._some((self._masthead, 0.6), (self._menu, 0.8), (self._notice, 0.4), (self._advert, 0.4))
         after = self._some((self._related, 0.3), (self._comments, 0.5), (self._form, 0.25), (self._advert, 0.2))
         bare = self._story()
@@ -77,6 +81,7 @@ class Layouts:
         # Where the markup names the article, it also names the prose in it that doesn't belong to it.
         self._hinted_share = 1
         inserts = [self._some((make, 0.15)) for make in (self._advert, self._sidebar, self._form, self._notice)]
+        inserts[1] = inserts[1].replace(" id=", " class=", 1)
         tail = self._some((self._comments, 0.15), (self._footer, 0.1))
         self._hinted_share = outer_share
         inserts.append(self._some((lambda: f'<p><a href="/">{ARTICLE_MARK}{self._text(1, 9)}</a></p>', 0.15)))
@@ -86,16 +91,20 @@ class Layouts:
     def _story(self, inserts: Sequence[str] = ()) -> str:
         draw = self._random
         blocks = [self._story_block() for _ in range(self._count(1, 30))]
-        if len(blocks) > 3 and draw.random() < 0.15:
-            size = draw.randint(2, 4)
+        if len(blocks) > 1 and draw.random() < 0.15 + self._anchored_share:
+            size, tag = draw.randint(1, 4), draw.choice(["section", "section", "div"])
             groups = ("".join(blocks[start : start + size]) for start in range(0, len(blocks), size))
-            blocks = [f"<section>{self._marked('h2', 1, 8)}{group}</section>" for group in groups]
+            blocks = [self._anchored(self._element(tag, self._marked("h2", 1, 8) + group)) for group in groups]
         for insert in inserts:
             blocks.insert(draw.randint(1, len(blocks)), insert)
         headline = self._marked(draw.choice(["h1", "h1", "h1", "h2"]), 1, 14)
         body = "".join(blocks)
         return draw.choices([headline + body, headline + self._box(body), body, headline], [22, 6, 9, 1])[0]
 
+    def _lone_paragraph(self) -> str:
+        paragraph = self._marked(self._paragraph_tag, 15, 200)
+        return reduce(lambda content, _: self._box(content), range(self._random.randrange(6)), paragraph)
+
     def _story_block(self) -> str:
         draw = self._random
         (kind,) = draw.choices(list(_STORY_BLOCKS), list(_STORY_BLOCKS.values()))
@@ -108,7 +117,12 @@ class Layouts:
             return reduce(lambda content, tag: self._element(tag, content), reversed(outer), self._marked(inner, 1, 90))
         if kind == "text":
             return self._marked(self._paragraph_tag, *draw.choice([(1, 30), (15, 200), (15, 200)]))
-        return self._marked(kind, 1, 40 if kind == "pre" else 9)
+        return self._anchored(self._marked(kind, 1, 40 if kind == "pre" else 9))
+
+    def _anchored(self, element: str) -> str:
+        if self._random.random() >= self._anchored_share:
+            return element
+        return element.replace(" class=", f' id="{self._random.choice(_MISLEADING_TOPICS)}-{self._name()}" class=', 1)
 
     def _masthead(self) -> str:
         name = self._element(self._random.choice(["div", "h1", "h2", "p"]), self._maybe_link(1, 4))
@@ -163,7 +177,8 @@ class Layouts:
             return self._box(content)
         if tag and self._random.random() < self._tagged_share:
             return self._element(tag, content)
-        return self._element(self._random.choice(["div", "div", "section"]), content, f"{name} {self._name()}")
+        named = self._element(self._random.choice(["div", "div", "section"]), content, f"{name} {self._name()}")
+        return named.replace(' class="', ' id="site-', 1) if self._random.random() < self._id_share else named
 
     def _links(self, longest: int = 9) -> str:
         draw = self._random

@@ -62,8 +62,9 @@ def extractor(spark, sample_dir):
         ("<svg/>kept<svg><title>icon</title></svg><script>never closed", ["kept"]),
         ("cut <a href='x", ["cut"]),
         ("&#" + "9" * 5_000 + ";", ["�"]),
+        ("<p>un<span hidden>x<span>y</span><br>z</span>broken<p>a <b hidden>b</p>c", ["unbroken", "a", "c"]),
     ],
-    ids=["inline", "unseen", "brackets", "unclosed", "cut off", "overlong"],
+    ids=["inline", "unseen", "brackets", "unclosed", "cut off", "overlong", "hidden"],
 )
 def test_blocks(markup, blocks):
     assert BlockReader().read(markup).texts == blocks
@@ -99,6 +100,54 @@ def test_unseen_layouts(spark, extractor, layout):
     assert values_for(spark, extractor.main_text("text"), [page]) == [" ".join([HEADLINE, *PARAGRAPHS])]
 
 
+@pytest.mark.parametrize("tag", ["section", "div"])
+def test_sections_stay_although_their_ids_sound_like_furniture(spark, extractor, tag):
+    titles = ["Methods", "Related work", "Binary search", "Discussion"]
+    sections = "".join(
+        f"<{tag} id='{title.lower().replace(' ', '-')}'><h2>{title}</h2><p>{text}</p></{tag}>"
+        for title, text in zip(titles, PARAGRAPHS, strict=False)
+    )
+    story = f"<h1>{HEADLINE}</h1>{sections}<h2 id=side-effects>Side effects</h2><p>{PARAGRAPHS[4]}</p>"
+    furnished = (
+        "<div id=top-menu>{menu}</div><article>{story}<div id=ad-slot-1>Buy now and save.</div>"
+        "<section id=comments><p>{notice}</p></section></article><section id=discussion><h3>Discussion</h3>{comments}"
+        "</section><div id=right-sidebar>{blurb}</div><div id=site-footer>{legal}</div>"
+    )
+    pages = [f"<article>{story}</article>", furnished.format(**PARTS | {"story": story})]
+    expected = " ".join([HEADLINE, *map(" ".join, zip([*titles, "Side effects"], PARAGRAPHS, strict=True))])
+    assert values_for(spark, extractor.main_text("text"), pages) == [expected] * 2
+
+
+def test_lstm_equals_a_loop_over_one_sequence():
+    random = np.random.default_rng(0)
+    network, inputs = BiLstm.untrained(4, 3, random, np.float64), random.normal(size=(9, 4))
+    embedded, states = np.maximum(inputs[2:7] @ network.embedding + network.embedding_bias, 0), np.zeros((2, 5, 3))
+    for way, order in enumerate([range(5), range(4, -1, -1)]):
+        state, cell = np.zeros((2, 3))
+        for step in order:
+            gates = embedded[step] @ network.from_input[way] + state @ network.from_state[way]
+            gates += network.gate_bias[way, 0]
+            admit, retain, reveal = 1 / (1 + np.exp(-gates[:9].reshape(3, 3)))
+            cell = retain * cell + admit * np.tanh(gates[9:])
+            state = states[way, step] = reveal * np.tanh(cell)
+    expected = np.hstack([embedded, *states]) @ network.output + network.output_bias
+    np.testing.assert_allclose(network.margins(inputs, np.array([0, 2, 7, 9]))[2:7], expected)
+
+
+def test_training_reads_a_long_page_whole(spark, monkeypatch):
+    lengths, gradients = set(), BiLstm.gradients
+
+    def watched(network, inputs, offsets, labels):
+        lengths.update(np.diff(offsets))
+        return gradients(network, inputs, offsets, labels)
+
+    monkeypatch.setattr(BiLstm, "gradients", watched)
+    monkeypatch.setattr("spendsort.llm.extraction._N_STEPS", 1)
+    page = f"<article>{PARTS['paragraphs'] * 100}</article>"
+    MainTextExtractor.fit(small_table(spark, [(1, page)], "page_id long, html string"), n_layouts=1)
+    assert max(lengths) == 500
+
+
 def test_odd_pages(spark, extractor):
     long = f"<nav>{PARTS['menu']}</nav><article>{PARTS['paragraphs'] * 600}</article>"
     deep = "<div>" * 3_000 + PARAGRAPHS[0]
