@@ -2,27 +2,29 @@
 
 The root hashes the sections, a section its paragraphs, and a paragraph its passages, which are about
 a sentence long. A paragraph is a line. A section ends at a blank line or, about once in eight, after
-a paragraph chosen by its hash; so an insertion never shifts the sections behind it.
+a paragraph chosen by its hash, and a passage where a rolling hash says so. An insertion therefore
+shifts none of the nodes behind it, in any script and with or without punctuation.
 """
 
-import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from hashlib import blake2b
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendsort.llm.ragged import Ragged, map_texts
+from spendsort.llm.ragged import Ragged, Spans, map_texts, mix, offsets_of, ranges
 
 LEVELS = ("sections", "paragraphs", "passages")
 _DIGEST_BYTES = 16
-# A passage runs from its 40th character to the end of the sentence, or from its 160th to the end of the word.
-_PASSAGE = re.compile(r"[^\n]{1,40}[^\n.!?。]{0,120}[^\s.!?。]{0,40}[.!?。]*[\r\n]*|\n[\r\n]*")
+# A passage ends where the hash of a window of characters is as low as it is once in so many, but not soon
+# after another such place. Text that repeats itself may have none, and is cut by length.
+_WINDOW, _CUT_ODDS, _SHORTEST_PASSAGE, _LONGEST_PASSAGE = 8, 48, 12, 400
 _BLANK_LINES = ("\n\n", "\n\r\n")
 _PARAGRAPHS_PER_SECTION = 8
 
@@ -55,10 +57,16 @@ class _Level(NamedTuple):
 def merkle_tree(text: Column | str) -> Column:
     """The tree of each whole text: its ``root`` in hex, and the digests and end offsets of each of ``LEVELS``.
 
-    Every character counts, white space too. Null has the tree of the empty text. A tree is about a
-    fifth of its text's size, and can be stored and compared without the text.
+    Every character counts, white space too. Null has the tree of the empty text. A tree is less than
+    half its text's size, and can be stored and compared without the text. Repeated texts get equal
+    trees. No other column is read, and an empty table has no trees.
     """
-    return map_texts(lambda texts: pa.array(map(_build, texts.strings()), _ARROW_TREE), text, _TREE)
+
+    def build(encoded: Ragged) -> pa.Array:
+        texts = encoded.strings()
+        return pa.array(map(_build, texts, (ends.tolist() for ends in _passage_ends(texts))), _ARROW_TREE)
+
+    return map_texts(build, text, _TREE)
 
 
 def compare_trees(old: Column | str, new: Column | str) -> Column:
@@ -75,10 +83,31 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
     return F.arrow_udf(compare, f"struct<likeness: double, removed: {_SPANS}, added: {_SPANS}>")(old, new)
 
 
-def _build(text: str) -> tuple:
-    passages = _PASSAGE.findall(text)
+def _passage_ends(texts: Sequence[str]) -> Ragged:
+    """Where each text's passages end, in code points. That depends on nothing outside their paragraph."""
+    characters, offsets = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), offsets_of(list(map(len, texts)))
+    # A paragraph runs on through the line breaks and carriage returns that follow its first line feed.
+    breaks = Spans.of_runs(Ragged(characters, offsets), (characters == ord("\n")) | (characters == ord("\r")))
+    feeds = np.flatnonzero(characters == ord("\n"))
+    bounds = np.union1d(offsets, breaks.ends[feeds.searchsorted(breaks.starts) < feeds.searchsorted(breaks.ends)])
+
+    windows, width = characters.astype(np.uint64), 1
+    while width < _WINDOW:
+        windows, width = mix(windows[:-width]) + windows[width:], 2 * width
+    cuts = np.flatnonzero(mix(windows) < 2**64 // _CUT_ODDS) + _WINDOW
+    cuts = cuts[cuts - bounds[bounds.searchsorted(cuts) - 1] >= _SHORTEST_PASSAGE]
+    bounds = np.union1d(bounds, cuts[np.diff(cuts, prepend=0) >= _SHORTEST_PASSAGE])
+
+    n_forced = (np.diff(bounds) - 1) // _LONGEST_PASSAGE
+    ends = np.union1d(bounds[1:], np.repeat(bounds[:-1], n_forced) + _LONGEST_PASSAGE * ranges(1, n_forced))
+    by_text = Ragged(ends, ends.searchsorted(offsets, "right"))
+    return Ragged(ends - offsets[by_text.owners], by_text.offsets)
+
+
+def _build(text: str, ends: list[int]) -> tuple:
+    passages = [text[start:end] for start, end in pairwise([0, *ends])]
     digests = [blake2b(b"passage" + passage.encode(), digest_size=_DIGEST_BYTES).digest() for passage in passages]
-    leaves = _Level(b"".join(digests), list(accumulate(map(len, passages))))
+    leaves = _Level(b"".join(digests), ends)
     paragraphs = _parents(b"paragraph", leaves, [passage[-1] == "\n" for passage in passages])
     closes_section = [
         first_byte % _PARAGRAPHS_PER_SECTION == 0 or text.endswith(_BLANK_LINES, 0, end)

@@ -1,5 +1,12 @@
 """Roots tell equal texts from different ones, and the trees' differences are the edits."""
 
+import random
+import re
+from collections import Counter
+from hashlib import blake2b
+from itertools import pairwise
+
+import pytest
 from pyspark.sql import functions as F
 
 from spendsort.llm.merkle import LEVELS, compare_trees, merkle_tree
@@ -48,6 +55,33 @@ def test_an_edit_is_narrowed_down_in_text_without_punctuation(spark):
     assert 0.97 < difference.likeness < 1
 
 
+@pytest.mark.parametrize("alphabet", ["abcdefgh  ", "".join(map(chr, range(0x4E00, 0x4F00)))], ids=["words", "chinese"])
+def test_an_insertion_anywhere_in_text_without_punctuation_is_located(spark, alphabet):
+    text, places = "".join(random.Random(1).choices(alphabet, k=8_000)), range(0, 8_001, 500)
+    found = differences(spark, [(text, text[:place] + alphabet[0] + text[place:]) for place in places])
+    for place, difference in zip(places, found, strict=True):
+        assert difference.likeness > 0.9 and difference.added[0].start <= place < difference.added[-1].end
+
+
+def test_roots_and_likeness_follow_from_the_passages(spark):
+    def digest(kind, content):
+        return blake2b(kind.encode() + content, digest_size=16).digest()
+
+    texts = [prose(900, 1), prose(600, 1) + "\r\n\r\n" + prose(400, 2)]
+    trees, passages = values_for(spark, merkle_tree("text"), texts), []
+    for text, tree in zip(texts, trees, strict=True):
+        assert tree.paragraphs.ends == [*(found.end() for found in re.finditer("\n[\r\n]*", text)), len(text)]
+        own = {end: text[start:end] for start, end in pairwise([0, *tree.passages.ends])}
+        nodes = {end: digest("passage", passage.encode()) for end, passage in own.items()}
+        for kind, ends in ("paragraph", tree.paragraphs.ends), ("section", tree.sections.ends), ("root", [len(text)]):
+            families = {b: [node for end, node in nodes.items() if a < end <= b] for a, b in pairwise([0, *ends])}
+            nodes = {end: digest(kind, b"".join(family)) for end, family in families.items()}
+        assert tree.root == nodes[len(text)].hex()
+        passages.append(Counter(own.values()))
+    n_shared = len("".join((passages[0] & passages[1]).elements()))
+    assert differences(spark, [texts])[0].likeness == pytest.approx(2 * n_shared / len("".join(texts)))
+
+
 def test_likeness_of_odd_pairs(spark):
     long = ODD_TEXTS[-1]
     pairs = [(None, ""), ("", "text"), (long, long), ("one", "two"), ("a\nb\n", "b\na\n"), ("a\n", "a\na\na\n")]
