@@ -3,20 +3,22 @@
 Each task builds word-level suffix arrays over shards of the documents that it reads. Every suffix
 of every benchmark item is then binary-searched in each shard, one word further at a time, until
 nothing matches it any more. That gives the longest verbatim matches and where they lie. The corpus
-is never shuffled; the benchmark goes to the tasks in blocks of bounded size.
+is read once and never shuffled; the benchmark streams past each shard's array in blocks of bounded size.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case.
 """
 
-from collections.abc import Iterator
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsort.llm.ragged import (
@@ -31,8 +33,9 @@ from spendsort.llm.ragged import (
     ranges,
 )
 from spendsort.llm.suffix_array import SuffixArray
-from spendsort.operators.lookup import lookup, stored
-from spendsort.session import materialize
+from spendsort.operators.lookup import stored
+from spendsort.session import shared_folder
+from spendsort.sources.filesystem import FileSystem, open_storage
 
 WINDOW = 13
 MIN_PERCENT = 5
@@ -72,11 +75,9 @@ def find_contamination(
     if window < 1:
         raise ValueError("A window has at least one word.")
     rows = documents.select(F.struct("*").alias("document"))
-    content = F.col("document")[text].cast("string")
-    first, *others = (_search(content, block, window) for block in _blocks(benchmark, block_bytes))
-    found = rows.select("document", first.alias("found")).select("document", "found.*")
-    if others:
-        found = _add_blocks(found, rows, F.sha2(content, 256), others)
+    content, blocks = F.col("document")[text], _blocks(benchmark, block_bytes)
+    search = map_texts(lambda shard: _search_shard(shard, blocks(), window), content, _FOUND, SHARD_BYTES)
+    found = rows.select("document", search.alias("found")).select("document", "found.*")
 
     # The matches ascend by start and by end, so each adds the words beyond the end of the one before.
     n_hit = F.expr("""aggregate(
@@ -100,6 +101,11 @@ class _Items:
     words: Ragged
     dictionary: pa.Array
 
+    @classmethod
+    def of(cls, table: pa.Table) -> "_Items":
+        ids, texts = table.sort_by([("item_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+        return cls(ids.combine_chunks(), *_words(Ragged.of_texts(texts.combine_chunks())))
+
 
 class _Windows(NamedTuple):
     """Suffixes of ``items`` whose first window fills the suffix array from ``lows`` to ``highs``."""
@@ -124,32 +130,24 @@ class _Matched(NamedTuple):
         return _Matched(lows, highs, self.suffixes[np.searchsorted(self.lows, lows, "right") - 1])
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
-    """The distinct items, dealt by hash into as many blocks as their measured size takes."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Callable[[], Iterable[_Items]]:
+    """How a task gets the distinct items: with its code if they are one block, or else from the shared folder."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     table = stored(items.where(F.col("text") != "").distinct())
-    n_blocks = table.n_bytes // block_bytes + 1
-    return (table.rows.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block) for block in range(n_blocks))
-
+    if table.n_bytes <= block_bytes:
+        only = [_Items.of(table.rows.toArrow())]
+        return lambda: only
 
-def _search(text: Column, block: DataFrame, window: int) -> Column:
-    table = block.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")], null_placement="at_start")
-    items = _Items(table["item_id"].combine_chunks(), *_words(Ragged.of_texts(table["text"].combine_chunks())))
-    return map_texts(lambda shard: _search_shard(shard, items, window), text, _FOUND, SHARD_BYTES)
+    folder = f"{shared_folder(benchmark.sparkSession)}/benchmark-{uuid.uuid4().hex}"
+    table.rows.repartition(table.n_bytes // block_bytes + 1, *items.columns).write.parquet(folder)
+    files = FileSystem(benchmark.sparkSession, folder)
+    location, names = files.qualify(folder), [name for name in files.names(folder) if name.startswith("part-")]
 
+    def read() -> Iterator[_Items]:
+        storage, path = open_storage(location)
+        return (_Items.of(pq.ParquetFile(f"{path}/{name}", filesystem=storage).read()) for name in names)
 
-def _add_blocks(found: DataFrame, rows: DataFrame, digest: Column, searches: list[Column]) -> DataFrame:
-    """Scan the corpus once for each further block, and merge its hits into ``found`` by the texts' digests."""
-    scans = (rows.select(digest.alias("digest"), F.inline(F.array(search))) for search in searches)
-    hits = reduce(DataFrame.union, (materialize(scan.where(F.size("matches") > 0).distinct()) for scan in scans))
-    names = ("items", "matches")
-    further = hits.groupBy("digest").agg(*(F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in names))
-    joined = lookup(found.withColumn("digest", digest), stored(further), ["digest"])
-    merged = {name: F.array_sort(F.coalesce(F.array_union(name, f"more_{name}"), name)) for name in names}
-    outermost = F.expr("""filter(matches, m -> NOT exists(matches, other ->
-        other.start <= m.start AND other.start + other.length >= m.start + m.length
-        AND (other.length > m.length OR other < m)))""")
-    return joined.withColumns(merged).withColumn("matches", outermost).select(*found.columns)
+    return read
 
 
 def _words(texts: Ragged) -> tuple[Ragged, pa.Array]:
@@ -159,31 +157,40 @@ def _words(texts: Ragged) -> tuple[Ragged, pa.Array]:
     return Ragged(numbers, spans.offsets), dictionary
 
 
-def _search_shard(texts: Ragged, items: _Items, window: int) -> pa.Array:
+def _search_shard(texts: Ragged, blocks: Iterable[_Items], window: int) -> pa.Array:
     words, dictionary = _words(texts)
     # A symbol of its own ends each document, so no match runs into the next.
     index = SuffixArray.of(np.insert(words.values, words.offsets[1:], len(dictionary) + np.arange(len(texts))))
     offsets = words.offsets + np.arange(len(texts) + 1)
-    in_shard = pc.index_in(items.dictionary, dictionary).fill_null(-1).to_numpy()
-    lengths, sources, windows = _match(index, Ragged(in_shard[items.words.values], items.words.offsets), window)
-
-    starts = np.flatnonzero(lengths)
-    starts = starts[opens_run(np.maximum.accumulate(starts + lengths[starts]))]
-    documents = owners_of(offsets)
-    matched_items = np.searchsorted(items.words.offsets, sources[starts], "right") - 1
-    matches = as_struct(
-        start=starts - offsets[documents[starts]],
-        length=lengths[starts],
-        item_id=items.ids.take(matched_items),
-        item_start=sources[starts] - items.words.offsets[matched_items],
-    )
+    documents, found, item_ids = owners_of(offsets), [], defaultdict(set)
+    for items in blocks:
+        in_shard = pc.index_in(items.dictionary, dictionary).fill_null(-1).to_numpy()
+        lengths, sources, windows = _match(index, Ragged(in_shard[items.words.values], items.words.offsets), window)
+        starts = np.flatnonzero(lengths)
+        starts = starts[_is_outermost(starts, lengths[starts])]
+        matched = np.searchsorted(items.words.offsets, sources[starts], "right") - 1
+        columns = starts, lengths[starts], items.ids.take(matched), sources[starts] - items.words.offsets[matched]
+        found.append(pa.record_batch(list(columns), ["start", "length", "item_id", "item_start"]))
+        for document, ids in _items_by_document(windows, documents[index.order], items.ids):
+            item_ids[document].update(ids)
+
+    order = [(name, "descending" if name == "length" else "ascending") for name in found[0].column_names]
+    matches = pa.concat_batches(found).sort_by(order, null_placement="at_start")
+    matches = matches.filter(_is_outermost(matches["start"].to_numpy(), matches["length"].to_numpy()))
+    starts = matches["start"].to_numpy()
+    matches = matches.set_column(0, "start", pa.array(starts - offsets[documents[starts]]))
     return as_struct(
         n_words=words.lengths,
-        items=_items_by_document(windows, documents[index.order], items.ids, len(texts)),
-        matches=pa.ListArray.from_arrays(np.searchsorted(starts, offsets), matches),
+        items=pa.array((sorted(item_ids.get(document, ())) for document in range(len(texts))), pa.list_(pa.string())),
+        matches=pa.ListArray.from_arrays(np.searchsorted(starts, offsets), matches.to_struct_array()),
     )
 
 
+def _is_outermost(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether each of some ascending matches reaches beyond all before it."""
+    return opens_run(np.maximum.accumulate(starts + lengths))
+
+
 def _match(index: SuffixArray, items: Ragged, window: int) -> tuple[np.ndarray, np.ndarray, _Windows]:
     """For each position of the shard, its longest match and the item suffix matched; and all windows found.
 
@@ -226,14 +233,12 @@ def _match(index: SuffixArray, items: Ragged, window: int) -> tuple[np.ndarray,
     return lengths, sources, _Windows(*np.unique(np.hstack(windows), axis=1))
 
 
-def _items_by_document(windows: _Windows, documents: np.ndarray, ids: pa.Array, n_documents: int) -> pa.Array:
+def _items_by_document(windows: _Windows, documents: np.ndarray, ids: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """Each range is read once, however many items share its window."""
     firsts = np.flatnonzero(opens_run(windows.lows) | opens_run(windows.highs))
     n_items, sizes = np.diff(firsts, append=len(windows.items)), (windows.highs - windows.lows)[firsts]
     pairs = np.unique(documents[ranges(windows.lows[firsts], sizes)] << 32 | owners_of(offsets_of(sizes)))
-    found = Ragged(pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(n_documents + 1)))
-
-    def listed(own: np.ndarray) -> list[str]:
-        return ids.take(np.unique(windows.items[ranges(firsts[own], n_items[own])])).drop_null().unique().to_pylist()
-
-    return pa.array([listed(own) if len(own) else [] for own in found], pa.list_(pa.string()))
+    opens = np.flatnonzero(opens_run(pairs >> 32))
+    found = Ragged(pairs.astype(np.int32), np.append(opens, len(pairs)))
+    for document, own in zip((pairs[opens] >> 32).tolist(), found, strict=True):
+        yield document, ids.take(np.unique(windows.items[ranges(firsts[own], n_items[own])])).drop_null().to_pylist()

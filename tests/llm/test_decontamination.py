@@ -64,6 +64,7 @@ def test_matches_equal_a_scan(spark, window, block_bytes):
     texts += [None, "", "a " * 25, "b b", "b b", "É É É É"]
     found = find_contamination(documents(spark, texts), benchmark(spark, items), window=window, block_bytes=block_bytes)
     assert results(found) == [scan(own, items, window) for own in texts]
+    assert physical_plan(found).count("ArrowEvalPython") == 1 and "Join" not in physical_plan(found)
 
 
 def test_longest_match_is_located_in_both_texts(spark):
