@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the standard tables, and
 works on all that the stage before it kept. Its result is written as Parquet to the shared folder, so a
 lost executor never costs more than a part of one stage. All but the last keep the columns of ``docs``.
+
+Every stage reads texts whole, however long, and gives an empty table for an empty one. Further columns
+may have any names; they are carried along, and the last stage leaves them behind.
 """
 
 import argparse
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +30,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return QualityClassifier.fit(*training_data(spark, sf_dir)).keep_good(docs)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those not clearly in one of the corpus's languages, given their source.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Sequence[str] | None = None
+) -> DataFrame:
+    """Drop texts without letters, and those not clearly in a ``wanted`` language, given their source.
 
-    A document's own ``lang`` is not taken on trust, and may be null.
+    By default all languages of the corpus are wanted. A document's own ``lang`` is not taken on trust, and may be null.
     """
     profiles = LanguageProfiles.fit(read_corpus_table(spark, sf_dir, "documents"))
-    return keep_languages(docs, profiles, address="source")
+    return keep_languages(docs, profiles, wanted, address="source")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,15 +71,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, folder: str | None = None, languages: Sequence[str] | None = None
+) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the tokens of the documents that are left.
 
     Each stage's result is kept under its name in ``folder``, by default a new one in the shared folder.
+    ``languages`` names the only ones to keep.
     """
     folder = folder or f"{shared_folder(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
+        options = {"wanted": languages} if stage is keep_known_languages else {}
+        result = stage(spark, docs, sf_dir, **options)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
@@ -83,8 +93,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("--data", required=True, help="the folder with the tables documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="a new folder on shared storage for the stages' results")
+    parser.add_argument("--languages", nargs="+", help="codes such as en (default: all that the documents have)")
     args = parser.parse_args()
-    run(build_session(), args.data, args.output)
+    run(build_session(), args.data, args.output, args.languages)
 
 
 if __name__ == "__main__":

@@ -72,7 +72,7 @@ def assert_equals_whole_trees(spark, rows, **options):
 @pytest.mark.parametrize("levels, joins", [(2, "without_broadcasts"), (10, "spark")])
 def test_groups_of_every_size_and_odd_rows(spark, request, levels, joins):
     request.getfixturevalue(joins)
-    sizes = {None: 3, "": 1, "Z": 2, "a": 4, "de": 5, "en": 65, "é": 16, "￿": 17, "😀": 1}
+    sizes = {None: 3, "": 1, "Z": 2, "a": 4, "de": 5, "en": 65, "é": 16, "\uffff": 17, "😀": 1}
     rows = [(7 * number - 20, lang, f"text {number}") for lang, size in sizes.items() for number in range(size)]
     rows += [(2**62 + 1, "odd", text) for text in ODD_TEXTS] + [(None, "odd", None)] * 2
     assert_equals_whole_trees(spark, rows, superblock_levels=levels)

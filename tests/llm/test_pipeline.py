@@ -1,5 +1,8 @@
 """Each stage of the corpus pipeline drops what it is there for and keeps the rest."""
 
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -8,6 +11,13 @@ from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from tests.support import load
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+# The ids that stay of the odd texts, of which 3 and 4 come twice, and of two rows of nulls.
+ODD_SURVIVORS = {
+    "quality": [10],
+    "language": [],
+    "near_duplicates": [None, 0, 1, 2, 3, 4, 5, 6, 8, 9, 10],
+    "decontamination": [None, None, 3, 4, *range(11)],
+}
 
 
 def test_each_stage_drops_its_planted_document(spark, larger_dir):
@@ -35,6 +45,7 @@ def test_stages_take_odd_rows_and_empty_tables(spark, sample_dir, name, stage):
         assert [row.round_trips for row in result] == [True] * docs.count()
     else:
         assert set(result) <= set(docs.collect())
+        assert Counter(row.doc_id for row in result) == Counter(ODD_SURVIVORS[name])
     assert stage(spark, small_table(spark, [], SCHEMA), sample_dir).collect() == []
 
 
@@ -45,3 +56,15 @@ def test_run_keeps_the_clean_documents(spark, sample_dir):
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in tokens)
     assert len({texts[key] for key in kept}) == len(tokens) > 0.65 * len(texts)
     assert sum(row["doc_id"] in kept for row in load(sample_dir, "labels") if not row["quality"]) <= 2
+
+
+def test_run_keeps_only_the_languages_asked_for(spark, sample_dir):
+    languages = {row["doc_id"]: row["lang"] for row in load(sample_dir, "documents")}
+    kept = corpus_pipeline.run(spark, sample_dir, languages=["de", "fr"]).collect()
+    assert {languages[row.doc_id] for row in kept} == {"de", "fr"}
+
+
+def test_run_over_empty_tables(spark, sample_dir, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        pq.write_table(pq.read_table(f"{sample_dir}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
