@@ -85,6 +85,12 @@ class Classifier(ABC):
     def n_examples(self) -> int:
         return sum(self.class_sizes.values())
 
+    @property
+    def predicts_within_rows(self) -> bool:
+        """Whether :meth:`predict` does without joins, and so without a key that identifies each row."""
+        tables = (value for value in vars(self).values() if isinstance(value, SizedTable))
+        return len(self.classes) > 1 and self.vocabulary.n_rows > 0 and all(table.fits_broadcast for table in tables)
+
     @abstractmethod
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the terms by ``n_known``, the most probable class (``predicted``) and its ``probability``.
@@ -107,7 +113,8 @@ class Classifier(ABC):
     @classmethod
     def load(cls, version: Version, parameters: dict[str, Any]) -> "Classifier":
         tables = {field.name: version.read(field.name).toArrow() for field in fields(cls) if field.type is pa.Table}
-        return cls(vocabulary=version.read_sized("vocabulary"), **tables, **parameters)
+        sized = {field.name: version.read_sized(field.name) for field in fields(cls) if field.type is SizedTable}
+        return cls(**sized, **tables, **parameters)
 
 
 def collect_classes(per_class: DataFrame) -> list[Row]:

@@ -44,6 +44,19 @@ def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
         yield Block(*(np.frombuffer(field.as_buffer(), np.int64) for field in packed))
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``n_rows``, and a shorter last one."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= n_rows:
+            joined = pa.concat_batches(waiting) if len(waiting) > 1 else waiting[0]
+            yield joined.slice(0, n_rows)
+            waiting = [joined.slice(n_rows)]
+    if sum(map(len, waiting)):
+        yield pa.concat_batches(waiting)
+
+
 def flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the value of each element of an array column."""
     return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()

@@ -1,272 +1,176 @@
-"""Gradient-boosted trees on sparse term counts, one ensemble per class against the rest.
+"""Gradient-boosted trees on sparse term counts, for all classes under one softmax loss.
 
-Spark ML's boosted trees make every row dense, which rules out a real vocabulary. Here a tree grows
-level by level from the loss's derivatives, summed by node and question over the non-zero cells only
-(Chen and Guestrin, "A scalable tree boosting system", 2016). Every node chooses among all terms and
-all their thresholds, given its own rows. Each example's scores are carried from stage to stage.
+Spark ML's boosted trees are binary and make every row dense, which rules out a real vocabulary. Here
+each stage adds a tree per class, grown from the loss's first and second derivatives over the non-zero
+cells only (Chen and Guestrin, "A scalable tree boosting system", 2016). Every node chooses among all terms
+and all their thresholds, given its own rows.
 
-Examples that are too large to broadcast stay partitioned, and each level is one Spark aggregation.
-Smaller ones are broadcast to one task per class, which saves hundreds of jobs. Derivatives are rounded
-to a fixed grid, so their sums are exact, and both plans grow the same trees in any partitioning.
+The examples stay in their partitions, as stored shards that carry their scores; passes return only sums.
+Those sums are exact, so the trees are the same in any partitioning.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spendsort.functions.arrays import number_array
+from spendsort.functions.arrays import string_array
 from spendsort.models.base import Classifier, TrainingSet, known_occurrences
-from spendsort.models.blocks import Block, as_lists, as_matrix, flattened, pack, spans, unpack
-from spendsort.models.questions import terms_and_thresholds, with_answers
+from spendsort.models.blocks import as_lists, flattened, regrouped, spans
+from spendsort.models.boosting_growth import Growth
+from spendsort.models.boosting_shards import ALWAYS, NO_QUESTION, SUMS, Asked, Shard, Stage
+from spendsort.models.questions import highest_question, last_question_on_term, term_of, threshold_of, with_answers
 from spendsort.models.scores import decide
 from spendsort.operators.documents import carried_columns
-from spendsort.operators.lookup import SizedTable
+from spendsort.operators.lookup import broadcast_limit, lookup_terms
 from spendsort.operators.matrix import count_matrix
 from spendsort.session import materialize
 
-# No row answers yes to this one. It stands at the nodes that aren't split.
-_NO_QUESTION = -1
-_LEAF_PENALTY, _MIN_GAIN = 1.0, 1e-6
-_GRID = 2.0**-20
-_TREES = "stage long, label long, questions array<long>, leaves array<double>"
-
-Number = TypeVar("Number", np.ndarray, Column)
+# Scores are stored after so many stages. In between, each pass adds the newer trees to them afresh.
+_STAGES_PER_CHECKPOINT = 5
+_SCORES_PER_SHARD = 1 << 20
+_NODES = "stage long, label long, node long, question long, value double, n_examples long"
 
 
 class _Settings(NamedTuple):
-    base: Sequence[float]
+    n_classes: int
     stages: int
     depth: int
     rate: float
+    grid: float
+
+    def growth(self) -> Growth:
+        return Growth(self.n_classes, self.depth, self.rate)
 
 
 @dataclass(frozen=True)
 class BoostedTrees(Classifier):
-    """Each class's ``base`` log odds, and a row of ``trees`` per stage and class. Neither grows with the data."""
+    """``trees`` has a row per node, so its size follows from the settings and the classes, not from the data."""
 
     algorithm = "XGB"
 
-    base: Sequence[float]
     trees: pa.Table
 
     @classmethod
     def fit(cls, examples: TrainingSet, stages: int = 100, depth: int = 6, rate: float = 0.3) -> "BoostedTrees":
-        """Grow ``stages`` trees per class on all examples."""
-        sizes = np.array(list(examples.class_sizes.values()))
-        settings = _Settings(np.log((sizes + 0.5) / (examples.n_examples - sizes + 0.5)).tolist(), stages, depth, rate)
+        """Grow ``stages`` trees per class on all examples, from scores of zero.
+
+        A split must leave each side a summed curvature of 1, and leaf values are penalized by their square.
+        """
+        if min(stages, depth) < 1:
+            raise ValueError("Boosting needs at least one stage and one level.")
+        # The finest grid on which a sum over all examples is exact in double precision.
+        settings = _Settings(len(examples.classes), stages, depth, rate, 2.0 ** (examples.n_examples.bit_length() - 51))
         labelled = examples.rows.select(*examples.key, examples.class_index().alias("label"), "term_ids", "term_counts")
-        rows = materialize(examples.dealt(with_answers(labelled)).select("label", "features"))
-        (n_cells,) = rows.agg(F.sum(F.size("features"))).first()
-        is_small = SizedTable(rows, examples.n_examples, 16 * (examples.n_examples + n_cells)).fits_broadcast
-        trees = (_boost_by_class if is_small else _boost_by_partition)(rows, settings)
-        return cls(examples.class_sizes, examples.vocabulary, settings.base, _in_order(trees))
+        features = F.array_append("features", F.lit(ALWAYS).cast("long")).alias("features")
+        rows = examples.dealt(with_answers(labelled)).select("label", features)
+        packed = ", ".join(f"{name} binary" for name in Shard._fields)
+        shards = materialize(rows.mapInArrow(partial(_as_shards, settings.n_classes), packed))
+
+        n_shards, n_bytes = shards.agg(F.count("*"), F.sum(F.octet_length("columns"))).first()
+        # A pass returns a fraction of the cells' size for each class.
+        is_held = settings.n_classes * n_bytes <= broadcast_limit(shards.sparkSession)
+        if is_held and n_shards == 1:
+            trees = shards.mapInArrow(partial(_boost_lone_shard, settings), _NODES).toArrow()
+        else:
+            trees = pa.Table.from_batches(_boost(shards, settings, is_held))
+        return cls(examples.class_sizes, examples.vocabulary, trees)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """The classes' own probabilities are scaled to sum to one."""
-        trees, base = _in_order(self.trees), np.array(self.base)
-        questions, leaves = (
-            as_matrix(trees[name].combine_chunks()).reshape(len(trees) // len(base), len(base), -1)
-            for name in ("questions", "leaves")
-        )
+        """Probabilities are the softmax of the classes' summed leaf values."""
+        *place, asked, values, _ = (column.to_numpy() for column in self.trees)
+        shape = [index.max() + 1 for index in place]
+        questions, leaves = np.full(shape, NO_QUESTION), np.zeros(shape)
+        questions[tuple(place)], leaves[tuple(place)] = asked, values
 
         def score(term_ids: pa.Array, term_counts: pa.Array) -> pa.Array:
-            postings, margins = _Postings(term_ids, term_counts), np.repeat(base[:, None], len(term_ids), axis=1)
-            for asked, values in zip(questions, leaves, strict=True):
-                margins += np.take_along_axis(values, postings.leaves(asked), axis=1)
-            return as_lists(-np.logaddexp(0, -margins.T))
+            owners, terms = flattened(term_ids)
+            reached = highest_question(terms, flattened(term_counts)[1])
+            order = np.argsort(reached)
+            owners, reached = owners[order], reached[order]
+
+            def rows_answering(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                ends = reached.searchsorted(last_question_on_term(own), "right")
+                entries, cells = spans(reached.searchsorted(own), ends)
+                return entries, owners[cells]
+
+            added = (stage.scores(len(term_ids), rows_answering) for stage in map(Stage, questions, leaves))
+            return as_lists(sum(added).T)
 
         matrix = count_matrix(rows, self.vocabulary) if "terms" in rows.columns else rows
         scores = F.arrow_udf(score, "array<double>")("term_ids", "term_counts").alias("scores")
         return decide(matrix.select(*carried_columns(matrix), known_occurrences(), scores), self.classes)
 
-
-class _Tree:
-    """A growing tree. On a "no" a row keeps its node's number; on a "yes" at ``level`` it adds ``2 ** level``.
-
-    ``questions`` lists the levels one after another, and ``totals`` holds each node's gradient and curvature.
-    """
-
-    def __init__(self, depth: int, root_totals: Sequence[float]):
-        self.questions, self.totals = np.full(2**depth - 1, _NO_QUESTION), np.zeros((2, 2**depth))
-        self.totals[:, 0], self.n_levels = root_totals, 0
-
-    def add_level(self, nodes: np.ndarray, questions: np.ndarray, yes_totals: np.ndarray) -> None:
-        _at_level(self.questions, self.n_levels)[nodes] = questions
-        self.totals[:, nodes + 2**self.n_levels] = yes_totals
-        self.totals[:, nodes] -= yes_totals
-        self.n_levels += 1
-
-    def leaves(self, rate: float) -> np.ndarray:
-        return -rate * self.totals[0] / (self.totals[1] + _LEAF_PENALTY)
-
-
-class _Histogram:
-    """A block's gradients and curvatures for one class, summed by node and by question answered with yes."""
-
-    def __init__(self, block: Block, label: int, scores: np.ndarray):
-        self._block, self._derivatives, self._n_levels = block, _derivatives(block, label, scores), 0
-        self.row_nodes, self._bins = np.zeros(len(scores), np.intp), block.columns.copy()
-        self.nodes, self.questions = np.zeros(len(block.features), np.intp), block.features
-        self.sums = self._sum(block.columns, block.rows)
-
-    def follow(self, tree: _Tree) -> "_Histogram":
-        """Send the rows down the tree's new levels. Only those that answer yes are summed again."""
-        for level in range(self._n_levels, tree.n_levels):
-            is_asked = _at_level(tree.questions, level)[self.nodes] == self.questions
-            says_yes = np.zeros(len(self.row_nodes), bool)
-            says_yes[self._block.rows[is_asked[self._bins]]] = True
-            self.row_nodes[says_yes] += 2**level
-
-            moved = np.flatnonzero(says_yes[self._block.rows])
-            sources, targets = np.unique(self._bins[moved], return_inverse=True)
-            self._bins[moved], parted = len(self.nodes) + targets, self._sum(targets, self._block.rows[moved])
-            self.sums[:, sources] -= parted
-            self.sums = np.concatenate([self.sums, parted], axis=1)
-            self.nodes = np.concatenate([self.nodes, self.nodes[sources] + 2**level])
-            self.questions = np.concatenate([self.questions, self.questions[sources]])
-        self._n_levels = tree.n_levels
-        return self
-
-    def best_splits(self, tree: _Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For a block that holds all examples: each node's best question, the lowest of equals, and its sums."""
-        gains = _gain(*self.sums, *tree.totals.take(self.nodes, axis=1))
-        highest = np.full(2**tree.n_levels, _MIN_GAIN)
-        np.maximum.at(highest, self.nodes, gains)
-        best = np.flatnonzero(gains == highest[self.nodes])
-        best = best[np.argsort(self.questions[best])]
-        nodes, firsts = np.unique(self.nodes[best], return_index=True)
-        return nodes, self.questions[best[firsts]], self.sums[:, best[firsts]]
-
-    def _sum(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(bins, values[rows]) for values in self._derivatives], float)
-
-
-class _Postings:
-    """The cells of a batch of matrix rows, sorted by term."""
-
-    def __init__(self, term_ids: pa.Array, term_counts: pa.Array):
-        (rows, terms), (_, counts) = flattened(term_ids), flattened(term_counts)
-        order = np.argsort(terms)
-        self._n_rows, self._rows, self._terms, self._counts = len(term_ids), rows[order], terms[order], counts[order]
-
-    def leaves(self, questions: np.ndarray) -> np.ndarray:
-        """For one stage's trees, the leaf of every class and row."""
-        nodes = np.zeros((len(questions), self._n_rows), np.intp)
-        for level in range(questions.shape[1].bit_length()):
-            terms, thresholds = terms_and_thresholds(_at_level(questions, level).ravel())
-            asked, cells = spans(*np.searchsorted(self._terms, np.array([terms, terms + 1], self._terms.dtype)))
-            labels, rows = asked >> level, self._rows[cells]
-            is_yes = (nodes[labels, rows] == asked % 2**level) & (self._counts[cells] >= thresholds[asked])
-            nodes[labels[is_yes], rows[is_yes]] += 2**level
-        return nodes
-
-
-def _boost_by_class(rows: DataFrame, settings: _Settings) -> pa.Table:
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(Block.of(pa.concat_batches(rows.toArrow().to_batches()))))
-
-    def boost(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = Block(*shared.value)
-        for label in (label for batch in batches for label in batch["id"].to_pylist()):
-            scores, grown = np.full(len(block.labels), settings.base[label]), []
-            for stage in range(settings.stages):
-                histogram = _Histogram(block, label, scores)
-                tree = _Tree(settings.depth, _derivatives(block, label, scores).sum(axis=1))
-                for _ in range(settings.depth):
-                    tree.add_level(*histogram.follow(tree).best_splits(tree))
-                scores += tree.leaves(settings.rate)[histogram.follow(tree).row_nodes]
-                grown.append(_tree_row(stage, label, tree, settings))
-            yield pa.RecordBatch.from_pylist(grown)
-
-    n_classes = len(settings.base)
-    try:
-        return rows.sparkSession.range(n_classes, numPartitions=n_classes).mapInArrow(boost, _TREES).toArrow()
-    finally:
-        shared.destroy()
-
-
-def _boost_by_partition(rows: DataFrame, settings: _Settings) -> pa.Table:
-    blocks, trees, grown = pack(rows), [], []
-    schema = f"{blocks.schema.toDDL()}, scores array<array<double>>, totals array<double>"
-    for stage in range(settings.stages):
-        blocks = materialize(blocks.mapInArrow(partial(_carry_scores, trees, settings), schema))
-        totals = blocks.select(F.posexplode("totals")).groupBy("pos").sum("col").toArrow().sort_by("pos")[1]
-        trees = [_Tree(settings.depth, own) for own in totals.to_numpy().reshape(-1, 2)]
-        for _ in range(settings.depth):
-            labels, nodes, questions, *sums = (column.to_numpy() for column in _best_splits(blocks, trees))
-            for label, tree in enumerate(trees):
-                is_own = labels == label
-                tree.add_level(nodes[is_own], questions[is_own], np.array(sums)[:, is_own])
-        grown += [_tree_row(stage, label, tree, settings) for label, tree in enumerate(trees)]
-    return pa.Table.from_pylist(grown)
-
-
-def _carry_scores(
-    trees: Sequence[_Tree], settings: _Settings, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Add the last stage's trees to each block's ``scores``, and total the derivatives there."""
-    for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-        (block,) = unpack(row)
-        if trees:
-            scores = as_matrix(row["scores"][0].values).copy()
-            for label, (own, tree) in enumerate(zip(scores, trees, strict=True)):
-                own += tree.leaves(settings.rate)[_Histogram(block, label, own).follow(tree).row_nodes]
-        else:
-            scores = np.outer(settings.base, np.ones(len(block.labels)))
-        totals = np.ravel([_derivatives(block, label, own).sum(axis=1) for label, own in enumerate(scores)])
-        yield row.select(Block._fields).append_column("scores", [list(scores)]).append_column("totals", [totals])
+    def nodes(self) -> DataFrame:
+        """The trees by ``round_no`` from 1 and ``label``: each node's split or ``leaf_value``, and its ``n_examples``.
+
+        The root is node 1. Counts of ``term`` up to ``threshold`` go to twice the ``node_id``, others to one more.
+        """
+        question = F.nullif("question", F.lit(NO_QUESTION))
+        nodes = self.vocabulary.rows.sparkSession.createDataFrame(self.trees).withColumn("term_id", term_of(question))
+        return lookup_terms(nodes, self.vocabulary, ["term_id"], "term").select(
+            (F.col("stage") + 1).cast("int").alias("round_no"),
+            string_array(self.classes)[F.col("label").cast("int")].alias("label"),
+            F.col("node").cast("int").alias("node_id"),
+            "term",
+            (threshold_of(question) - 1).alias("threshold"),
+            F.when(question.isNull(), F.col("value")).alias("leaf_value"),
+            "n_examples",
+        )
 
 
-def _best_splits(blocks: DataFrame, trees: Sequence[_Tree]) -> pa.Table:
-    """By class and node, the best question over all blocks, the lowest of equals, and its sums."""
+def _as_shards(n_classes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (Shard.of(batch, n_classes).pack() for batch in regrouped(batches, _SCORES_PER_SHARD // n_classes + 1))
 
-    def histograms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, scores in zip(unpack(batch), batch["scores"], strict=True):
-                for label, (own, tree) in enumerate(zip(as_matrix(scores.values), trees, strict=True)):
-                    bins = _Histogram(block, label, own).follow(tree)
-                    labels = np.full_like(bins.nodes, label)
-                    yield pa.record_batch([labels, bins.nodes, bins.questions, *bins.sums], names)
 
-    names = ["label", "node", "question", "gradient", "curvature"]
-    parts = blocks.mapInArrow(histograms, "label long, node long, question long, gradient double, curvature double")
-    sums = parts.groupBy(*names[:3]).agg(*(F.sum(name).alias(name) for name in names[3:]))
-    place = (F.col("label") * trees[0].totals.shape[1] + F.col("node")).cast("int")
-    totals = (number_array(own.tolist())[place] for own in np.hstack([tree.totals for tree in trees]))
-    splits = sums.withColumn("gain", _gain(F.col("gradient"), F.col("curvature"), *totals))
-    best = F.min(F.struct(-F.col("gain"), *names[2:])).alias("best")
-    chosen = splits.where(F.col("gain") >= _MIN_GAIN).groupBy("label", "node").agg(best)
-    return chosen.select("label", "node", *(f"best.{name}" for name in names[2:])).toArrow()
+def _boost(shards: DataFrame, settings: _Settings, is_held: bool) -> Iterator[pa.RecordBatch]:
+    pending, schema = [], StructType.fromDDL(SUMS)
 
+    def make_pass(stage: Stage, asked: Asked | None) -> DataFrame:
+        return shards.mapInArrow(partial(_sum_shards, pending, settings.grid, stage, asked), schema)
 
-def _derivatives(block: Block, label: int, scores: np.ndarray) -> np.ndarray:
-    probabilities = 0.5 + 0.5 * np.tanh(0.5 * scores)
-    derivatives = np.array([probabilities - (block.labels == label), probabilities * (1 - probabilities)])
-    return np.round(derivatives / _GRID) * _GRID
+    for number in range(settings.stages):
+        if len(pending) == _STAGES_PER_CHECKPOINT:
+            shards, pending = materialize(shards.mapInArrow(partial(_carry_scores, pending), shards.schema)), []
+        if is_held:
+            grown = settings.growth().in_memory(lambda stage, asked: make_pass(stage, asked).toArrow())
+        else:
+            grown = settings.growth().in_tables(make_pass)
+        pending = [*pending, grown.stage]
+        yield _as_nodes(number, grown)
 
 
-def _gain(gradient: Number, curvature: Number, node_gradient: Number, node_curvature: Number) -> Number:
-    """How much more the two sides of a split take off the loss than their node alone."""
+def _boost_lone_shard(settings: _Settings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few thousand examples make one shard. Its task has no other's sums to wait for, and so needs no further job."""
+    for shard in Shard.unpack(batches):
 
-    def worth(slope: Number, bend: Number) -> Number:
-        return slope * slope / (bend + _LEAF_PENALTY)
+        def make_pass(stage: Stage, asked: Asked | None) -> pa.Table:
+            return pa.table(shard.sums(settings.grid, stage, asked))
 
-    rest = worth(node_gradient - gradient, node_curvature - curvature)
-    return worth(gradient, curvature) + rest - worth(node_gradient, node_curvature)
+        for number in range(settings.stages):
+            grown = settings.growth().in_memory(make_pass)
+            shard = shard.after([grown.stage])
+            yield _as_nodes(number, grown)
 
 
-def _at_level(questions: np.ndarray, level: int) -> np.ndarray:
-    return questions[..., 2**level - 1 : 2 ** (level + 1) - 1]
+def _sum_shards(
+    pending: Sequence[Stage], grid: float, stage: Stage, asked: Asked | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    return (shard.after(pending).sums(grid, stage, asked) for shard in Shard.unpack(batches))
 
 
-def _tree_row(stage: int, label: int, tree: _Tree, settings: _Settings) -> dict:
-    return {"stage": stage, "label": label, "questions": tree.questions, "leaves": tree.leaves(settings.rate)}
+def _carry_scores(pending: Sequence[Stage], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (shard.after(pending).pack() for shard in Shard.unpack(batches))
 
 
-def _in_order(trees: pa.Table) -> pa.Table:
-    return trees.sort_by([("stage", "ascending"), ("label", "ascending")])
+def _as_nodes(number: int, grown: Growth) -> pa.RecordBatch:
+    place, (questions, values) = np.nonzero(grown.totals[2]), grown.stage
+    sizes = grown.totals[2][place].astype(np.int64)
+    columns = np.full_like(sizes, number), *place, questions[place], values[place], sizes
+    return pa.record_batch(list(columns), [column.split()[0] for column in _NODES.split(", ")])

@@ -1,19 +1,15 @@
-"""A random forest on sparse term counts, grown level by level from Spark aggregates.
+"""A random forest on sparse term counts.
 
 Spark ML holds every row densely and stops at depth 30, whereas trees on text must test thousands of
-terms one after another. Here only the non-zero cells are counted; the side of a split that lacks the
-term follows by subtraction from its node's totals. Trees grow until no split improves them.
-
-A split is the best by Gini impurity in a random group of terms, at the root a square root of them. A
-pass deals all terms into groups at each node and keeps every group's best split. Sparse terms hardly
-compete for rows, so those splits are chained, best first: a row takes the first that it answers with
-yes. Each branch, and the rest of the rows, is a node of the next pass. The terms that are left get
-rarer, so each pass doubles the groups, and a dozen passes grow trees thousands of questions deep.
+terms one after another. Here every tree grows on its own bootstrap sample until each leaf's examples share
+their label or all their counts. A node draws a square root of the terms, and more, one by one, while none of
+them varies. It takes the term and threshold that leave its own examples the lowest Gini impurity
+(Breiman, "Random forests", 2001).
 """
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,126 +18,213 @@ from pyspark.sql import functions as F
 
 from spendsort.functions.arrays import number_array, string_array
 from spendsort.models.base import Classifier, TrainingSet, known_occurrences
-from spendsort.models.blocks import as_lists, as_matrix, flattened, spans
-from spendsort.models.questions import term_of, terms_and_thresholds, with_answers
+from spendsort.models.blocks import as_lists, flattened, spans
+from spendsort.models.forest_growth import grow_trees
+from spendsort.models.gini import high_child
 from spendsort.operators.documents import carried_columns
-from spendsort.operators.lookup import SizedTable
+from spendsort.operators.lookup import SizedTable, lookup, lookup_terms
 from spendsort.operators.matrix import count_matrix
+from spendsort.operators.ordering import number_rows
 from spendsort.session import materialize
 
 MAX_EXAMPLES = 200_000
-# The question of the branch that takes a node's remaining rows.
-_OTHERWISE = -1
-_NO_NODE = np.iinfo(np.int32).max
-_MIN_GAIN = 1e-6
-_MAX_DRAWS = 20
-_BRANCHES = pa.schema({"node": pa.int32(), "question": pa.int64(), "child": pa.int32()})
+TASK_EXAMPLES = 50_000
+_PLACE = ["tree", "head", "node"]
+# What a prediction needs of a split, and of a leaf's label.
+_SPLIT_BYTES, _SHARE_BYTES = 40, 24
 
 
 @dataclass(frozen=True)
 class RandomForest(Classifier):
-    """``branches`` lead from a ``node`` to a ``child``; ``tallies`` count each node's examples by ``label``.
+    """The ``splits`` and ``leaves`` of the trees that begin at ``roots``.
 
-    The first nodes are the roots, and a node's children are numbered in the order of its chain.
+    The nodes that low counts lead through share a ``head``, are numbered on from it and end in one leaf. A
+    count above a split's ``threshold`` leads to its ``child``, which is the head of other nodes.
     """
 
     algorithm = "RF"
 
-    n_trees: int
-    branches: pa.Table
-    tallies: pa.Table
+    roots: Sequence[int]
+    splits: SizedTable
+    leaves: SizedTable
 
     @classmethod
     def fit(
-        cls, examples: TrainingSet, trees: int = 20, max_examples: int = MAX_EXAMPLES, seed: int = 42
+        cls,
+        examples: TrainingSet,
+        trees: int = 20,
+        max_examples: int | None = MAX_EXAMPLES,
+        seed: int = 42,
+        task_examples: int = TASK_EXAMPLES,
+        explained: bool = False,
     ) -> "RandomForest":
-        """Grow each tree on its own bootstrap sample, with every term as a candidate.
+        """Grow each tree on as many draws, with replacement, as there are examples, or on ``max_examples``.
 
-        A sample is as large as the training set, or about ``max_examples`` if that is less; this bounds
-        the number of nodes. All draws are hashes of the seed, so the partitioning has no effect.
+        That bounds the number of nodes. All draws are hashes of the seed, so neither the partitioning nor
+        ``task_examples`` has any effect on the trees. An ``explained`` forest keeps what :meth:`nodes` lists.
         """
-        weights = _bootstrap_weights(examples, trees, min(1.0, max_examples / examples.n_examples), seed)
-        drawn = examples.rows.select(
-            *examples.key, examples.class_index().alias("label"), weights.alias("weights"), "term_ids", "term_counts"
+        roots = high_child(high_child(np.array([seed])) + np.arange(trees))
+        n_draws = min(examples.n_examples, max_examples or examples.n_examples)
+        labelled = examples.rows.select(
+            F.struct(*examples.key).alias("key"), examples.class_index().alias("label"), "term_ids", "term_counts"
+        )
+        numbered = number_rows(labelled, ["key"], "example", start=0)
+        draws = examples.rows.sparkSession.range(trees * n_draws).groupBy(
+            F.expr(f"id div {n_draws} AS tree"),
+            F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(examples.n_examples)).alias("example"),
+        )
+        root = number_array(roots, "long")[F.col("tree").cast("int")]
+        visits = draws.agg(F.count("*").alias("weight")).join(numbered.for_join, "example").drop("key")
+        at_roots = visits.withColumns({"head": root, "node": root})
+        grown = grow_trees(at_roots, roots, examples.vocabulary.n_rows, n_draws, task_examples)
+
+        splits = grown.splits.withColumn("term_id", F.col("term_id").cast("int"))
+        leaves = _leaves(grown.visits, _prior(examples))
+        if explained:
+            copies = grown.visits.join(numbered.select("example", "key").for_join, "example").groupBy(*_PLACE)
+            members = F.sort_array(F.flatten(F.collect_list(F.array_repeat("key", F.col("weight").cast("int")))))
+            leaves = leaves.join(copies.agg(members.alias("members")), _PLACE)
+        else:
+            splits = splits.drop("candidates")
+        leaves = materialize(leaves)
+        n_leaves, n_shares = leaves.agg(F.count("*"), F.sum(F.size("labels"))).first()
+        return cls(
+            examples.class_sizes,
+            examples.vocabulary,
+            roots.tolist(),
+            SizedTable(splits, n_leaves - trees, _SPLIT_BYTES * n_leaves),
+            SizedTable(leaves, n_leaves, _SHARE_BYTES * n_shares),
         )
-        roots = F.transform("weights", lambda weight, tree: F.when(weight > 0, tree).otherwise(_NO_NODE))
-        rows = examples.dealt(with_answers(drawn.where(F.array_max("weights") > 0)))
-        rows = rows.select("label", "weights", "features", roots.alias("nodes"))
-        n_groups = math.isqrt(examples.vocabulary.n_rows) + 1
-
-        branches, tallies, n_nodes = [_BRANCHES.empty_table()], [], trees
-        while True:
-            rows = materialize(rows).where(F.array_min("nodes") < _NO_NODE).coalesce(examples.n_partitions)
-            by_tree = F.inline(F.arrays_zip("nodes", "weights")).alias("node", "weight")
-            visits = rows.select("label", "features", by_tree).where(F.col("node") < _NO_NODE)
-            sizes = F.sum("weight").alias("weight"), F.count("*").alias("n_examples")
-            tallies.append(_sorted(visits.groupBy("node", "label").agg(*sizes).toArrow()))
-            level = _chain(_best_splits(visits, tallies[-1], n_groups, seed), n_nodes)
-            if not len(level):
-                break
-            branches.append(level)
-            n_nodes, n_groups = n_nodes + len(level), min(2 * n_groups, examples.vocabulary.n_rows)
-            rows = rows.withColumn("nodes", _next_nodes(level))
-
-        all_branches, all_tallies = pa.concat_tables(branches), pa.concat_tables(tallies)
-        is_taken = np.isin(all_branches["child"], all_tallies["node"])
-        return cls(examples.class_sizes, examples.vocabulary, trees, all_branches.filter(is_taken), all_tallies)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Each tree votes with the class probabilities of the last node on the row's path that had any examples."""
-        router, n_trees, n_classes = _Router(self.branches), self.n_trees, len(self.classes)
-        nodes, labels, _, counts = (column.to_numpy() for column in _sorted(self.tallies))
-        prior = np.array(list(self.class_sizes.values())) / self.n_examples
-        shares = _supported_shares(nodes, counts, prior[labels])
+        """Each tree votes with the class probabilities of the row's leaf. A forest too large to broadcast is joined."""
+        matrix = count_matrix(rows, self.vocabulary) if "terms" in rows.columns else rows
+        counted = matrix.select("*", known_occurrences())
+        is_small = self.splits.fits_broadcast and self.leaves.fits_broadcast
+        voted = self._vote_within_rows(counted) if is_small else self._vote_by_joins(counted)
 
-        def vote(term_ids: pa.Array, term_counts: pa.Array) -> pa.Array:
-            votes = np.zeros((len(term_ids), n_classes))
-            cells = *flattened(term_ids), flattened(term_counts)[1]
-            for root in range(n_trees):
-                leaves = router.descend(np.full(len(votes), root), *cells)
-                voters, entries = spans(np.searchsorted(nodes, leaves), np.searchsorted(nodes, leaves, "right"))
-                votes[voters, labels[entries]] += shares[entries]
-            return as_lists((votes + np.outer(n_trees - votes.sum(axis=1), prior)) / n_trees)
+        def with_priors(votes: Column) -> Column:
+            n_trees, cast = len(self.roots), F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote)
+            rests = F.array_repeat(n_trees - cast, len(self.classes))
+            spread = F.zip_with(rests, number_array(_prior(self).tolist()), lambda rest, prior: rest * prior)
+            return F.zip_with(votes, spread, lambda vote, share: (vote + share) / n_trees)
 
-        matrix = count_matrix(rows, self.vocabulary) if "terms" in rows.columns else rows
-        voted = matrix.withColumn("_votes", F.arrow_udf(vote, "array<double>")("term_ids", "term_counts"))
         best = F.array_max("_votes")
         predicted = F.element_at(string_array(self.classes), F.array_position("_votes", best).cast("int"))
-        answers = known_occurrences(), predicted.alias("predicted"), best.alias("probability")
-        return voted.select(*carried_columns(matrix), *answers)
+        answers = "n_known", predicted.alias("predicted"), best.alias("probability")
+        return voted.withColumn("_votes", with_priors(F.col("_votes"))).select(*carried_columns(matrix), *answers)
+
+    def nodes(self) -> DataFrame:
+        """Every node of an explained forest, by ``tree_no`` from 1 and ``node_id``, which is 0 for a root.
+
+        A split sends counts of ``term`` up to ``threshold`` to ``left_id``, others to ``right_id``, and lists
+        the drawn terms that varied as ``candidates``. A leaf lists the keys of its examples as ``members``.
+        """
+        if "members" not in self.leaves.rows.columns:
+            raise ValueError("Only a forest that was fitted with explained=True can list its nodes.")
+        root = number_array(self.roots, "long")[F.col("tree").cast("int")]
+        place = (F.col("tree") + 1).cast("int").alias("tree_no"), F.col("node").bitwiseXOR(root).alias("node_id")
+        splits = self.splits.rows.select(
+            *place,
+            "threshold",
+            (F.col("node") + 1).bitwiseXOR(root).alias("left_id"),
+            F.col("child").bitwiseXOR(root).alias("right_id"),
+            F.col("term_id").alias("chosen"),
+            F.explode(F.col("candidates").cast("array<int>")).alias("term_id"),
+        )
+        named = lookup_terms(splits, self.vocabulary, ["term_id"], "term").groupBy(*splits.columns[:5])
+        term = F.max(F.when(F.col("term_id") == F.col("chosen"), F.col("term"))).alias("term")
+        described = named.agg(term, F.sort_array(F.collect_list("term")).alias("candidates"))
+        united = described.unionByName(self.leaves.rows.select(*place, "members"), allowMissingColumns=True)
+        return united.select("tree_no", "node_id", "term", "threshold", "left_id", "right_id", "candidates", "members")
+
+    def _vote_within_rows(self, matrix: DataFrame) -> DataFrame:
+        splits = self.splits.rows.select("head", "node", "term_id", "threshold", "child").toArrow()
+        leaves = self.leaves.rows.select("head", "labels", "shares").toArrow()
+        router = _Router(splits, leaves, self.roots, len(self.classes))
+
+        def vote(term_ids: pa.Array, term_counts: pa.Array) -> pa.Array:
+            return as_lists(router.votes(len(term_ids), *flattened(term_ids), flattened(term_counts)[1]))
+
+        return matrix.withColumn("_votes", F.arrow_udf(vote, "array<double>")("term_ids", "term_counts"))
+
+    def _vote_by_joins(self, matrix: DataFrame) -> DataFrame:
+        """A row changes chains only at a term that it has, so it reaches its leaves in a few joins."""
+        walkers = matrix.select(
+            F.struct(*carried_columns(matrix)).alias("row"),
+            F.arrays_zip("term_ids", "term_counts").cast("array<struct<term_id: int, tf: long>>").alias("cells"),
+            F.explode(number_array(self.roots, "long")).alias("head"),
+        )
+        arrived, links = [], self.splits.select("head", "term_id", "node", "threshold", "child")
+        while not arrived or not walkers.isEmpty():
+            met = lookup(walkers.select("row", "head", F.inline_outer("cells")), links, ["head", "term_id"])
+            child = F.min_by("child", F.when(F.col("tf") > F.col("threshold"), F.col("node"))).alias("child")
+            cells = F.collect_set(F.struct("term_id", "tf")).alias("cells")
+            turns = materialize(met.groupBy("row", "head").agg(child, cells))
+            arrived.append(turns.where(F.isnull("child")).select("row", "head"))
+            walkers = turns.where(F.isnotnull("child")).select("row", "cells", F.col("child").alias("head"))
+
+        def add(votes: Column, ballot: Column) -> Column:
+            return F.transform(votes, lambda vote, label: vote + F.coalesce(ballot[label], F.lit(0.0)))
+
+        leaves = self.leaves.select("head", "tree", "labels", "shares")
+        reached = lookup(reduce(DataFrame.union, arrived), leaves, ["head"])
+        in_order = F.sort_array(F.collect_list(F.struct("tree", "labels", "shares")))
+        ballots = F.transform(in_order, lambda leaf: F.map_from_arrays(leaf["labels"], leaf["shares"]))
+        votes = F.aggregate(ballots, number_array([0.0] * len(self.classes)), add).alias("_votes")
+        return reached.groupBy("row").agg(votes).select("row.*", "_votes")
 
 
 class _Router:
-    """Finds a row's branch by looking up its few terms, rather than by walking the node's long chain."""
-
-    def __init__(self, branches: pa.Table):
-        nodes, questions, children = (column.to_numpy() for column in _sorted(branches))
-        terms, thresholds = terms_and_thresholds(questions)
-        self._keys = np.append(self._key(nodes, terms), np.iinfo(np.int64).max)
-        self._thresholds, self._children = np.append(thresholds, 0), np.append(children, _NO_NODE)
-
-    def step(self, nodes: np.ndarray, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The child that each row goes to from its node, or ``_NO_NODE``. The other arguments are the rows' cells."""
-        places, exists = self._find(nodes, _OTHERWISE)
-        children = np.where(exists, self._children[places], _NO_NODE)
-        places, exists = self._find(nodes[rows], terms)
-        is_yes = exists & (counts >= self._thresholds[places])
-        np.minimum.at(children, rows[is_yes], self._children[places[is_yes]])
-        return children
-
-    def descend(self, nodes: np.ndarray, *cells: np.ndarray) -> np.ndarray:
-        while (moves := (children := self.step(nodes, *cells)) != _NO_NODE).any():
-            nodes, cells = np.where(moves, children, nodes), [part[moves[cells[0]]] for part in cells]
-        return nodes
-
-    def _find(self, nodes: np.ndarray, terms: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        keys = self._key(nodes, terms)
-        places = np.searchsorted(self._keys, keys)
-        return places, self._keys[places] == keys
-
-    @staticmethod
-    def _key(nodes: np.ndarray, terms: np.ndarray | int) -> np.ndarray:
-        return (nodes.astype(np.int64) << 32) + terms
+    """Finds where a row leaves a chain by looking up its few terms, rather than by walking the chain."""
+
+    def __init__(self, splits: pa.Table, leaves: pa.Table, roots: Sequence[int], n_classes: int):
+        heads, labels, shares = (column.combine_chunks() for column in leaves.sort_by("head"))
+        self._offsets, self._labels, self._shares = map(np.asarray, (labels.offsets, labels.values, shares.values))
+        chain_of = heads.to_numpy().searchsorted
+        own_heads, _, terms, thresholds, children = (column.to_numpy() for column in splits.sort_by("node"))
+        keys = chain_of(own_heads) << 32 | terms
+        self._ranks = np.argsort(keys)
+        self._keys, self._thresholds = keys[self._ranks], thresholds[self._ranks]
+        self._children, self._roots, self._n_classes = chain_of(children), chain_of(roots), n_classes
+
+    def votes(self, n_rows: int, *cells: np.ndarray) -> np.ndarray:
+        """Each row's summed shares by class, given the row, the term and the count of every cell."""
+        votes = np.zeros((n_rows, self._n_classes))
+        for root in self._roots:
+            chains = self._descend(np.full(n_rows, root), *cells)
+            voters, entries = spans(self._offsets[chains], self._offsets[chains + 1])
+            votes[voters, self._labels[entries]] += self._shares[entries]
+        return votes
+
+    def _descend(self, chains: np.ndarray, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        while len(rows):
+            keys, first_splits = chains[rows] << 32 | terms, np.full(len(chains), len(self._ranks))
+            cells, links = spans(self._keys.searchsorted(keys), self._keys.searchsorted(keys, "right"))
+            is_above = counts[cells] > self._thresholds[links]
+            np.minimum.at(first_splits, rows[cells[is_above]], self._ranks[links[is_above]])
+            moves = first_splits < len(self._ranks)
+            chains[moves] = self._children[first_splits[moves]]
+            rows, terms, counts = [array[moves[rows]] for array in (rows, terms, counts)]
+        return chains
+
+
+def _prior(sized: TrainingSet | Classifier) -> np.ndarray:
+    return np.array(list(sized.class_sizes.values())) / sized.n_examples
+
+
+def _leaves(visits: DataFrame, prior: np.ndarray) -> DataFrame:
+    """Each leaf's ``labels``, and the ``shares`` of its vote that its distinct examples earn them."""
+
+    def shares(labels: pa.Array, counts: pa.Array) -> pa.Array:
+        leaves, own = flattened(labels)
+        earned = _supported_shares(leaves, flattened(counts)[1], prior[own])
+        return pa.ListArray.from_arrays(leaves.searchsorted(np.arange(len(labels) + 1)), earned)
+
+    entries = F.sort_array(F.collect_list(F.struct("label", "count")))
+    tallies = visits.groupBy(*_PLACE, "label").count().groupBy(*_PLACE)
+    counted = tallies.agg(entries["label"].alias("labels"), entries["count"].alias("counts"))
+    return counted.select(*_PLACE, "labels", F.arrow_udf(shares, "array<double>")("labels", "counts").alias("shares"))
 
 
 def _supported_shares(nodes: np.ndarray, counts: np.ndarray, priors: np.ndarray) -> np.ndarray:
@@ -156,64 +239,3 @@ def _supported_shares(nodes: np.ndarray, counts: np.ndarray, priors: np.ndarray)
     log_factorials = np.append(0, np.cumsum(np.log1p(np.arange(sizes.max(initial=0)))))
     log_odds = np.bincount(nodes[tally], np.log1p(earlier / priors[tally])) - log_factorials[sizes]
     return counts * ((0.5 + 0.5 * np.tanh(log_odds / 2)) / (sizes + 1))[nodes]
-
-
-def _bootstrap_weights(examples: TrainingSet, trees: int, rate: float, seed: int) -> Column:
-    """How often each tree draws a row: a Poisson count, read off a hash of seed, tree and key."""
-    bounds = number_array(accumulate(math.exp(-rate) * rate**k / math.factorial(k) for k in range(_MAX_DRAWS)))
-
-    def count(draw: Column) -> Column:
-        return F.size(F.filter(bounds, lambda bound: bound <= draw))
-
-    def draw(tree: Column) -> Column:
-        return F.xxhash64(F.lit(seed), tree, *examples.key) / 2.0**64 + 0.5
-
-    return F.transform(F.transform(number_array(range(trees), "int"), draw), count)
-
-
-def _best_splits(visits: DataFrame, tallies: pa.Table, n_groups: int, seed: int) -> pa.Table:
-    """For each ``node`` with several labels and each group of terms, the ``question`` with the highest ``gain``."""
-    nodes, labels, weights, _ = (column.to_numpy() for column in tallies)
-    sizes, squares = (np.bincount(nodes, values)[nodes] for values in (weights, weights**2))
-    totals = pa.table([nodes, labels, weights, sizes, squares], ["node", "label", "of_label", "size", "squares"])
-    totals = totals.filter(weights < sizes)
-    mixed = SizedTable(visits.sparkSession.createDataFrame(totals), len(totals), 2 * totals.nbytes)
-
-    answers = visits.join(mixed.for_join, ["node", "label"]).withColumn("question", F.explode("features"))
-    by_label = answers.groupBy("node", "question", "label").agg(
-        F.sum("weight").alias("weight"), *(F.max(name).alias(name) for name in ("of_label", "size", "squares"))
-    )
-    # The fall in weighted Gini impurity. The sum of squares on the "no" side is expanded binomially.
-    gain = F.expr("""sum(weight * weight) / sum(weight) - max(squares / size)
-        + try_divide(max(squares) - sum(weight * (2 * of_label - weight)), max(size) - sum(weight))""")
-    splits = by_label.groupBy("node", "question").agg(gain.alias("gain")).where(F.col("gain") > _MIN_GAIN)
-    lot = F.xxhash64(F.lit(seed), "node", term_of("question"))
-    best = F.max(F.struct("gain", lot.alias("lot"), "question")).alias("best")
-    return splits.groupBy("node", F.pmod(lot, n_groups)).agg(best).select("node", "best.*").toArrow()
-
-
-def _chain(splits: pa.Table, first_child: int) -> pa.Table:
-    """Order each node's splits by their gain, end with the branch for the rest, and number the children."""
-    ranked = splits.sort_by([("node", "ascending"), ("gain", "descending"), ("lot", "descending")])
-    nodes, questions = ranked["node"].to_numpy(), ranked["question"].to_numpy()
-    ends = np.searchsorted(nodes, np.unique(nodes), "right")
-    nodes, questions = np.insert(nodes, ends, np.unique(nodes)), np.insert(questions, ends, _OTHERWISE)
-    return pa.table([nodes, questions, first_child + np.arange(len(nodes))], schema=_BRANCHES)
-
-
-def _next_nodes(level: pa.Table) -> Column:
-    router = _Router(level)
-
-    def step(nodes: pa.Array, features: pa.Array) -> pa.Array:
-        rows, questions = flattened(features)
-        children = []
-        for own in as_matrix(nodes).T:
-            is_open = own[rows] != _NO_NODE
-            children.append(router.step(own, rows[is_open], *terms_and_thresholds(questions[is_open])))
-        return as_lists(np.column_stack(children).astype(np.int32))
-
-    return F.arrow_udf(step, "array<int>")("nodes", "features")
-
-
-def _sorted(table: pa.Table) -> pa.Table:
-    return table.sort_by([(name, "ascending") for name in table.column_names[:2]])

@@ -31,9 +31,18 @@ def with_answers(matrix: DataFrame) -> DataFrame:
     return by_row.agg(F.flatten(F.collect_list(answered)).alias("features"))
 
 
-def term_of(question: str) -> Column:
-    return F.shiftright(question, _THRESHOLD_BITS)
+def term_of(question: Column) -> Column:
+    return F.shiftright(question, _THRESHOLD_BITS).cast("int")
 
 
-def terms_and_thresholds(questions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return questions >> _THRESHOLD_BITS, questions & _HIGHEST_THRESHOLD
+def threshold_of(question: Column) -> Column:
+    return question.bitwiseAND(_HIGHEST_THRESHOLD)
+
+
+def highest_question(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A cell answers yes to this question, and to all lower ones on its term."""
+    return terms.astype(np.int64) << _THRESHOLD_BITS | np.minimum(counts, _HIGHEST_THRESHOLD)
+
+
+def last_question_on_term(questions: np.ndarray) -> np.ndarray:
+    return questions | _HIGHEST_THRESHOLD

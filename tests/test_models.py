@@ -203,8 +203,8 @@ def test_trees_can_use_hundreds_of_terms(spark, kind):
 
 
 def test_bootstrap_samples_follow_their_bound(examples):
-    tallies = RandomForest.fit(examples, max_examples=50).tallies.to_pylist()
-    assert sum(row["weight"] for row in tallies if row["node"] < 20) == pytest.approx(20 * 50, rel=0.1)
+    nodes = RandomForest.fit(examples, max_examples=50, explained=True).nodes()
+    assert_same_rows(nodes.groupBy("tree_no").agg(F.sum(F.size("members"))), [(tree, 50) for tree in range(1, 21)])
 
 
 def test_naive_bayes_agrees_with_spark_ml(items, examples):
