@@ -16,6 +16,8 @@ from typing import NamedTuple
 import numpy as np
 
 _FIRST_TEMPERATURE, _COOLING = 0.1, 0.65
+# Without this floor, a long series of resumed searches would only ever get colder, and slower.
+_COLDEST_START = 0.025
 # The temperature falls once smoothing causes this share of the gap between objective and lower bound.
 _COOLING_SHARE = 0.7
 _STIFFNESS = 0.7
@@ -102,6 +104,10 @@ class HingeSearch:
         self._base_value: float | None = None
         self._history: list[int] = []
 
+    def resume(self, intercept: float, temperature: float) -> None:
+        """Start where an earlier search ended."""
+        self.intercept[TRIAL], self.temperature = intercept, max(temperature, _COLDEST_START)
+
     @property
     def converged(self) -> bool:
         """Whether the best weights are proven to be within the relative tolerance of the minimum."""

@@ -7,22 +7,24 @@ probabilities. Here all classes share every pass over the examples, and some doz
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendsort.functions.arrays import string_array
+from spendsort.functions.arrays import number_array, string_array
 from spendsort.models.base import Classifier, TrainingSet
 from spendsort.models.blocks import as_matrix
 from spendsort.models.hinge import BEST, TRIAL, HingeSearch, absorb, advance, inner_products, longest_step
 from spendsort.models.scores import decide, linear_scores
-from spendsort.models.term_vectors import HeldVectors, TableVectors, Trial, term_vectors, with_weights
-from spendsort.operators.lookup import SizedTable, small_table
+from spendsort.models.term_vectors import NOTHING_LEFT_OUT, HeldVectors, TableVectors, Trial, term_vectors, with_weights
+from spendsort.operators.lookup import small_table
 from spendsort.operators.splits import stable_holdout
 
 MAX_PASSES = 10_000
+TOLERANCE = 0.045
 
 _CALIBRATION_SHARE, _CALIBRATION_SEED, _CALIBRATION_TOLERANCE = 0.2, 7, 0.5
 _SHARPNESS_GRID = np.geomspace(0.1, 20, 48)
@@ -32,53 +34,74 @@ class NotConvergedError(RuntimeError):
     """The weights could not be proven to be near the optimum, so there is no model."""
 
 
+class Machine(NamedTuple):
+    """A search for the weights that tell one ``label`` from the others, without the examples ``left_out``."""
+
+    search: HingeSearch
+    label: int
+    left_out: int
+
+
 @dataclass(frozen=True)
 class LinearSvm(Classifier):
     """The vocabulary table holds each term's ``weights``, one per class.
 
-    Probabilities are the softmax of the margins times ``sharpness``.
+    Probabilities are the softmax of the margins times ``sharpness``. For a later fit to start from, the model
+    also keeps the ``rough_weights`` of the calibration, and each machine's last intercept and temperature.
     """
 
     algorithm = "SVM"
 
     intercepts: Sequence[float]
     sharpness: float
+    searches: Sequence[Sequence[float]]
+    n_passes: int
 
     @classmethod
     def fit(
         cls,
         examples: TrainingSet,
         cost: float = 1.0,
-        tolerance: float = 0.045,
+        tolerance: float = TOLERANCE,
         calibrate: bool = True,
         max_passes: int = MAX_PASSES,
+        start: "LinearSvm | None" = None,
     ) -> "LinearSvm":
         """Bring each class's ``|w|² / 2 + cost * hinge loss`` within ``tolerance`` of its minimum, on all examples.
 
         Raises :class:`NotConvergedError` if ``max_passes`` don't prove that. Margins on examples that a
         machine has learned look too sure. To ``calibrate``, a rougher second set of machines leaves a fifth
         of the examples out, and is measured on those.
+
+        An earlier model to ``start`` from saves passes, and the same proof is demanded. Its terms and
+        classes are matched by name, so either may have come or gone since.
         """
         n_classes = len(examples.classes)
-        searches = [
-            HingeSearch(size, examples.n_examples - size, own_tolerance)
-            for own_tolerance in ((tolerance, _CALIBRATION_TOLERANCE) if calibrate else (tolerance,))
-            for size in examples.class_sizes.values()
+        kinds = [(tolerance, NOTHING_LEFT_OUT), (_CALIBRATION_TOLERANCE, 1)][: 1 + calibrate]
+        machines = [
+            Machine(HingeSearch(size, examples.n_examples - size, own_tolerance), label, left_out)
+            for own_tolerance, left_out in kinds
+            for label, size in enumerate(examples.class_sizes.values())
         ]
         is_reserved = stable_holdout(examples.key, _CALIBRATION_SHARE, _CALIBRATION_SEED)
         matrix = examples.rows.select(*examples.key, examples.class_index().alias("label"), "term_ids", "term_counts")
         rows = examples.dealt(matrix).withColumn("reserved", is_reserved.cast("int"))
         rows = rows.withColumnsRenamed({"term_ids": "features", "term_counts": "counts"})
-        with term_vectors(rows, len(searches), examples.vocabulary) as vectors:
-            _solve(vectors, searches, n_classes, cost, max_passes)
-            terms = with_weights(examples.vocabulary, vectors.by_term(BEST), len(searches))
-
-        def machines(first: int) -> tuple[SizedTable, list[float]]:
-            weights = terms.rows.withColumn("weights", F.slice("weights", first + 1, n_classes))
-            return replace(terms, rows=weights), [own.intercept[BEST].item() for own in searches[first:][:n_classes]]
-
-        sharpness = _calibrate(linear_scores(matrix.where(is_reserved), *machines(n_classes))) if calibrate else 1.0
-        return cls(examples.class_sizes, *machines(0), sharpness)
+        with term_vectors(rows, len(machines), examples.vocabulary) as vectors:
+            if start:
+                vectors.start_from(start._hand_over(machines, examples))
+            n_passes = solve(vectors, machines, cost, max_passes)
+            terms = with_weights(examples.vocabulary, vectors.by_term(BEST), len(machines))
+
+        searches = [[search.intercept[BEST].item(), search.temperature] for search, _, _ in machines]
+        intercepts = [intercept for intercept, _ in searches]
+        firsts = {"weights": 1, "rough_weights": n_classes + 1}
+        halves = {name: F.slice("weights", first, n_classes) for name, first in firsts.items()}
+        terms, sharpness = replace(terms, rows=terms.rows.withColumns(halves)), 1.0
+        if calibrate:
+            rough = replace(terms, rows=terms.rows.withColumn("weights", F.col("rough_weights")))
+            sharpness = _calibrate(linear_scores(matrix.where(is_reserved), rough, intercepts[n_classes:]))
+        return cls(examples.class_sizes, terms, intercepts[:n_classes], sharpness, searches, n_passes)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         sharpened = F.transform("weights", lambda weight: weight * self.sharpness)
@@ -93,17 +116,30 @@ class LinearSvm(Classifier):
         pairs = weights.union(intercepts).select("term", F.posexplode("weights").alias("index", "weight"))
         return pairs.select(string_array(self.classes)[F.col("index")].alias("label"), "term", "weight")
 
-
-def _solve(
-    vectors: HeldVectors | TableVectors, searches: Sequence[HingeSearch], n_classes: int, cost: float, max_passes: int
-) -> None:
-    """Advance all searches in shared passes, each until it has converged. The rough ones come after the others."""
-    active = dict(enumerate(searches))
-    for _ in range(max_passes):
+    def _hand_over(self, machines: Sequence[Machine], examples: TrainingSet) -> DataFrame:
+        """Resume the searches of the machines that this model has too, and return their weights."""
+        own_labels, successors = {name: label for label, name in enumerate(self.classes)}, [-1] * len(self.searches)
+        for number, (search, label, left_out) in enumerate(machines):
+            earlier = own_labels.get(examples.classes[label], len(successors))
+            earlier += len(own_labels) * (left_out != NOTHING_LEFT_OUT)
+            if earlier < len(successors):
+                search.resume(*self.searches[earlier])
+                successors[earlier] = number
+        listed = F.posexplode(F.concat("weights", "rough_weights")).alias("earlier", "weight")
+        new_ids = examples.vocabulary.select("term", "term_id").for_join
+        weights = self.vocabulary.rows.drop("term_id").join(new_ids, "term").select("term_id", listed)
+        machine = number_array(successors, "int")[F.col("earlier")].alias("machine")
+        return weights.select(machine, "term_id", "weight").where(F.col("machine") >= 0)
+
+
+def solve(vectors: HeldVectors | TableVectors, machines: Sequence[Machine], cost: float, max_passes: int) -> int:
+    """Advance all searches in shared passes, each until it has converged. Returns the number of passes."""
+    active = {number: machine.search for number, machine in enumerate(machines)}
+    for n_passes in range(1, max_passes + 1):
         passes = vectors.pull(
             [
-                Trial(number, number % n_classes, number >= n_classes, cost, own.temperature, own.intercept[TRIAL, 0])
-                for number, own in active.items()
+                Trial(number, *machines[number][1:], cost, search.temperature, search.intercept[TRIAL, 0])
+                for number, search in active.items()
             ]
         )
         vectors.change({number: partial(absorb, slot=search.free_slot) for number, search in active.items()})
@@ -118,7 +154,7 @@ def _solve(
             edits[number](active[number].intercept)
         vectors.change(edits)
         if not (active := {number: search for number, search in active.items() if not search.converged}):
-            return
+            return n_passes
     raise NotConvergedError(f"{len(active)} support vector machines have not converged after {max_passes} passes.")
 
 

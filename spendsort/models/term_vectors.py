@@ -21,8 +21,10 @@ from spendsort.models.scores import linear_scores
 from spendsort.operators.lookup import SizedTable, broadcast_limit
 from spendsort.session import cached, materialize
 
+NOTHING_LEFT_OUT = -1
+
 # Memory may hold this many times what can be broadcast, as only one of the vectors is ever sent.
-_HELD_PER_BROADCAST = 16
+_HELD_PER_BROADCAST = 2
 # Texts with more term occurrences than this count as long.
 _USUAL_LENGTH = 30
 # An example that clears its margin by this many temperatures pulls on nothing, which keeps the sums sparse.
@@ -35,11 +37,11 @@ PerMachine = Mapping[int, Callable[[np.ndarray], np.ndarray | None]]
 
 
 class Trial(NamedTuple):
-    """What a pass needs to know of a machine besides its weights."""
+    """What a pass needs to know of a machine besides its weights. It skips rows ``reserved`` as ``left_out``."""
 
     machine: int
     label: int
-    skips_reserved: bool
+    left_out: int
     cost: float
     temperature: float
     intercept: float
@@ -48,9 +50,14 @@ class Trial(NamedTuple):
 class HeldVectors:
     """The vectors in this process, by machine."""
 
-    def __init__(self, blocks: DataFrame, n_machines: int, n_terms: int):
+    def __init__(self, blocks: DataFrame | Block, n_machines: int, n_terms: int):
         self._blocks, self._vectors = blocks, np.zeros((n_machines, N_VECTORS, n_terms))
 
+    def start_from(self, weights: DataFrame) -> None:
+        """Set the first trial's ``weight`` by ``machine`` and ``term_id``; the others stay zero."""
+        machine, term_id, weight = (column.to_numpy() for column in weights.toArrow())
+        self._vectors[machine, TRIAL, term_id] = weight
+
     def pull(self, trials: Sequence[Trial]) -> dict[int, Pass]:
         """Make a pass at the trial weights, and store the pulls on every term."""
         machines = [trial.machine for trial in trials]
@@ -69,9 +76,13 @@ class HeldVectors:
         """A short array for each of some machines, such that those of several shares of the terms ``combine``."""
         return {machine: summary(self._vectors[machine]) for machine, summary in summaries.items()}
 
+    def matrix(self, vector: int) -> np.ndarray:
+        """One of the vectors, with a row per term and a column per machine."""
+        return self._vectors[:, vector].T
+
     def by_term(self, vector: int) -> DataFrame:
         """One of the vectors as ``term_id`` and ``weights``, one per machine."""
-        weights = self._vectors[:, vector].T
+        weights = self.matrix(vector)
         table = pa.table({"term_id": np.arange(len(weights), dtype=np.int32), "weights": as_lists(weights)})
         return self._blocks.sparkSession.createDataFrame(table)
 
@@ -84,6 +95,13 @@ class HeldVectors:
             shared.destroy()
 
 
+class TaskVectors(HeldVectors):
+    """The vectors inside a task that holds all examples of its machines, as one block."""
+
+    def _sum_pulls(self, trials: Sequence[Trial], weights: np.ndarray) -> pa.Table:
+        return pa.table(_pulls_at(self._blocks, trials, weights))
+
+
 class TableVectors:
     """The vectors as rows of ``machine``, ``term_id`` and ``vectors``, with the methods of :class:`HeldVectors`."""
 
@@ -92,6 +110,11 @@ class TableVectors:
         machines = F.explode(F.sequence(F.lit(0), F.lit(n_machines - 1))).alias("machine")
         self._rows = vocabulary.rows.select(machines, "term_id", F.array_repeat(F.lit(0.0), N_VECTORS).alias("vectors"))
 
+    def start_from(self, weights: DataFrame) -> None:
+        vectors = F.expr(f"transform(vectors, (zero, place) -> if(place = {TRIAL}, coalesce(weight, zero), zero))")
+        started = self._rows.join(weights, ["machine", "term_id"], "left")
+        self._rows = materialize(started.select("machine", "term_id", vectors.alias("vectors")))
+
     def pull(self, trials: Sequence[Trial]) -> dict[int, Pass]:
         weights = with_weights(self._vocabulary, self.by_term(TRIAL, [trial.machine for trial in trials]), len(trials))
         matrix = self._examples.withColumns({"term_ids": F.col("features"), "term_counts": F.col("counts")})
@@ -155,9 +178,12 @@ def block_pulls(
     batches: Iterable[pa.RecordBatch], trials: Sequence[Trial], weights: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """The pulls of packed blocks, given a row of ``weights`` for each trial."""
-    for block in (block for batch in batches for block in unpack(batch)):
-        contributions = (own[block.columns] * block.counts for own in weights[:, block.features])
-        yield _pulls(block, trials, (np.bincount(block.rows, own, len(block.labels)) for own in contributions))
+    return (_pulls_at(block, trials, weights) for batch in batches for block in unpack(batch))
+
+
+def _pulls_at(block: Block, trials: Sequence[Trial], weights: np.ndarray) -> pa.RecordBatch:
+    contributions = (own[block.columns] * block.counts for own in weights[:, block.features])
+    return _pulls(block, trials, (np.bincount(block.rows, own, len(block.labels)) for own in contributions))
 
 
 def _pulls(block: Block, trials: Sequence[Trial], scores: Iterable[np.ndarray]) -> pa.RecordBatch:
@@ -168,7 +194,7 @@ def _pulls(block: Block, trials: Sequence[Trial], scores: Iterable[np.ndarray])
         side = (block.labels != trial.label).astype(np.intp)
         slack = 1 - (1 - 2 * side) * (own_scores + trial.intercept)
         temperature = trial.temperature * reach
-        cost = trial.cost * (1 - trial.skips_reserved * block.reserved) * (slack > -_CLEARANCE * temperature)
+        cost = trial.cost * (block.reserved != trial.left_out) * (slack > -_CLEARANCE * temperature)
         tail = np.exp(-np.minimum(np.abs(slack) / temperature, 100))
         pull = np.where(slack > 0, 1, tail) / (1 + tail) * cost
 

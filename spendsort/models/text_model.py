@@ -10,12 +10,13 @@ from spendsort.models.base import Classifier
 from spendsort.models.boosting import BoostedTrees
 from spendsort.models.forest import RandomForest
 from spendsort.models.naive_bayes import NaiveBayes
+from spendsort.models.pairwise import PairwiseSvm
 from spendsort.models.svm import LinearSvm
 from spendsort.operators.documents import TextProfile
 from spendsort.operators.vocabulary import number_terms
 from spendsort.sources.catalog import Draft, Version
 
-ALGORITHMS = {kind.algorithm: kind for kind in (RandomForest, LinearSvm, NaiveBayes, BoostedTrees)}
+ALGORITHMS = {kind.algorithm: kind for kind in (RandomForest, LinearSvm, NaiveBayes, BoostedTrees, PairwiseSvm)}
 
 
 @dataclass(frozen=True)

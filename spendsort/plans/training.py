@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spendsort.models.base import Classifier, TrainingSet
 from spendsort.models.naive_bayes import NaiveBayes, tally
+from spendsort.models.svm import LinearSvm
 from spendsort.models.text_model import ALGORITHMS, TextModel
 from spendsort.operators.documents import TextProfile
 from spendsort.operators.evaluation import Accuracy, accuracy
@@ -20,7 +22,7 @@ from spendsort.session import map_concurrently, materialize
 from spendsort.sources.catalog import Version
 from spendsort.sources.workspace import Run
 
-MODEL = "classifier"
+MODEL, SOLVER_STATE = "classifier", "solver_state"
 TEST_SHARE, SEED = 0.1, 42
 
 
@@ -79,10 +81,12 @@ def train_best(
     holdout: Holdout | None = None,
     settings: Mapping[str, Mapping[str, Any]] | None = None,
     name: str = MODEL,
+    resume: bool = False,
 ) -> Version:
     """Fit the algorithms on one split, log their held-out accuracies and store the winner as it was fitted.
 
-    ``settings`` passes arguments to an algorithm's ``fit``, as in ``{"XGB": {"stages": 200}}``.
+    ``settings`` passes arguments to an algorithm's ``fit``, as in ``{"XGB": {"stages": 200}}``. To ``resume``
+    is to store the SVM as a dataset, win or lose, and to start it from the one that was stored last.
     """
     examples, holdout = labelled_rows(matrix), holdout or split_examples(matrix)
     if not holdout.n_train or not holdout.n_test:
@@ -92,7 +96,9 @@ def train_best(
     test = examples.where(holdout.is_test)
 
     def compete(algorithm: str) -> tuple[Classifier, int]:
-        classifier = ALGORITHMS[algorithm].fit(training, **(settings or {}).get(algorithm, {}))
+        resumes = resume and algorithm == LinearSvm.algorithm
+        fit = partial(_refit_svm, run, f"{name}_{SOLVER_STATE}") if resumes else ALGORITHMS[algorithm].fit
+        classifier = fit(training, **(settings or {}).get(algorithm, {}))
         return classifier, accuracy(classifier.predict(test)).n_correct
 
     classifiers, n_correct = zip(*map_concurrently(run.workspace.spark, compete, algorithms), strict=True)
@@ -135,3 +141,11 @@ def naive_bayes_on_holdout(documents: DataFrame, key: str, share: float = TEST_S
     is_test = exact_holdout(examples, [key], share, seed).is_test
     classifier = NaiveBayes.from_tallies(tally(documents.withColumn("label", F.when(~is_test, F.col("label")))))
     return classifier.predict(examples).withColumn("is_test", is_test)
+
+
+def _refit_svm(run: Run, name: str, training: TrainingSet, **options: Any) -> LinearSvm:
+    draft = run.workspace.datasets.draft(name)
+    start = LinearSvm.load(draft.previous, draft.previous.details) if draft.previous else None
+    fitted = LinearSvm.fit(training, start=start, **options)
+    draft.publish(run.tags, fitted.save(draft))
+    return fitted

@@ -1,13 +1,16 @@
 """Training and testing classifiers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsort.functions.times import utc_period_start
-from spendsort.models.base import TrainingSet
+from spendsort.models.base import Classifier, TrainingSet
+from spendsort.models.pairwise import PairwiseSvm
 from spendsort.models.replay import replay_retraining
 from spendsort.models.svm import LinearSvm
-from spendsort.models.text_model import TextModel
+from spendsort.models.text_model import ALGORITHMS, TextModel
 from spendsort.operators.evaluation import accuracy, confusion
 from spendsort.operators.splits import exact_holdout, stable_holdout
 from spendsort.plans import training
@@ -69,6 +72,23 @@ def linear_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return LinearSvm.fit(examples, calibrate=False).parameters().withColumnRenamed("label", "category_l4")
 
 
+def softmax_boosting_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boost 100 rounds of trees on all examples under one softmax loss, store them and list the stored nodes."""
+    return _stored_on_all_examples(spark, data_dir, "XGB").nodes().withColumnRenamed("label", "category_l4")
+
+
+def random_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow and store 20 trees on full bootstrap samples, and list their splits, candidate terms and leaves."""
+    nodes = _stored_on_all_examples(spark, data_dir, "RF", max_examples=None, explained=True).nodes()
+    return nodes.withColumn("item_ids", F.col("members.item_id")).drop("members")
+
+
+def pairwise_svm_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store a machine per pair of categories, and give both sides all margins and probabilities."""
+    answers = _train_and_predict(spark, data_dir, "PSVM", predict=PairwiseSvm.explain)
+    return answers.select(*_HOLDOUT_COLUMNS[:3], "decisions", "pair_probabilities", "probabilities", "predicted")
+
+
 def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priors and term likelihoods of naive Bayes fitted on all labelled items."""
     model = training.fit_naive_bayes(read_spread(spark, data_dir, "labelled_items"), read_profile(spark, data_dir))
@@ -116,12 +136,23 @@ def category_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion(model.predict(labelled.dropna(subset="label"))).withColumnRenamed("label", "category_l4")
 
 
-def _train_and_predict(spark: SparkSession, data_dir: str, algorithm: str, profile: str = "whitespace") -> DataFrame:
+def _stored_on_all_examples(spark: SparkSession, data_dir: str, algorithm: str, **settings: object) -> Classifier:
+    run = Run.scratch(spark)
+    matrix = stored_training_matrix(run, data_dir)
+    examples = TrainingSet.of(training.labelled_rows(matrix), matrix.key, matrix.features.vocabulary)
+    model = TextModel(matrix.features.profile, ALGORITHMS[algorithm].fit(examples, **settings))
+    return TextModel.load(model.publish(run.workspace.models.draft(training.MODEL), run.tags)).classifier
+
+
+def _train_and_predict(
+    spark: SparkSession, data_dir: str, algorithm: str, profile: str = "whitespace", predict: Callable | None = None
+) -> DataFrame:
     run = Run.scratch(spark)
     matrix = stored_training_matrix(run, data_dir, profile)
     holdout = training.split_examples(matrix)
     stored = training.train_best(run, matrix, [algorithm], holdout=holdout)
-    predictions = TextModel.load(stored).classifier.predict(training.labelled_rows(matrix))
+    predict = predict or ALGORITHMS[algorithm].predict
+    predictions = predict(TextModel.load(stored).classifier, training.labelled_rows(matrix))
     share = Contest.load(stored).accuracy(algorithm).share
     marked = predictions.withColumns({"is_test": holdout.is_test, "accuracy": F.lit(share)})
     return marked.withColumnRenamed("label", "category_l4")
