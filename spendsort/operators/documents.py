@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendsort.functions.arrays import term_bag
@@ -52,12 +52,16 @@ class TextProfile:
         """Whether a labelled text without any term is still a training example."""
         return self.is_stemmed
 
+    def terms(self, spark: SparkSession, text: str) -> Column:
+        """The terms of a text column."""
+        return _terms(spark.sparkContext, self, text)
+
     def documents(self, rows: DataFrame, text: str = "item_description", reused: bool = False) -> DataFrame:
         """Replace the ``text`` column by its ``terms``.
 
         Say that the result is ``reused`` if it will be read twice: it is then stored, and the text cleaned once.
         """
-        documents = rows.withColumn("terms", _terms(rows.sparkSession.sparkContext, self, text)).drop(text)
+        documents = rows.withColumn("terms", self.terms(rows.sparkSession, text)).drop(text)
         return materialize(documents) if reused else documents
 
 
