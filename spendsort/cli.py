@@ -9,18 +9,19 @@ from functools import partial
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
+from spendsort.models.text_model import ALGORITHMS
 from spendsort.operators.documents import PROFILES, TextProfile
 from spendsort.operators.metrics import CLASSIFIERS
 from spendsort.operators.steps import FINISHED, INFERENCE, TRAINING
 from spendsort.operators.vocabulary import MIN_COUNT
-from spendsort.plans.ingestion import DATASET_KINDS, register_dataset
-from spendsort.plans.preparation import TRAINING_MATRIX, Features, TrainingMatrix, prepare_scoring
+from spendsort.plans.ingestion import DATASET_KINDS, ingest_csv, register_dataset
+from spendsort.plans.preparation import Features, prepare_scoring
 from spendsort.plans.regression import scale_features, train_regression
 from spendsort.plans.reports import MANIFEST, unhandled_changes
 from spendsort.plans.scoring import PredictionLog
 from spendsort.plans.steps import run_steps
-from spendsort.plans.training import MODEL, train_best
-from spendsort.plans.wide_matrices import MATRIX_PREDICTIONS, import_training_matrix, score_matrix_files
+from spendsort.plans.training import MODEL
+from spendsort.plans.wide_matrices import MATRIX_PREDICTIONS, score_matrix_files, train_from_path
 from spendsort.queries import (
     classifiers,
     files,
@@ -38,6 +39,7 @@ from spendsort.sources.delimited import DEFAULT_ENCODING, ENCODINGS
 from spendsort.sources.delivered_matrices import header_vocabulary
 from spendsort.sources.items import read_items, read_lines
 from spendsort.sources.landed import poll_folder, read_files
+from spendsort.sources.listing import visible_files
 from spendsort.sources.tables import stop_list, stream_files
 from spendsort.sources.workspace import Run, Workspace
 from spendsort.streaming.folders import POLL_SECONDS, WatchedFolder
@@ -113,9 +115,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train_matrix(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on a wide CSV or Parquet matrix with the category last, and store the most accurate classifier."""
-    run, name = Workspace(spark, args.output).start_run(), f"{args.model_name}_{TRAINING_MATRIX}"
-    imported = import_training_matrix(run, read_files(spark, args.input), _profile(spark, args), name)
-    model = train_best(run, TrainingMatrix.load(imported), args.algorithms, name=args.model_name)
+    run = Workspace(spark, args.output).start_run()
+    imported, model = train_from_path(run, args.input, _profile(spark, args), args.algorithms, args.model_name)
     print(f"Stored {model.tags['Best Model']} ({model.tags['Accuracy']}) as {model.name}, version {model.number}.")
     print(f"{imported.read('rejects').count()} files or records were set aside in {imported.paths('rejects')[0]}")
 
@@ -123,7 +124,7 @@ def _train_matrix(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score_matrix(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score wide CSV or Parquet matrices with the newest stored model, matching their columns by name."""
     run = Workspace(spark, args.output).start_run()
-    score_matrix_files(run, read_files(spark, args.input), args.model_name)
+    score_matrix_files(run, visible_files(spark, args.input), args.model_name)
     log = PredictionLog(run.workspace, MATRIX_PREDICTIONS)
     print(f"Predictions: {log.latest_folder()}\n{log.rejects().count()} files or records were set aside.")
 
@@ -131,7 +132,8 @@ def _score_matrix(spark: SparkSession, args: argparse.Namespace) -> None:
 def _align(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store transaction lines as a matrix in the layout of a wide training CSV, and show each batch's drift."""
     run = Workspace(spark, args.output).start_run()
-    features = Features(_profile(spark, args), header_vocabulary(read_files(spark, args.train_input), "file_path"))
+    vocabulary = header_vocabulary(visible_files(spark, args.train_input), "file_path")
+    features = Features(_profile(spark, args), vocabulary)
     lines = read_lines(run, args.input, args.encoding)
     aligned = prepare_scoring(run, lines, features, batch_min_count=args.batch_min_count)
     aligned.read("drift").show(truncate=False)
@@ -141,10 +143,18 @@ def _align(spark: SparkSession, args: argparse.Namespace) -> None:
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the files below a folder as the next version of a dataset."""
     run = Workspace(spark, args.output).start_run()
-    version = register_dataset(run, args.name, read_files(spark, args.input, args.encoding), args.kind, args.folder)
+    found = (read_files if args.kind == "File" else visible_files)(spark, args.input, args.encoding)
+    version = register_dataset(run, args.name, found, args.kind, args.folder)
     print(f"Registered {version.name}, version {version.number}: {version.paths()[0]}")
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the numbered records of one CSV file of any size, as written, as the next version of a dataset."""
+    version = ingest_csv(Workspace(spark, args.output).start_run(), args.name, args.input, args.encoding)
+    print(f"Registered {version.name}, version {version.number}: {version.paths()[0]}")
+    print(f"{version.read('rejects').count()} records were set aside in {version.paths('rejects')[0]}")
+
+
 def _regress(spark: SparkSession, args: argparse.Namespace) -> None:
     """Scale a Parquet table of features, then fit and store a linear regression on a table of labels."""
     run = Workspace(spark, args.output).start_run()
@@ -204,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     profile.add_argument("--profile", choices=PROFILES, default=PROFILES[0], help="how training prepares text")
 
     contest = argparse.ArgumentParser(add_help=False, parents=[named, profile])
-    contest.add_argument("--algorithms", nargs="+", choices=CLASSIFIERS, default=CLASSIFIERS, help="those that compete")
+    contest.add_argument("--algorithms", nargs="+", choices=ALGORITHMS, default=CLASSIFIERS, help="those that compete")
 
     process = argparse.ArgumentParser(add_help=False, parents=[contest])
     process.add_argument("--process", required=True, choices=(TRAINING, INFERENCE))
@@ -233,6 +243,8 @@ def _parser() -> argparse.ArgumentParser:
     register.add_argument("--kind", choices=DATASET_KINDS, required=True)
     register.add_argument("--folder", default="", help="below the input; training/ and scoring/ have standard columns")
 
+    add("ingest", _ingest, places, encoding).add_argument("--name", required=True)
+
     regress = add("regress", _regress, places)
     regress.add_argument("--target", required=True, help="a Parquet table with the key and a label")
     regress.add_argument("--key", default="row_id", help="the column that both tables share")

@@ -39,7 +39,12 @@ def count_listed_terms(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
 def align_bags(rows: DataFrame, vocabulary: SizedTable) -> DataFrame:
     """Align keyed rows with a ``bag`` of distinct ``term`` and ``tf`` to a vocabulary, by exact name."""
     carried = [name for name in rows.columns if name != "bag"]
-    aligned = lookup_terms(rows.select(*carried, F.inline_outer("bag")), vocabulary, ["term"], "term_id")
+    uses = rows.select(*carried, F.inline_outer("bag"))
+    return gather_cells(lookup_terms(uses, vocabulary, ["term"], "term_id"), carried)
+
+
+def gather_cells(aligned: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The matrix of cells with a ``term_id``, null for none, and its count ``tf``."""
     known = F.sort_array(F.collect_list(F.when(F.col("term_id").isNotNull(), F.struct("term_id", "tf"))))
     return aligned.groupBy(*carried).agg(known["term_id"].alias("term_ids"), known["tf"].alias("term_counts"))
 

@@ -3,13 +3,16 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendsort.operators.documents import TextProfile
 from spendsort.plans.scoring import load_model, predict_batches, write_predictions
 from spendsort.plans.training import train_naive_bayes
 from spendsort.session import cached, map_concurrently
 from spendsort.sources.catalog import PART, Version
+from spendsort.sources.filesystem import FileSystem
 from spendsort.sources.landed import REQUIRED_COLUMNS, current_files, in_folder, parse_csv_files
+from spendsort.sources.listing import list_files
 from spendsort.sources.records import accepted_records, rejects
 from spendsort.sources.tabular import CsvTable
 from spendsort.sources.workspace import Run
@@ -41,10 +44,21 @@ def register_dataset(run: Run, name: str, files: DataFrame, kind: str, folder: s
 
 def register_table(run: Run, name: str, files: DataFrame) -> Version:
     """Store all records and columns of any CSV files, with inferred types, for :func:`read_registered_table`."""
-    table = CsvTable.inspect(files)
-    rows = table.rows().toDF(*_storable([*_ORIGIN, *table.types]))
-    draft = run.workspace.datasets.draft(name).write("rows", rows).write("rejects", table.rejects)
-    return draft.publish({**run.tags, "kind": "Tabular"}, {"columns": list(table.types)})
+    return _publish(run, name, CsvTable.read(files))
+
+
+def ingest_csv(run: Run, name: str, path: str, encoding: str | None = None) -> Version:
+    """Store one CSV file of any size as :func:`register_table` does, but with every value as it was written.
+
+    If the file as a whole is unusable, that is an error, and the dataset keeps its version.
+    """
+    spark = run.workspace.spark
+    if not FileSystem(spark, path).is_file(path):
+        raise FileNotFoundError(f"{path} is not a file.")
+    table = CsvTable.read(list_files(spark, path, encoding), infer_types=False)
+    if not table.types:
+        raise ValueError(f"{path} can't be ingested: {table.rejects.first().problem}.")
+    return _publish(run, name, table)
 
 
 def read_registered_table(version: Version) -> DataFrame:
@@ -52,6 +66,15 @@ def read_registered_table(version: Version) -> DataFrame:
     return version.read().drop(*_ORIGIN).toDF(*version.details["columns"])
 
 
+def record_ledger(version: Version) -> DataFrame:
+    """Account for every delivered record of a registered table: its ``values``, or the ``problem`` that kept it out."""
+    rows = version.read()
+    rows = rows.toDF("file_path", "record_no", *(f"c{place}" for place in range(len(rows.columns) - 2)))
+    values = F.struct(*(F.col(f"c{place}").alias(name) for place, name in enumerate(version.details["columns"])))
+    set_aside = version.read("rejects").where(F.col("record_no") > 0).select("file_path", "record_no", "problem")
+    return set_aside.unionByName(rows.select("file_path", "record_no", values.alias("values")), True)
+
+
 def files_to_predictions(run: Run, files: DataFrame, profile: TextProfile) -> Version:
     """Register both kinds of CSV files, train on the labelled ones and score each of the others as a batch."""
     training, scoring = map_concurrently(
@@ -65,6 +88,12 @@ def files_to_predictions(run: Run, files: DataFrame, profile: TextProfile) -> Ve
     return write_predictions(run, predictions.select(columns), "file_predictions")
 
 
+def _publish(run: Run, name: str, table: CsvTable) -> Version:
+    rows = table.rows.toDF(*_storable([*_ORIGIN, *table.types]))
+    draft = run.workspace.datasets.draft(name).write("rows", rows).write("rejects", table.rejects)
+    return draft.publish({**run.tags, "kind": "Tabular"}, {"columns": list(table.types)})
+
+
 def _storable(names: Iterable[str]) -> list[str]:
     """Spark's files can't hold an empty name, or two that differ only in case; such names get underscores."""
     taken, chosen = {"", PART}, []

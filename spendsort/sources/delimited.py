@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -33,6 +33,8 @@ _EXACT = {
 }
 # Naming a null marker that is never written stops the reader from taking "" for null.
 _UNUSED_NULL_MARKER = "\uffffnull"
+# Spark has no reader for Windows-1252, which differs from Latin-1 only in bytes 0x80 to 0x9F.
+_AS_READ, _AS_MEANT = (bytes(range(0x80, 0xA0)).decode(codec, "replace") for codec in ("iso-8859-1", "windows-1252"))
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -81,10 +83,12 @@ def read_delimited(
     return _latin1_to_windows1252(rows) if is_windows else rows
 
 
+def as_windows1252(latin1: Column) -> Column:
+    """Mend text in Windows-1252 that was decoded as Latin-1."""
+    return F.translate(latin1, _AS_READ, _AS_MEANT)
+
+
 def _latin1_to_windows1252(rows: DataFrame) -> DataFrame:
-    """Spark has no reader for Windows-1252, which differs from Latin-1 only in bytes 0x80 to 0x9F."""
-    differing = bytes(range(0x80, 0xA0))
-    read, meant = differing.decode("iso-8859-1"), differing.decode("windows-1252", errors="replace")
     texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
-    mended = rows.withColumns({name: F.translate(F.col(f"`{name}`"), read, meant) for name in texts})
-    return mended.toDF(*(name.translate(str.maketrans(read, meant)) for name in rows.columns))
+    mended = rows.withColumns({name: as_windows1252(F.col(f"`{name}`")) for name in texts})
+    return mended.toDF(*(name.translate(str.maketrans(_AS_READ, _AS_MEANT)) for name in rows.columns))

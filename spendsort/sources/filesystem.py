@@ -1,7 +1,10 @@
 """Small files on any storage that Spark can reach, through its Hadoop file system client."""
 
+import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +20,10 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._client.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """An absolute path as a scan reports it in ``_metadata.file_path``."""
+        return self._path(path).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._client.exists(self._path(path))
 
@@ -53,3 +60,16 @@ class FileSystem:
         """Give a file a name that isn't taken yet."""
         if self.exists(target) or not self._client.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"Could not create {target}: another writer got there first.")
+
+
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers take no character for part of a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def open_storage(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's client for a qualified location, and the path in it. Unlike Hadoop's, it works inside Python tasks."""
+    scheme, _, path = location.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")

@@ -1,7 +1,7 @@
 """Raw files held as rows: ``file_id, file_path, modified_at, file_encoding, file_bytes``.
 
-Each file declares its own encoding and has its own header, which Spark's CSV reader can't vary
-within a scan. Tasks therefore decode their files with Python's standard codecs, and then split them.
+No scan can look into such bytes, so tasks decode them with Python's standard codecs, and then split
+them. The functions here also take a listing of real files, which Spark scans in pieces.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,7 +19,8 @@ from spendsort.functions.times import parse_instant
 from spendsort.operators.lookup import lookup, stored
 from spendsort.operators.steps import error_text
 from spendsort.sources import records
-from spendsort.sources.filesystem import FileSystem
+from spendsort.sources.csv_scan import CsvScan
+from spendsort.sources.listing import is_listing, list_files, visible_files
 
 # The header names that the CSV files in each folder must have.
 REQUIRED_COLUMNS = {
@@ -41,21 +42,12 @@ def read_files(spark: SparkSession, folder: str, encoding: str | None = None) ->
 
     As everywhere in Spark, names that start with a period or an underscore are passed over.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    below = F.substr("path", F.lit(len(FileSystem(spark, folder).qualify(folder).rstrip("/")) + 2))
-    return files.select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-        F.when(below == "", F.substring_index("path", "/", -1)).otherwise(below).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.lit(encoding).cast("string").alias("file_encoding"),
-        F.col("content").alias("file_bytes"),
-        F.col("length").alias("size_bytes"),
-    )
+    return visible_files(spark, folder, encoding, with_bytes=True)
 
 
 def poll_folder(spark: SparkSession, folder: str, polled_at: datetime) -> DataFrame:
     """What a folder holds now, in the layout of the ``folder_listings`` table. No content is read."""
-    return read_files(spark, folder).select(
+    return list_files(spark, folder).select(
         F.lit(folder).alias("folder"),
         F.lit(polled_at).alias("polled_at"),
         F.col("file_path").alias("file_name"),
@@ -97,6 +89,8 @@ def parse_csv_files(files: DataFrame, folder: str) -> DataFrame:
     keeps such a record. An unusable file gives no records, and empty lines don't count.
     """
     required = REQUIRED_COLUMNS[folder]
+    if is_listing(files):
+        return _parse_scan(CsvScan.of(in_folder(files, folder, ".csv")), required)
     schema = pa.schema(
         {
             "file_id": pa.int64(),
@@ -148,6 +142,20 @@ def parse_step_details(files: DataFrame) -> DataFrame:
     )
 
 
+def _parse_scan(scan: CsvScan, required: Sequence[str]) -> DataFrame:
+    names = F.transform("header", lambda name: F.translate(name, " ", "_"))
+    places = F.array(*(F.array_position(names, name).cast("int") - 1 for name in required))
+    scan = scan.refusing(F.when(F.array_min(places) < 0, records.MISSING_COLUMN))
+    is_sound = F.isnull("problem")
+    values = (
+        F.when(is_sound, F.nullif(F.get("fields", F.col("places")[number]), F.lit(""))).alias(name.lower())
+        for number, name in enumerate(required)
+    )
+    files = scan.file_rows()
+    parsed = files.unionByName(scan.split_records(places.alias("places")).select(*files.columns, *values), True)
+    return parsed.withColumn("fields", F.when(~is_sound, F.col("fields")))
+
+
 def _parse_batches(
     batches: Iterable[pa.RecordBatch], required: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """CSV files with any columns, united by name into one typed table.
 
-The files are read twice and never shuffled: once to find the columns and their types, and once to
-convert the records. Only a row per column is fetched, as it takes that to declare a schema.
+The records are gone through twice: once to find the columns and their types, and once to convert
+them. Only a row per column is fetched, as it takes that to declare a schema.
 """
 
 from collections.abc import Iterator, Mapping
@@ -12,42 +12,71 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from spendsort.functions.arrays import string_array
 from spendsort.operators.lookup import small_table
 from spendsort.session import materialize
 from spendsort.sources import records
+from spendsort.sources.csv_scan import CsvScan
+from spendsort.sources.listing import is_listing
 
 # From narrowest to widest. A number with a leading zero stays text, as it is likely an id.
 _TYPES = (pa.int64(), pa.float64(), pa.string())
 _INTEGER = r"-?(0|[1-9][0-9]{0,17})"
+_PATTERNS = rf"\A{_INTEGER}\z", rf"\A{_INTEGER}\.[0-9]+\z"
 _NO_VALUES = -1
 
 
 @dataclass(frozen=True)
 class CsvTable:
-    """Some CSV ``files``, the ``types`` of their columns in the order of first appearance, and their ``rejects``."""
+    """The columns' ``types`` in the order of first appearance, the usable records and the ``rejects``.
+
+    ``rows`` have ``file_path`` and ``record_no``, then all columns; null where empty or absent.
+    """
 
-    files: DataFrame
     types: Mapping[str, pa.DataType]
+    rows: DataFrame
     rejects: DataFrame
 
     @classmethod
-    def inspect(cls, files: DataFrame) -> "CsvTable":
+    def read(cls, files: DataFrame, infer_types: bool = True) -> "CsvTable":
         """A column is an integer, or else a decimal, if all its values are; else, or without values, text.
 
         Files that can't be decoded, lack a header or repeat a name are set aside, as are records of another width.
         """
+        return (cls._of_listing if is_listing(files) else cls._of_bytes)(files, infer_types)
+
+    @classmethod
+    def _of_listing(cls, files: DataFrame, infer_types: bool) -> "CsvTable":
+        scan = CsvScan.of(files).with_distinct_names()
+        headers, split = scan.file_rows(), scan.split_records()
+        names = F.posexplode("fields").alias("pos", "name")
+        columns = records.accepted_files(headers).select("file_id", "file_path", names)
+        if infer_types:
+            value = F.col("col")
+            type_no = F.when(value.rlike(_PATTERNS[0]), 0).when(value.rlike(_PATTERNS[1]), 1).otherwise(2)
+            values = split.where(F.isnull("problem")).select("file_id", F.posexplode_outer("fields")).where(value != "")
+            found = values.groupBy("file_id", "pos").agg(F.max(type_no).alias("type_no"))
+            columns = columns.join(found, ["file_id", "pos"], "left").fillna(_NO_VALUES)
+        types = _column_types(columns, infer_types)
+
+        places = F.transform(string_array(types), lambda name: F.array_position("header", name).cast("int") - 1)
+        values = (
+            f"CAST(nullif(get(fields, places[{number}]), '') AS {from_arrow_type(kind).simpleString()})"
+            for number, kind in enumerate(types.values())
+        )
+        sound = scan.split_records(places.alias("places")).where(F.isnull("problem"))
+        rows = sound.selectExpr("file_path", "record_no", *values).toDF("file_path", "record_no", *types)
+        return cls(types, rows, records.rejects(headers).union(records.rejects(split)))
+
+    @classmethod
+    def _of_bytes(cls, files: DataFrame, infer_types: bool) -> "CsvTable":
         files = files.select("file_id", "file_path", "file_encoding", "file_bytes")
         inspected = materialize(records.parse_files(files, _inspect_file, {"type_nos": pa.list_(pa.int64())}))
         listed = records.accepted_files(inspected).select("file_path", F.posexplode(F.arrays_zip("fields", "type_nos")))
-        columns = listed.groupBy("col.fields").agg(F.max("col.type_nos"), F.min(F.struct("file_path", "pos"))).collect()
-        types = {name: _TYPES[type_no] for name, type_no, _ in sorted(columns, key=lambda column: column[2])}
-        return cls(files, types, records.rejects(inspected))
-
-    def rows(self) -> DataFrame:
-        """Each usable record's ``file_path`` and ``record_no``, then all columns; null where empty or absent."""
-        types = self.types
+        columns = listed.select("file_path", "pos", "col.*").toDF("file_path", "pos", "name", "type_no")
+        types = _column_types(columns, infer_types)
         aliases = {name: f"column_{number}" for number, name in enumerate(types)}
 
         def convert(file: Mapping) -> Iterator[Mapping]:
@@ -57,8 +86,9 @@ class CsvTable:
                 own = {aliases[name]: values.slice(n * size, size).cast(types[name]) for n, name in enumerate(header)}
                 yield {"record_no": chunk.numbers, **own}
 
-        converted = records.parse_files(self.files, convert, {aliases[name]: types[name] for name in types})
-        return records.accepted_records(converted).drop("file_id").toDF("file_path", "record_no", *types)
+        converted = records.parse_files(files, convert, {aliases[name]: types[name] for name in types})
+        rows = records.accepted_records(converted).drop("file_id").toDF("file_path", "record_no", *types)
+        return cls(types, rows, records.rejects(inspected))
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
@@ -79,6 +109,13 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     ).drop("place")
 
 
+def _column_types(columns: DataFrame, infer_types: bool) -> dict[str, pa.DataType]:
+    """Each name's widest type, from the ``type_no`` that it has in each file."""
+    type_no = F.max("type_no") if infer_types else F.lit(_NO_VALUES)
+    united = columns.groupBy("name").agg(type_no, F.min(F.struct("file_path", "pos"))).collect()
+    return {name: _TYPES[widest] for name, widest, _ in sorted(united, key=lambda column: column[2])}
+
+
 def _open(file: Mapping) -> tuple[list[str], Iterator[tuple[records.Chunk, records.Chunk]]]:
     split = records.csv_records(records.decoded(file["file_bytes"], file["file_encoding"]))
     header = records.distinct_names(next(split, []))
@@ -91,8 +128,7 @@ def _inspect_file(file: Mapping) -> Iterator[Mapping]:
     for chunk, misfits in chunks:
         yield misfits.rejected(records.WRONG_FIELD_COUNT)
         values = chunk.fields.flatten().dictionary_encode()
-        patterns = ("^$", f"^{_INTEGER}$", rf"^{_INTEGER}\.[0-9]+$")
-        fits = [np.asarray(pc.match_substring_regex(values.dictionary, pattern)) for pattern in patterns]
+        fits = [np.asarray(pc.match_substring_regex(values.dictionary, pattern)) for pattern in ("^$", *_PATTERNS)]
         own = np.select(fits, [_NO_VALUES, 0, 1], 2)[values.indices.to_numpy()].reshape(-1, len(header))
         type_nos = np.maximum(type_nos, own.max(axis=0, initial=_NO_VALUES))
     yield {"record_no": [0], "fields": [header], "type_nos": [type_nos]}

@@ -69,6 +69,26 @@ def test_train_from_wide_matrix(spark, larger_dir):
         assert row["accuracy"] > max(sizes.values()) / sizes.total() + 0.4
 
 
+def test_train_from_single_file(spark, data_dir):
+    cleaner, items = Cleaner(data_dir), sorted(load(data_dir, "labelled_items"), key=lambda item: item["item_id"])
+    documents = [(cleaner.terms(item["item_description"]), item["category_l4"] or None) for item in items]
+    vocabulary = brute_force.frequent(terms for terms, _ in documents)
+    expected = [
+        (label, sorted(Counter(vocabulary[term] for term in terms if term in vocabulary).items()))
+        for terms, label in documents
+        if terms
+    ]
+    rows = sorted(wide_matrices.train_from_single_file(spark, data_dir).collect())
+    assert [row.record_no for row in rows] == list(range(1, len(expected) + 1))
+    assert [(row.category_l4, list(zip(row.term_ids, row.term_counts, strict=True))) for row in rows] == expected
+    assert all((row.is_test is None) == (row.category_l4 is None) and row.predicted for row in rows)
+
+    sizes, test = Counter(label for label, _ in expected if label), [row for row in rows if row.is_test]
+    accuracy = sum(row.predicted == row.category_l4 for row in test) / len(test)
+    assert len(test) == math.ceil(sizes.total() / 10) and accuracy > max(sizes.values()) / sizes.total() + 0.2
+    assert {(row.n_features, row.accuracy) for row in rows} == {(len(vocabulary), accuracy)}
+
+
 def test_score_wide_matrix(spark, data_dir):
     vocabulary, examples = matrix_records(data_dir, "training/")
     sizes, tallies = Counter(label for _, label, _, _ in examples if label), defaultdict(Counter)
