@@ -9,7 +9,7 @@ import itertools
 import logging
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsort.models.text_model import TextModel
@@ -21,7 +21,8 @@ from spendsort.plans.training import MODEL, fit_naive_bayes
 from spendsort.session import materialize
 from spendsort.sources.catalog import Draft, Version
 from spendsort.sources.incremental import MergedTable
-from spendsort.sources.landed import in_folder, latest_writes, parse_csv_files, read_files
+from spendsort.sources.landed import audit, in_folder, latest_writes, parse_csv_files
+from spendsort.sources.listing import list_files
 from spendsort.sources.records import accepted_records, rejects
 from spendsort.sources.workspace import Run, Workspace
 
@@ -32,6 +33,9 @@ _PREDICTIONS = (
     "file_path string, record_no long, transaction_id string, probability double, category_l4 string, "
     "scored_poll int, model_poll int"
 )
+_CHANGES = "poll_no int, file_path string, change_kind string, size_bytes long, verdict string, n_predictions long"
+_HANDLED = "file_path string, file_id long, handled int, verdict string, n_records long"
+_LOG = MergedTable("rows")
 
 
 class WatchedFolder:
@@ -40,18 +44,33 @@ class WatchedFolder:
     def __init__(self, workspace: Workspace, profile: TextProfile, model_name: str = MODEL):
         self._workspace, self._profile, self._model_name = workspace, profile, model_name
         self.training_name, self.predictions_name = f"{model_name}_watched_items", f"{model_name}_watched_predictions"
+        self.changes_name = f"{model_name}_watched_changes"
 
     def follow(
         self, folder: str, encoding: str | None = None, seconds: float = POLL_SECONDS, n_polls: int | None = None
     ) -> None:
         """Poll a real folder every so many ``seconds``, for ever or ``n_polls`` times.
 
-        Polls that find work are numbered on from the last stored one. A file counts as rewritten if its
-        time or size has changed.
+        Polls that find a change are numbered on from the last one that was completed. A file counts as
+        rewritten if its time or size has changed, whatever its name, and also if it is now empty.
         """
         for count in itertools.islice(itertools.count(), n_polls):
             time.sleep(seconds if count else 0)
-            self.poll(read_files(self._workspace.spark, folder, encoding), self._last_poll() + 1)
+            self.poll_listing(list_files(self._workspace.spark, folder, encoding), self._last_poll() + 1)
+
+    def poll_listing(self, listing: DataFrame, number: int) -> None:
+        """:meth:`poll` the listed files of a real folder and, once that has succeeded, log each that had changed."""
+        listing = materialize(listing)
+        self.poll(listing, number)
+
+        draft = self._workspace.outputs.draft(self.changes_name)
+        known = _handled_files(self._workspace.spark, draft.previous).select("file_path", "file_id")
+        compared = listing.join(known.withColumnRenamed("file_id", "known_id"), "file_path", "left")
+        changed = stored(compared.where(~F.col("file_id").eqNullSafe(F.col("known_id"))))
+        if changed.n_rows:
+            unchanged = known.join(changed.select("file_path").for_join, "file_path", "anti")
+            draft.write("files", unchanged.union(changed.rows.select(known.columns)))
+            _LOG.add(draft, self._outcomes(changed.rows, number)).publish({"poll": str(number)})
 
     def poll(self, writes: DataFrame, number: int) -> None:
         """Catch up with the latest of all ``writes`` so far, which are rows like those of ``landed_files``.
@@ -72,6 +91,32 @@ class WatchedFolder:
         version = self._workspace.outputs.newest(self.predictions_name)
         return _current_rows(version).read(version).select(nothing.columns) if version else nothing
 
+    def changes(self) -> DataFrame:
+        """For each poll of a real folder, the files that were ``added`` or ``rewritten``, and what became of them.
+
+        The ``verdict`` is ``ok``, the reason for setting the file aside, or ``ignored`` if it isn't a watched CSV
+        file. ``n_predictions`` counts what was stored for the path after that poll.
+        """
+        version = self._workspace.outputs.newest(self.changes_name)
+        return _LOG.read(version) if version else small_table(self._workspace.spark, [], _CHANGES)
+
+    def _outcomes(self, changed: DataFrame, number: int) -> DataFrame:
+        workspace = self._workspace
+        trained = _handled_files(workspace.spark, workspace.datasets.newest(self.training_name)).drop("n_records")
+        scored = _handled_files(workspace.spark, workspace.outputs.newest(self.predictions_name))
+        verdicts = scored.unionByName(trained, True).select("file_id", "verdict", "n_records")
+        if not workspace.models.newest(self._model_name):
+            waiting = audit(parse_csv_files(changed, "scoring/"))
+            verdicts = verdicts.unionByName(waiting.select("file_id", "verdict"), True)
+        return changed.join(verdicts, "file_id", "left").select(
+            F.lit(number).alias("poll_no"),
+            "file_path",
+            F.when(F.isnull("known_id"), "added").otherwise("rewritten").alias("change_kind"),
+            "size_bytes",
+            F.coalesce("verdict", F.lit("ignored")).alias("verdict"),
+            F.coalesce("n_records", F.lit(0)).alias("n_predictions"),
+        )
+
     def _store_training_files(self, run: Run, writes: DataFrame) -> None:
         draft = self._workspace.datasets.draft(self.training_name)
         if (parsed := _parse_changes(draft, writes, "training/", keeps_removed=False)) is not None:
@@ -100,9 +145,12 @@ class WatchedFolder:
         _current_rows(draft.preview()).add(draft, rows, format="csv", titles=TITLES).publish(run.tags)
 
     def _last_poll(self) -> int:
-        workspace = self._workspace
-        versions = workspace.datasets.newest(self.training_name), workspace.outputs.newest(self.predictions_name)
-        return max((int(version.tags["poll"]) for version in versions if version), default=0)
+        logged = self._workspace.outputs.newest(self.changes_name)
+        return int(logged.tags["poll"]) if logged else 0
+
+
+def _handled_files(spark: SparkSession, version: Version | None) -> DataFrame:
+    return version.read("files") if version else small_table(spark, [], _HANDLED)
 
 
 def _parse_changes(draft: Draft, writes: DataFrame, folder: str, keeps_removed: bool) -> DataFrame | None:
@@ -110,16 +158,16 @@ def _parse_changes(draft: Draft, writes: DataFrame, folder: str, keeps_removed:
 
     Rows carry the version that ``handled`` them, since a file that is restored gets its old id back.
     """
-    no_files = small_table(writes.sparkSession, [], "file_path string, file_id long, handled int")
-    handled, current = draft.previous.read("files") if draft.previous else no_files, latest_writes(writes)
+    handled, current = _handled_files(writes.sparkSession, draft.previous), latest_writes(writes)
     changed = stored(current.join(handled, ["file_path", "file_id"], "anti"))
     if not changed.n_rows and (keeps_removed or handled.join(current, "file_path", "anti").isEmpty()):
         return None
     remaining = handled if keeps_removed else handled.join(current, "file_path", "semi")
     stamp = F.lit(draft.number).alias("handled")
     unchanged = remaining.join(changed.for_join, "file_path", "anti")
-    draft.write("files", unchanged.union(changed.rows.select("file_path", "file_id", stamp)))
     parsed = materialize(parse_csv_files(_contents(writes, changed), folder).select("*", stamp))
+    verdicts = audit(parsed).withColumn("n_records", F.col("n_records") - F.col("n_malformed"))
+    draft.write("files", unchanged.union(verdicts.select("*", stamp).select(unchanged.columns)))
     MergedTable("rejects").add(draft, rejects(parsed))
     return parsed
 

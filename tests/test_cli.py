@@ -5,7 +5,7 @@ import pytest
 
 from spendsort.cli import main
 from spendsort.operators.documents import TextProfile
-from spendsort.plans.ingestion import read_registered_table
+from spendsort.plans.ingestion import read_registered_table, record_ledger
 from spendsort.plans.preparation import SCORING_MATRIX
 from spendsort.plans.scoring import PredictionLog
 from spendsort.plans.training import MODEL
@@ -72,15 +72,44 @@ def test_watch_follows_added_and_rewritten_files(spark, workspace, tmp_path, mon
 
     header = "Transaction ID,Item Description\n"
     assert poll("scoring/a.csv", header + "1,bolts bolts\n2,steel steel\n") == []
-    assert poll("training/t.csv", TRAINING_CSV) == [("1", "Fasteners", 1), ("2", "Fasteners", 1)]
+    assert poll("training/t.csv", TRAINING_CSV) == [("1", "Fasteners", 2), ("2", "Fasteners", 2)]
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(folders, "predict_batches", lambda *_, **__: 1 / 0)
         poll("scoring/a.csv", header + "1,cups cups\n")
-    assert poll() == [("1", "Café", 2)]
-    assert poll("scoring/b.csv", header + "3,steel steel\n") == [("1", "Café", 2), ("3", "Fasteners", 3)]
-    assert poll("scoring/c.csv.tmp", header + "4,half") == [("1", "Café", 2), ("3", "Fasteners", 3)]
+    assert poll() == [("1", "Café", 3)]
+    assert poll("scoring/b.csv", header + "3,steel steel\n") == [("1", "Café", 3), ("3", "Fasteners", 4)]
+    assert poll("scoring/c.csv.tmp", header + "4,half") == [("1", "Café", 3), ("3", "Fasteners", 4)]
+    (tmp_path / "drop" / "scoring" / "a.csv").write_text("")
+    assert poll("scoring/_b.csv", header + "5,cups cups\n") == [("3", "Fasteners", 4), ("5", "Café", 6)]
+    poll()
     assert workspace.models.version(MODEL).number == 1
 
+    watched = folders.WatchedFolder(workspace, TextProfile.of("whitespace", []))
+    assert sorted(watched.changes().drop("size_bytes").collect()) == [
+        (1, "scoring/a.csv", "added", "ok", 0),
+        (2, "training/t.csv", "added", "ok", 0),
+        (3, "scoring/a.csv", "rewritten", "ok", 1),
+        (4, "scoring/b.csv", "added", "ok", 1),
+        (5, "scoring/c.csv.tmp", "added", "ignored", 0),
+        (6, "scoring/_b.csv", "added", "ok", 1),
+        (6, "scoring/a.csv", "rewritten", "missing_column", 0),
+    ]
+    set_aside = workspace.outputs.version(watched.predictions_name).read("rejects")
+    assert set_aside.select("file_path", "problem").collect() == [("scoring/a.csv", "missing_column")]
+
+
+def test_ingest_numbers_the_records_and_keeps_values_as_written(spark, workspace, tmp_path):
+    ingest = ["ingest", "--input", str(tmp_path / "lines"), "--output", workspace.root, "--name", "lines"]
+    (tmp_path / "lines").write_bytes('id,text\r\n1.50,"é\r\n2,NULL"\r\n\r\n3,a,b\r\n4,\r\n'.encode())
+    assert main([*ingest, "--encoding", "utf8"], spark) == 0
+    with pytest.raises(ValueError, match="undecodable"):
+        main([*ingest, "--encoding", "ascii"], spark)
+    assert sorted(record_ledger(workspace.datasets.version("lines")).drop("file_path").collect()) == [
+        (1, None, ("1.50", "é\r\n2,NULL")),
+        (2, "wrong_field_count", None),
+        (3, None, ("4", None)),
+    ]
+
 
 @pytest.mark.parametrize("algorithm", ["RF", "SVM", "NB", "XGB"])
 def test_train_on_a_wide_matrix_and_score_one_with_other_columns(spark, workspace, tmp_path, algorithm):
