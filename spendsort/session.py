@@ -1,5 +1,6 @@
 """Sessions, shared scratch space and other helpers that concern execution rather than data."""
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# Over TCP, the end of each Python task waits for a delayed acknowledgement, which adds up in fits of many passes.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower()}
 MAX_CONCURRENT_JOBS = 4
 
 T = TypeVar("T")
@@ -29,7 +32,8 @@ R = TypeVar("R")
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. The library also works with any other session."""
-    builder = SparkSession.builder.appName("spendsort").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    defaults = DEFAULT_SETTINGS | (LOCAL_SETTINGS if master and _is_local(master) else {})
+    builder = SparkSession.builder.appName("spendsort").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -41,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="spendsort-")
     if context.getCheckpointDir() is None:
@@ -82,3 +86,7 @@ def map_concurrently(spark: SparkSession, job: Callable[[T], R], inputs: Iterabl
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), value) for value in inputs]
         return [future.result() for future in futures]
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
