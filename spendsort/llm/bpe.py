@@ -55,6 +55,7 @@ class BytePairCodec:
         """The token ids of each whole text, however long; none for null or empty text.
 
         The names of special tokens are ordinary text. The ids don't depend on ``shard_bytes``.
+        Repeated texts get equal ids. No other column is read, so none can clash, and an empty table stays empty.
         """
         return map_texts(lambda shard: self.encode_shard(shard).as_lists(), text, "array<int>", shard_bytes)
 

@@ -40,7 +40,10 @@ class QualityClassifier:
         return cls(HistogramTrees.fit(examples[:, 1:], examples[:, 0]))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that each whole text, however long, is good. Null is scored like empty text."""
+        """The probability that each whole text, however long, is good. Null is scored like empty text.
+
+        Repeated texts get equal scores. No other column is read, so none can clash, and an empty table stays empty.
+        """
         return map_texts(lambda texts: pa.array(self.trees.probabilities(statistics_matrix(texts))), text, "double")
 
     def keep_good(self, documents: DataFrame, text: str = "text", min_score: float = MIN_SCORE) -> DataFrame:

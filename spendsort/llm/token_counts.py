@@ -62,6 +62,7 @@ class TokenCounter:
         """The number of tokens in each whole text, however long; 0 for null or empty text.
 
         The name of a special token counts as one token. None is added at either end.
+        Repeated texts get equal counts. No other column is read, so none can clash, and an empty table stays empty.
         """
         return map_texts(lambda batch: pa.array(self.count_batch(batch)), text, "long", BATCH_BYTES)
 

@@ -1,12 +1,16 @@
 """A clear text decides its own language; an unclear one follows its declaration, host, domain and suffix."""
 
+import random
+from itertools import pairwise
+
+import numpy as np
 import pytest
 
 from spendsort.llm import queries
 from spendsort.llm.language import LanguageProfiles, identify_languages, identify_page_languages, keep_languages
 from spendsort.operators.lookup import small_table
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import load, records
+from tests.llm.corpus import ODD_TEXTS, documents, prose, values_for, with_clashing_columns
+from tests.support import assert_same_rows, load, records
 
 # Two invented languages under real codes. They share one word, which therefore tells nothing.
 SYLLABLES = {"de": "ach ung sch ein keit", "fr": "eau oir que ment aux"}
@@ -47,6 +51,40 @@ def test_each_kind_of_evidence_settles_an_unclear_text(spark, profiles, request,
     assert all(0.5 < row.confidence <= 1 for row in found)
 
 
+def test_posteriors_equal_bayes_rule_worked_out_page_by_page(spark, profiles):
+    draw, hosts = random.Random(1), ["a.one.de", "b.one.de", "c.two.de", "d.three.test", "e.four.test"]
+    texts = [SHARED, "e", "u", "ch", "ai", "", "eau", "ung"]
+    rows = [(key, draw.choice(texts), draw.choice(hosts), draw.choice([None, "de", "fr"])) for key in range(60)]
+    evidence = values_for(spark, profiles.evidence("text"), [text for _, text, _, _ in rows])
+    likelihoods = np.exp([own.log_likelihoods for own in evidence])
+    votes = [own / own.sum() * bool(row[1]) for own, row in zip(likelihoods, rows, strict=True)]
+    by_claim = np.array([sum(votes[row[0]] * (row[3] == name) for row in rows) for name in profiles.languages])
+    by_claim += 5 * (0.8 * np.eye(3) + 0.2 / 3)
+
+    def votes_below(ending):
+        return sum(votes[key] for key, _, host, _ in rows if host.endswith(ending))
+
+    expected = []
+    for key, _, host, claim in rows:
+        prior = (sum(votes) + 1) / (sum(votes) + 1).sum()
+        prior = 0.3 * prior + [0, 0.7, 0] if host.endswith(".de") else prior
+        levels = [*(votes_below(host.split(".", cuts)[-1]) for cuts in (2, 1, 0)), votes[key]]
+        for wider, own in pairwise(levels):
+            prior = (wider - own + 5 * prior) / ((wider - own).sum() + 5)
+        declared = by_claim[profiles.languages.index(claim)] / by_claim.sum(axis=0) if claim else 1
+        joint = prior * declared * likelihoods[key]
+        expected.append((key, profiles.languages[joint.argmax()], float(joint.max() / joint.sum())))
+    table = small_table(spark, rows, "doc_id long, text string, host string, claim string")
+    found = identify_languages(table, profiles, address="host", declared="claim")
+    assert_same_rows(found.select("doc_id", "language", "confidence"), expected)
+
+
+def test_of_tied_languages_the_first_by_name_wins(spark, profiles):
+    twins = LanguageProfiles(profiles.languages, profiles.log_ratios[[1, 1]])
+    (found,) = identify_languages(documents(spark, [text_in("fr")]), twins).collect()
+    assert (found.language, found.confidence) == ("de", pytest.approx(0.5))
+
+
 def test_declarations_that_are_always_the_same_are_not_believed(spark, profiles):
     rows = [(seed, text_in("fr" if seed % 4 else "de", seed), "de") for seed in range(1, 200)]
     table = small_table(spark, [(0, SHARED, "de"), *rows], "doc_id long, text string, claim string")

@@ -12,9 +12,10 @@ from tests.support import load
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # The ids that stay of the odd texts, of which 3 and 4 come twice, and of two rows of nulls.
+# The sample's models reject all texts without letters, and take only "a" and "ha ha ..." for one of its languages.
 ODD_SURVIVORS = {
-    "quality": [10],
-    "language": [],
+    "quality": [3, 3, 5, 6, 7, 8, 9, 10],
+    "language": [3, 3, 9],
     "near_duplicates": [None, 0, 1, 2, 3, 4, 5, 6, 8, 9, 10],
     "decontamination": [None, None, 3, 4, *range(11)],
 }
