@@ -6,11 +6,12 @@ line ends in UTF-16 or UTF-32; for those files, tasks read byte ranges themselve
 
 import codecs
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsort.operators.lookup import SizedTable, lookup, small_table
@@ -26,7 +27,7 @@ _PLACE_IN_PARTITION = (1 << 33) - 1
 _UNIT_BYTES = {"utf-16": 2, "utf-32": 4}
 _BIG_ENDIAN_MARKS = codecs.BOM_UTF16_BE, codecs.BOM_UTF32_BE
 _NAME_THAT_SPARK_SKIPS = r"/([_.][^/]*|[^/]*:[^/]*)\z"
-_SEARCH_BYTES = 1 << 16
+_SEARCH_BYTES, _TASK_BYTES = 1 << 16, 128 << 20
 
 
 def read_lines(files: DataFrame) -> DataFrame:
@@ -35,10 +36,14 @@ def read_lines(files: DataFrame) -> DataFrame:
     A file's lines ascend by ``piece`` and ``line_no``, which has no gaps within a piece. ``n_bytes`` add up
     to the bytes that were read. Pieces depend on the cluster's size, so store the lines to read them twice.
     """
-    files = files.where(F.isnotnull("codec") & (F.col("size_bytes") > 0))
-    needs_ranges = F.col("codec").isin(*_UNIT_BYTES) | F.col("location").rlike(_NAME_THAT_SPARK_SKIPS)
-    needs_ranges &= ~F.col("location").endswith(".gz")
-    return _scanned_lines(files.where(~needs_ranges)).union(_ranged_lines(files.where(needs_ranges)))
+    spark, readable = files.sparkSession, files.where(F.isnotnull("codec") & (F.col("size_bytes") > 0))
+    by_ranges = F.col("codec").isin(*_UNIT_BYTES) | F.col("location").rlike(_NAME_THAT_SPARK_SKIPS)
+    by_ranges &= ~F.col("location").endswith(".gz")
+    # Any scan is planned from a list of its files.
+    listed = readable.select("file_id", "codec", "location", "size_bytes", by_ranges.alias("by_ranges")).toArrow()
+    shares = {_scanned_lines: listed.filter(~pc.field("by_ranges")), _ranged_lines: listed.filter(listed["by_ranges"])}
+    lines = [read(spark, share) for read, share in shares.items() if len(share)]
+    return reduce(DataFrame.union, lines or [small_table(spark, [], _LINES)])
 
 
 def with_file_columns(scan: DataFrame, files: pa.Table) -> DataFrame:
@@ -51,18 +56,14 @@ def with_file_columns(scan: DataFrame, files: pa.Table) -> DataFrame:
     return lookup(scan, table, ["_uri"]).withColumn("file_id", F.coalesce("file_id", unlisted)).drop("_uri")
 
 
-def _scanned_lines(files: DataFrame) -> DataFrame:
-    # Any scan is planned from a list of its files.
-    listed = files.select("file_id", "codec", "location").toArrow()
-    if not len(listed):
-        return small_table(files.sparkSession, [], _LINES)
-    scan = files.sparkSession.read.text(list(map(literal_path, listed["location"].to_pylist())), lineSep="\n").select(
+def _scanned_lines(spark: SparkSession, files: pa.Table) -> DataFrame:
+    scan = spark.read.text(list(map(literal_path, files["location"].to_pylist())), lineSep="\n").select(
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION).alias("line_no"),
         "value",
     )
-    return with_file_columns(scan, listed).select(
+    return with_file_columns(scan, files).select(
         "file_id",
         (F.col("start") + F.shiftright("line_no", _PIECE_LINE_BITS)).alias("piece"),
         "line_no",
@@ -82,13 +83,11 @@ def _decoded(raw: Column, codec: Column) -> Column:
     )
 
 
-def _ranged_lines(files: DataFrame) -> DataFrame:
+def _ranged_lines(spark: SparkSession, files: pa.Table) -> DataFrame:
     starts = F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(RANGE_BYTES))
-    ranges = files.select("file_id", "location", "codec", F.explode(starts).alias("start"))
-    n_ranges, n_bytes = files.agg(F.sum(F.size(starts)), F.sum("size_bytes")).first()
-    if not n_ranges:
-        return small_table(files.sparkSession, [], _LINES)
-    n_tasks = max(min(n_ranges, files.sparkSession.sparkContext.defaultParallelism), n_bytes // (128 << 20))
+    ranges = spark.createDataFrame(files).select("file_id", "location", "codec", F.explode(starts).alias("start"))
+    n_full = pc.sum(files["size_bytes"]).as_py() // RANGE_BYTES
+    n_tasks = max(min(len(files) + n_full, spark.sparkContext.defaultParallelism), n_full * RANGE_BYTES // _TASK_BYTES)
     dealt = ranges.withColumn("end", F.col("start") + RANGE_BYTES).repartition(n_tasks, "file_id", "start")
     return dealt.mapInArrow(_read_ranges, _LINES)
 

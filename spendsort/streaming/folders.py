@@ -18,7 +18,7 @@ from spendsort.operators.lookup import SizedTable, lookup, measure, small_table,
 from spendsort.operators.metrics import N_FEATURES
 from spendsort.plans.scoring import TITLES, predict_batches
 from spendsort.plans.training import MODEL, fit_naive_bayes
-from spendsort.session import materialize
+from spendsort.session import map_concurrently, materialize
 from spendsort.sources.catalog import Draft, Version
 from spendsort.sources.incremental import MergedTable
 from spendsort.sources.landed import audit, in_folder, latest_writes, parse_csv_files
@@ -80,10 +80,22 @@ class WatchedFolder:
         A removed training file stops counting, whereas a removed scoring file keeps its predictions.
         """
         run = self._workspace.start_run({"poll": str(number)})
-        self._store_training_files(run, in_folder(writes, "training/", ".csv"))
-        self._refit(run)
-        if model := self._workspace.models.newest(self._model_name):
-            self._score(run, in_folder(writes, "scoring/", ".csv"), model)
+        models, draft = self._workspace.models, self._workspace.outputs.draft(self.predictions_name)
+
+        def train() -> None:
+            self._store_training_files(run, in_folder(writes, "training/", ".csv"))
+            self._refit(run)
+
+        def parse() -> DataFrame | None:
+            return _parse_changes(draft, in_folder(writes, "scoring/", ".csv"), "scoring/", keeps_removed=True)
+
+        if models.newest(self._model_name):
+            _, parsed = map_concurrently(self._workspace.spark, lambda step: step(), (train, parse))
+        else:
+            train()
+            parsed = parse() if models.newest(self._model_name) else None
+        if parsed is not None:
+            _score(run, draft, parsed, models.version(self._model_name))
 
     def predictions(self) -> DataFrame:
         """The stored prediction of every current record, with the polls that scored it and fitted its model."""
@@ -135,20 +147,18 @@ class WatchedFolder:
         tags = {**run.tags, "items": self.training_name, "items_version": str(items.number)}
         model.publish(self._workspace.models.draft(self._model_name), tags)
 
-    def _score(self, run: Run, writes: DataFrame, model: Version) -> None:
-        draft = self._workspace.outputs.draft(self.predictions_name)
-        if (parsed := _parse_changes(draft, writes, "scoring/", keeps_removed=True)) is None:
-            return
-        scored = predict_batches(TextModel.load(model), accepted_records(parsed), batch="file_id", key="record_no")
-        polls = {"scored_poll": run.tags["poll"], "model_poll": model.tags.get("poll")}
-        rows = scored.drop("n_known").withColumns({name: F.lit(poll).cast("int") for name, poll in polls.items()})
-        _current_rows(draft.preview()).add(draft, rows, format="csv", titles=TITLES).publish(run.tags)
-
     def _last_poll(self) -> int:
         logged = self._workspace.outputs.newest(self.changes_name)
         return int(logged.tags["poll"]) if logged else 0
 
 
+def _score(run: Run, draft: Draft, parsed: DataFrame, model: Version) -> None:
+    scored = predict_batches(TextModel.load(model), accepted_records(parsed), batch="file_id", key="record_no")
+    polls = {"scored_poll": run.tags["poll"], "model_poll": model.tags.get("poll")}
+    rows = scored.drop("n_known").withColumns({name: F.lit(poll).cast("int") for name, poll in polls.items()})
+    _current_rows(draft.preview()).add(draft, rows, format="csv", titles=TITLES).publish(run.tags)
+
+
 def _handled_files(spark: SparkSession, version: Version | None) -> DataFrame:
     return version.read("files") if version else small_table(spark, [], _HANDLED)
 
