@@ -81,12 +81,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of its token ids and of the decoded bytes."""
     codec = BytePairCodec.from_rank_file(tokenizer_file(RANK_FILE))
-    encoded = _read_texts(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
+    encoded = _read_texts(spark, data_dir).select("doc_id", codec.round_trip("text").alias("tokens"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
