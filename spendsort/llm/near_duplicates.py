@@ -7,8 +7,10 @@
    a *tile*. It emits one link per node, never pairs. Most neighbourhoods are a single small tile.
 4. A crowded neighbourhood first has its blocks compared along a binary tree, which joins a group of
    near copies with linear work. Only the nodes outside its largest component then meet all others.
+5. Where those outsiders are many, as among pages of one template, an exact filter on the rarest
+   shingles first rules out the nodes that can't be linked with another component.
 
-No bucket is capped and no candidate is skipped unless it is already connected.
+No bucket is capped. A candidate is skipped only if it is already connected or provably below the threshold.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from spendsort.llm.components import component_of, connected_components
 from spendsort.llm.minhash import SIGNATURE_TYPE, MinHash
+from spendsort.llm.prefix_filter import linkable_nodes
 from spendsort.llm.ragged import Ragged, as_struct, map_texts, matrix_rows
 from spendsort.llm.selection import without
 from spendsort.operators.lookup import SizedTable, lookup, stored
@@ -32,6 +35,8 @@ from spendsort.session import materialize
 BLOCK_SHINGLES = 1 << 18
 # A node weighs this much besides its shingles, which also bounds the number of nodes in a block.
 _NODE_WEIGHT = 1 << 9
+# So few blocks of outsiders cost less to compare with all others than to filter.
+_FEW_BLOCKS = 2
 _TILE = ("pivot", "first_block", "second_block")
 _LINKS_PER_BATCH = 10_000
 
@@ -129,6 +134,11 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, minhash: MinHash, block_shin
     sided = _mark_outsiders(members.where(F.col("n_blocks").isNotNull()), components)
     counts = n_blocks(F.col("outside")).alias("n_outside"), n_blocks(~F.col("outside")).alias("n_inside")
     unsettled = stored(sided.groupBy("pivot").agg(*counts).where("n_outside > 0"))
+    is_loose = F.col("n_outside") > _FEW_BLOCKS
+    if not unsettled.rows.where(is_loose).isEmpty():
+        hopeful = _hopeful(lookup(sided, unsettled, ["pivot"], "inner"), is_loose, sets, minhash)
+        sided = _mark_outsiders(hopeful, components)
+        unsettled = stored(sided.groupBy("pivot").agg(*counts).where("n_outside > 0"))
     if not unsettled.n_rows:
         return components
     further = _compare(_remaining_tiles(lookup(sided, unsettled, ["pivot"], "inner")), sets, minhash)
@@ -151,6 +161,20 @@ def _mark_outsiders(members: DataFrame, components: SizedTable) -> DataFrame:
     return lookup(labelled, largest, ["pivot"]).withColumn("outside", F.col("component") != F.col("largest"))
 
 
+def _hopeful(members: DataFrame, is_loose: Column, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members, less those of loose neighbourhoods that can't be linked with any other component in one."""
+    loose = stored(members.where(is_loose).select("node", "component").distinct()).for_join
+    listed = F.arrow_udf(_as_numbers, "array<long>")("shingles").alias("shingles")
+    linkable = stored(linkable_nodes(sets.join(loose, "node").select("node", "component", listed), minhash.threshold))
+    kept = members.where(~is_loose).unionByName(members.where(is_loose).join(linkable.for_join, "node", "left_semi"))
+    return materialize(kept.select("pivot", "node", "weight"))
+
+
+def _as_numbers(binaries: pa.Array) -> pa.Array:
+    sets = Ragged.of_texts(binaries)
+    return Ragged(sets.values.view(np.int64), sets.offsets // 8).as_lists()
+
+
 def _block_among(n_blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("pivot", "node"), n_blocks)
 

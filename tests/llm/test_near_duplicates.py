@@ -1,15 +1,17 @@
 """MinHash grouping finds the components that comparing all pairs finds."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from spendsort.llm import queries
+from spendsort.llm import near_duplicates, queries
 from spendsort.llm.components import connected_components
 from spendsort.llm.minhash import MinHash
 from spendsort.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from spendsort.llm.prefix_filter import linkable_nodes
 from spendsort.operators.lookup import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, ragged, with_clashing_columns
 from tests.support import assert_same_rows, load
@@ -88,6 +90,61 @@ def test_a_crowded_loose_group_loses_no_link(spark, request, joins):
     assert_same_rows(find_near_duplicates(documents(spark, texts, keyed), block_shingles=4_000), expected)
 
 
+def templated(n_pages):
+    """Pages whose sets of three-word shingles all have a similarity of 0.77."""
+    template = " ".join(f"shared{number}" for number in range(136))
+    return [" ".join([template, *(f"own{page}x{number}" for number in range(20))]) for page in range(n_pages)]
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
+def test_the_filter_keeps_both_ends_of_every_link_between_components(spark, threshold):
+    draw, sets = random.Random(2), []
+    for family in range(60):
+        common = range(100 * family, 100 * family + draw.choice([1, 4, 5, 17, 20, 40]))
+        for _ in range(draw.randint(1, 4)):
+            added = draw.sample(range(-300, 0), draw.choice([0, 0, 1, 3]))
+            sets.append({*draw.sample(common, max(0, len(common) - draw.choice([0, 0, 1, 3]))), *added})
+    rows = [(node, node - (node % 5 == 1), sorted(own)) for node, own in enumerate(sets)]
+    linked = {
+        node
+        for (one, component, _), (other, other_component, _) in combinations(rows, 2)
+        if component != other_component and 0 < len(sets[one] & sets[other]) >= threshold * len(sets[one] | sets[other])
+        for node in (one, other)
+    }
+    table = small_table(spark, [*rows, (-1, -1, None)], "node long, component long, shingles array<long>")
+    kept = {node for (node,) in linkable_nodes(table, threshold).collect()}
+    assert linked and linked <= kept and len(kept - linked) < (len(rows) - len(linked)) / 2
+
+
+@pytest.mark.parametrize("joins", ["spark", "without_broadcasts"])
+def test_links_hidden_among_pages_of_one_template_are_found(spark, request, joins):
+    request.getfixturevalue(joins)
+    texts = templated(200)
+    # With 23 own words between them, two pages just reach the threshold through the template alone.
+    for page, n_own in {30: 11, 80: 12, 130: 12, 180: 13}.items():
+        texts[page] = texts[page].rsplit(" ", 20 - n_own)[0]
+    texts += [texts[5] + " more", texts[6]]
+    expected = all_pairs(dict(enumerate(texts)), 3, 85)
+    assert [row[0] for row in expected if not row[3]] == [80, 130, 200, 201]
+    found = find_near_duplicates(documents(spark, texts), MinHash.tuned(3, 0.85), block_shingles=4_000)
+    assert_same_rows(found, expected)
+
+
+def test_twice_the_pages_of_one_template_cost_about_twice_the_sets(spark, monkeypatch):
+    compare, n_dealt = near_duplicates._compare, []
+
+    def counting(members, *others):
+        n_dealt[-1] += members.selectExpr("sum(size(partners))").first()[0]
+        return compare(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    for n_pages in (400, 800):
+        n_dealt.append(0)
+        pages = documents(spark, templated(n_pages))
+        assert find_near_duplicates(pages, MinHash.tuned(3, 0.85), block_shingles=10_000).where("NOT kept").isEmpty()
+    assert n_dealt[1] <= 2.2 * n_dealt[0]
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "", ODD_TEXTS[-1] + " tail", "ha " * 9]
     found = find_near_duplicates(with_clashing_columns(documents(spark, texts)))
