@@ -97,7 +97,7 @@ def train_best(
 
     def compete(algorithm: str) -> tuple[Classifier, int]:
         resumes = resume and algorithm == LinearSvm.algorithm
-        fit = partial(_refit_svm, run, f"{name}_{SOLVER_STATE}") if resumes else ALGORITHMS[algorithm].fit
+        fit = partial(refit_svm, run, name=name) if resumes else ALGORITHMS[algorithm].fit
         classifier = fit(training, **(settings or {}).get(algorithm, {}))
         return classifier, accuracy(classifier.predict(test)).n_correct
 
@@ -143,8 +143,9 @@ def naive_bayes_on_holdout(documents: DataFrame, key: str, share: float = TEST_S
     return classifier.predict(examples).withColumn("is_test", is_test)
 
 
-def _refit_svm(run: Run, name: str, training: TrainingSet, **options: Any) -> LinearSvm:
-    draft = run.workspace.datasets.draft(name)
+def refit_svm(run: Run, training: TrainingSet, name: str = MODEL, **options: Any) -> LinearSvm:
+    """Fit the SVM from the solver state last stored for the model ``name``, if any, and store the new state."""
+    draft = run.workspace.datasets.draft(f"{name}_{SOLVER_STATE}")
     start = LinearSvm.load(draft.previous, draft.previous.details) if draft.previous else None
     fitted = LinearSvm.fit(training, start=start, **options)
     draft.publish(run.tags, fitted.save(draft))

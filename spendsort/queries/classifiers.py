@@ -11,9 +11,11 @@ from spendsort.models.pairwise import PairwiseSvm
 from spendsort.models.replay import replay_retraining
 from spendsort.models.svm import LinearSvm
 from spendsort.models.text_model import ALGORITHMS, TextModel
+from spendsort.operators.documents import non_empty
 from spendsort.operators.evaluation import accuracy, confusion
 from spendsort.operators.splits import exact_holdout, stable_holdout
 from spendsort.plans import training
+from spendsort.plans.preparation import TrainingMatrix, prepare_training
 from spendsort.plans.training import SEED, TEST_SHARE, Contest
 from spendsort.queries.inputs import stored_training_matrix
 from spendsort.session import materialize
@@ -72,6 +74,28 @@ def linear_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return LinearSvm.fit(examples, calibrate=False).parameters().withColumnRenamed("label", "category_l4")
 
 
+def resumed_svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's term weights after a refit on all examples, resumed from a stored fit without the newest month.
+
+    ``n_passes`` is what the refit took, and ``n_earlier_passes`` what the first fit took; null if it had no examples.
+    """
+    run, profile = Run.scratch(spark), read_profile(spark, data_dir)
+    items, month = read_spread(spark, data_dir, "labelled_items"), utc_period_start("added_at", "month")
+    (newest,) = read_table(spark, data_dir, "labelled_items").agg(F.max(month)).first()
+
+    def refit(known: DataFrame) -> LinearSvm:
+        matrix = TrainingMatrix.load(prepare_training(run, known, profile))
+        examples = TrainingSet.of(training.labelled_rows(matrix), matrix.key, matrix.features.vocabulary)
+        return training.refit_svm(run, examples, calibrate=False)
+
+    earlier = items.where(month < F.lit(newest))
+    has_examples = not non_empty(profile.documents(earlier.dropna(subset="category_l4"))).isEmpty()
+    n_earlier_passes = refit(earlier).n_passes if has_examples else None
+    resumed = refit(items)
+    passes = {"n_passes": F.lit(resumed.n_passes), "n_earlier_passes": F.lit(n_earlier_passes).cast("int")}
+    return resumed.parameters().withColumnRenamed("label", "category_l4").withColumns(passes)
+
+
 def softmax_boosting_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boost 100 rounds of trees on all examples under one softmax loss, store them and list the stored nodes."""
     return _stored_on_all_examples(spark, data_dir, "XGB").nodes().withColumnRenamed("label", "category_l4")

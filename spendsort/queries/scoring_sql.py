@@ -16,6 +16,8 @@ NAIVE_BAYES_LINE_SCORES = f"""{WITH_SCORES}
 SELECT line_id, run_id, transaction_id, probability, predicted AS category_l4
 FROM scoring_items JOIN line_scores USING (line_id)"""
 
+PIPELINE_MODEL_SCORES = NAIVE_BAYES_LINE_SCORES
+
 CONFIDENCE_BY_CATEGORY = f"""{WITH_SCORES}
 SELECT run_id, predicted AS category_l4, count(*) AS n_lines, count(*) FILTER (n_known = 0) AS n_blind,
     avg(probability) AS mean_probability, min(probability) AS min_probability

@@ -21,7 +21,7 @@ from spendsort.operators.lookup import small_table
 from spendsort.operators.matrix import count_matrix, count_vectors, ordered_terms
 from spendsort.operators.vocabulary import fit_vocabulary
 from spendsort.plans.training import Contest
-from spendsort.queries.classifiers import linear_svm_weights
+from spendsort.queries.classifiers import linear_svm_weights, resumed_svm_weights
 from spendsort.session import materialize
 from tests.brute_force import Cleaner, frequent
 from tests.support import assert_same_rows, load, records, settings
@@ -248,7 +248,8 @@ def svm_lower_bound(counts, signs):
         residuals -= step * (kernel[up] - kernel[down])
 
 
-def test_svm_weights_come_within_five_percent_of_the_minimum(spark, data_dir):
+@pytest.mark.parametrize("query", [linear_svm_weights, resumed_svm_weights])
+def test_svm_weights_come_within_five_percent_of_the_minimum(spark, data_dir, query):
     cleaner = Cleaner(data_dir)
     items = load(data_dir, "labelled_items")
     pairs = [(cleaner.terms(item["item_description"]), item["category_l4"]) for item in items]
@@ -257,7 +258,7 @@ def test_svm_weights_come_within_five_percent_of_the_minimum(spark, data_dir):
     counts = np.array([[terms.count(term) for term in vocabulary] for terms, _ in pairs], float)
 
     fitted = defaultdict(dict)
-    for row in records(linear_svm_weights(spark, data_dir)):
+    for row in records(query(spark, data_dir)):
         fitted[row["category_l4"]][row["term"]] = row["weight"]
     assert fitted.keys() == {label for _, label in pairs}
     for category, own in fitted.items():

@@ -4,9 +4,14 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
+from spendsort.models.base import TrainingSet
 from spendsort.models.stages import CountClassifier, TermCleaner, TermVectorizer
 from spendsort.models.text_model import TextModel
+from spendsort.operators.documents import PROFILES, TextProfile
 from spendsort.operators.lookup import small_table
+from spendsort.plans.pipelines import load_pipeline, train_pipeline
+from spendsort.plans.preparation import TrainingMatrix, prepare_training
+from spendsort.plans.training import labelled_rows
 from tests.support import assert_same_rows, physical_plan
 from tests.test_models import PROFILE, QUICK, examples, fit, items, labelled
 
@@ -44,6 +49,20 @@ def test_an_unfitted_pipeline_can_be_saved_and_repeated_rows_survive_joins(items
     assert model.transform(lines).orderBy("id").collect() == expected
 
 
+@pytest.mark.parametrize("name", PROFILES)
+def test_each_stored_version_answers_as_the_model_of_its_own_matrix(spark, run, lines, name):
+    profile, expected = TextProfile.of(name, ["the"]), []
+    pairs = [("bolts bolt the nut", "a"), ("nut paper", None), ("the", "b"), (None, "b"), ("paper ring ring", "b")]
+    for known in (pairs, [*pairs, *[("rubber ring", "c")] * 3]):
+        items = labelled(spark, known).withColumnsRenamed({"id": "item_id", "label": "category_l4"})
+        train_pipeline(run, items, profile, "NB")
+        matrix = TrainingMatrix.load(prepare_training(run, items, profile))
+        model = fit("NB", TrainingSet.of(labelled_rows(matrix), matrix.key, matrix.features.vocabulary))
+        expected.append(TextModel(profile, model).predict(lines).select(ANSWERS))
+    assert_same_rows(load_pipeline(run.workspace, number=1).transform(lines).select(ANSWERS), expected[0])
+    assert_same_rows(load_pipeline(run.workspace).transform(lines).select(ANSWERS), expected[1])
+
+
 def test_a_wide_matrix_is_assembled_and_learned_but_fractions_are_refused(spark):
     rows = [(2, 1, 0, 7), (0, 0, 1, 8), (1, 1, 1, None)] * 3
     wide = small_table(spark, rows, "bolt double, nut int, pen int, category_l4 int")
