@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendsort.operators.lookup import SizedTable, lookup, stored
+from spendsort.operators.ordering import number_rows, running_total
 from spendsort.session import materialize
 from spendsort.sources.delimited import DEFAULT_ENCODING, ENCODINGS
 from spendsort.sources.lines import read_lines
@@ -61,6 +62,13 @@ class CsvScan:
         n_names = F.size(F.array_distinct("header"))
         return self.refusing(F.when(n_names == 0, NO_HEADER).when(n_names < F.size("header"), REPEATED_COLUMN))
 
+    def positioned(self) -> "CsvScan":
+        """Give each file ``n_earlier``: how many records the files before it hold, in the order of their paths."""
+        own = F.greatest(F.col("n_records") - 1, F.lit(0))
+        counted = running_total(number_rows(self.files.rows, ["file_path", "file_id"]), [], own, "n_so_far")
+        earlier = (F.col("n_so_far") - own).alias("n_earlier")
+        return replace(self, files=stored(counted.select(*self.files.rows.columns, earlier)))
+
     def file_rows(self) -> DataFrame:
         """The files' rows of a parsed table, with the header as their ``fields``."""
         record_no = F.lit(0).cast("long").alias("record_no")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from spendsort.sources.filesystem import FileSystem
 
@@ -54,14 +54,12 @@ def read_delimited(
     encoding: str = DEFAULT_ENCODING,
     schema: StructType | str | None = None,
     multi_line: bool = True,
-    malformed: str | None = None,
 ) -> DataFrame:
     """Read a delivered file, or the CSV files of a folder, in one of the :data:`ENCODINGS`.
 
-    A file with another header is an error. So is a record with the wrong number of fields, unless
-    ``malformed`` names a column for its ``file_path`` and ``record``; Spark counts the fields only where
-    all columns are read. Without a ``schema`` all columns are text, so ids keep their leading zeros. Turn
-    ``multi_line`` off if no value holds a line break: Spark can then split a large file among tasks.
+    A file with another header is an error. So is a record with the wrong number of fields, which Spark counts
+    only where all columns are read. Without a ``schema`` all columns are text, so ids keep their leading zeros.
+    Turn ``multi_line`` off if no value holds a line break: Spark can then split a large file among tasks.
     """
     if encoding not in ENCODINGS:
         raise ValueError(f"The encoding must be one of {sorted(ENCODINGS)}, not {encoding!r}.")
@@ -75,11 +73,6 @@ def read_delimited(
     )
     paths = path if FileSystem(spark, path).is_file(path) else f"{path.rstrip('/')}/{CSV_FILES}"
     rows = reader.csv(paths, schema, mode="FAILFAST")
-    if malformed:
-        marked = StructType([*rows.schema, StructField(malformed, StringType())])
-        rows = reader.csv(paths, marked, mode="PERMISSIVE", columnNameOfCorruptRecord=malformed)
-        details = F.struct(F.col("_metadata.file_path"), F.col(malformed).alias("record"))
-        rows = rows.withColumn(malformed, F.when(F.isnotnull(malformed), details))
     return _latin1_to_windows1252(rows) if is_windows else rows
 
 

@@ -3,25 +3,37 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendsort.functions.arrays import string_array
 from spendsort.session import materialize, spread
-from spendsort.sources.delimited import CSV_FILES, DEFAULT_ENCODING, read_delimited
+from spendsort.sources.csv_scan import CsvScan, split_fields
+from spendsort.sources.delimited import CSV_FILES, DEFAULT_ENCODING
 from spendsort.sources.filesystem import FileSystem
-from spendsort.sources.records import WRONG_FIELD_COUNT
+from spendsort.sources.listing import visible_files
+from spendsort.sources.records import MISSING_COLUMN, NO_HEADER, REPEATED_COLUMN, WRONG_FIELD_COUNT
 from spendsort.sources.workspace import Run
 
 logger = logging.getLogger(__name__)
 
 # The dataset that gets a version for each run that sets records aside.
 REJECTED_RECORDS = "rejected_records"
+
+_ITEM_COLUMNS = ("item_id", "item_description", "category_l4")
+_LINE_COLUMNS = ("line_id", "run_id", "transaction_id", "item_description")
 _PARQUET_FILES = "*.parquet"
+_CSV_AT_TOP = r"\A[^/]*\.(csv|CSV|csv\.gz)\z"
+_FILES_NAMED_IN_ERROR = 5
+
+
+class UnreadableInputError(ValueError):
+    """Some delivered files can't be used, so a run would train on or score only a part of its input."""
 
 
 def read_items(run: Run, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Rows with ``Item Description`` and ``Category L4``, given an ``item_id`` if they have none."""
-    return with_key(_read(run, path, encoding), "item_id")
+    return _read(run, path, encoding, _ITEM_COLUMNS)
 
 
 def read_lines(run: Run, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
@@ -29,7 +41,7 @@ def read_lines(run: Run, path: str, encoding: str = DEFAULT_ENCODING) -> DataFra
 
     Unless they name their own runs, they form one batch under this run's id.
     """
-    lines = with_key(_read(run, path, encoding), "line_id")
+    lines = _read(run, path, encoding, _LINE_COLUMNS)
     return lines if "run_id" in lines.columns else lines.withColumn("run_id", F.lit(run.id))
 
 
@@ -41,33 +53,70 @@ def with_key(scan: DataFrame, key: str) -> DataFrame:
     return spread(scan, key)
 
 
-def _read(run: Run, path: str, encoding: str) -> DataFrame:
+def _read(run: Run, path: str, encoding: str, wanted: tuple[str, ...]) -> DataFrame:
     """A file, or a folder's CSV and Parquet files and no others, with the columns that both formats have.
 
-    Column names come back in lower case, with underscores for spaces.
+    Column names come back in lower case, with underscores for spaces. The first ``wanted`` one is the key.
     """
-    spark, pieces = run.workspace.spark, []
+    spark, key, pieces = run.workspace.spark, wanted[0], []
     files = FileSystem(spark, path)
     if files.holds(path, _PARQUET_FILES):
         pieces.append(spark.read.option("pathGlobFilter", _PARQUET_FILES).parquet(path))
     elif path.endswith(".parquet"):
         pieces.append(spark.read.parquet(path))
     if files.holds(path, CSV_FILES) or (files.is_file(path) and not pieces):
-        pieces.append(_sound_records(run, read_delimited(spark, path, encoding, malformed="_malformed")))
+        listing = visible_files(spark, path, encoding)
+        listing = listing if files.is_file(path) else listing.where(F.col("file_path").rlike(_CSV_AT_TOP))
+        records = _csv_records(run, CsvScan.of(listing), wanted)
+        if not pieces and key not in records.columns:
+            return spread(records.withColumnRenamed("position", key), key)
+        pieces.append(records.drop("position"))
     if not pieces:
         raise FileNotFoundError(f"{path} holds no .csv or .parquet file.")
 
     pieces = [rows.toDF(*(name.lower().replace(" ", "_") for name in rows.columns)) for rows in pieces]
     shared = set.intersection(*(set(rows.columns) for rows in pieces))
-    return reduce(DataFrame.unionByName, (rows.drop(*(set(rows.columns) - shared)) for rows in pieces))
+    return with_key(reduce(DataFrame.unionByName, (rows.drop(*(set(rows.columns) - shared)) for rows in pieces)), key)
 
 
-def _sound_records(run: Run, marked: DataFrame) -> DataFrame:
-    """Store the malformed records, if any, with their reason, and return the others."""
-    # Spark notices a wrong number of fields only while it reads all of them, which storing the rows ensures.
-    marked = materialize(marked)
-    bad = marked.where(F.isnotnull("_malformed")).select("_malformed.*", F.lit(WRONG_FIELD_COUNT).alias("problem"))
+def _csv_records(run: Run, scan: CsvScan, wanted: tuple[str, ...]) -> DataFrame:
+    """The ``wanted`` columns that the files have, in any order, with null for an empty field.
+
+    A record's ``position`` counts through the files in the order of their paths. It is the same on any
+    cluster, and so is a split that is drawn from it. Malformed records are stored with their reason.
+    """
+    scan = scan.refusing(F.when(F.size("header") == 0, NO_HEADER))
+    names = _agreed_names(scan, wanted)
+    places = F.transform(string_array(names), lambda name: F.array_position(_plain_header(), name).cast("int") - 1)
+    records = scan.positioned().records(places.alias("places"), "n_earlier")
+    split = records.withColumn("fields", split_fields(F.col("text")))
+
+    is_sound = F.size("fields") == F.col("width")
+    fields = (F.get("fields", F.col("places")[number]) for number in range(len(names)))
+    values = (F.nullif(field, F.lit("")).alias(name) for field, name in zip(fields, names, strict=True))
+    misfit = F.when(~is_sound, F.struct("file_path", "record_no", F.col("text").alias("record"))).alias("misfit")
+    marked = materialize(split.select((F.col("n_earlier") + F.col("record_no")).alias("position"), *values, misfit))
+
+    bad = marked.where(F.isnotnull("misfit")).select("misfit.*", F.lit(WRONG_FIELD_COUNT).alias("problem"))
     if n_bad := bad.count():
         version = run.workspace.datasets.draft(REJECTED_RECORDS).write("rows", bad).publish(run.tags)
         logger.warning("%d malformed records were set aside in %s.", n_bad, version.paths()[0])
-    return marked.where(F.isnull("_malformed")).drop("_malformed")
+    return marked.where(F.isnull("misfit")).drop("misfit")
+
+
+def _agreed_names(scan: CsvScan, wanted: tuple[str, ...]) -> list[str]:
+    """The ``wanted`` names that occur in any header. Every file that isn't blank must then have each of them once."""
+    files = scan.files.rows.where(~F.col("problem").eqNullSafe(NO_HEADER))
+    files = files.withColumn("names", F.filter(_plain_header(), lambda name: name.isin(*wanted)))
+    found = {name for (name,) in files.select(F.explode("names")).distinct().collect()}
+
+    n_names = F.size(F.array_distinct("names"))
+    misnamed = F.when(n_names < F.size("names"), REPEATED_COLUMN).when(n_names < max(len(found), 1), MISSING_COLUMN)
+    faulty = files.select("file_path", F.coalesce("problem", misnamed)).dropna().orderBy("file_path")
+    if faults := faulty.take(_FILES_NAMED_IN_ERROR):
+        raise UnreadableInputError("Can't read " + ", ".join(f"{path} ({problem})" for path, problem in faults))
+    return [name for name in wanted if name in found or not found]
+
+
+def _plain_header() -> Column:
+    return F.transform("header", lambda title: F.translate(F.lower(title), " ", "_"))
