@@ -74,7 +74,7 @@ class BoostedTrees(Classifier):
         shards = materialize(rows.mapInArrow(partial(_as_shards, settings.n_classes), packed))
 
         n_shards, n_bytes = shards.agg(F.count("*"), F.sum(F.octet_length("columns"))).first()
-        # A pass returns a fraction of the cells' size for each class.
+        # A pass returns about the cells' size for each class, and less as the shards grow.
         is_held = settings.n_classes * n_bytes <= broadcast_limit(shards.sparkSession)
         if is_held and n_shards == 1:
             trees = shards.mapInArrow(partial(_boost_lone_shard, settings), _NODES).toArrow()
@@ -130,19 +130,19 @@ def _as_shards(n_classes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _boost(shards: DataFrame, settings: _Settings, is_held: bool) -> Iterator[pa.RecordBatch]:
-    pending, schema = [], StructType.fromDDL(SUMS)
+    pending, guesses, schema = [], {}, StructType.fromDDL(SUMS)
 
-    def make_pass(stage: Stage, asked: Asked | None) -> DataFrame:
-        return shards.mapInArrow(partial(_sum_shards, pending, settings.grid, stage, asked), schema)
+    def make_pass(stage: Stage, *requests: Asked | None) -> DataFrame:
+        return shards.mapInArrow(partial(_sum_shards, pending, settings.grid, stage, requests), schema)
 
     for number in range(settings.stages):
         if len(pending) == _STAGES_PER_CHECKPOINT:
             shards, pending = materialize(shards.mapInArrow(partial(_carry_scores, pending), shards.schema)), []
         if is_held:
-            grown = settings.growth().in_memory(lambda stage, asked: make_pass(stage, asked).toArrow())
+            grown = settings.growth().in_memory(lambda *request: make_pass(*request).toArrow(), guesses)
         else:
             grown = settings.growth().in_tables(make_pass)
-        pending = [*pending, grown.stage]
+        pending, guesses = [*pending, grown.stage], grown.leaders
         yield _as_nodes(number, grown)
 
 
@@ -150,19 +150,25 @@ def _boost_lone_shard(settings: _Settings, batches: Iterable[pa.RecordBatch]) ->
     """A few thousand examples make one shard. Its task has no other's sums to wait for, and so needs no further job."""
     for shard in Shard.unpack(batches):
 
-        def make_pass(stage: Stage, asked: Asked | None) -> pa.Table:
-            return pa.table(shard.sums(settings.grid, stage, asked))
+        def make_pass(stage: Stage, *requests: Asked | None) -> pa.Table:
+            return pa.Table.from_batches(shard.sums(settings.grid, stage, asked) for asked in requests)
 
+        guesses = {}
         for number in range(settings.stages):
-            grown = settings.growth().in_memory(make_pass)
-            shard = shard.after([grown.stage])
+            grown = settings.growth().in_memory(make_pass, guesses)
+            shard, guesses = shard.after([grown.stage]), grown.leaders
             yield _as_nodes(number, grown)
 
 
 def _sum_shards(
-    pending: Sequence[Stage], grid: float, stage: Stage, asked: Asked | None, batches: Iterable[pa.RecordBatch]
+    pending: Sequence[Stage],
+    grid: float,
+    stage: Stage,
+    requests: Sequence[Asked | None],
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    return (shard.after(pending).sums(grid, stage, asked) for shard in Shard.unpack(batches))
+    current = (shard.after(pending) for shard in Shard.unpack(batches))
+    return (shard.sums(grid, stage, asked) for shard in current for asked in requests)
 
 
 def _carry_scores(pending: Sequence[Stage], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

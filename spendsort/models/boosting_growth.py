@@ -4,7 +4,7 @@ A node's *histogram* holds, for every question, the summed gradient, curvature a
 that answer yes. Small histograms are held in memory, and large ones in a table. Both give the same trees.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -19,22 +19,34 @@ from spendsort.session import materialize
 
 _LEAF_PENALTY, _MIN_CURVATURE, _MIN_GAIN = 1.0, 1.0, 1e-6
 _KEYS, _SUMS = ["label", "node", "questions"], ["gradients", "curvatures", "sizes"]
+_ROOT = 1
 
 Number = TypeVar("Number", np.ndarray, Column)
 
 
 class _Branches(NamedTuple):
-    """Sums over some of a node's rows, each for one set of ``answers`` and the question at one of its ``places``."""
+    """Groups of a node's rows, by their ``answers``. Each has a span of a pass's ``questions`` and three ``sums``."""
 
     answers: np.ndarray
-    places: np.ndarray
-    sums: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    questions: np.ndarray
+    sums: list[np.ndarray]
 
     def where(self, is_kept: np.ndarray) -> "_Branches":
-        return _Branches(*(array.compress(is_kept, axis=-1) for array in self))
+        return _Branches(self.answers[is_kept], self.starts[is_kept], self.ends[is_kept], self.questions, self.sums)
 
-    def total(self, width: int) -> np.ndarray:
-        return np.array([np.bincount(self.places, own, width) for own in self.sums])
+    def distinct_questions(self) -> np.ndarray:
+        found = np.sort(self.questions.take(spans(self.starts, self.ends)[1]))
+        return found[np.diff(found, prepend=NO_QUESTION) > 0]
+
+    def histogram(self, questions: np.ndarray) -> np.ndarray:
+        """The sums over all groups for these ascending questions."""
+        _, entries = spans(self.starts, self.ends)
+        found = self.questions.take(entries)
+        places = questions.searchsorted(found, "right") - 1
+        places[questions.take(places) != found] = len(questions)
+        return np.array([np.bincount(places, own.take(entries), len(questions) + 1)[:-1] for own in self.sums])
 
 
 class _Node(NamedTuple):
@@ -46,6 +58,18 @@ class _Node(NamedTuple):
     sums: np.ndarray
     asked: list[int]
 
+    def gains(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the questions that may split the node, and what each would gain."""
+        gradients, curvatures, _ = self.sums
+        (usable,) = _is_allowed(curvatures, curvatures[0]).nonzero()
+        return usable, _gain(gradients[usable], curvatures[usable], gradients[0], curvatures[0])
+
+    def narrowed(self) -> "_Node":
+        """Drop the questions that can't split the node or any below it, and ask the best of the others."""
+        usable, gains = self.gains()
+        leading, kept = usable[np.argsort(-gains, kind="stable")[:MOST_QUESTIONS]], np.append(0, usable)
+        return _Node(*self[:2], self.questions[kept], self.sums.take(kept, axis=1), self.questions[leading].tolist())
+
 
 class Growth:
     """A stage in the making: the ``questions`` and the ``totals`` of the nodes so far, by class and node."""
@@ -53,28 +77,32 @@ class Growth:
     def __init__(self, n_classes: int, depth: int, rate: float):
         self.questions = np.full((n_classes, 2 << depth), NO_QUESTION)
         self.totals, self._depth, self._rate = np.zeros((3, *self.questions.shape)), depth, rate
+        self.leaders: dict[int, list[int]] = {}
 
     @property
     def stage(self) -> Stage:
         return Stage(self.questions.copy(), -self._rate * self.totals[0] / (self.totals[1] + _LEAF_PENALTY))
 
-    def in_memory(self, make_pass: Callable[[Stage, Asked | None], pa.Table]) -> "Growth":
-        """Ask each node's best few questions at once.
+    def in_memory(self, make_pass: Callable[..., pa.Table], guesses: Mapping[int, list[int]]) -> "Growth":
+        """Ask each node's best few questions at once. A pass takes the stage so far and one or more requests.
 
-        Sparse terms hardly compete for rows, so the splits below a node are mostly among those. Their
-        histograms then follow from the same pass, and six levels take about three passes.
+        Sparse terms hardly compete for rows, so the splits below a node are mostly among those, and their
+        histograms follow from the same pass. The pass that sums up the roots already asks them the ``guesses``
+        by class, which are the last stage's ``leaders``. A wrong guess costs a pass and never changes a tree.
         """
+        guessed = {(label, _ROOT): asked for label, asked in guesses.items()}
         waiting = []
-        for (label, number), (answers, found, sums) in _by_node(make_pass(self.stage, None)):
-            questions, places = np.unique(found, return_inverse=True)
-            waiting += self._settle(_Node(label, number, questions, _Branches(answers, places, sums).total(0), []))
+        for key, branches in _by_node(make_pass(self.stage, None, *_requests(guessed))):
+            whole = branches.where(branches.answers == 0)
+            questions = whole.distinct_questions()
+            root = _Node(*key, questions, whole.histogram(questions), []).narrowed()
+            self.leaders[root.label] = root.asked
+            waiting += self._settle(root._replace(asked=guessed.get(key, [])), branches.where(branches.answers != 0))
         while waiting:
-            entries = [(*node[:2], question, bit) for node in waiting for bit, question in enumerate(node.asked)]
             nodes, waiting = {node[:2]: node for node in waiting}, []
-            for key, (answers, found, sums) in _by_node(make_pass(self.stage, Asked(*np.array(entries).T))):
-                places = np.searchsorted(nodes[key].questions, found, "right") - 1
-                is_usable = nodes[key].questions[places] == found
-                waiting += self._settle(nodes[key], _Branches(answers, places, sums).where(is_usable))
+            requests = _requests({key: node.asked for key, node in nodes.items()})
+            for key, branches in _by_node(make_pass(self.stage, *requests)):
+                waiting += self._settle(nodes[key], branches)
         return self
 
     def in_tables(self, make_pass: Callable[[Stage, Asked | None], DataFrame]) -> "Growth":
@@ -105,27 +133,24 @@ class Growth:
             parts = parts.union(moved.select(F.inline(F.array(to_child(0, -1), to_child(1, 1)))))
         return self
 
-    def _settle(self, node: _Node, branches: _Branches | None = None) -> list[_Node]:
+    def _settle(self, node: _Node, branches: _Branches) -> list[_Node]:
         """Split a node and its descendants as far as the answers reach. Returns the nodes that need another pass."""
         totals = self.totals[:, node.label, node.number] = node.sums[:, 0]
-        gains = np.where(_is_allowed(node.sums[1], totals[1]), _gain(*node.sums[:2], *totals[:2]), -np.inf)
-        best = gains.argmax()
-        if gains[best] < _MIN_GAIN:
+        usable, gains = node.gains()
+        if gains.max(initial=0) < _MIN_GAIN:
             return []
-        question, yes = node.questions[best], node.sums[:, best]
+        best = usable[gains.argmax()]
+        question, yes = node.questions.item(best), node.sums[:, best]
         ends_here = 2 * node.number >= 1 << self._depth or max(yes[1], totals[1] - yes[1]) < 2 * _MIN_CURVATURE
         if not ends_here and question not in node.asked:
-            usable = np.flatnonzero(gains > -np.inf)
-            leading = usable[np.argsort(-gains[usable], kind="stable")[:MOST_QUESTIONS]]
-            kept = np.append(0, usable)
-            return [_Node(*node[:2], node.questions[kept], node.sums[:, kept], node.questions[leading].tolist())]
+            return [node.narrowed()]
 
         self._split(node.label, node.number, question, yes)
         if ends_here:
             return []
         says_yes = branches.answers >> node.asked.index(question) & 1 == 1
         taken = branches.where(says_yes)
-        moved = taken.total(len(node.questions))
+        moved = taken.histogram(node.questions)
         return [
             *self._settle(node._replace(number=2 * node.number, sums=node.sums - moved), branches.where(~says_yes)),
             *self._settle(node._replace(number=2 * node.number + 1, sums=moved), taken),
@@ -150,15 +175,20 @@ class Growth:
         return number_array(values.ravel().tolist(), kind)[place.cast("int")]
 
 
-def _by_node(table: pa.Table) -> Iterator[tuple[tuple[int, int], tuple[np.ndarray, ...]]]:
-    """For each class and node of a pass, the answers, questions and sums that came from all shards."""
+def _requests(asked: Mapping[tuple[int, int], list[int]]) -> list[Asked]:
+    """One request for these questions by class and node, or none if there are none."""
+    entries = [(*node, question, bit) for node, own in asked.items() for bit, question in enumerate(own)]
+    return [Asked(*np.array(entries).T)] if entries else []
+
+
+def _by_node(table: pa.Table) -> Iterator[tuple[tuple[int, int], _Branches]]:
+    """For each class and node of a pass, the groups of rows that came from all shards."""
     labels, nodes, answers = (table[name].to_numpy() for name in ("label", "node", "answers"))
     lists = [table[name].combine_chunks() for name in ("questions", *_SUMS)]
     offsets, (questions, *sums) = lists[0].offsets.to_numpy(), (own.values.to_numpy() for own in lists)
     for label, node in sorted(set(zip(labels.tolist(), nodes.tolist(), strict=True))):
         rows = np.flatnonzero((labels == label) & (nodes == node))
-        owners, entries = spans(offsets[rows], offsets[rows + 1])
-        yield (label, node), (answers[rows][owners], questions[entries], np.array([own[entries] for own in sums]))
+        yield (label, node), _Branches(answers[rows], offsets[rows], offsets[rows + 1], questions, sums)
 
 
 def _is_allowed(curvature: Number, node_curvature: Number) -> Number:

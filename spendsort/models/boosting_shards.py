@@ -19,7 +19,7 @@ SUMS = (
     "label long, node long, answers long, questions array<long>, "
     "gradients array<double>, curvatures array<double>, sizes array<double>"
 )
-MOST_QUESTIONS = 16
+MOST_QUESTIONS = 32
 
 RowFinder = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
