@@ -73,11 +73,13 @@ class CollisionIndex:
         widened to whole steps, which can only add collisions.
         """
         reach = _REACH * radii + _ROUNDING
-        windows = (
-            before[lowest.searchsorted(centres + reach, "right")] ^ before[highest.searchsorted(centres - reach)]
-            for lowest, highest, before, centres in zip(self.lowest, self.highest, self.before, queries, strict=True)
-        )
-        counts = _binary_sum(windows)
+
+        def window(lowest: np.ndarray, highest: np.ndarray, before: np.ndarray, centres: np.ndarray) -> np.ndarray:
+            inside = before.take(lowest.searchsorted(centres + reach, "right"), axis=0)
+            inside ^= before.take(highest.searchsorted(centres - reach), axis=0)
+            return inside
+
+        counts = _binary_sum(map(window, self.lowest, self.highest, self.before, queries))
         reached = tied = np.tile(self.before[0, -1], (len(radii), 1))
         for place, digits in enumerate(counts):
             reached = reached & digits if threshold >> place & 1 else reached | digits
@@ -96,14 +98,21 @@ def members_of(bits: np.ndarray) -> np.ndarray:
 
 
 def _binary_sum(addends: Iterable[np.ndarray]) -> list[np.ndarray]:
-    """Count, for each bit, the sets that have it, by carry-save adders. Gives a set per digit, the lowest first."""
+    """Count, for each bit, the sets that have it, by carry-save adders. Gives a set per digit, the lowest first.
+
+    The addends are overwritten, as allocating would cost more than adding.
+    """
     waiting: list[list[np.ndarray]] = [[]]
 
     def add(bits: np.ndarray, place: int) -> None:
         while len(waiting[place]) == 2:
-            one, other = waiting[place]
-            odd = one ^ other
-            waiting[place], bits, place = [odd ^ bits], one & other | odd & bits, place + 1
+            carry, odd = waiting[place]
+            odd ^= carry
+            carry ^= bits
+            carry |= odd
+            bits ^= odd
+            carry ^= bits
+            waiting[place], bits, place = [bits], carry, place + 1
             waiting.extend([[]] * (place == len(waiting)))
         waiting[place].append(bits)
 

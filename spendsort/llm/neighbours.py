@@ -133,12 +133,15 @@ class _Best:
         self.ids, self.scores = np.full((len(queries.ids), k), _NO_ID), np.full((len(queries.ids), k), -np.inf)
 
     def verify(self, query: int, piece: _Vectors, candidates: np.ndarray) -> None:
-        candidates = candidates[piece.ids[candidates] != self._queries.ids[query]]
         # Unlike a BLAS product, this sums every row in the same order, so equal vectors tie exactly.
-        scores = np.einsum("ij,j->i", piece.values[candidates], self._queries.values[query])
-        ids, scores = np.append(self.ids[query], piece.ids[candidates]), np.append(self.scores[query], scores)
-        k = self.ids.shape[1]
-        leading = np.flatnonzero(~(scores < np.partition(scores, -k)[-k]))
+        scores = np.einsum("ij,j->i", piece.values.take(candidates, axis=0), self._queries.values[query])
+        ids, k = piece.ids.take(candidates), self.ids.shape[1]
+        (rivals,) = (~(scores < self.scores[query, -1]) & (ids != self._queries.ids[query])).nonzero()
+        if not len(rivals):
+            return
+        ids = np.concatenate([self.ids[query], ids[rivals]])
+        scores = np.concatenate([self.scores[query], scores[rivals]])
+        (leading,) = (~(scores < np.partition(scores, -k)[-k])).nonzero()
         chosen = leading[np.lexsort((ids[leading], -scores[leading]))[:k]]
         self.ids[query], self.scores[query] = ids[chosen], scores[chosen]
 
