@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from spendsort.llm.merges import NO_MERGE, MergeTable, leftmost_disjoint
 from spendsort.llm.pretokens import pre_tokenize
-from spendsort.llm.ragged import BATCH_BYTES, Ragged, as_column, as_struct, in_small_batches, map_texts, opens_run
+from spendsort.llm.ragged import Ragged, as_column, as_struct, map_shards, opens_run
 
-# A larger shard repeats more of its words, but takes about fifteen times its size in memory.
-SHARD_BYTES = BATCH_BYTES
+# A larger shard repeats more of its words, but takes about ten times its size in memory.
+SHARD_BYTES = 8 << 20
 # Stands between words and where a token has been merged into its left neighbour. It pairs with nothing.
 _GAP = -1
-_POSITIONS_AT_ONCE = 1 << 18
+_POSITIONS_AT_ONCE, _WORDS_AT_ONCE = 1 << 18, 1 << 16
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class BytePairCodec:
         The names of special tokens are ordinary text. The ids don't depend on ``shard_bytes``.
         Repeated texts get equal ids. No other column is read, so none can clash, and an empty table stays empty.
         """
-        return map_texts(lambda shard: self.encode_shard(shard).as_lists(), text, "array<int>", shard_bytes)
+        return map_shards(lambda shard: map(Ragged.as_lists, self._id_pieces(shard)), text, "array<int>", shard_bytes)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that each array of ids stands for. Nulls stand for none; an unknown id is an error."""
@@ -70,22 +70,26 @@ class BytePairCodec:
     def round_trip(self, text: Column | str) -> Column:
         """The ``ids`` of :meth:`encode` and the bytes ``decoded`` from them, in one worker and shard by shard."""
 
-        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for shard in (shard for batch in batches for shard in Ragged.of_texts(batch).pieces(SHARD_BYTES)):
-                for ids in self.encode_shard(shard).pieces():
-                    yield as_struct(ids=ids.as_lists(), decoded=self.decode_shard(ids))
+        def there_and_back(shard: Ragged) -> Iterator[pa.Array]:
+            return (as_struct(ids=ids.as_lists(), decoded=self.decode_shard(ids)) for ids in self._id_pieces(shard))
 
-        return F.arrow_udf(there_and_back, "struct<ids: array<int>, decoded: binary>")(in_small_batches(text))
+        return map_shards(there_and_back, text, "struct<ids: array<int>, decoded: binary>", SHARD_BYTES)
 
     def encode_shard(self, texts: Ragged) -> Ragged:
-        uses, words = pre_tokenize(texts)
-        tokens = _replay(words, self.merges).take(uses.values)
-        return Ragged(tokens.values, tokens.offsets[uses.offsets])
+        return Ragged.joined(self._id_pieces(texts))
 
     def decode_shard(self, ids: Ragged) -> pa.Array:
         spelled = Ragged.of_texts(self.tokens.as_binaries().take(pa.array(ids.values, pa.int32(), from_pandas=True)))
         return Ragged(spelled.values, spelled.offsets[ids.offsets]).as_binaries().cast(pa.binary())
 
+    def _id_pieces(self, texts: Ragged) -> Iterator[Ragged]:
+        """Replay the merges once, and give the ids a few texts at a time, as they outweigh the texts."""
+        uses, words = pre_tokenize(texts)
+        by_word = _replay(words, self.merges)
+        for piece in uses.pieces(_WORDS_AT_ONCE):
+            tokens = by_word.take(piece.values)
+            yield Ragged(tokens.values, tokens.offsets[piece.offsets])
+
 
 class _PairIndex:
     """From a merge's rank to the positions where its pair starts. Outdated entries are dropped when read."""
@@ -123,10 +127,15 @@ class _PairIndex:
 def _replay(words: Ragged, merges: MergeTable) -> Ragged:
     """The tokens of each word. All words lie in one doubly linked list, with a gap on either side of each."""
     tokens = np.insert(merges.byte_tokens[words.values], words.offsets, _GAP)
-    positions = np.arange(len(tokens), dtype=np.int32)
-    before, after = positions - 1, positions + 1
+    _merge_in_place(tokens, merges)
+    survivors = np.flatnonzero(tokens != _GAP)
+    return Ragged(tokens[survivors], np.searchsorted(survivors, words.offsets + np.arange(len(words) + 1)))
+
+
+def _merge_in_place(tokens: np.ndarray, merges: MergeTable) -> None:
+    before, after = (np.arange(step, len(tokens) + step, dtype=np.int32) for step in (-1, 1))
     index = _PairIndex(len(tokens))
-    for part in np.array_split(positions[:-1], len(positions) // _POSITIONS_AT_ONCE + 1):
+    for part in np.array_split(before[1:], len(tokens) // _POSITIONS_AT_ONCE + 1):
         index.put(part, merges.rank(tokens[part], tokens[part + 1]))
     while index:
         rank, lefts = index.pop_lowest()
@@ -140,6 +149,3 @@ def _replay(words: Ragged, merges: MergeTable) -> Ragged:
         index.drop(rights)
         touched = np.concatenate([before[lefts], lefts])
         index.put(touched, merges.rank(tokens[touched], tokens[np.concatenate([lefts, followers])]))
-
-    survivors = np.flatnonzero(tokens != _GAP)
-    return Ragged(tokens[survivors], np.searchsorted(survivors, words.offsets + np.arange(len(words) + 1)))

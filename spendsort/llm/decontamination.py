@@ -26,7 +26,7 @@ from spendsort.llm.ragged import (
     Spans,
     as_struct,
     byte_table,
-    map_texts,
+    map_shards,
     offsets_of,
     opens_run,
     owners_of,
@@ -76,7 +76,7 @@ def find_contamination(
         raise ValueError("A window has at least one word.")
     rows = documents.select(F.struct("*").alias("document"))
     content, blocks = F.col("document")[text], _blocks(benchmark, block_bytes)
-    search = map_texts(lambda shard: _search_shard(shard, blocks(), window), content, _FOUND, SHARD_BYTES)
+    search = map_shards(lambda shard: [_search_shard(shard, blocks(), window)], content, _FOUND, SHARD_BYTES)
     found = rows.select("document", search.alias("found")).select("document", "found.*")
 
     # The matches ascend by start and by end, so each adds the words beyond the end of the one before.

@@ -16,15 +16,20 @@ def pre_tokenize(texts: Ragged) -> tuple[Ragged, Ragged]:
 
     The distinct matches are sorted, so that those which merge alike lie close together in memory.
     """
-    matches, counts = [], []
-    for piece in texts.pieces():
-        edges = np.flatnonzero(_boundaries(piece))
-        matches.append(Ragged(piece.values, edges).as_binaries())
-        counts.append(np.diff(np.searchsorted(edges, piece.offsets)))
-    encoded = pa.concat_arrays(matches).dictionary_encode()
-    order = pc.sort_indices(encoded.dictionary).to_numpy()
-    uses = Ragged(np.argsort(order).astype(np.int32)[encoded.indices.to_numpy()], offsets_of(np.concatenate(counts)))
-    return uses, Ragged.of_texts(encoded.dictionary.take(order))
+    uses, dictionaries = zip(*map(_numbered_matches, texts.pieces()), strict=True)
+    matches = pa.concat_arrays(dictionaries)
+    places = pc.rank(matches, tiebreaker="dense").to_numpy().astype(np.int32) - 1
+    by_piece = Ragged(places, offsets_of([len(own) for own in dictionaries]))
+    renumbered = np.concatenate([own[piece.values] for own, piece in zip(by_piece, uses, strict=True)])
+    offsets = offsets_of(np.concatenate([piece.lengths for piece in uses]))
+    return Ragged(renumbered, offsets), Ragged.of_texts(matches.take(np.unique(places, return_index=True)[1]))
+
+
+def _numbered_matches(texts: Ragged) -> tuple[Ragged, pa.Array]:
+    """The matches of one piece, and the distinct ones. Numbering piece by piece spares a copy of all the texts."""
+    edges = np.flatnonzero(_boundaries(texts))
+    encoded = Ragged(texts.values, edges).as_binaries().dictionary_encode()
+    return Ragged(encoded.indices.to_numpy(), np.searchsorted(edges, texts.offsets)), encoded.dictionary
 
 
 def _boundaries(texts: Ragged) -> np.ndarray:

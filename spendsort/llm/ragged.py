@@ -1,9 +1,9 @@
 """Batches of texts as flat NumPy arrays, so that tasks loop over neither bytes nor words in Python."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 # Work arrays take some dozen times the size of their texts, so batches are worked off in pieces.
 PIECE_BYTES = 1 << 20
 _ROWS_AT_ONCE = 1 << 15
+_PIECES_PER_SHARD = 32
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 _SPACES = r"[\t-\r\x{85}\p{Z}]"
@@ -45,6 +46,12 @@ class Ragged:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths))
 
+    @classmethod
+    def joined(cls, parts: Iterable["Ragged"]) -> "Ragged":
+        """The rows of one or more parts, in their order."""
+        values, lengths = zip(*((part.values, part.lengths) for part in parts), strict=True)
+        return cls(np.concatenate(values), offsets_of(np.concatenate(lengths)))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -130,6 +137,40 @@ def map_texts(
     return F.arrow_udf(per_text, result_type)(in_small_batches(text))
 
 
+def map_shards(
+    compute: Callable[[Ragged], Iterable[pa.Array]], text: Column | str, result_type: str, shard_bytes: int
+) -> Column:
+    """Like :func:`map_texts`, for work that pays only on more text than a batch holds.
+
+    The worker gathers each shard, and ``compute`` may answer in parts, so the JVM buffers neither whole.
+    """
+
+    def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return chain.from_iterable(map(compute, gathered(batches, shard_bytes)))
+
+    return F.arrow_udf(per_text, result_type)(in_small_batches(text))
+
+
+def gathered(batches: Iterable[pa.Array], shard_bytes: int) -> Iterator[Ragged]:
+    """All texts, whole and in order, in shards of about ``shard_bytes``. Offsets count, so empty texts fill one too."""
+    waiting, n_bytes = [], 0
+
+    def close() -> Ragged:
+        shard = Ragged.joined(waiting)
+        waiting.clear()
+        return shard
+
+    for batch in batches:
+        for piece in Ragged.of_texts(batch).pieces(shard_bytes // _PIECES_PER_SHARD + 1):
+            waiting.append(piece)
+            n_bytes += piece.values.nbytes + piece.offsets.nbytes
+            if n_bytes >= shard_bytes:
+                n_bytes = 0
+                yield close()
+    if waiting:
+        yield close()
+
+
 def in_small_batches(text: Column | str) -> Column:
     """A text column for a Python worker. Unless the session sets its own limit, batches get a modest one.
 

@@ -18,9 +18,9 @@ from pyspark.sql import Column
 
 from spendsort.llm.merges import NO_MERGE, MergeTable, leftmost_disjoint
 from spendsort.llm.pretokens import pre_tokenize
-from spendsort.llm.ragged import BATCH_BYTES, Ragged, map_texts, offsets_of, reduce_rows
+from spendsort.llm.ragged import Ragged, map_shards, offsets_of, reduce_rows
 
-_SYMBOLS_AT_ONCE = 1 << 18
+_BATCH_BYTES, _SYMBOLS_AT_ONCE = 8 << 20, 1 << 18
 # The bytes that a vocabulary file writes as themselves. The others take the characters from U+0100 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -64,7 +64,7 @@ class TokenCounter:
         The name of a special token counts as one token. None is added at either end.
         Repeated texts get equal counts. No other column is read, so none can clash, and an empty table stays empty.
         """
-        return map_texts(lambda batch: pa.array(self.count_batch(batch)), text, "long", BATCH_BYTES)
+        return map_shards(lambda batch: [pa.array(self.count_batch(batch))], text, "long", _BATCH_BYTES)
 
     def count_batch(self, texts: Ragged) -> np.ndarray:
         special = re.compile(b"|".join(map(re.escape, self.special_tokens)) or b"(?!)")

@@ -19,6 +19,8 @@ from spendsort.llm.ragged import (
     Ragged,
     Spans,
     character_classes,
+    gathered,
+    map_shards,
     map_texts,
     reduce_rows,
 )
@@ -70,5 +72,25 @@ def test_batches_are_small_unless_the_session_says_otherwise(spark, own_limit, l
         assert max(spark.range(0, 200, 1, 1).select(sizes).collect())[0] == pytest.approx(largest, abs=100_000)
 
 
+@given(st.lists(TEXTS, max_size=5), st.integers(1, 200))
+def test_shards_hold_all_texts_whole_and_in_order(batches, size):
+    shards = gathered((pa.array(batch, pa.string()) for batch in batches), size)
+    assert [text for shard in shards for text in shard.strings()] == [text or "" for own in batches for text in own]
+
+
+def test_empty_texts_do_not_pile_up_in_one_shard():
+    assert [len(shard) for shard in gathered([pa.nulls(100, pa.string())] * 6, 1_600)] == [200] * 3
+
+
+def test_a_shard_spans_many_batches_and_its_answers_meet_their_rows(spark):
+    def described(shard):
+        return (pa.array([[int(text), len(shard)] for text in piece.strings()]) for piece in shard.pieces(3_000))
+
+    with settings(spark, {BATCH_SETTING: "1000"}):
+        found = map_shards(described, F.lpad("id", 1_000, "0"), "array<long>", 40_000)
+        rows = spark.range(0, 100, 1, 1).select("id", found).collect()
+    assert rows == [(number, [number, 40 if number < 80 else 20]) for number in range(100)]
+
+
 def test_empty_rows_reduce_to_zero():
     assert reduce_rows(np.add, np.array([1, 2, 4]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 4, 0]

@@ -63,6 +63,14 @@ def test_every_token_of_the_vocabulary_is_reached(codecs):
     assert [ids.tolist() for ids in codec.encode_shard(ragged(texts))] == [library.encode_ordinary(t) for t in texts]
 
 
+def test_a_shard_of_several_pieces_numbers_its_words_alike_in_all(codecs):
+    codec, library = codecs
+    texts = [" ".join(f"word{number * step % 5_003}" for number in range(20_000)) for step in range(15)] + [""]
+    _, words = pre_tokenize(ragged(texts))
+    assert len(list(ragged(texts).pieces())) > 2 and words.strings() == sorted(set(words.strings()))
+    assert [ids.tolist() for ids in codec.encode_shard(ragged(texts))] == [library.encode_ordinary(t) for t in texts]
+
+
 def test_odd_texts_round_trip_whatever_the_shard_size(spark, codecs):
     codec, library = codecs
     expected = [library.encode_ordinary(text or "") for text in ODD_TEXTS]
