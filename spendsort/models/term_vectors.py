@@ -6,7 +6,7 @@ the examples. Either way, Spark sums the examples' pulls by machine and term.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,8 @@ NOTHING_LEFT_OUT = -1
 
 # Memory may hold this many times what can be broadcast, as only one of the vectors is ever sent.
 _HELD_PER_BROADCAST = 2
+# A table of vectors is stored whole after so many passes, which bounds what a lost executor has to replay.
+_PASSES_PER_CHECKPOINT = 4
 # Texts with more term occurrences than this count as long.
 _USUAL_LENGTH = 30
 # An example that clears its margin by this many temperatures pulls on nothing, which keeps the sums sparse.
@@ -103,10 +105,15 @@ class TaskVectors(HeldVectors):
 
 
 class TableVectors:
-    """The vectors as rows of ``machine``, ``term_id`` and ``vectors``, with the methods of :class:`HeldVectors`."""
+    """The vectors as rows of ``machine``, ``term_id`` and ``vectors``, with the methods of :class:`HeldVectors`.
+
+    Most passes store only the two new vectors, the pulls. The others follow from those and the last stored
+    table, so executors merely cache them, and work out a lost partition again.
+    """
 
     def __init__(self, examples: DataFrame, n_machines: int, vocabulary: SizedTable):
         self._examples, self._vocabulary = examples, vocabulary
+        self._unstored: list[DataFrame] = []
         machines = F.explode(F.sequence(F.lit(0), F.lit(n_machines - 1))).alias("machine")
         self._rows = vocabulary.rows.select(machines, "term_id", F.array_repeat(F.lit(0.0), N_VECTORS).alias("vectors"))
 
@@ -127,7 +134,7 @@ class TableVectors:
         own = F.array(*(F.coalesce(name, F.lit(0.0)) for name in ("positive", "negative")))
         updated = F.concat(F.slice("vectors", 1, POSITIVE_PULL), own, F.slice("vectors", NEGATIVE_PULL + 2, N_VECTORS))
         joined = self._rows.join(sums, ["machine", "term_id"], "left")
-        self._rows = materialize(joined.select("machine", "term_id", updated.alias("vectors")))
+        self._keep(joined.select("machine", "term_id", updated.alias("vectors")))
         return _passes(sums.where(F.col("term_id") < 0).toArrow())
 
     def change(self, edits: PerMachine) -> None:
@@ -155,14 +162,30 @@ class TableVectors:
         entries = F.sort_array(F.collect_list(F.struct("machine", F.col("vectors")[vector].alias("weight"))))
         return rows.groupBy("term_id").agg(entries["weight"].alias("weights"))
 
+    def close(self) -> None:
+        """Free the executors' caches."""
+        while self._unstored:
+            self._unstored.pop().unpersist()
+
+    def _keep(self, rows: DataFrame) -> None:
+        if len(self._unstored) + 1 >= _PASSES_PER_CHECKPOINT:
+            self._rows = materialize(rows)
+            self.close()
+            return
+        # The new rows will be computed from the last pass's, so only the cache before that one can go.
+        for outdated in self._unstored[-2:-1]:
+            outdated.unpersist()
+        self._rows = rows.persist()
+        self._unstored.append(self._rows)
+
 
 @contextmanager
 def term_vectors(examples: DataFrame, n_machines: int, vocabulary: SizedTable) -> Iterator[HeldVectors | TableVectors]:
     """Zeroed vectors for rows with a key and the columns that :meth:`Block.of` reads."""
     n_bytes = 8 * N_VECTORS * n_machines * vocabulary.n_rows
     if n_bytes > _HELD_PER_BROADCAST * max(broadcast_limit(examples.sparkSession), 0):
-        with cached(examples):
-            yield TableVectors(examples, n_machines, vocabulary)
+        with cached(examples), closing(TableVectors(examples, n_machines, vocabulary)) as vectors:
+            yield vectors
     else:
         with cached(pack(examples)) as blocks:
             yield HeldVectors(blocks, n_machines, vocabulary.n_rows)

@@ -48,6 +48,7 @@ def test_queries_resume_from_the_shared_folder(spark, odd_dir, lose_executors_af
         (BoostedTrees, {"stages": 2, "depth": 2}, "without_broadcasts"),
         (RandomForest, {"trees": 2}, "spark"),
         (LinearSvm, {"calibrate": False, "tolerance": 0.5}, "spark"),
+        (LinearSvm, {"calibrate": False, "tolerance": 0.5}, "without_broadcasts"),
     ],
 )
 def test_a_fit_survives_a_loss_after_every_pass(run, odd_dir, lose_executors_after, request, kind, options, joins):

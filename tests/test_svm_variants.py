@@ -13,6 +13,7 @@ from spendsort.operators.lookup import small_table
 from spendsort.plans.preparation import TrainingMatrix, prepare_training
 from spendsort.plans.training import MODEL, SOLVER_STATE, train_best
 from spendsort.queries import classifiers
+from spendsort.session import materialize
 from tests.support import assert_same_rows, load, records
 from tests.test_classifier_queries import commonest_share
 from tests.test_classifier_queries import examples as known_examples
@@ -148,3 +149,22 @@ def test_a_contest_resumes_from_stored_state_also_if_the_machines_lost_or_outgre
         assert train_best(run, matrix, ["NB", "SVM"], resume=True).tags["Best Model"] == "NB"
         n_passes.append(run.workspace.datasets.version(f"{MODEL}_{SOLVER_STATE}").details["n_passes"])
     assert n_passes[1] < n_passes[0]
+
+
+def test_vectors_in_a_table_are_seldom_stored_whole_and_end_as_those_in_memory(spark, request, monkeypatch):
+    examples = training_set(labelled(spark, [("bolt nut", "a"), ("pen ink", "b"), ("ink nut", "b")] * 4))
+    expected = LinearSvm.fit(examples, calibrate=False)
+    weights, written = expected.parameters().toArrow(), []
+    request.getfixturevalue("without_broadcasts")
+
+    def recording(rows):
+        written.extend(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr("spendsort.models.term_vectors.materialize", recording)
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    model = LinearSvm.fit(examples, calibrate=False)
+    assert written.count("positive") == model.n_passes == expected.n_passes
+    assert 0 < written.count("vectors") <= model.n_passes // 4
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+    assert_same_rows(model.parameters(), weights, 1e-6)
