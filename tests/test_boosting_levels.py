@@ -1,10 +1,15 @@
 """Boosting on more examples than a pass could list, but on questions that fit in memory."""
 
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from spendsort.models import base, boosting, boosting_levels
 from spendsort.models.boosting import BoostedTrees
 from spendsort.models.boosting_growth import Growth
+from spendsort.models.boosting_shards import ALWAYS, Shard
 from spendsort.operators.lookup import BROADCAST_SETTING
 from tests.support import settings
 from tests.test_tree_models import noisy
@@ -22,3 +27,19 @@ def test_many_examples_give_the_same_trees_without_histogram_tables(spark, noisy
     with settings(spark, {BROADCAST_SETTING: "12000"}):
         assert BoostedTrees.fit(noisy, stages=3).trees.to_pylist() == expected
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+@pytest.mark.parametrize("fetched_bytes", [0, 1 << 30])
+def test_sums_give_the_same_trees_whether_they_are_fetched_or_shuffled(spark, noisy, monkeypatch, fetched_bytes):
+    expected = BoostedTrees.fit(noisy, stages=2).trees.to_pylist()
+    monkeypatch.setattr(base, "MAX_TASK_EXAMPLES", 300)
+    monkeypatch.setattr(boosting_levels, "broadcast_limit", lambda _: fetched_bytes)
+    with settings(spark, {BROADCAST_SETTING: "12000"}):
+        assert BoostedTrees.fit(noisy, stages=2).trees.to_pylist() == expected
+
+
+def test_a_task_sends_root_sums_only_for_the_questions_that_its_examples_answer():
+    shard = Shard.of(pa.record_batch({"label": [0, 0, 1], "features": [[ALWAYS, 7], [ALWAYS, 7, 900], [ALWAYS]]}), 2)
+    questions, cached = SimpleNamespace(value=np.arange(100_000)), boosting_levels._scored_arrays([], shard)
+    places, sums = dict(boosting_levels._root_sums(2.0**-40, questions, [cached]))[0]
+    assert places.tolist() == [ALWAYS, 7, 900] and sums.tolist() == [-0.5 + 1.5j, -1 + 1j, -0.5 + 0.5j]
