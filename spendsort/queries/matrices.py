@@ -63,14 +63,14 @@ def wide_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole training matrix as dense CSV, and total each column from the files written."""
     run = Run.scratch(spark)
     matrix = stored_training_matrix(run, data_dir, "whitespace")
-    return column_totals(spark, *export_training_matrix(run, matrix).paths())
+    return column_totals(spark, *export_training_matrix(run, matrix, codec="zstd").paths())
 
 
 def wide_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole scoring matrix as dense CSV, and total each column from the files written."""
     run = Run.scratch(spark)
     matrix, features = _scoring_matrix(run, data_dir, "whitespace")
-    return column_totals(spark, *export_scoring_matrix(run, matrix, features).paths())
+    return column_totals(spark, *export_scoring_matrix(run, matrix, features, codec="zstd").paths())
 
 
 def export_top_terms_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
