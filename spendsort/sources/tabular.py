register_tabular_dataset: spend less CPU on each cell

Symptom: Registering CSV files took 9,340 CPU seconds per GB, most of it on one table of about 1,200 columns.
Evidence: For that table, finding types took 25 task seconds, writing 79 and describing 71. Python made several Arrow calls per file and column, and Spark exploded the wide rows outside its generated code.
Fix: Types come from each column's distinct values, records leave Python as one list per type, and the array of amounts is built first so that exploding and summing compile into one loop.
Effect: at 1 GB of input CPU 2652 -> 2123 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 89 -> 75 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 16213 -> 8713 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.62 GB, longest task 522 -> 356 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 3095 -> 2258 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 103 -> 83 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -4,8 +4,10 @@ The records are gone through twice: once to find the columns and their types, an
 them. Only a row per column is fetched, as it takes that to declare a schema.
 """
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from spendsort.sources.listing import is_listing
 _TYPES = (pa.int64(), pa.float64(), pa.string())
 _INTEGER = r"-?(0|[1-9][0-9]{0,17})"
 _PATTERNS = rf"\A{_INTEGER}\z", rf"\A{_INTEGER}\.[0-9]+\z"
+_IS_INTEGER, _IS_NUMBER = (re.compile(pattern).fullmatch for pattern in (_INTEGER, rf"{_INTEGER}(\.[0-9]+)?"))
 _NO_VALUES = -1
 
 
@@ -77,17 +80,14 @@ class CsvTable:
         listed = records.accepted_files(inspected).select("file_path", F.posexplode(F.arrays_zip("fields", "type_nos")))
         columns = listed.select("file_path", "pos", "col.*").toDF("file_path", "pos", "name", "type_no")
         types = _column_types(columns, infer_types)
-        aliases = {name: f"column_{number}" for number, name in enumerate(types)}
 
-        def convert(file: Mapping) -> Iterator[Mapping]:
-            header, chunks = _open(file)
-            for chunk, _ in chunks:
-                size, values = len(chunk.numbers), _by_column(chunk, len(header))
-                own = {aliases[name]: values.slice(n * size, size).cast(types[name]) for n, name in enumerate(header)}
-                yield {"record_no": chunk.numbers, **own}
-
-        converted = records.parse_files(files, convert, {aliases[name]: types[name] for name in types})
-        rows = records.accepted_records(converted).drop("file_id").toDF("file_path", "record_no", *types)
+        # A record leaves Python as a list per type, since each Arrow column has a cost in every batch on both sides.
+        names = {kind: [name for name in types if types[name] == kind] for kind in dict.fromkeys(types.values())}
+        lists = {f"{kind}_values": pa.list_(kind) for kind in names}
+        converted = records.parse_files(files, lambda file: _convert_file(file, names), lists)
+        values = {name: f"get({kind}_values, {n})" for kind, own in names.items() for n, name in enumerate(own)}
+        rows = records.accepted_records(converted).selectExpr("file_path", "record_no", *map(values.get, types))
+        rows = rows.toDF("file_path", "record_no", *types)
         return cls(types, rows, records.rejects(inspected))
 
 
@@ -96,10 +96,13 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     names, types = ([column[part] for column in rows.dtypes] for part in range(2))
     amounts = (f"octet_length(c{n})" if kind == "string" else f"c{n}" for n, kind in enumerate(types))
     listed = rows.toDF(*(f"c{n}" for n in range(len(names)))).selectExpr(
-        f"posexplode(CAST(array({', '.join(amounts)}) AS array<double>)) AS (place, amount)", "1 AS is_row"
+        f"CAST(array({', '.join(amounts)}) AS array<double>) AS amounts", "1 AS is_row"
     )
-    every_column = small_table(rows.sparkSession, [(n, None, 0) for n in range(len(names))], listed.schema.toDDL())
-    by_column = listed.union(every_column).groupBy("place")
+    every_column = small_table(rows.sparkSession, [([None] * len(names), 0)], "amounts array<double>, is_row int")
+    # Spark compiles exploding and summing into one loop only over narrow rows, so the array is built first.
+    # An inner explode would build it a second time, to filter out empty ones.
+    cells = listed.union(every_column).select(F.posexplode_outer("amounts").alias("place", "amount"), "is_row")
+    by_column = cells.where(F.col("place").isNotNull()).groupBy("place")
     return by_column.agg(
         string_array(names)[F.col("place")].alias("column_name"),
         string_array(types)[F.col("place")].alias("column_type"),
@@ -116,26 +119,49 @@ def _column_types(columns: DataFrame, infer_types: bool) -> dict[str, pa.DataTyp
     return {name: _TYPES[widest] for name, widest, _ in sorted(united, key=lambda column: column[2])}
 
 
-def _open(file: Mapping) -> tuple[list[str], Iterator[tuple[records.Chunk, records.Chunk]]]:
+def _open(file: Mapping) -> tuple[list[str], Iterator[list[str]]]:
     split = records.csv_records(records.decoded(file["file_bytes"], file["file_encoding"]))
-    header = records.distinct_names(next(split, []))
-    return header, records.chunks(split, len(header))
+    return records.distinct_names(next(split, [])), split
 
 
 def _inspect_file(file: Mapping) -> Iterator[Mapping]:
-    header, chunks = _open(file)
-    type_nos = np.full(len(header), _NO_VALUES)
-    for chunk, misfits in chunks:
-        yield misfits.rejected(records.WRONG_FIELD_COUNT)
-        values = chunk.fields.flatten().dictionary_encode()
-        fits = [np.asarray(pc.match_substring_regex(values.dictionary, pattern)) for pattern in ("^$", *_PATTERNS)]
-        own = np.select(fits, [_NO_VALUES, 0, 1], 2)[values.indices.to_numpy()].reshape(-1, len(header))
-        type_nos = np.maximum(type_nos, own.max(axis=0, initial=_NO_VALUES))
+    header, split = _open(file)
+    width, numbered = len(header), enumerate(split, start=1)
+    type_nos = [_NO_VALUES] * width
+    while taken := dict(islice(numbered, records.FIELDS_PER_CHUNK // width + 1)):
+        misfits = {number: fields for number, fields in taken.items() if len(fields) != width}
+        problems = [records.WRONG_FIELD_COUNT] * len(misfits)
+        yield {"record_no": list(misfits), "problem": problems, "fields": list(misfits.values())}
+        columns = zip(*(fields for fields in taken.values() if len(fields) == width), strict=True)
+        for place, values in enumerate(columns):
+            type_nos[place] = max(type_nos[place], _type_no(values))
     yield {"record_no": [0], "fields": [header], "type_nos": [type_nos]}
 
 
-def _by_column(chunk: records.Chunk, width: int) -> pa.Array:
-    """All values, one column after another, with null for an empty one."""
-    values = chunk.fields.flatten()
-    places = np.arange(len(values)).reshape(-1, width).T.ravel()
-    return values.take(pa.array(places, mask=np.asarray(pc.equal(values, ""))[places]))
+def _type_no(values: Iterable[str]) -> int:
+    """The narrowest type that holds all values. The search ends at the first one that is no number."""
+    if not (filled := set(values) - {""}):
+        return _NO_VALUES
+    return 0 if all(map(_IS_INTEGER, filled)) else 1 if all(map(_IS_NUMBER, filled)) else 2
+
+
+def _convert_file(file: Mapping, names: Mapping[pa.DataType, list[str]]) -> Iterator[Mapping]:
+    """The usable records, each with a list of values for the ``names`` of each type."""
+    header, split = _open(file)
+    place_of = {name: place for place, name in enumerate(header)}
+    places = {kind: np.array([place_of.get(name, -1) for name in own]) for kind, own in names.items()}
+    # The table may be far wider than this file.
+    size = records.FIELDS_PER_CHUNK // sum(map(len, names.values())) + 1
+    for chunk, _ in records.chunks(split, len(header)):
+        for first in range(0, len(chunk.numbers), size):
+            values = chunk.fields.slice(first, size).flatten()
+            lists = {f"{kind}_values": _by_record(values, len(header), places[kind], kind) for kind in names}
+            yield {"record_no": chunk.numbers[first : first + size], **lists}
+
+
+def _by_record(values: pa.Array, width: int, places: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """Of each ``width`` values, a list of those at ``places``, with null for an empty one and for place -1."""
+    wanted = np.arange(0, len(values), width)[:, None] + places
+    is_null = (pc.binary_length(values).to_numpy() == 0)[wanted] | (places < 0)
+    typed = values.take(pa.array(wanted.ravel(), mask=is_null.ravel())).cast(kind)
+    return pa.ListArray.from_arrays(np.arange(0, wanted.size + 1, len(places)), typed)
